@@ -1,0 +1,35 @@
+"""From the 21 texts of a line to the typed subscriber record. An empty field arrives as null."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ebbline.functions.numbers import parse_double, parse_integer
+from ebbline.schema import RECORD_FIELDS
+
+# total_charges is not among these: it is loaded as text, dirt included, and typed by cleaning.
+_PARSERS = {
+    "senior_citizen": parse_integer,
+    "tenure": parse_integer,
+    "monthly_charges": parse_double,
+}
+
+
+def typed_fields(texts: Sequence[Column]) -> list[Column]:
+    """The record's columns. A mistyped value becomes null."""
+    return [
+        (_PARSERS[name](text) if name in _PARSERS else text).alias(name)
+        for name, text in zip(RECORD_FIELDS, texts, strict=True)
+    ]
+
+
+def first_mistyped_field(texts: Sequence[Column]) -> Column:
+    """The name of the first field whose text does not fit its type, or null if all do."""
+    return F.coalesce(
+        *(
+            F.when(text.isNotNull() & _PARSERS[name](text).isNull(), name)
+            for name, text in zip(RECORD_FIELDS, texts, strict=True)
+            if name in _PARSERS
+        )
+    )
