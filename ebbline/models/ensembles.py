@@ -46,8 +46,10 @@ TreeClassifier = GBTClassifier | RandomForestClassifier
 
 
 def boosted_trees(max_depth: int = MAX_DEPTH, trees: int = BOOSTED_TREES) -> GBTClassifier:
-    """Gradient-boosted trees with logistic loss."""
-    return GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=STEP_SIZE, seed=SEED)
+    """Gradient-boosted trees with logistic loss. Frequent checkpoints keep their tasks small."""
+    return GBTClassifier(
+        maxIter=trees, maxDepth=max_depth, stepSize=STEP_SIZE, seed=SEED, checkpointInterval=4
+    )
 
 
 def random_forest(max_depth: int = MAX_DEPTH, trees: int = FOREST_TREES) -> RandomForestClassifier:
