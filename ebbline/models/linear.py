@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import sum_or_zero
 from ebbline.models.binning import Binning
 from ebbline.models.ensembles import TrainingSet
+from ebbline.operators.reshape import with_column_once
 from ebbline.sources.literals import literal_table
 from ebbline.sources.workspace import checkpoint
 
@@ -77,26 +78,18 @@ class Scorecard:
         return cls(binning, float(model.intercept + sum(means)), points)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``<field>_points`` for each field and the ``probability`` that they add up to."""
-        points = [
-            F.get(F.lit(list(values)), f"{name}_bin").alias(f"{name}_points")
-            for name, values in self.points.items()
-        ]
-        log_odds = sum((F.col(f"{name}_points") for name in self.points), F.lit(self.base))
-        scored = self.binning.apply(rows).select(*rows.columns, *points)
-        return scored.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        """Add ``points``, one number per field, and the ``probability`` that they add up to."""
+        points = [F.get(F.lit(list(values)), f"{name}_bin") for name, values in self.points.items()]
+        scored = with_column_once(self.binning.apply(rows), "points", F.array(*points))
+        log_odds = sum((F.get("points", no) for no in range(len(points))), F.lit(self.base))
+        return scored.select(*rows.columns, "points", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
     def reasons(self, rows: DataFrame, keep: Sequence[str], how_many: int = 3) -> DataFrame:
         """For each row more likely to leave than to stay, the fields that raise its odds most."""
-        terms = F.array(
-            *(
-                F.struct(
-                    F.col(f"{name}_points").alias("contribution"),
-                    F.lit(name).alias("field_name"),
-                    F.col(name).cast("string").alias("field_value"),
-                )
-                for name in self.points
-            )
+        terms = F.arrays_zip(
+            F.col("points").alias("contribution"),
+            F.lit(list(self.points)).alias("field_name"),
+            F.array(*(F.col(name).cast("string") for name in self.points)).alias("field_value"),
         )
         strongest = F.slice(F.sort_array(terms, asc=False), 1, how_many)
         return (
