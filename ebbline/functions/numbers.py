@@ -5,6 +5,8 @@ text is matched against a pattern first and only cast if it passes.
 """
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,11 +76,11 @@ def finite(number: Column) -> Column:
 def band(number: Column, width: int) -> Column:
     """The greatest multiple of ``width`` not above a finite number, as a double; else null.
 
-    Subtracting the remainder is exact, where dividing could round a value across a band's edge.
+    Dividing can round a value up across a band's edge, so the result is checked against it.
     """
     value = finite(number)
-    remainder = value % width
-    return value - remainder - F.when(remainder < 0, width).otherwise(0)
+    nearest = F.rint(value / width) * width
+    return nearest - F.when(nearest > value, width).otherwise(0)
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -86,6 +88,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole)
 
 
+def exact_product(*counts: Column) -> Column:
+    """The product of counts as a decimal, which is exact where a long would overflow."""
+    return reduce(operator.mul, (count.cast("decimal(18,0)") for count in counts))
+
+
 def sum_or_zero(amount: Column | str) -> Column:
     """Aggregate: the sum, which is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0))

@@ -7,6 +7,7 @@ from ebbline.functions.numbers import ratio
 from ebbline.schema import CHURNED, OUTCOMES, RETAINED
 
 OUTCOME_TALLIES = ("no_count", "yes_count", "other_count")
+CONFUSION_CELLS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
 
 
 def has_outcome() -> Column:

@@ -6,16 +6,18 @@ them first makes the cost of training depend on the number of bins and not of cu
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import finite
 from ebbline.operators.encoding import commonest_values
 from ebbline.schema import CATEGORY_FIELDS
+from ebbline.sources.literals import literal_table
 
 # As many as Spark's trees use by default.
 MAX_BINS = 32
@@ -90,14 +92,19 @@ class Binning:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the bin columns, marked so that trees treat amounts as ordered and categories not."""
 
-        def marked(field: str):
-            kind = {"type": "numeric"}
+        def marked(field: str) -> Column:
+            column, kind = f"{field}_bin", {"type": "numeric"}
             if field in CATEGORY_FIELDS:
                 kind = {"type": "nominal", "num_vals": self.size(field)}
-            return F.col(f"{field}_bin").cast("int").alias(f"{field}_bin", metadata={"ml_attr": kind})
+            return F.col(column).cast("int").alias(column, metadata={"ml_attr": kind})
 
         return self.pipeline.transform(rows).select(*rows.columns, *map(marked, self.fields))
 
+    def grid(self, spark: SparkSession) -> DataFrame:
+        """Every combination of bins, which only a few fields allow."""
+        cells = product(*(range(self.size(name)) for name in self.fields))
+        return literal_table(spark, cells, ", ".join(f"{column} int" for column in self.columns))
+
     def count_cells(self, examples: DataFrame) -> DataFrame:
         """One row per combination of bins and ``label``, with its rows as ``weight``."""
         binned = self.apply(examples)
@@ -128,7 +135,8 @@ def _quantile_cuts(rows: DataFrame, fields: Sequence[str], bins: int) -> dict[st
         ends = tops[own]
         if len(ends) > bins:
             so_far = counts[own].cumsum()
-            ends = np.unique(ends[np.searchsorted(so_far * bins, so_far[-1] * np.arange(1, bins + 1))])
+            targets = so_far[-1] * np.arange(1, bins + 1)
+            ends = np.unique(ends[np.searchsorted(so_far * bins, targets)])
         return ends[:-1].tolist() or [0.0]
 
     return {name: cuts(field_no) for field_no, name in enumerate(fields)}

@@ -8,7 +8,6 @@ once to place the bins and once to count. Every row takes part; nothing is sampl
 import math
 import warnings
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from ebbline.functions.splits import SEED
 from ebbline.models.binning import MAX_BINS, Binning
 from ebbline.schema import CHARGE_FIELDS, OUTCOMES
-from ebbline.sources.literals import literal_table
 from ebbline.sources.workspace import checkpoint
 
 # The study's model settings.
@@ -65,8 +63,8 @@ class ChurnModel:
 
     def __init__(self, pipeline: PipelineModel):
         self._pipeline = pipeline
-        binning, self._assembler, self.ensemble, self._label_names = pipeline.stages
-        self.binning = Binning(binning)
+        *binning, self._assembler, self.ensemble, self._label_names = pipeline.stages
+        self.binning = Binning(PipelineModel(binning))
 
     @classmethod
     def load(cls, path: str) -> "ChurnModel":
@@ -78,21 +76,15 @@ class ChurnModel:
         self._pipeline.save(path)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability``, ``prediction`` and ``predicted_churn`` to rows with typed charges."""
+        """Add ``probability``, ``prediction`` and ``predicted_churn``. Charges must be typed."""
         binned = self.binning.apply(rows)
         if math.prod(map(self.binning.size, self.binning.fields)) <= MAX_LOOKUP_CELLS:
-            lookup = F.broadcast(self.score_grid(rows.sparkSession))
+            lookup = F.broadcast(self.score_cells(self.binning.grid(rows.sparkSession)))
             scored = binned.join(lookup, self.binning.columns, "left")
         else:
             scored = self.score_cells(binned)
         return scored.select(*rows.columns, *SCORE_COLUMNS)
 
-    def score_grid(self, spark: SparkSession) -> DataFrame:
-        """The scores of every combination of bins, for a model of few fields."""
-        cells = product(*(range(self.binning.size(name)) for name in self.binning.fields))
-        schema = ", ".join(f"{column} int" for column in self.binning.columns)
-        return self.score_cells(literal_table(spark, cells, schema))
-
     def score_cells(self, binned: DataFrame) -> DataFrame:
         """Add the score columns to rows that already have their bins."""
         probability = vector_to_array(F.col("probability"))[1]
@@ -134,7 +126,8 @@ class TrainingSet:
         if resamples:
             _drop_training_summary(ensemble, instances.sparkSession)
         names = IndexToString(inputCol="prediction", outputCol="predicted_churn", labels=OUTCOMES)
-        return ChurnModel(PipelineModel([self.binning.pipeline, assembler, ensemble, names]))
+        stages = [*self.binning.pipeline.stages, assembler, ensemble, names]
+        return ChurnModel(PipelineModel(stages))
 
     def instances(self, max_blocks: int = 1) -> DataFrame:
         """The cells as a learner's input, each divided into up to ``max_blocks`` equal blocks.

@@ -4,17 +4,17 @@ It grows a level at a time. One Spark job counts the rows per node, field and va
 totals over the values and returns each node's best split; only those splits are collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ebbline.functions.numbers import sum_or_zero
-from ebbline.functions.outcomes import churn_counts, summed_churn_counts
+from ebbline.functions.numbers import exact_product
+from ebbline.functions.outcomes import churn_counts
 from ebbline.operators.ordering import with_running_totals
+from ebbline.operators.reshape import with_column_once
 from ebbline.sources.literals import literal_table
-from ebbline.sources.workspace import checkpoint
 
 _NODE_SCHEMA = "node_no int, row_count bigint, churned bigint, split_field string, threshold double"
 
@@ -27,6 +27,17 @@ class _Node:
     split_field: str | None = None
     threshold: float | None = None
 
+    def children(self, left_rows: int, left_churned: int) -> list["_Node"]:
+        return [
+            _Node(2 * self.node_no, left_rows, left_churned),
+            _Node(2 * self.node_no + 1, self.row_count - left_rows, self.churned - left_churned),
+        ]
+
+    def route(self) -> Column:
+        """The child that a row of this node goes to; null for the rows of other nodes."""
+        goes_right = (F.col(self.split_field) > self.threshold).cast("int")
+        return F.when(F.col("node_no") == self.node_no, 2 * self.node_no + goes_right)
+
 
 def grow_tree(examples: DataFrame, fields: Sequence[str], depth: int) -> DataFrame:
     """One row per node of the tree that greedily minimises Gini impurity over numeric ``fields``.
@@ -35,36 +46,34 @@ def grow_tree(examples: DataFrame, fields: Sequence[str], depth: int) -> DataFra
     to the earlier field, then to the lower threshold. A node that no split improves is a leaf.
     """
     values = [F.col(name).cast("double").alias(name) for name in fields]
-    points = checkpoint(examples.groupBy(*values).agg(*churn_counts()))
-    level = [_Node(1, *points.agg(sum_or_zero("row_count"), sum_or_zero("churned")).first())]
+    points = examples.select(*values, "churn", F.lit(1).alias("node_no"))
+    level = [_Node(1, *points.agg(*churn_counts()).first())]
     nodes = list(level)
-    points = points.withColumn("node_no", F.lit(1))
 
     for _ in range(depth):
         mixed = {node.node_no: node for node in level if 0 < node.churned < node.row_count}
-        splits = _best_splits(points, fields, list(mixed.values())) if mixed else []
-        if not splits:
-            break
         level, routes = [], []
-        for split in splits:
+        for split in _best_splits(points, fields, mixed.values()) if mixed else ():
             node = mixed[split.node_no]
-            node.split_field, node.threshold = fields[split.field_no], split.value
-            left = _Node(2 * node.node_no, split.left_rows, split.left_churned)
-            right = _Node(left.node_no + 1, node.row_count - left.row_count, node.churned - left.churned)
-            level += [left, right]
-            goes_right = (F.col(node.split_field) > node.threshold).cast("int")
-            routes.append(F.when(F.col("node_no") == node.node_no, left.node_no + goes_right))
+            # A split lowers impurity exactly if a side's churn rate differs from the node's.
+            if split.left_churned * node.row_count != node.churned * split.left_rows:
+                node.split_field, node.threshold = fields[split.field_no], split.value
+                level += node.children(split.left_rows, split.left_churned)
+                routes.append(node.route())
+        if not level:
+            break
         nodes += level
         points = points.withColumn("node_no", F.coalesce(*routes))
     return literal_table(examples.sparkSession, sorted(map(astuple, nodes)), _NODE_SCHEMA)
 
 
-def _best_splits(points: DataFrame, fields: Sequence[str], nodes: list[_Node]) -> list[Row]:
+def _best_splits(points: DataFrame, fields: Sequence[str], nodes: Collection[_Node]) -> list[Row]:
+    """Each node's split with the least impurity, if its rows differ in any field."""
     candidates = with_running_totals(
         points.where(F.col("node_no").isin([node.node_no for node in nodes]))
-        .select("*", F.posexplode(F.array(*fields)).alias("field_no", "value"))
+        .select("node_no", "churn", F.posexplode(F.array(*fields)).alias("field_no", "value"))
         .groupBy("node_no", "field_no", "value")
-        .agg(*summed_churn_counts()),
+        .agg(*churn_counts()),
         order_by=["value"],
         totals={"left_rows": "row_count", "left_churned": "churned"},
         group_by=["node_no", "field_no"],
@@ -75,34 +84,27 @@ def _best_splits(points: DataFrame, fields: Sequence[str], nodes: list[_Node]) -
         return F.coalesce(*cases)
 
     left_rows, left_churned = F.col("left_rows"), F.col("left_churned")
-    left = _exact(left_rows), _exact(left_churned)
-    right = _exact(of_node("row_count") - left_rows), _exact(of_node("churned") - left_churned)
-    choice = F.struct(*_impurity(*left, *right), "field_no", "value", "left_rows", "left_churned")
+    right_rows, right_churned = of_node("row_count") - left_rows, of_node("churned") - left_churned
+    impurity = _impurity(left_rows, left_churned, right_rows, right_churned)
+    choice = F.struct(*impurity, "field_no", "value", "left_rows", "left_churned")
     return (
-        candidates.where(_rates_differ(*left, *right))
+        candidates.where(right_rows > 0)
+        .transform(with_column_once, "choice", choice)
         .groupBy("node_no")
-        .agg(F.min(choice).alias("best"))
+        .agg(F.min("choice").alias("best"))
         .select("node_no", "best.*")
         .collect()
     )
 
 
-def _exact(count: Column) -> Column:
-    return count.cast("decimal(18,0)")
-
-
-def _rates_differ(rows_a: Column, churned_a: Column, rows_b: Column, churned_b: Column) -> Column:
-    """A split lowers impurity exactly if both sides have rows and their churn rates differ."""
-    return churned_a * rows_b != churned_b * rows_a
-
-
 def _impurity(rows_a: Column, churned_a: Column, rows_b: Column, churned_b: Column) -> list[Column]:
     """Both sides' ``churned * stayed / rows``, summed, as a whole number and a remainder.
 
     Adding the two quotients as doubles could order mathematically equal splits either way.
     """
-    top = churned_a * (rows_a - churned_a) * rows_b + churned_b * (rows_b - churned_b) * rows_a
-    bottom = rows_a * rows_b
+    top_a = exact_product(churned_a, rows_a - churned_a, rows_b)
+    top_b = exact_product(churned_b, rows_b - churned_b, rows_a)
+    top, bottom = top_a + top_b, exact_product(rows_a, rows_b)
     return [
         F.call_function("div", top, bottom).alias("whole"),
         ((top % bottom).cast("double") / bottom.cast("double")).alias("remainder"),

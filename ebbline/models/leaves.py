@@ -19,13 +19,14 @@ from ebbline.models.examples import is_scorable
 from ebbline.operators.intervals import with_interval
 from ebbline.sources.workspace import checkpoint
 
+AXES = ("monthly", "total")
+
 # Up to these sizes the whole grid is worked out beforehand and broadcast, 32 MB at most.
 MAX_GRID_LEAVES = 100_000
 MAX_GRID_CELLS = 4_000_000
 
 _COARSE_CUTS = 127
 _SALTS = 16
-_AXES = ("monthly", "total")
 _MARGIN_TYPE = "decimal(18,6)"
 _MILLIONTHS = 10**6
 
@@ -37,12 +38,12 @@ def score_with_leaves(
 
     All three are null for a row that lacks a charge. A row in no leaf has margin 0.
     """
-    bounds = [f"{axis}_{end}" for axis in _AXES for end in ("low", "high")]
+    bounds = [f"{axis}_{end}" for axis in AXES for end in ("low", "high")]
     leaves = leaves.select(*bounds, "leaf_value").where(
         "monthly_low < monthly_high AND total_low < total_high"
     )
     model = leaves.limit(MAX_GRID_LEAVES + 1).toArrow()
-    cuts = {axis: _cuts(model[f"{axis}_low"], model[f"{axis}_high"]) for axis in _AXES}
+    cuts = {axis: _cuts(model[f"{axis}_low"], model[f"{axis}_high"]) for axis in AXES}
     cell_count = (len(cuts["monthly"]) + 1) * (len(cuts["total"]) + 1)
     if model.num_rows <= MAX_GRID_LEAVES and cell_count <= max_cells:
         joined, margin = _look_up_in_grid(rows, model, cuts)
@@ -65,7 +66,7 @@ def _cuts(*edges) -> np.ndarray:
 
 
 def _with_cell(rows: DataFrame, cuts: dict[str, np.ndarray]) -> DataFrame:
-    for axis in _AXES:
+    for axis in AXES:
         rows = with_interval(rows, f"_{axis}", finite(F.col(f"{axis}_charges")), cuts[axis])
     return rows
 
@@ -96,7 +97,7 @@ def _cell_margins(model: pa.Table, cuts: dict[str, np.ndarray]) -> np.ndarray:
         return [(first, 1), (last + 1, -1)]
 
     values = np.asarray(pc.multiply(model["leaf_value"], _MILLIONTHS).cast(pa.int64()))
-    steps = np.zeros([len(cuts[axis]) + 2 for axis in _AXES], np.int64)
+    steps = np.zeros([len(cuts[axis]) + 2 for axis in AXES], np.int64)
     for monthly, monthly_sign in edges("monthly"):
         for total, total_sign in edges("total"):
             np.add.at(steps, (monthly, total), monthly_sign * total_sign * values)
@@ -110,11 +111,11 @@ def _join_coarse_cells(rows: DataFrame, leaves: DataFrame) -> tuple[DataFrame, C
     be tested per row. Cells are salted because many rows can have the same charges.
     """
     shares = [(i + 1) / (_COARSE_CUTS + 1) for i in range(_COARSE_CUTS)]
-    quantiles = leaves.approxQuantile([f"{axis}_high" for axis in _AXES], shares, 0.001)
-    cuts = {axis: _cuts(edges) for axis, edges in zip(_AXES, quantiles)}
+    quantiles = leaves.approxQuantile([f"{axis}_high" for axis in AXES], shares, 0.001)
+    cuts = {axis: _cuts(edges) for axis, edges in zip(AXES, quantiles)}
 
     spans, is_interior = leaves, F.lit(True)
-    for axis in _AXES:
+    for axis in AXES:
         first, last = f"_{axis}_first", f"_{axis}_last"
         high = F.nanvl(f"{axis}_high", F.lit(np.inf))
         spans = with_interval(spans, first, F.col(f"{axis}_low"), cuts[axis])
@@ -130,7 +131,7 @@ def _join_coarse_cells(rows: DataFrame, leaves: DataFrame) -> tuple[DataFrame, C
 
     def add_if_inside(margin: Column, leaf: Column) -> Column:
         inside = F.lit(True)
-        for axis in _AXES:
+        for axis in AXES:
             charge = F.col(f"{axis}_charges")
             inside &= (leaf[f"{axis}_low"] < charge) & (charge <= leaf[f"{axis}_high"])
         return F.when(inside, (margin + leaf["leaf_value"]).cast(_MARGIN_TYPE)).otherwise(margin)

@@ -82,7 +82,8 @@ class Scorecard:
         points = [F.get(F.lit(list(values)), f"{name}_bin") for name, values in self.points.items()]
         scored = with_column_once(self.binning.apply(rows), "points", F.array(*points))
         log_odds = sum((F.get("points", no) for no in range(len(points))), F.lit(self.base))
-        return scored.select(*rows.columns, "points", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+        probability = 1 / (1 + F.exp(-log_odds))
+        return scored.select(*rows.columns, "points", probability.alias("probability"))
 
     def reasons(self, rows: DataFrame, keep: Sequence[str], how_many: int = 3) -> DataFrame:
         """For each row more likely to leave than to stay, the fields that raise its odds most."""

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import finite, ratio
-from ebbline.operators.reshape import aggregate_into_rows
 
 
 def correlations(
@@ -16,21 +15,33 @@ def correlations(
 
     A row counts for a pair if both values are finite; ``DataFrame.stat.corr`` would read a null
     as zero. With a constant side the correlation is null, where ``corr`` fails in ANSI mode.
+    Without ``group_by`` every pair is listed even if there are no rows.
     """
     fields = dict.fromkeys(name for pair in pairs for name in pair)
     numbers = rows.select(*group_by, *(finite(F.col(name)).alias(name) for name in fields))
-    return aggregate_into_rows(numbers, (_figures(*pair) for pair in pairs), group_by)
-
-
-def _figures(field_a: str, field_b: str) -> list[Column]:
-    a = F.when(F.isnotnull(field_b), F.col(field_a))
-    b = F.when(F.isnotnull(field_a), F.col(field_b))
+    points = F.array(
+        *(
+            F.struct(F.lit(no).alias("pair_no"), F.col(name_a).alias("a"), F.col(name_b).alias("b"))
+            for no, (name_a, name_b) in enumerate(pairs)
+        )
+    )
+    paired = numbers.select(*group_by, F.inline(points))
+    if not group_by:
+        every_pair = rows.sparkSession.range(0, len(pairs), numPartitions=1).toDF("pair_no")
+        paired = paired.unionByName(every_pair, allowMissingColumns=True)
+
+    a, b = F.when(F.isnotnull("b"), F.col("a")), F.when(F.isnotnull("a"), F.col("b"))
     # Extremes tell a constant exactly; a variance merged from several tasks can be a hair above 0.
     varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    pearson = ratio(F.covar_pop(field_a, field_b), F.stddev_pop(a) * F.stddev_pop(b))
-    return [
-        F.lit(field_a).alias("field_a"),
-        F.lit(field_b).alias("field_b"),
-        F.count(a).alias("pair_count"),
-        F.when(varies, finite(pearson)).alias("correlation"),
-    ]
+    pearson = ratio(F.covar_pop("a", "b"), F.stddev_pop(a) * F.stddev_pop(b))
+    names = F.get(F.lit([list(pair) for pair in pairs]), F.col("pair_no").cast("int"))
+    return (
+        paired.groupBy(*group_by, "pair_no")
+        .agg(
+            names[0].alias("field_a"),
+            names[1].alias("field_b"),
+            F.count(a).alias("pair_count"),
+            F.when(varies, finite(pearson)).alias("correlation"),
+        )
+        .drop("pair_no")
+    )

@@ -10,10 +10,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.numbers import ratio, sum_or_zero
+from ebbline.functions.numbers import exact_product, ratio, sum_or_zero
 from ebbline.functions.outcomes import churn_counts, outcome_tallies, summed_churn_counts
-from ebbline.operators.reshape import field_values
-from ebbline.sources.literals import literal_table
+from ebbline.operators.reshape import field_values, with_every_field
 
 
 def outcome_crosstabs(
@@ -70,28 +69,22 @@ def rank_by_association(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     churn_share = total_churned / max(total, 1)
     variance = churn_share * (1 - churn_share)
 
-    def exact(count: Column) -> Column:
-        return count.cast("decimal(18,0)")
-
     # Observed minus expected churners, times the total so that it is a whole number.
-    excess = exact(F.col("churned")) * exact(F.lit(total)) - exact(F.col("row_count")) * exact(
-        F.lit(total_churned)
-    )
-    term = ratio(F.pow(excess.cast("double") / max(total, 1), 2), F.col("row_count") * variance)
-    per_field = (
+    observed = exact_product(F.col("churned"), F.lit(total))
+    excess = (observed - exact_product(F.col("row_count"), F.lit(total_churned))).cast("double")
+    term = ratio(F.pow(excess / max(total, 1), 2), F.col("row_count") * variance)
+    levels = (
         field_values(rows, fields, keep=["churn"])
         .groupBy("field_name", "field_value")
         .agg(*churn_counts())
-        .groupBy("field_name")
-        .agg(F.count("*").alias("level_count"), sum_or_zero(term).alias("chi_square"))
     )
     # Rounding keeps the order of a floating-point sum from breaking a tie. One row per field.
     strength = F.col("chi_square") / max(total, 1)
     strongest_first = Window.orderBy(F.round(strength, 13).desc(), "field_name")
     return (
-        literal_table(rows.sparkSession, zip(fields), "field_name string")
-        .join(per_field, "field_name", "left")
-        .fillna(0)
+        with_every_field(levels, fields)
+        .groupBy("field_name")
+        .agg(F.count("row_count").alias("level_count"), sum_or_zero(term).alias("chi_square"))
         .withColumn("cramers_v", F.sqrt(strength))
         .withColumn("driver_rank", F.row_number().over(strongest_first))
     )

@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.numbers import band, ratio
-from ebbline.operators.reshape import field_values
-from ebbline.sources.literals import literal_table
+from ebbline.functions.numbers import band, ratio, sum_or_zero
+from ebbline.operators.reshape import field_values, with_every_field
 
 
 def distribution_drift(
@@ -18,28 +17,30 @@ def distribution_drift(
     Fields in ``band_widths`` are binned by band and the others by value; null is a bin.
     """
     bands = {name: band(F.col(name), width) for name, width in band_widths.items()}
-    both = (
-        baseline.select(*fields, F.lit(False).alias("is_current"))
-        .unionByName(current.select(*fields, F.lit(True).alias("is_current")))
-        .withColumns(bands)
+    band_names = {name: _band_name(F.col(name)) for name in band_widths}
+
+    def bin_counts(rows: DataFrame, name: str) -> DataFrame:
+        bins = field_values(rows.withColumns(bands).withColumns(band_names), fields)
+        return bins.groupBy("field_name", "field_value").agg(F.count("*").alias(name))
+
+    bins = (
+        bin_counts(baseline, "before")
+        .unionByName(bin_counts(current, "now"), allowMissingColumns=True)
+        .groupBy("field_name", "field_value")
+        .agg(sum_or_zero("before").alias("before"), sum_or_zero("now").alias("now"))
     )
     gap = ratio("before", F.lit(baseline.count())) - ratio("now", F.lit(current.count()))
-    per_field = (
-        field_values(both, fields, keep=["is_current"])
-        .groupBy("field_name", "field_value")
-        .agg(
-            F.count_if(~F.col("is_current")).alias("before"),
-            F.count_if("is_current").alias("now"),
-        )
+    return (
+        with_every_field(bins, fields)
         .groupBy("field_name")
         .agg(
-            F.count("*").alias("bin_count"),
+            F.count("before").alias("bin_count"),
             (F.sum(F.abs(gap)) / 2).alias("distance"),
-            F.sum(F.when(F.col("before") == 0, F.col("now"))).alias("unseen_rows"),
+            sum_or_zero(F.when(F.col("before") == 0, F.col("now"))).alias("unseen_rows"),
         )
     )
-    return (
-        literal_table(baseline.sparkSession, zip(fields), "field_name string")
-        .join(per_field, "field_name", "left")
-        .fillna(0, ["bin_count", "unseen_rows"])
-    )
+
+
+def _band_name(lower_end: Column) -> Column:
+    """A band as text. Integers print far faster than doubles, which only outliers need."""
+    return F.coalesce(lower_end.try_cast("bigint").cast("string"), lower_end.cast("string"))

@@ -1,26 +1,27 @@
 """Numbering category values by frequency: the commonest is 0, ties go by code point.
 
-This is ``StringIndexer``'s numbering. That estimator collects every distinct value, which a
-free-text field such as ``payment_method`` does not allow, so here the index stays a table.
+This is ``StringIndexer``'s numbering. Fitting that estimator collects every distinct value, which a
+free-text field such as ``payment_method`` does not allow, so a large index stays a table here.
 """
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.operators.ordering import with_running_totals
-from ebbline.operators.reshape import field_values
+from ebbline.operators.reshape import value_counts
 from ebbline.sources.workspace import checkpoint
 
 # A field with up to this many values is encoded in the scan itself; a larger one is joined.
-MAX_INLINE_VALUES = 200
+MAX_INLINE_VALUES = 500
 
 
 def category_index(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each non-null ``field_value`` of each field with its ``row_count`` and ``value_index``."""
     ranked = with_running_totals(
-        _value_counts(rows, fields), _commonest_first(), {"value_index": F.lit(1)}, ["field_name"]
+        value_counts(rows, fields), _commonest_first(), {"value_index": F.lit(1)}, ["field_name"]
     )
     return ranked.withColumn("value_index", (F.col("value_index") - 1).cast("int"))
 
@@ -31,7 +32,7 @@ def commonest_values(rows: DataFrame, fields: Sequence[str], limit: int) -> dict
     Spark applies the limit in every task before the window's shuffle, for limits up to 1,000.
     """
     rank = F.row_number().over(Window.partitionBy("field_name").orderBy(*_commonest_first()))
-    top = _value_counts(rows, fields).withColumn("rank", rank).where(F.col("rank") <= limit)
+    top = value_counts(rows, fields).withColumn("rank", rank).where(F.col("rank") <= limit)
     values = {name: [] for name in fields}
     for row in sorted(top.collect(), key=lambda row: row["rank"]):
         values[row["field_name"]].append(row["field_value"])
@@ -45,27 +46,23 @@ def encode(
     row_key: str = "row_id",
     max_inline: int = MAX_INLINE_VALUES,
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Add ``<field>_index`` to ``rows`` for each field, numbered as in ``source``.
+    """Add ``<field>_index``, a double, to ``rows`` for each field, numbered as in ``source``.
 
     Also returns the number of values that each field has in ``source``. That number is the index
     of a null or unseen value.
     """
-    vocabularies = commonest_values(source, fields, max_inline + 1)
     encoded, sizes = rows, {}
-    for name, values in vocabularies.items():
-        if len(values) > max_inline:
+    for name, values in commonest_values(source, fields, max_inline + 1).items():
+        if len(values) <= max_inline:
+            sizes[name] = len(values)
+            encoded = _with_position(encoded, name, values, f"{name}_index")
+        else:
             index = checkpoint(category_index(source, [name]).select("field_value", "value_index"))
+            sizes[name] = index.count()
             hot_values = commonest_values(rows, [name], max_inline)[name]
             encoded = _join_index(encoded, name, index, hot_values, row_key)
-            sizes[name] = index.count()
-
-    def index_of(name: str) -> Column:
-        if name in sizes:
-            return F.coalesce(f"{name}_index", F.lit(sizes[name]))
-        return F.coalesce(_position(name, vocabularies[name]), F.lit(len(vocabularies[name])))
-
-    encoded = encoded.withColumns({f"{name}_index": index_of(name) for name in fields})
-    return encoded, {name: sizes.get(name, len(vocabularies[name])) for name in fields}
+            encoded = encoded.fillna(sizes[name], [f"{name}_index"])
+    return encoded, sizes
 
 
 def _join_index(
@@ -77,27 +74,23 @@ def _join_index(
     join keys that are spread evenly and match nothing.
     """
     known = dict(index.where(F.col("field_value").isin(hot_values)).collect())
-    hot_position = _position(name, hot_values)
     hot_indexes = F.lit([known.get(value) for value in hot_values]).cast("array<int>")
+    hot_position = F.col("_hot_position").cast("int")
     key = F.coalesce(
-        F.when(hot_position.isNull(), F.concat(F.lit("="), F.col(name).cast("string"))),
+        F.when(hot_position == len(hot_values), F.concat(F.lit("="), F.col(name).cast("string"))),
         F.hash(row_key).cast("string"),
     )
+    value_index = F.coalesce(F.get(hot_indexes, hot_position), "value_index")
     return (
-        rows.join(index, key == F.concat(F.lit("="), "field_value"), "left")
-        .withColumn(f"{name}_index", F.coalesce(F.get(hot_indexes, hot_position), "value_index"))
-        .drop("field_value", "value_index")
+        _with_position(rows, name, hot_values, "_hot_position")
+        .join(index, key == F.concat(F.lit("="), "field_value"), "left")
+        .select(*rows.columns, value_index.cast("double").alias(f"{name}_index"))
     )
 
 
-def _position(name: str, values: list[str]) -> Column:
-    found = F.array_position(F.lit(values).cast("array<string>"), F.col(name).cast("string"))
-    return F.nullifzero(found).cast("int") - 1
-
-
-def _value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    values = field_values(rows, fields).dropna()
-    return values.groupBy("field_name", "field_value").agg(F.count("*").alias("row_count"))
+def _with_position(rows: DataFrame, name: str, values: list[str], output: str) -> DataFrame:
+    """Add the field's position among ``values``, or their number if it is not among them."""
+    return StringIndexerModel.from_labels(values, name, output, "keep").transform(rows)
 
 
 def _commonest_first() -> list[Column]:

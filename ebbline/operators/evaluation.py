@@ -113,6 +113,35 @@ def lift_table(scored: DataFrame, tie_breaker: str = "row_id") -> DataFrame:
     )
 
 
+def best_campaign_cutoffs(
+    scored: DataFrame, offer_costs: Sequence[int], months_saved: int
+) -> DataFrame:
+    """Per cost of an offer, the margin down to which making it would have paid best.
+
+    Everyone at or above ``cutoff`` gets the offer, and each churner among them yields
+    ``months_saved`` more bills on average. A cost at which no cut-off pays has no row.
+    """
+    churned = F.col("label") == 1
+    bill = F.when(churned, F.col("monthly_charges").try_cast("decimal(12,2)"))
+    per_margin = scored.groupBy("margin").agg(
+        F.count("*").alias("rows"),
+        F.count_if(churned).alias("churners"),
+        sum_or_zero(bill).alias("bills"),
+    )
+    totals = {"offers": "rows", "churners_reached": "churners", "bills_reached": "bills"}
+    net_gain = F.col("bills_reached") * months_saved - F.col("offers") * F.col("offer_cost")
+    campaign = F.struct("net_gain", F.col("margin").alias("cutoff"), "offers", "churners_reached")
+    return (
+        with_running_totals(per_margin, [F.desc("margin")], totals)
+        .withColumn("offer_cost", F.explode(F.lit(list(offer_costs))))
+        .withColumn("net_gain", net_gain.cast("decimal(24,2)"))
+        .where(F.col("net_gain") > 0)
+        .groupBy("offer_cost")
+        .agg(F.max(campaign).alias("best"))
+        .select("offer_cost", "best.*")
+    )
+
+
 def _by_falling_margin(scored: DataFrame) -> DataFrame:
     """Per distinct margin: its rows of either label, and those at that margin or above."""
     counts = scored.groupBy("margin").agg(

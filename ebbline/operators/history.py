@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.numbers import ratio
-from ebbline.functions.outcomes import has_churned
+from ebbline.functions.numbers import band, ratio
+from ebbline.functions.outcomes import churn_label, churn_rate, has_churned
 from ebbline.functions.periods import period_start
 from ebbline.operators.latest import latest_updates
 from ebbline.operators.sequences import consecutive_records
@@ -41,3 +41,34 @@ def transitions(updates: DataFrame, field: str) -> DataFrame:
         F.col(f"earlier.{field}").alias(f"from_{field}"),
         F.col(f"later.{field}").alias(f"to_{field}"),
     ).agg(F.count("*").alias("transitions"), F.count_if("later.left").alias("churned"))
+
+
+def churn_by_price_change(updates: DataFrame, width: int) -> DataFrame:
+    """How active customers' next records end, by band of the change in their monthly charge.
+
+    ``direction`` keeps an unchanged price apart from the smallest rises.
+    """
+    records = updates.withColumns(
+        {"label": churn_label(), "price": F.col("monthly_charges").try_cast("decimal(12,2)")}
+    )
+    change = F.col("later.price") - F.col("earlier.price")
+    direction = F.when(change > 0, "up").when(change < 0, "down").otherwise("unchanged")
+    return (
+        consecutive_records(records, ["label", "price"])
+        .where((F.col("earlier.label") == 0) & F.isnotnull("later.label") & change.isNotNull())
+        .groupBy(direction.alias("direction"), band(change, width).cast("bigint").alias("band"))
+        .agg(F.count("*").alias("row_count"), F.sum("later.label").cast("bigint").alias("churned"))
+        .select("*", churn_rate())
+    )
+
+
+def comebacks(updates: DataFrame) -> DataFrame:
+    """Per month and contract of their return: churned customers whose next record is active."""
+    days_away = F.datediff("later.day", "earlier.day")
+    records = updates.withColumns({"label": churn_label(), "day": F.col("as_of").cast("date")})
+    return (
+        consecutive_records(records, ["label", "day", "contract"])
+        .where((F.col("earlier.label") == 1) & (F.col("later.label") == 0))
+        .groupBy(period_start("later.day", "month").alias("month_start"), "later.contract")
+        .agg(F.count("*").alias("comebacks"), F.avg(days_away).alias("mean_days_away"))
+    )

@@ -2,26 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A later as_of wins, whenever it was sent. A correction repeats the as_of with a higher id.
 UPDATE_ORDER = ("as_of", "update_id")
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: Column
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The greatest row of each key by ``order_by``, in which null is least.
 
-    A column named in ``aggregates`` is aggregated over the key's rows instead. This is an
-    aggregation, not a ranking window: each task sends one row per key, however hot the key is.
+    Spark turns the filter on the rank into a ``WindowGroupLimit`` ahead of the shuffle, so each
+    task sends one row per key, however hot the key is.
     """
-    fields = [name for name in rows.columns if name not in (*keys, *aggregates)]
-    winner = F.max_by(F.struct(*fields), F.struct(*order_by)).alias("_winner")
-    others = [column.alias(name) for name, column in aggregates.items()]
-    reduced = rows.groupBy(*keys).agg(winner, *others)
-    return reduced.select(*keys, "_winner.*", *aggregates).select(*rows.columns)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order_by)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def identified(rows: DataFrame) -> DataFrame:

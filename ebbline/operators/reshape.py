@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.sources.literals import literal_table
+
 
 def field_values(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and field: the ``keep`` columns, ``field_name``, ``field_value`` as text."""
@@ -15,6 +17,18 @@ def field_values(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = (
     return rows.select(*keep, F.inline(F.array(*cells)))
 
 
+def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each ``field_name`` and non-null ``field_value``."""
+    values = field_values(rows, fields).dropna()
+    return values.groupBy("field_name", "field_value").agg(F.count("*").alias("row_count"))
+
+
+def with_every_field(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add a row of nulls per ``field_name``, so that grouping by it leaves no field out."""
+    names = literal_table(rows.sparkSession, zip(fields), "field_name string")
+    return rows.unionByName(names, allowMissingColumns=True)
+
+
 def aggregate_into_rows(
     rows: DataFrame, result_rows: Iterable[Sequence[Column]], group_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import band, finite, sum_or_zero
 from ebbline.functions.outcomes import churn_counts, churn_rate, has_churned, summed_churn_counts
 from ebbline.operators.crosstabs import value_patterns
-from ebbline.operators.reshape import field_values
+from ebbline.operators.reshape import value_counts
 
 
 def churn_cube(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -54,21 +54,12 @@ def sizeable_segments(
     """
     fields = sorted(fields)
     is_sizeable = F.col("row_count") * 100 >= rows.count() * min_percent
-    conditions = sorted(
-        field_values(rows, fields)
-        .dropna()
-        .groupBy("field_name", "field_value")
-        .agg(F.count("*").alias("row_count"))
-        .where(is_sizeable)
-        .select("field_name", "field_value")
-        .collect()
-    )
+    conditions = sorted(value_counts(rows, fields).where(is_sizeable).drop("row_count").collect())
 
-    def condition_no(field: str):
+    def condition_no(field: str) -> Column:
         text = F.col(field).cast("string")
-        matches = (
-            F.when(text == value, no) for no, (name, value) in enumerate(conditions) if name == field
-        )
+        numbers = {value: no for no, (name, value) in enumerate(conditions) if name == field}
+        matches = (F.when(text == value, no) for value, no in numbers.items())
         return F.coalesce(*matches, F.lit(None).cast("int"))
 
     # A slot that a shorter conjunction leaves unused points at a last value that is always -1.

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.numbers import finite
-from ebbline.operators.reshape import aggregate_into_rows
+from ebbline.functions.numbers import finite, sum_or_zero
+from ebbline.operators.reshape import aggregate_into_rows, with_every_field
 
 # Sketches are merged in two steps through this many groups, so that no task has to merge one from
 # every input partition.
@@ -21,7 +21,7 @@ def quantiles(
     group_by: Sequence[str],
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Percentiles of each field's finite values per group, off by at most ``rank_error`` in rank."""
+    """Percentiles of each field's finite values per group, within ``rank_error`` in rank."""
     shares = [percent / 100 for percent in percents]
 
     def figures(name: str) -> list[Column]:
@@ -43,7 +43,7 @@ def quantiles(
 def distinct_counts(
     rows: DataFrame, fields: Sequence[str], period: str, log2_hashes: int = 14
 ) -> DataFrame:
-    """Each field's number of different values per value of ``period``, and overall under null.
+    """Each field's number of different values per non-null ``period``, and overall under null.
 
     A theta sketch keeps the smallest hashes it has seen: it is exact up to ``2 ** log2_hashes``
     values, has a standard error of 0.8% beyond the default, and does not depend on the order or
@@ -59,12 +59,15 @@ def distinct_counts(
     sketches = rows.groupBy(period).agg(*map(sketch, fields))
     union = F.theta_union_agg("summary.sketch", log2_hashes)
     return (
-        sketches.unpivot(period, list(fields), "field_name", "summary")
+        with_every_field(sketches.unpivot(period, list(fields), "field_name", "summary"), fields)
         .groupingSets([["field_name", period], ["field_name"]], "field_name", period)
         .agg(
-            F.sum("summary.values").alias("value_count"),
+            sum_or_zero("summary.values").alias("value_count"),
             F.theta_sketch_estimate(union).alias("distinct_estimate"),
+            (F.grouping(period) == 1).alias("is_overall"),
         )
+        .where(F.col("is_overall") | F.isnotnull(period))
+        .drop("is_overall")
     )
 
 
@@ -79,7 +82,11 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0
 
     def sketch(name: str) -> list[Column]:
         summary = F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), tracked)
-        return [F.lit(name).alias("field_name"), F.count("*").alias("rows"), summary.alias("sketch")]
+        return [
+            F.lit(name).alias("field_name"),
+            F.count("*").alias("rows"),
+            summary.alias("sketch"),
+        ]
 
     grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)

@@ -1,14 +1,14 @@
-"""Descriptive statistics. Each takes one scan and shuffles only partial aggregates."""
+"""Descriptive statistics. They shuffle only partial aggregates, never rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from ebbline.functions.numbers import finite, parse_double, ratio
-from ebbline.operators.reshape import aggregate_into_rows
-from ebbline.schema import OUTCOMES
+from ebbline.functions.numbers import finite, parse_double, ratio, sum_or_zero
+from ebbline.operators.reshape import aggregate_into_rows, value_counts, with_every_field
+from ebbline.schema import CATEGORY_FIELDS, OUTCOMES
 
 
 def value_shares(rows: DataFrame, field: str) -> DataFrame:
@@ -24,27 +24,13 @@ def describe(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     A text field has two sets of extremes: of the numbers that can be read in it, and of the text.
     ``DataFrame.describe`` mixes the two, and reports "999.9" as greater than "8000".
     """
-    is_text = {name: isinstance(rows.schema[name].dataType, StringType) for name in fields}
-    numbers = {
-        f"_number_{name}": finite(parse_double(F.col(name)) if is_text[name] else F.col(name))
-        for name in fields
-    }
-
-    def figures(name: str) -> list[Column]:
-        number = F.col(f"_number_{name}")
-        text = F.col(name) if is_text[name] else F.lit(None).cast("string")
-        return [
-            F.lit(name).alias("field_name"),
-            F.count(name).alias("value_count"),
-            F.avg(number).alias("mean"),
-            F.stddev_samp(number).alias("stddev"),
-            F.min(number).alias("min_number"),
-            F.max(number).alias("max_number"),
-            F.min(text).alias("min_text"),
-            F.max(text).alias("max_text"),
-        ]
-
-    return aggregate_into_rows(rows.withColumns(numbers), map(figures, fields))
+    texts = {name for name, data_type in rows.dtypes if data_type == "string"}
+    categories = [name for name in fields if name in texts & {"churn", *CATEGORY_FIELDS}]
+    others = [name for name in fields if name not in categories]
+    parts = [_describe_rows(rows, others, texts)] if others else []
+    if categories:
+        parts.append(_describe_categories(rows, categories))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def describe_by_outcome(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -84,3 +70,56 @@ def schema_report(rows: DataFrame, **labels: str) -> DataFrame:
             for field_no, field in enumerate(rows.schema, start=1)
         ),
     )
+
+
+def _describe_rows(rows: DataFrame, fields: Sequence[str], texts: Collection[str]) -> DataFrame:
+    """Text extremes are found apart: beside them, no aggregate would run as generated code."""
+    numbers = {
+        f"_number_{name}": finite(parse_double(F.col(name)) if name in texts else F.col(name))
+        for name in fields
+    }
+
+    def figures(name: str) -> list[Column]:
+        number = F.col(f"_number_{name}")
+        return [
+            F.lit(name).alias("field_name"),
+            F.count(name).alias("value_count"),
+            F.avg(number).alias("mean"),
+            F.stddev_samp(number).alias("stddev"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
+        ]
+
+    def extremes(name: str) -> list[Column]:
+        no_text = F.lit(None).cast("string")
+        return [
+            F.lit(name).alias("field_name"),
+            (F.min(name) if name in texts else no_text).alias("min_text"),
+            (F.max(name) if name in texts else no_text).alias("max_text"),
+        ]
+
+    of_numbers = aggregate_into_rows(rows.withColumns(numbers), map(figures, fields))
+    return of_numbers.join(aggregate_into_rows(rows, map(extremes, fields)), "field_name")
+
+
+def _describe_categories(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The same figures from each value's count, so that repeated text is only looked at once."""
+    counts = value_counts(rows, fields)
+    number = finite(parse_double(F.col("field_value")))
+    weight = F.when(number.isNotNull(), F.col("row_count"))
+    mean = (F.sum(weight * number) / F.sum(weight)).alias("mean")
+    one_mean_per_field = F.broadcast(counts.groupBy("field_name").agg(mean))
+    squares = F.sum(weight * F.pow(number - F.col("mean"), 2))
+    return (
+        with_every_field(counts.join(one_mean_per_field, "field_name"), fields)
+        .groupBy("field_name")
+        .agg(
+            sum_or_zero("row_count").alias("value_count"),
+            F.max("mean").alias("mean"),
+            F.sqrt(ratio(squares, F.sum(weight) - 1)).alias("stddev"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
+            F.min("field_value").alias("min_text"),
+            F.max("field_value").alias("max_text"),
+        )
+    )

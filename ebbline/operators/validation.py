@@ -9,12 +9,17 @@ from ebbline.functions.numbers import is_finite, sum_or_zero
 from ebbline.functions.outcomes import has_churned
 from ebbline.functions.text import is_blank
 from ebbline.operators.cleaning import typed_total
-from ebbline.operators.reshape import aggregate_into_rows, field_values
+from ebbline.operators.latest import identified
+from ebbline.operators.reshape import aggregate_into_rows, value_counts
 from ebbline.schema import RECORD_FIELDS, RETAINED
+from ebbline.sources.workspace import checkpoint
 
 # Up to this many allowed values are compared in the scan itself; more are joined.
 MAX_INLINE_DOMAIN = 2_000
 
+# This many 8-byte hashes make a broadcast of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 _NULL, _BLANK, _INVALID, _VALID = range(4)
 _COUNTS = ("null_count", "blank_count", "invalid_count", "valid_count")
 
@@ -42,26 +47,27 @@ def validate_fields(
     )
 
 
-def repeated_keys(rows: DataFrame) -> DataFrame:
+def repeated_keys(rows: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The customers with several rows: how many, how many different, and whether outcomes clash.
 
-    Repeats are found on the id alone. Only their rows are then compared in all fields.
+    Repeats are looked for on a hash of the id first. If they are few, as they should be, all other
+    rows are dropped in the scan. Either way no join sends a customer's rows to one task.
     """
-    repeated = (
-        rows.groupBy("customer_id").count().where(F.col("count") > 1).select("customer_id")
-    )
-    versions = (
-        rows.join(repeated, "customer_id", "left_semi")
-        .groupBy(*RECORD_FIELDS)
-        .agg(F.count("*").alias("copies"), F.max("row_id").alias("row_id"))
+    rows = identified(rows).withColumn("id_hash", F.xxhash64("customer_id"))
+    suspects = checkpoint(rows.groupBy("id_hash").count().where("count > 1").drop("count"))
+    if suspects.count() <= max_broadcast:
+        rows = rows.join(F.broadcast(suspects), "id_hash", "left_semi")
+    versions = rows.groupBy(*RECORD_FIELDS).agg(
+        F.count("*").alias("copies"), F.max("row_id").alias("row_id")
     )
     stayed = F.col("churn").eqNullSafe(RETAINED)
-    return versions.groupBy("customer_id").agg(
+    customers = versions.groupBy("customer_id").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_records"),
         (F.bool_or(has_churned()) & F.bool_or(stayed)).alias("outcome_conflict"),
         F.max("row_id").alias("last_row_id"),
     )
+    return customers.where(F.col("row_count") > 1)
 
 
 def _count_verdicts(rows: DataFrame, entries: Sequence[tuple[str, str]]) -> DataFrame:
@@ -90,13 +96,10 @@ def _count_strangers(rows: DataFrame, domains: DataFrame) -> DataFrame:
     allowed = domains.withColumnRenamed("allowed_value", "field_value")
     listed = [name for (name,) in domains.select("field_name").distinct().collect()]
     return (
-        field_values(plausible, listed)
-        .dropna()
-        .groupBy("field_name", "field_value")
-        .count()
+        value_counts(plausible, listed)
         .join(allowed, ["field_name", "field_value"], "left_anti")
         .groupBy("field_name")
-        .agg(sum_or_zero("count").alias("strangers"))
+        .agg(sum_or_zero("row_count").alias("strangers"))
     )
 
 

@@ -12,9 +12,10 @@ from ebbline.operators.cleaning import (
     drop_unbilled,
     fold_no_internet,
 )
+from ebbline.operators.repairs import amount_repairs, spelling_repairs
 from ebbline.operators.summaries import schema_report
 from ebbline.operators.validation import repeated_keys, validate_fields
-from ebbline.schema import ADD_ON_FIELDS, RECORD_FIELDS
+from ebbline.schema import ADD_ON_FIELDS, CATEGORY_FIELDS, RECORD_FIELDS
 from ebbline.sources.tables import read_table
 from ebbline.sources.workspace import job_folder, publish
 
@@ -73,3 +74,11 @@ def field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who break the rule of one row each, and whether their rows disagree."""
     return repeated_keys(read_table(spark, data_dir, "subscribers"))
+
+
+def suggested_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings and formatted totals, with what they stand for and the rows they cost."""
+    subscribers = read_table(spark, data_dir, "subscribers")
+    domains = read_table(spark, data_dir, "field_domains")
+    spellings = spelling_repairs(subscribers, [*CATEGORY_FIELDS, "churn"], domains)
+    return spellings.unionByName(amount_repairs(subscribers, "total_charges"))

@@ -11,7 +11,7 @@ from ebbline.plans.shared_sql import (
     typed,
     union_all,
 )
-from ebbline.schema import ADD_ON_FIELDS, RECORD_FIELDS
+from ebbline.schema import ADD_ON_FIELDS, CATEGORY_FIELDS, RECORD_FIELDS
 
 CLEAN_SUBSCRIBERS = f"SELECT * FROM {cleaned('subscribers')}"
 
@@ -85,3 +85,21 @@ SELECT customer_id, count(*) AS row_count,
 FROM subscribers WHERE customer_id IS NOT NULL
 GROUP BY customer_id HAVING count(*) > 1
 """
+
+SUGGESTED_REPAIRS = rf"""
+WITH counted AS (
+    SELECT field_name, field_value, count(*) AS row_count
+    FROM {long_form("subscribers", [*CATEGORY_FIELDS, "churn", "total_charges"])}
+    GROUP BY field_name, field_value)
+SELECT field_name, field_value, row_count, min(allowed_value) AS repaired_value
+FROM counted JOIN field_domains USING (field_name)
+WHERE field_name <> 'total_charges'
+    AND regexp_extract_all(lower(field_value), '[^\t\p{{Zs}}]+')
+        = regexp_extract_all(lower(allowed_value), '[^\t\p{{Zs}}]+')
+GROUP BY field_name, field_value, row_count
+HAVING count(*) = 1 AND repaired_value <> field_value
+UNION ALL
+SELECT *, translate(field_value, '$, ', '') FROM counted
+WHERE field_name = 'total_charges' AND NOT {is_number("field_value")}
+    AND regexp_full_match(field_value, ' *-?\$?(\d{{1,3}}(,\d{{3}})+|\d+)(\.\d+)? *')
+"""

@@ -1,5 +1,7 @@
 """Using and judging the deployed model, which is the ``model_leaves`` table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ebbline.functions.numbers import sum_or_zero
 from ebbline.models.examples import charge_examples, with_typed_charges
 from ebbline.models.leaves import score_with_leaves
 from ebbline.operators.evaluation import (
+    best_campaign_cutoffs,
     confusion_matrix,
     errors_by_segment,
     lift_table,
@@ -82,6 +85,16 @@ def deployed_model_segment_errors(spark: SparkSession, data_dir: str) -> DataFra
     return errors_by_segment(_scored_examples(spark, data_dir), PROFILE_FIELDS)
 
 
+def retention_campaign_cutoffs(
+    spark: SparkSession,
+    data_dir: str,
+    offer_costs: Sequence[int] = (10, 25, 50, 75, 100),
+    months_saved: int = 3,
+) -> DataFrame:
+    """For each cost of a retention offer, the score down to which making it pays best."""
+    return best_campaign_cutoffs(_scored_examples(spark, data_dir), offer_costs, months_saved)
+
+
 def _score(rows: DataFrame, data_dir: str) -> DataFrame:
     leaves = read_table(rows.sparkSession, data_dir, "model_leaves")
     return score_with_leaves(with_typed_charges(rows), leaves)

@@ -68,3 +68,16 @@ DEPLOYED_MODEL_SEGMENT_ERRORS = f"""
 SELECT field_name, field_value, {CONFUSION_CELLS}
 FROM {long_form(scored(EXAMPLES), PROFILE_FIELDS)} GROUP BY field_name, field_value
 """
+
+RETENTION_CAMPAIGN_CUTOFFS = f"""
+WITH campaigns AS (
+    SELECT DISTINCT margin AS cutoff, count(*) OVER flagged AS offers,
+        (sum(label) OVER flagged)::BIGINT AS churners_reached,
+        sum(label::INT * TRY_CAST(monthly_charges AS DECIMAL(12, 2))) OVER flagged AS bills
+    FROM {scored(EXAMPLES)} WINDOW flagged AS (ORDER BY margin DESC))
+SELECT offer_cost, (3 * bills - offers * offer_cost)::DECIMAL(24, 2) AS net_gain,
+    cutoff, offers, churners_reached
+FROM (SELECT *, unnest([10, 25, 50, 75, 100]) AS offer_cost FROM campaigns)
+WHERE net_gain > 0
+QUALIFY row_number() OVER (PARTITION BY offer_cost ORDER BY net_gain DESC, cutoff DESC) = 1
+"""

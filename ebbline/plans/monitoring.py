@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.functions.periods import period_start
 from ebbline.operators.cleaning import convert_total
 from ebbline.operators.drift import distribution_drift
-from ebbline.operators.history import monthly_trend, transitions
+from ebbline.operators.history import churn_by_price_change, comebacks, monthly_trend, transitions
 from ebbline.operators.sketches import distinct_counts, frequent_values
 from ebbline.schema import BAND_WIDTHS, CUSTOMER_FIELDS, RECORD_FIELDS
 from ebbline.sources.tables import read_table
@@ -21,8 +21,18 @@ def contract_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions(read_table(spark, data_dir, "subscriber_updates"), "contract")
 
 
+def price_change_churn(spark: SparkSession, data_dir: str, band_width: int = 5) -> DataFrame:
+    """The churn rate after a rise, a cut or no change in a customer's monthly charge."""
+    return churn_by_price_change(read_table(spark, data_dir, "subscriber_updates"), band_width)
+
+
+def customer_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many churned customers return each month, on which contract, and after how long."""
+    return comebacks(read_table(spark, data_dir, "subscriber_updates"))
+
+
 def population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field by field, how far the open accounts differ from the customers that models learn from."""
+    """Field by field, how far the open accounts differ from the customers models learn from."""
     known = convert_total(read_table(spark, data_dir, "subscribers"))
     scored = convert_total(read_table(spark, data_dir, "open_accounts"))
     return distribution_drift(known, scored, CUSTOMER_FIELDS, BAND_WIDTHS)

@@ -15,14 +15,34 @@ FROM months this LEFT JOIN months before
     AND before.month_start + INTERVAL 1 MONTH = this.month_start
 """
 
+_HISTORY = f"""(
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY as_of) AS step,
+        TRY_CAST(monthly_charges AS DECIMAL(12, 2)) AS price
+    FROM {latest("subscriber_updates", per="customer_id, as_of")})"""
+_NEIGHBOURS = "history a JOIN history b ON a.customer_id = b.customer_id AND b.step = a.step + 1"
+
 CONTRACT_TRANSITIONS = f"""
-WITH history AS (
-    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY as_of) AS step
-    FROM {latest("subscriber_updates", per="customer_id, as_of")})
+WITH history AS {_HISTORY}
 SELECT a.contract AS from_contract, b.contract AS to_contract, count(*) AS transitions,
     count(*) FILTER (b.churn = 'Yes') AS churned
-FROM history a JOIN history b ON a.customer_id = b.customer_id AND b.step = a.step + 1
-GROUP BY a.contract, b.contract
+FROM {_NEIGHBOURS} GROUP BY a.contract, b.contract
+"""
+
+PRICE_CHANGE_CHURN = f"""
+WITH history AS {_HISTORY}
+SELECT ['down', 'unchanged', 'up'][sign(b.price - a.price)::INT + 2] AS direction,
+    (floor(floor(b.price - a.price) / 5) * 5)::BIGINT AS band, count(*) AS row_count,
+    count(*) FILTER (b.churn = 'Yes') AS churned, churned / row_count AS churn_rate
+FROM {_NEIGHBOURS}
+WHERE a.churn = 'No' AND b.churn IN ('No', 'Yes') AND b.price - a.price IS NOT NULL
+GROUP BY direction, band
+"""
+
+CUSTOMER_COMEBACKS = f"""
+WITH history AS {_HISTORY}
+SELECT date_trunc('month', b.as_of)::DATE AS month_start, b.contract, count(*) AS comebacks,
+    avg(b.as_of::DATE - a.as_of::DATE) AS mean_days_away
+FROM {_NEIGHBOURS} WHERE a.churn = 'Yes' AND b.churn = 'No' GROUP BY month_start, b.contract
 """
 
 
@@ -33,7 +53,8 @@ def _bins(table: str) -> str:
             floor(floor({finite("monthly_charges")}) / 10)::HUGEINT AS monthly_charges,
             floor(floor(total_charges) / 500)::BIGINT AS total_charges)
         FROM {typed(table)})"""
-    return f"SELECT field_name, field_value, '{table}' AS origin FROM {long_form(banded, CUSTOMER_FIELDS)}"
+    cells = long_form(banded, CUSTOMER_FIELDS)
+    return f"SELECT field_name, field_value, '{table}' AS origin FROM {cells}"
 
 
 POPULATION_DRIFT = f"""

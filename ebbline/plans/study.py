@@ -20,8 +20,8 @@ from ebbline.schema import CHARGE_FIELDS, PROFILE_FIELDS, RECORD_FIELDS
 from ebbline.sources.exports import read_exports
 from ebbline.sources.workspace import job_folder, publish
 
-# The tables that a run leaves in its output folder beside ``loaded`` and ``cleaned``, in the order
-# in which they are meant to be read.
+# The tables that a run leaves in its output folder beside ``loaded``, ``cleaned`` and
+# ``confusion_matrix``, in the order in which they are meant to be read.
 REPORTS = (
     "loaded_schema",
     "first_rows",
@@ -37,7 +37,6 @@ REPORTS = (
     "correlations",
     "test_scores",
     "predicted_churners",
-    "confusion_matrix",
 )
 
 

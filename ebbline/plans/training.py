@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.periods import period_start
+from ebbline.models.deployment import compare_with_deployed, leaf_table
 from ebbline.models.ensembles import (
     FOREST_TREES,
     ChurnModel,
@@ -78,6 +79,22 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(*split_by_customer(_charge_examples(spark, data_dir)), classifiers)
 
 
+def deployed_versus_retrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether newly fitted boosted trees beat the deployed model on the same held-out customers."""
+    train, test = split_by_customer(_charge_examples(spark, data_dir))
+    retrained = TrainingSet(train).fit(boosted_trees())
+    return compare_with_deployed(test, read_table(spark, data_dir, "model_leaves"), retrained)
+
+
+def retrained_model_leaves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit boosted trees on all known outcomes and publish them as a new ``model_leaves`` table."""
+    model = TrainingSet(_charge_examples(spark, data_dir)).fit(boosted_trees())
+    folder = job_folder(spark, "retrained_model_leaves", output_dir)
+    return publish(leaf_table(spark, model), f"{folder}/model_leaves.parquet")
+
+
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test loss after each boosted tree, to see where overfitting begins."""
     return loss_curve(*split_by_customer(_charge_examples(spark, data_dir)))

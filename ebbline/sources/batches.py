@@ -26,19 +26,19 @@ class BatchTable:
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The folder of each complete batch, optionally only of those numbered below ``before``."""
-        markers = find_paths(self.spark, f"{self.folder}/batch-*/_SUCCESS")
+        markers = find_paths(self.spark, self.folder, "batch-*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         batches = {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
         return {no: folder for no, folder in batches.items() if before is None or no < before}
 
     def has(self, batch_no: int) -> bool:
         """Whether the batch is complete."""
-        return bool(find_paths(self.spark, f"{self._prefix(batch_no)}*/_SUCCESS"))
+        return bool(find_paths(self.spark, self.folder, f"{_batch_name(batch_no)}-*/_SUCCESS"))
 
     def commit(self, rows: DataFrame, batch_no: int) -> None:
         """Write a batch, unless an earlier attempt already has."""
         if not self.has(batch_no):
-            attempt = self._prefix(batch_no) + uuid.uuid4().hex
+            attempt = f"{self.folder}/{_batch_name(batch_no)}-{uuid.uuid4().hex}"
             rows.write.option(_WRITE_MARKER, True).parquet(attempt)
 
     def read(self) -> DataFrame:
@@ -61,9 +61,6 @@ class BatchTable:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _prefix(self, batch_no: int) -> str:
-        return f"{self.folder}/batch-{batch_no:010d}-"
-
 
 class UpsertTable:
     """A table with one row per key, stored as a snapshot and the changes since.
@@ -91,17 +88,14 @@ class UpsertTable:
         if not self._live_batches():
             self._snapshots.commit(rows, 0)
 
-    def upsert(self, rows: DataFrame, batch_no: int, compact: bool = False) -> None:
-        """Merge a batch into the table; ``compact`` asks for a new snapshot right away.
-
-        Batch numbers must rise. A batch that is already in the table is skipped.
-        """
+    def upsert(self, rows: DataFrame, batch_no: int) -> None:
+        """Merge a batch into the table, unless it is there already. Batch numbers must rise."""
         if self._snapshots.has(batch_no) or self._changes.has(batch_no):
             return
         live = self._live_batches()
         if live and batch_no < max(live):
             raise ValueError(f"Batch {batch_no} cannot follow batch {max(live)}.")
-        if compact or len(live) >= self._compact_every:
+        if len(live) >= self._compact_every:
             stored = self._snapshots.read_folders(live.values())
             self._snapshots.commit(self._merge(stored.unionByName(rows)), batch_no)
         else:
@@ -131,3 +125,7 @@ class UpsertTable:
         start = max(snapshots, default=-1)
         batches = {**snapshots, **self._changes.committed(before)}
         return {no: folder for no, folder in batches.items() if no >= start}
+
+
+def _batch_name(batch_no: int) -> str:
+    return f"batch-{batch_no:010d}"

@@ -1,10 +1,10 @@
 """The provider's Parquet tables. A table is ``<data_dir>/<name>.parquet``, a file or a folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from ebbline.schema import RECORD_DDL
+from ebbline.sources.workspace import escape_glob, find_paths
 
 TABLE_SCHEMAS = {
     "subscribers": f"row_id bigint, {RECORD_DDL}",
@@ -28,17 +28,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table."""
+    return bool(find_paths(spark, data_dir, f"{name}.parquet"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, present and future."""
     # The file source refuses the path of a single file but accepts a pattern that matches it.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxBytesPerTrigger", micro_batch_bytes(spark))
-        .parquet(f"{folder}/{name}[.]parquet")
-    )
+    pattern = f"{escape_glob(data_dir)}/{name}[.]parquet"
+    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
+
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in steps that fill the cluster.
 
-def micro_batch_bytes(spark: SparkSession) -> int:
-    """Input per micro-batch: enough to fill the cluster, so a backlog is worked off in steps."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    It takes files of any age. By default one is ignored if it is a week older than the newest,
+    as a late copy may be.
+    """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

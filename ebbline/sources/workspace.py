@@ -1,5 +1,6 @@
 """Shared storage for results and intermediate tables. Nothing here overwrites or deletes."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -40,8 +41,13 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, on whichever file system holds them."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob pattern, on whichever file system holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in matches or ())

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ebbline.functions.outcomes import OUTCOME_TALLIES
 from ebbline.operators.cleaning import blanked_total, fold_no_internet
 from ebbline.operators.crosstabs import outcome_crosstabs
-from ebbline.operators.latest import UPDATE_ORDER, identified, latest_per_key, latest_updates
+from ebbline.operators.latest import UPDATE_ORDER, identified, latest_updates
 from ebbline.schema import PROFILE_FIELDS, RECORD_DDL, RECORD_FIELDS
 from ebbline.sources.batches import BatchTable, UpsertTable
 from ebbline.sources.tables import stream_table
@@ -41,8 +41,16 @@ class CurrentSubscribers(StreamJob):
 
     @staticmethod
     def _merge(records: DataFrame) -> DataFrame:
-        earliest = F.min("first_as_of")
-        return latest_per_key(records, ["customer_id"], UPDATE_ORDER, first_as_of=earliest)
+        """One aggregation finds both, and each task sends on one row per customer."""
+        version = F.struct(*records.drop("customer_id", "first_as_of").columns)
+        return (
+            records.groupBy("customer_id")
+            .agg(
+                F.max_by(version, F.struct(*UPDATE_ORDER)).alias("latest"),
+                F.min("first_as_of").alias("first_as_of"),
+            )
+            .select("customer_id", "latest.*", "first_as_of")
+        )
 
 
 class CurrentCrosstabs(StreamJob):

@@ -1,20 +1,11 @@
 """What all streaming jobs share: a folder, checkpoints, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# State is kept on disk rather than on the heap, unless the session has chosen otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+DEFAULT_TRIGGER = {"processingTime": "15 minutes"}
 
 
 class StreamJob(ABC):
@@ -34,13 +25,12 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, **trigger) -> list[StreamingQuery]:
         """Run until stopped. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
-            return [
-                writer.trigger(**(trigger or {"processingTime": "1 minute"})).start(
-                    checkpointLocation=f"{self.folder}/checkpoints/{name}"
-                )
-                for name, writer in self.writers(source).items()
-            ]
+        return [
+            writer.trigger(**(trigger or DEFAULT_TRIGGER)).start(
+                checkpointLocation=f"{self.folder}/checkpoints/{name}"
+            )
+            for name, writer in self.writers(source).items()
+        ]
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
@@ -52,16 +42,3 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
         return self.result()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a while. A query keeps those that it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,153 +1,200 @@
 """Watching the update feed: daily charges, the deployed model's accuracy, and churn alerts.
 
-Each update counts once, and none is dropped for being late. The sender gives no limit on when an
-update may be delivered again, so a watermark cannot expire the ids already seen. They are the only
-state that grows with the feed, and they are kept on disk, partitioned by id.
+Each update counts once, however often it is delivered, and none is dropped for being late. So
+there is no watermark: a late update revises the stored figures of its own day or month.
 """
 
 from abc import abstractmethod
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ebbline.functions.numbers import finite
-from ebbline.functions.outcomes import cell_accuracy, confusion_cells, has_churned, has_outcome
+from ebbline.functions.numbers import finite, ratio
+from ebbline.functions.outcomes import (
+    CONFUSION_CELLS,
+    cell_accuracy,
+    confusion_cells,
+    has_churned,
+    has_outcome,
+)
 from ebbline.functions.periods import period_start
 from ebbline.models.examples import charge_examples, with_typed_charges
 from ebbline.models.leaves import score_with_leaves
 from ebbline.operators.latest import identified
+from ebbline.schema import CHURNED, RETAINED
 from ebbline.sources.batches import BatchTable
 from ebbline.sources.tables import read_table, stream_table
 from ebbline.sources.workspace import job_folder
 from ebbline.streaming.job import StreamJob
+from ebbline.streaming.seen import SeenIds
 
 LATE_AFTER_HOURS = 24
 
 
-def first_deliveries(updates: DataFrame) -> DataFrame:
-    """One row per ``update_id``.
-
-    Streaming deduplication has no map-side step, so a storm of copies of one update would all go
-    to one task. Copies within an Arrow batch are therefore dropped before the shuffle.
-    """
-
-    def thin(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
-
-    return updates.mapInArrow(thin, updates.schema).dropDuplicates(["update_id"])
-
-
-class _PeriodReport(StreamJob):
-    """Figures per calendar period. They are few, so every batch publishes all of them anew."""
+class _FeedMonitor(StreamJob):
+    """Publishes a batch of its table for each batch of updates that have not been seen before."""
 
+    table_name: str
     schema: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._versions = BatchTable(spark, f"{folder}/figures", self.schema)
+        self._table = BatchTable(spark, f"{folder}/{self.table_name}", self.schema)
+        self._seen = SeenIds(spark, f"{folder}/seen", "update_id")
 
     @abstractmethod
-    def figures(self, updates: DataFrame) -> DataFrame:
-        """The aggregation, which works on a stream and on a table alike."""
+    def _facts(self, updates: DataFrame) -> DataFrame:
+        """The updates that matter, as ``update_id`` and the few columns that are needed."""
+
+    @abstractmethod
+    def _batch(self, facts: DataFrame, batch_no: int) -> DataFrame:
+        """What to publish for the new facts."""
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = self.figures(source).writeStream.outputMode("complete")
-        return {"figures": writer.foreachBatch(self._publish)}
+        return {self.table_name: self._facts(source).writeStream.foreachBatch(self._publish)}
 
-    def result(self) -> DataFrame:
-        return self._versions.read_latest()
+    def _publish(self, facts: DataFrame, batch_no: int) -> None:
+        new_facts = self._seen.first_deliveries(facts, batch_no)
+        self._table.commit(self._batch(new_facts, batch_no), batch_no)
 
-    def _publish(self, figures: DataFrame, batch_no: int) -> None:
-        if self._versions.has(batch_no):
-            # A replayed batch still has to run, or the state would not advance past it.
-            figures.write.format("noop").mode("append").save()
-        else:
-            self._versions.commit(figures.repartition(1), batch_no)
+
+class _PeriodReport(_FeedMonitor):
+    """Figures per calendar period. They are few, so every batch publishes all of them anew."""
+
+    table_name = "figures"
+    keys: tuple[str, ...]
+
+    @abstractmethod
+    def _figures(self) -> list[Column]:
+        """Aggregates over a period's facts."""
+
+    @abstractmethod
+    def _merged_figures(self) -> list[Column]:
+        """Aggregates over at most two rows: a period's stored figures and a batch's."""
+
+    def _batch(self, facts: DataFrame, batch_no: int) -> DataFrame:
+        new = facts.groupBy(*self.keys).agg(*self._figures())
+        stored = self._table.read_latest(before=batch_no)
+        return stored.unionByName(new).groupBy(*self.keys).agg(*self._merged_figures())
 
 
 class DailyCharges(_PeriodReport):
     """Per day and outcome: updates, late updates, and statistics of the monthly charge."""
 
+    keys = ("as_of_date", "outcome")
     schema = (
-        "as_of_date date, outcome string, update_count bigint, late_count bigint, "
-        "mean_monthly double, stddev_monthly double, min_monthly double, max_monthly double"
+        "as_of_date date, outcome string, update_count bigint, late_count bigint, charges bigint, "
+        "mean_monthly double, squared_deviations double, min_monthly double, max_monthly double"
     )
 
-    def figures(self, updates: DataFrame) -> DataFrame:
-        facts = updates.select(
+    def result(self) -> DataFrame:
+        stddev = F.sqrt(ratio("squared_deviations", F.col("charges") - 1))
+        return self._table.read_latest().select(
+            *self.keys,
+            "update_count",
+            "late_count",
+            "mean_monthly",
+            stddev.alias("stddev_monthly"),
+            "min_monthly",
+            "max_monthly",
+        )
+
+    def _facts(self, updates: DataFrame) -> DataFrame:
+        return updates.select(
             "update_id",
             F.col("as_of").cast("date").alias("as_of_date"),
-            F.when(has_outcome(), F.col("churn")).otherwise("other").alias("outcome"),
+            F.when(has_outcome(), has_churned()).alias("churned"),
             F.expr(f"sent_at > as_of + INTERVAL {LATE_AFTER_HOURS} HOURS").alias("late"),
             finite(F.col("monthly_charges")).alias("monthly"),
         )
-        return (
-            first_deliveries(facts)
-            .groupBy("as_of_date", "outcome")
-            .agg(
-                F.count("*").alias("update_count"),
-                F.count_if("late").alias("late_count"),
-                F.avg("monthly").alias("mean_monthly"),
-                F.stddev_samp("monthly").alias("stddev_monthly"),
-                F.min("monthly").alias("min_monthly"),
-                F.max("monthly").alias("max_monthly"),
-            )
-        )
+
+    def _batch(self, facts: DataFrame, batch_no: int) -> DataFrame:
+        # The outcome only becomes text now, because rows with text are deduplicated by sorting.
+        outcome = F.when(F.col("churned"), CHURNED).when(~F.col("churned"), RETAINED)
+        return super()._batch(facts.withColumn("outcome", outcome.otherwise("other")), batch_no)
+
+    def _figures(self) -> list[Column]:
+        return [
+            F.count("*").alias("update_count"),
+            F.count_if("late").alias("late_count"),
+            F.count("monthly").alias("charges"),
+            F.avg("monthly").alias("mean_monthly"),
+            (F.var_pop("monthly") * F.count("monthly")).alias("squared_deviations"),
+            F.min("monthly").alias("min_monthly"),
+            F.max("monthly").alias("max_monthly"),
+        ]
+
+    def _merged_figures(self) -> list[Column]:
+        """Two variances are pooled as in Chan, Golub and LeVeque (1979)."""
+        charges = F.sum("charges")
+        gap = F.max("mean_monthly") - F.min("mean_monthly")
+        between = ratio(gap * gap * F.min("charges") * F.max("charges"), charges)
+        return [
+            F.sum("update_count").alias("update_count"),
+            F.sum("late_count").alias("late_count"),
+            charges.alias("charges"),
+            ratio(F.sum(F.col("mean_monthly") * F.col("charges")), charges).alias("mean_monthly"),
+            (F.sum("squared_deviations") + between).alias("squared_deviations"),
+            F.min("min_monthly").alias("min_monthly"),
+            F.max("max_monthly").alias("max_monthly"),
+        ]
 
 
 class MonthlyAccuracy(_PeriodReport):
     """Per month: the confusion matrix and accuracy of the model given by ``leaves``."""
 
-    schema = (
-        "month_start date, true_positives bigint, false_positives bigint, "
-        "false_negatives bigint, true_negatives bigint, accuracy double"
-    )
+    keys = ("month_start",)
+    schema = "month_start date, " + ", ".join(f"{name} bigint" for name in CONFUSION_CELLS)
 
     def __init__(self, spark: SparkSession, folder: str, leaves: DataFrame):
         super().__init__(spark, folder)
         self._leaves = leaves
 
-    def figures(self, updates: DataFrame) -> DataFrame:
-        verdicts = score_with_leaves(charge_examples(updates), self._leaves).select(
+    def result(self) -> DataFrame:
+        return self._table.read_latest().select("*", cell_accuracy())
+
+    def _facts(self, updates: DataFrame) -> DataFrame:
+        return score_with_leaves(charge_examples(updates), self._leaves).select(
             "update_id",
             period_start("as_of", "month").alias("month_start"),
             has_churned().alias("churned"),
             (F.col("margin") > 0).alias("flagged"),
         )
-        return (
-            first_deliveries(verdicts)
-            .groupBy("month_start")
-            .agg(*confusion_cells(F.col("churned"), F.col("flagged")))
-            .select("*", cell_accuracy())
-        )
+
+    def _figures(self) -> list[Column]:
+        return confusion_cells(F.col("churned"), F.col("flagged"))
+
+    def _merged_figures(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in CONFUSION_CELLS]
 
 
-class ChurnAlerts(StreamJob):
+class ChurnAlerts(_FeedMonitor):
     """Appends an alert for each update of an active customer that ``leaves`` expects to leave.
 
     Updates are scored before they are deduplicated, so only the ids of alerts are remembered.
     """
 
+    table_name = "alerts"
+    schema = "update_id bigint, customer_id string, as_of timestamp_ntz, probability double"
+
     def __init__(self, spark: SparkSession, folder: str, leaves: DataFrame):
         super().__init__(spark, folder)
         self._leaves = leaves
-        self._path = f"{folder}/alerts"
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        active = with_typed_charges(identified(source).where(~has_churned()))
-        alerts = first_deliveries(
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+    def _facts(self, updates: DataFrame) -> DataFrame:
+        active = with_typed_charges(identified(updates).where(~has_churned()))
+        return (
             score_with_leaves(active, self._leaves)
             .where(F.col("margin") > 0)
             .select("update_id", "customer_id", "as_of", "probability")
         )
-        return {"alerts": alerts.writeStream.format("parquet").option("path", self._path)}
 
-    def result(self) -> DataFrame:
-        schema = "update_id bigint, customer_id string, as_of timestamp_ntz, probability double"
-        return self.spark.read.schema(schema).parquet(self._path)
+    def _batch(self, facts: DataFrame, batch_no: int) -> DataFrame:
+        return facts
 
 
 def stream_daily_charges(
