@@ -16,6 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
             "spark.ui.showConsoleProgress": "false",
             # Small inputs stay spread over several tasks, as large ones would be.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -39,6 +40,11 @@ def small_dir(sample_root) -> str:
     return str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(sample_root) -> str:
+    return str(sample_root / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Tables full of awkward values, ties and hot keys, each in several files."""

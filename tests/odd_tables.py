@@ -132,6 +132,12 @@ def write_part(folder: Path, name: str, rows: Sequence[dict], part: int) -> None
     pq.write_table(table, table_folder / f"part-{part}.parquet")
 
 
+def write_export(folder: Path, name: str, lines: Sequence[str], ending: str = "\n") -> None:
+    """Add a CSV file with the usual header to a folder of exports."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes("".join(line + ending for line in [HEADER, *lines]).encode())
+
+
 def _random_record(rng: random.Random, customers: int, **domains) -> dict:
     def sometimes(dirt: Sequence, usual, chance: float = 0.1):
         return rng.choice(dirt) if rng.random() < chance else usual

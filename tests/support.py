@@ -1,13 +1,15 @@
 """Comparing results, and running DuckDB SQL over a data folder."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.sources.tables import TABLE_SCHEMAS
 
@@ -23,6 +25,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    columns, rows = run_sql(sql, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns
@@ -49,8 +56,22 @@ def log_loss(labels: pd.Series, probabilities: pd.Series) -> float:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    jvm = rows.sparkSession._jvm
-    return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
