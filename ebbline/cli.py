@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ebbline.jobs import JOBS
 from ebbline.plans.browsing import register_tables
-from ebbline.plans.study import REPORTS, run_study
+from ebbline.plans.study import run_study, study_reports
 from ebbline.plans.training import score_accounts
 from ebbline.session import build_session
 from ebbline.sources.exports import read_csv_inferring_schema, read_export_lines
@@ -16,13 +16,17 @@ from ebbline.sources.tables import read_table
 from ebbline.sources.workspace import job_folder, publish
 from ebbline.streaming.loading import load_new_exports
 
+# A clerk's note can be thousands of characters long. Only what is printed is shortened.
+_CELL_WIDTH = 40
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     result = args.action(args)
     if result is not None:
-        (publish(result, args.save) if args.save else result).show(args.rows, truncate=False)
+        result = publish(result, args.save) if args.save else result
+        result.show(args.rows, truncate=_CELL_WIDTH)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -46,9 +50,10 @@ def _study(args: argparse.Namespace) -> DataFrame:
     folder = job_folder(spark, "attrition_study", args.output_dir)
     confusion = run_study(spark, args.exports_dir, folder)
     print(f"The study's tables are in {folder}.")
-    for name in REPORTS:
-        print(name)
-        spark.read.parquet(f"{folder}/{name}").show(args.rows, truncate=False)
+    for title, report in study_reports(spark, folder):
+        print(title)
+        report.show(args.rows, truncate=_CELL_WIDTH)
+    print("confusion_matrix")
     return confusion
 
 
@@ -90,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, *operands: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=_summary(action), description=_summary(action))
         added.set_defaults(action=action)
-        added.add_argument("--rows", type=int, default=20, help="how many rows to print")
+        added.add_argument("--rows", type=int, default=25, help="how many rows to print")
         added.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
         for operand in operands:
             choices = JOBS if operand == "job" else None

@@ -8,10 +8,9 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import finite
@@ -22,6 +21,9 @@ from ebbline.sources.literals import literal_table
 # As many as Spark's trees use by default.
 MAX_BINS = 32
 
+# A category value that is rarer than this is usually a typo, and gets no bin of its own.
+MIN_VALUE_SHARE = 0.002
+
 # Amounts are summarised in slots 0.1% wide. All finite doubles fit in 1.5 million of them, and
 # real charges take a few thousand.
 _SLOTS_PER_E_FOLD = 1000
@@ -45,7 +47,7 @@ class Binning:
         """Learn the bins from rows with typed charges. Partitioning has no effect on them."""
         categories = [name for name in fields if name in CATEGORY_FIELDS]
         amounts = [name for name in fields if name not in CATEGORY_FIELDS]
-        values = commonest_values(rows, categories, max_bins) if categories else {}
+        values = _common_values(rows, categories, max_bins) if categories else {}
         cuts = _quantile_cuts(rows, amounts, max_bins) if amounts else {}
 
         inputs, binners = [], []
@@ -111,6 +113,14 @@ class Binning:
         return binned.groupBy(*self.columns, "label").agg(F.count("*").alias("weight"))
 
 
+def _common_values(rows: DataFrame, fields: Sequence[str], limit: int) -> dict[str, list[str]]:
+    def common(counts: dict[str, int]) -> list[str]:
+        least = MIN_VALUE_SHARE * sum(counts.values())
+        return [value for value, count in counts.items() if count >= least]
+
+    return {name: common(counts) for name, counts in commonest_values(rows, fields, limit).items()}
+
+
 def _quantile_cuts(rows: DataFrame, fields: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Values that divide each field into ``bins`` about equal parts.
 
@@ -125,18 +135,22 @@ def _quantile_cuts(rows: DataFrame, fields: Sequence[str], bins: int) -> dict[st
         .dropna()
         .groupBy("field_no", slot.alias("slot"))
         .agg(F.count("*").alias("rows"), F.max(value).alias("top"))
-        .toArrow()
-        .sort_by("slot")
     )
-    field_nos, counts, tops = (np.asarray(histogram[name]) for name in ("field_no", "rows", "top"))
-
-    def cuts(field_no: int) -> list[float]:
-        own = field_nos == field_no
-        ends = tops[own]
-        if len(ends) > bins:
-            so_far = counts[own].cumsum()
-            targets = so_far[-1] * np.arange(1, bins + 1)
-            ends = np.unique(ends[np.searchsorted(so_far * bins, targets)])
-        return ends[:-1].tolist() or [0.0]
-
-    return {name: cuts(field_no) for field_no, name in enumerate(fields)}
+    field = Window.partitionBy("field_no")
+    completes_a_part = F.expr(f"so_far * {bins} div total > (so_far - rows) * {bins} div total")
+    ends = (
+        histogram.withColumns(
+            {
+                "so_far": F.sum("rows").over(field.orderBy("slot")),
+                "total": F.sum("rows").over(field),
+                "has_few_slots": F.count("*").over(field) <= bins,
+            }
+        )
+        .where((F.col("so_far") < F.col("total")) & (completes_a_part | F.col("has_few_slots")))
+        .collect()
+    )
+    # A Bucketizer needs a cut even if the field is constant.
+    return {
+        name: sorted(end.top for end in ends if end.field_no == field_no) or [0.0]
+        for field_no, name in enumerate(fields)
+    }

@@ -38,6 +38,9 @@ BOOTSTRAP_BLOCKS = 32
 # A model with no more combinations of bins than this is evaluated once for each, not per row.
 MAX_LOOKUP_CELLS = 10_000
 
+_ONE_PARTITION_INSTANCES = 2_048
+_MAX_PARTITION_INSTANCES = 250_000
+
 SCORE_COLUMNS = ("probability", "prediction", "predicted_churn")
 
 TreeClassifier = GBTClassifier | RandomForestClassifier
@@ -132,9 +135,7 @@ class TrainingSet:
     def instances(self, max_blocks: int = 1) -> DataFrame:
         """The cells as a learner's input, each divided into up to ``max_blocks`` equal blocks.
 
-        Their order and partitions depend on their content alone, so a fit can be repeated. Each
-        pass scans a partition's rows and then merges statistics from all partitions, which is
-        cheapest with about the square root of the rows as partitions.
+        Their order and partitions depend on their content alone, so a fit can be repeated.
         """
         blocks = F.least("weight", F.lit(max_blocks)).cast("int")
         cells, count = self.cells, self.cells.agg(F.sum(blocks)).first()[0]
@@ -146,7 +147,7 @@ class TrainingSet:
         return checkpoint(
             cells.withColumn("block", F.explode(F.sequence(F.lit(1), blocks)))
             .withColumn("weight", F.col("weight") / blocks)
-            .repartition(math.ceil(math.sqrt(count / 2048)), *order)
+            .repartition(_partitions_for(count), *order)
             .sortWithinPartitions(*order)
             .withMetadata("label", two_classes)
         )
@@ -162,6 +163,16 @@ class TrainingSet:
         )
 
 
+def _partitions_for(instances: int) -> int:
+    """Each pass scans a partition and then merges statistics from all of them.
+
+    The two costs balance when the partitions grow with the square root of the instances, until a
+    partition would be too large to cache.
+    """
+    balanced = math.sqrt(instances / _ONE_PARTITION_INSTANCES)
+    return math.ceil(max(balanced, instances / _MAX_PARTITION_INSTANCES))
+
+
 def _drop_training_summary(forest: RandomForestClassificationModel, spark: SparkSession) -> None:
     """Detach a forest from the session that its training summary holds on to.
 

@@ -7,13 +7,12 @@ totals over the values and returns each node's best split; only those splits are
 from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import exact_product
 from ebbline.functions.outcomes import churn_counts
 from ebbline.operators.ordering import with_running_totals
-from ebbline.operators.reshape import with_column_once
 from ebbline.sources.literals import literal_table
 
 _NODE_SCHEMA = "node_no int, row_count bigint, churned bigint, split_field string, threshold double"
@@ -85,18 +84,28 @@ def _best_splits(points: DataFrame, fields: Sequence[str], nodes: Collection[_No
 
     left_rows, left_churned = F.col("left_rows"), F.col("left_churned")
     right_rows, right_churned = of_node("row_count") - left_rows, of_node("churned") - left_churned
-    impurity = _impurity(left_rows, left_churned, right_rows, right_churned)
-    choice = F.struct(*impurity, "field_no", "value", "left_rows", "left_churned")
+    sides = (left_rows, left_churned, right_rows, right_churned)
+    choice = F.struct(*_impurity(*sides), "field_no", "value", "left_rows", "left_churned")
+    # Exact arithmetic is slow, so it only decides among the best by a rough figure. Rounding can
+    # move the winner into second place, but no further.
+    rough_place = F.dense_rank().over(Window.partitionBy("node_no").orderBy("rough"))
     return (
         candidates.where(right_rows > 0)
-        .transform(with_column_once, "choice", choice)
+        .withColumn("rough", _rough_impurity(*sides))
+        .withColumn("rough_place", rough_place)
+        .where(F.col("rough_place") <= 2)
         .groupBy("node_no")
-        .agg(F.min("choice").alias("best"))
+        .agg(F.min(choice).alias("best"))
         .select("node_no", "best.*")
         .collect()
     )
 
 
+def _rough_impurity(rows_a: Column, churned_a: Column, rows_b: Column, churned_b: Column) -> Column:
+    impurity_a = churned_a / rows_a * (rows_a - churned_a)
+    return (impurity_a + churned_b / rows_b * (rows_b - churned_b)).cast("float")
+
+
 def _impurity(rows_a: Column, churned_a: Column, rows_b: Column, churned_b: Column) -> list[Column]:
     """Both sides' ``churned * stayed / rows``, summed, as a whole number and a remainder.
 

@@ -65,7 +65,8 @@ class Scorecard:
         flags = [f"{name}_flags" for name in fields]
         one_hot = OneHotEncoder(inputCols=binning.columns, outputCols=flags, dropLast=False)
         assembler = VectorAssembler(inputCols=flags, outputCol="features")
-        vectors = assembler.transform(one_hot.fit(cells).transform(cells))
+        encoded = assembler.transform(one_hot.fit(cells).transform(cells))
+        vectors = checkpoint(encoded.select("features", "label", "weight"))
 
         model = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, tol=1e-5

@@ -31,9 +31,14 @@ def typed_total(total_type: DecimalType = TOTAL_TYPE) -> Column:
     return parse_decimal(F.col("total_charges"), total_type)
 
 
+def is_billed() -> Column:
+    """True unless the total is null or the unbilled marker, in a form that a scan can apply."""
+    return F.isnotnull("total_charges") & (F.col("total_charges") != UNBILLED)
+
+
 def drop_unbilled(rows: DataFrame) -> DataFrame:
-    """Drop rows whose total is null or the unbilled marker, in a form the scan can apply."""
-    return rows.where(F.col("total_charges") != UNBILLED)
+    """Drop the rows that have no total."""
+    return rows.where(is_billed())
 
 
 def convert_total(rows: DataFrame, total_type: DecimalType = TOTAL_TYPE) -> DataFrame:

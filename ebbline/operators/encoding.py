@@ -26,17 +26,19 @@ def category_index(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return ranked.withColumn("value_index", (F.col("value_index") - 1).cast("int"))
 
 
-def commonest_values(rows: DataFrame, fields: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """The first ``limit`` values of each field's index.
+def commonest_values(
+    rows: DataFrame, fields: Sequence[str], limit: int
+) -> dict[str, dict[str, int]]:
+    """The first ``limit`` values of each field's index, in order, with their numbers of rows.
 
     Spark applies the limit in every task before the window's shuffle, for limits up to 1,000.
     """
     rank = F.row_number().over(Window.partitionBy("field_name").orderBy(*_commonest_first()))
     top = value_counts(rows, fields).withColumn("rank", rank).where(F.col("rank") <= limit)
-    values = {name: [] for name in fields}
+    counts = {name: {} for name in fields}
     for row in sorted(top.collect(), key=lambda row: row["rank"]):
-        values[row["field_name"]].append(row["field_value"])
-    return values
+        counts[row["field_name"]][row["field_value"]] = row["row_count"]
+    return counts
 
 
 def encode(
@@ -55,11 +57,11 @@ def encode(
     for name, values in commonest_values(source, fields, max_inline + 1).items():
         if len(values) <= max_inline:
             sizes[name] = len(values)
-            encoded = _with_position(encoded, name, values, f"{name}_index")
+            encoded = _with_position(encoded, name, list(values), f"{name}_index")
         else:
             index = checkpoint(category_index(source, [name]).select("field_value", "value_index"))
             sizes[name] = index.count()
-            hot_values = commonest_values(rows, [name], max_inline)[name]
+            hot_values = list(commonest_values(rows, [name], max_inline)[name])
             encoded = _join_index(encoded, name, index, hot_values, row_key)
             encoded = encoded.fillna(sizes[name], [f"{name}_index"])
     return encoded, sizes

@@ -57,13 +57,14 @@ def errors_by_segment(scored: DataFrame, fields: Sequence[str]) -> DataFrame:
 def threshold_sweep(scored: DataFrame) -> DataFrame:
     """The confusion matrix that results from flagging all margins at or above each ``cutoff``."""
     margins = _by_falling_margin(scored)
-    totals = margins.agg(F.struct(F.sum("positives"), F.sum("negatives"))).scalar()
+    sums = (F.sum(name).alias(name) for name in ("positives", "negatives"))
+    totals = margins.agg(F.struct(*sums)).scalar()
     return margins.select(
         F.col("margin").alias("cutoff"),
         "true_positives",
         "false_positives",
-        (totals["col1"] - F.col("true_positives")).alias("false_negatives"),
-        (totals["col2"] - F.col("false_positives")).alias("true_negatives"),
+        (totals["positives"] - F.col("true_positives")).alias("false_negatives"),
+        (totals["negatives"] - F.col("false_positives")).alias("true_negatives"),
     )
 
 

@@ -13,6 +13,9 @@ from ebbline.operators.reshape import aggregate_into_rows, with_every_field
 # every input partition.
 _MERGE_GROUPS = 256
 
+# Quantile summaries can only be merged in one step, so at most this many tasks make one.
+_MAX_QUANTILE_TASKS = 10_000
+
 
 def quantiles(
     rows: DataFrame,
@@ -33,7 +36,7 @@ def quantiles(
 
     numbers = rows.select(*group_by, *(finite(F.col(name)).alias(name) for name in fields))
     return (
-        aggregate_into_rows(numbers, map(figures, fields), group_by)
+        aggregate_into_rows(numbers.coalesce(_MAX_QUANTILE_TASKS), map(figures, fields), group_by)
         .withColumn("pct", F.lit(list(percents)))
         .select(*group_by, "field_name", "value_count", F.inline(F.arrays_zip("pct", "quantile")))
         .select(*group_by, "field_name", "pct", "value_count", "quantile")
@@ -56,7 +59,7 @@ def distinct_counts(
             F.count(name).alias("values"), F.theta_sketch_agg(hashed, log2_hashes).alias("sketch")
         ).alias(name)
 
-    sketches = rows.groupBy(period).agg(*map(sketch, fields))
+    sketches = _with_merge_group(rows).groupBy(period, "_group").agg(*map(sketch, fields))
     union = F.theta_union_agg("summary.sketch", log2_hashes)
     return (
         with_every_field(sketches.unpivot(period, list(fields), "field_name", "summary"), fields)
@@ -88,11 +91,10 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0
             summary.alias("sketch"),
         ]
 
-    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
-        aggregate_into_rows(grouped, map(sketch, fields), ["_group"])
+        aggregate_into_rows(_with_merge_group(rows), map(sketch, fields), ["_group"])
         .groupBy("field_name")
         .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
         .select("field_name", "rows", F.inline(top).alias("field_value", "row_estimate"))
@@ -100,3 +102,7 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0
         .where(F.col("row_estimate") >= 0.75 * min_share * F.col("rows"))
         .drop("rows")
     )
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)

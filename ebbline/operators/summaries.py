@@ -1,10 +1,11 @@
 """Descriptive statistics. They shuffle only partial aggregates, never rows."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ebbline.functions.numbers import finite, parse_double, ratio, sum_or_zero
 from ebbline.operators.reshape import aggregate_into_rows, value_counts, with_every_field
@@ -54,20 +55,29 @@ def describe_by_outcome(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def schema_report(rows: DataFrame, **labels: str) -> DataFrame:
-    """The position, name, type and number of nulls of each column, after constant ``labels``."""
-    constants = [F.lit(value).alias(name) for name, value in labels.items()]
+def schema_report(rows: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
+    """The position, name, type and number of nulls of each field at each stage, in one scan.
+
+    A stage is a struct of its fields, which is null for a row that the stage has dropped.
+    """
+    staged = rows.select(*(record.alias(name) for name, record in stages.items()))
+
+    def figures(stage: str, field_no: int, field: StructField) -> list[Column]:
+        is_null = F.isnotnull(stage) & F.col(stage)[field.name].isNull()
+        return [
+            F.lit(stage).alias("stage"),
+            F.lit(field_no).alias("field_no"),
+            F.lit(field.name).alias("field_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count_if(is_null).alias("null_count"),
+        ]
+
     return aggregate_into_rows(
-        rows,
+        staged,
         (
-            [
-                *constants,
-                F.lit(field_no).alias("field_no"),
-                F.lit(field.name).alias("field_name"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.count_if(F.isnull(field.name)).alias("null_count"),
-            ]
-            for field_no, field in enumerate(rows.schema, start=1)
+            figures(stage.name, field_no, field)
+            for stage in staged.schema
+            for field_no, field in enumerate(stage.dataType, start=1)
         ),
     )
 

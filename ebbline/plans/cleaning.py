@@ -8,9 +8,10 @@ from ebbline.operators.cleaning import (
     audit_counts,
     clean,
     conversion_losses,
-    convert_total,
     drop_unbilled,
     fold_no_internet,
+    is_billed,
+    typed_total,
 )
 from ebbline.operators.repairs import amount_repairs, spelling_repairs
 from ebbline.operators.summaries import schema_report
@@ -22,20 +23,19 @@ from ebbline.sources.workspace import job_folder, publish
 CLEANED_VIEW = "cleaned_subscribers"
 
 
-def publish_cleaned(loaded: DataFrame, folder: str, view: str = CLEANED_VIEW) -> DataFrame:
-    """Write ``cleaned`` and its one-row ``cleaning_audit``, and name the table for SQL."""
-    publish(loaded.agg(*audit_counts()), f"{folder}/cleaning_audit")
-    cleaned = publish(clean(loaded), f"{folder}/cleaned")
-    cleaned.createOrReplaceTempView(view)
-    return cleaned
-
-
 def clean_subscribers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the cleaned table: billed customers, a decimal total, two add-on fields recoded."""
+    """Publish the cleaned table: billed customers, a decimal total, two add-on fields recoded.
+
+    Its one-row ``cleaning_audit`` is written beside it. SQL knows it as ``cleaned_subscribers``.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
-    return publish_cleaned(subscribers, job_folder(spark, "clean_subscribers", output_dir))
+    folder = job_folder(spark, "clean_subscribers", output_dir)
+    publish(subscribers.agg(*audit_counts()), f"{folder}/cleaning_audit")
+    cleaned = publish(clean(subscribers), f"{folder}/cleaned")
+    cleaned.createOrReplaceTempView(CLEANED_VIEW)
+    return cleaned
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +43,16 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers").agg(*audit_counts())
 
 
+def schemas_before_and_after(loaded: DataFrame) -> DataFrame:
+    """The schema report of the stages "raw" and "typed"."""
+    raw = F.struct(*RECORD_FIELDS)
+    typed = F.when(is_billed(), raw.withField("total_charges", typed_total()))
+    return schema_report(loaded, {"raw": raw, "typed": typed})
+
+
 def stage_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's type and number of nulls, as loaded ("raw") and after conversion ("typed")."""
-    raw = read_table(spark, data_dir, "subscribers").select(*RECORD_FIELDS)
-    typed = convert_total(drop_unbilled(raw))
-    return schema_report(raw, stage="raw").unionByName(schema_report(typed, stage="typed"))
+    return schemas_before_and_after(read_table(spark, data_dir, "subscribers"))
 
 
 def decimal_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:

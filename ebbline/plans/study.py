@@ -1,5 +1,6 @@
 """The whole attrition study in one run, from a folder of CSV exports to an evaluated model."""
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,64 +10,74 @@ from ebbline.concurrency import run_concurrently
 from ebbline.functions.splits import TEST, TRAIN, random_side
 from ebbline.models.ensembles import TrainingSet, boosted_trees
 from ebbline.models.examples import charge_examples
+from ebbline.operators.cleaning import audit_counts, clean
 from ebbline.operators.correlations import correlations
 from ebbline.operators.crosstabs import outcome_crosstabs
 from ebbline.operators.evaluation import confusion_with_accuracy
-from ebbline.operators.summaries import describe, describe_by_outcome, schema_report, value_shares
+from ebbline.operators.summaries import describe, describe_by_outcome, value_shares
 from ebbline.plans.browsing import register_stage_views
-from ebbline.plans.cleaning import publish_cleaned
+from ebbline.plans.cleaning import schemas_before_and_after
 from ebbline.plans.profiling import CORRELATED_PAIRS, service_combinations, total_charges_stages
 from ebbline.schema import CHARGE_FIELDS, PROFILE_FIELDS, RECORD_FIELDS
 from ebbline.sources.exports import read_exports
 from ebbline.sources.workspace import job_folder, publish
 
-# The tables that a run leaves in its output folder beside ``loaded``, ``cleaned`` and
-# ``confusion_matrix``, in the order in which they are meant to be read.
-REPORTS = (
-    "loaded_schema",
-    "first_rows",
-    "row_count",
-    "field_summaries",
-    "total_charges_stages",
-    "cleaning_audit",
-    "cleaned_schema",
-    "outcome_counts",
-    "service_combinations",
-    "crosstabs",
-    "charges_by_outcome",
-    "correlations",
-    "test_scores",
-    "predicted_churners",
-)
+# The tables that a run leaves beside ``loaded`` and ``confusion_matrix``, in the order in which
+# they are meant to be read, each with the columns to sort it by.
+REPORTS = {
+    "stage_schemas": ("field_no", "stage"),
+    "first_rows": ("file_name", "row_id"),
+    "row_count": ("row_count",),
+    "field_summaries": ("field_name",),
+    "total_charges_stages": ("stage",),
+    "cleaning_audit": ("loaded_rows",),
+    "outcome_counts": ("-row_count",),
+    "service_combinations": ("churn",),
+    "crosstabs": ("-no_count", "-yes_count"),
+    "charges_by_outcome": ("churn", "field_name"),
+    "correlations": ("field_a", "field_b"),
+    "test_scores": ("row_id",),
+    "predicted_churners": ("-probability", "row_id"),
+}
 
 
 def run_study(spark: SparkSession, exports_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load, clean, profile, train and evaluate. Returns the confusion matrix with the accuracy.
 
     The exports are parsed once into Parquet. The reports then read only the columns they need,
-    and run while the model is being fitted. The stages stay available to SQL as ``study_raw``,
-    ``study_typed`` and ``study_recoded``.
+    and run while the model is being fitted. The stages of cleaning stay available to SQL as
+    ``study_raw``, ``study_typed`` and ``study_recoded``.
     """
     folder = job_folder(spark, "attrition_study", output_dir)
     records = read_exports(spark, exports_dir).withColumn("row_id", F.monotonically_increasing_id())
     loaded = publish(records, f"{folder}/loaded")
     register_stage_views(loaded, prefix="study")
-    cleaned = publish_cleaned(loaded, folder, view="study_cleaned")
-    confusion, _ = run_concurrently(
-        spark,
-        [partial(_train_and_evaluate, cleaned, folder), partial(_profile, loaded, cleaned, folder)],
-    )
+    halves = [partial(_train_and_evaluate, loaded, folder), partial(_profile, loaded, folder)]
+    confusion, _ = run_concurrently(spark, halves)
     return confusion
 
 
-def _profile(loaded: DataFrame, cleaned: DataFrame, folder: str) -> None:
+def study_reports(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The titles and sorted rows of a finished study's reports, each cross table on its own."""
+    for name, order in REPORTS.items():
+        report = spark.read.parquet(f"{folder}/{name}").orderBy(*map(F.expr, order))
+        if name == "crosstabs":
+            for field in PROFILE_FIELDS:
+                own = report.where(F.col("field_name") == field).drop("field_name")
+                yield f"{name} of {field}", own.withColumnRenamed("field_value", field)
+        else:
+            yield name, report
+
+
+def _profile(loaded: DataFrame, folder: str) -> None:
+    cleaned = clean(loaded)
     reports = {
-        "loaded_schema": schema_report(loaded.select(*RECORD_FIELDS)),
+        "stage_schemas": schemas_before_and_after(loaded),
         "first_rows": loaded.orderBy("file_name", "row_id").limit(5),
         "row_count": loaded.agg(F.count("*").alias("row_count")),
         "field_summaries": describe(loaded, RECORD_FIELDS),
         "total_charges_stages": total_charges_stages(loaded),
-        "cleaned_schema": schema_report(cleaned.select(*RECORD_FIELDS)),
+        "cleaning_audit": loaded.agg(*audit_counts()),
         "outcome_counts": value_shares(cleaned, "churn"),
         "service_combinations": service_combinations(loaded),
         "crosstabs": outcome_crosstabs(cleaned, PROFILE_FIELDS),
@@ -77,8 +88,8 @@ def _profile(loaded: DataFrame, cleaned: DataFrame, folder: str) -> None:
     run_concurrently(loaded.sparkSession, writes)
 
 
-def _train_and_evaluate(cleaned: DataFrame, folder: str) -> DataFrame:
-    examples = charge_examples(cleaned.select("row_id", "customer_id", *CHARGE_FIELDS, "churn"))
+def _train_and_evaluate(loaded: DataFrame, folder: str) -> DataFrame:
+    examples = charge_examples(loaded.select("row_id", "customer_id", *CHARGE_FIELDS, "churn"))
     side = random_side(F.col("row_id"))
     model = TrainingSet(examples.where(side == TRAIN)).fit(boosted_trees())
     scored = publish(model.score(examples.where(side == TEST)), f"{folder}/test_scores")

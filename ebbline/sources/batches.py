@@ -9,10 +9,15 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ebbline.functions.numbers import sum_or_zero
 from ebbline.sources.literals import literal_table
 from ebbline.sources.workspace import find_paths
 
+MAX_BROADCAST_BYTES = 100 << 20
+
+_BYTES_PER_ENTRY = 64
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -63,7 +68,7 @@ class BatchTable:
 
 
 class UpsertTable:
-    """A table with one row per key, stored as a snapshot and the changes since.
+    """A table with one row per ``key``, stored as a snapshot and the changes since.
 
     ``merge`` reduces any rows of the table's schema to one per key. It must not depend on their
     order or grouping, and must ignore repeats. An upsert then only writes its own rows, and the
@@ -75,11 +80,13 @@ class UpsertTable:
         spark: SparkSession,
         folder: str,
         schema: str,
+        key: str,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 20,
     ):
         self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
+        self._key = key
         self._merge = merge
         self._compact_every = compact_every
 
@@ -90,40 +97,56 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Merge a batch into the table, unless it is there already. Batch numbers must rise."""
-        if self._snapshots.has(batch_no) or self._changes.has(batch_no):
+        if self._changes.has(batch_no):
             return
         live = self._live_batches()
-        if live and batch_no < max(live):
+        if live and batch_no <= max(live):
             raise ValueError(f"Batch {batch_no} cannot follow batch {max(live)}.")
+        self._changes.commit(self._merge(rows), batch_no)
         if len(live) >= self._compact_every:
-            stored = self._snapshots.read_folders(live.values())
-            self._snapshots.commit(self._merge(stored.unionByName(rows)), batch_no)
-        else:
-            self._changes.commit(self._merge(rows), batch_no)
+            self._snapshots.commit(self.read(), batch_no)
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it was before some batch and only for the rows of ``keys``."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table, optionally as it was before some batch."""
         live = self._live_batches(before)
         rows = self._snapshots.read_folders(live.values())
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
         return self._merge(rows) if len(live) > 1 else rows
 
+    def revision(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys in an upserted batch, as they were before it and as they are after.
+
+        Only the range of those keys is read. Unless they are too many to broadcast, the table's
+        other rows are dropped in the scan and never shuffled.
+        """
+        changes, earlier = self._changes.read_batch(batch_no), self._live_batches(batch_no)
+        stored = self._snapshots.read_folders(earlier.values())
+        if not earlier:
+            return stored, changes
+
+        key, keys = F.col(self._key), changes.select(self._key)
+        key_bytes = sum_or_zero(F.octet_length(key.cast("string")) + _BYTES_PER_ENTRY)
+        size, least, greatest = keys.agg(key_bytes, F.min(key), F.max(key)).first()
+        if size <= MAX_BROADCAST_BYTES:
+            keys = F.broadcast(keys)
+        in_range = stored.where(key.between(least, greatest))
+        before = self._merge(in_range.join(keys, self._key, "left_semi"))
+        return before, self._merge(before.unionByName(changes))
+
     def next_batch_no(self) -> int:
         """The lowest number that a new batch can have."""
         return max(self._live_batches(), default=-1) + 1
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a replay of the newest batch needs any more."""
-        newest = self.next_batch_no() - 1
-        needed = {*self._live_batches().values(), *self._live_batches(before=newest).values()}
-        folders = [*self._snapshots.committed().values(), *self._changes.committed().values()]
-        return [folder for folder in folders if folder not in needed]
+        start = max(self._snapshots.committed(before=self.next_batch_no() - 1), default=-1)
+        snapshots, changes = self._snapshots.committed(start), self._changes.committed(start + 1)
+        return [*snapshots.values(), *changes.values()]
 
     def _live_batches(self, before: int | None = None) -> dict[int, str]:
+        """The newest snapshot, which includes the changes of its own number, and later changes."""
         snapshots = self._snapshots.committed(before)
         start = max(snapshots, default=-1)
-        batches = {**snapshots, **self._changes.committed(before)}
+        batches = self._changes.committed(before) | snapshots
         return {no: folder for no, folder in batches.items() if no >= start}
 
 

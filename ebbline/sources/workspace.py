@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,16 @@ def shared_root(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder; a cluster must name its own.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="ebbline-")
-    if context.getCheckpointDir() is None:
+    root = root.rstrip("/")
+    if not in_use or urlparse(root).path not in in_use:
         context.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def job_folder(spark: SparkSession, job_name: str, output_dir: str | None = None) -> str:

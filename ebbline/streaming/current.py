@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ebbline.functions.outcomes import OUTCOME_TALLIES
-from ebbline.operators.cleaning import blanked_total, fold_no_internet
+from ebbline.operators.cleaning import fold_no_internet, is_billed
 from ebbline.operators.crosstabs import outcome_crosstabs
 from ebbline.operators.latest import UPDATE_ORDER, identified, latest_updates
 from ebbline.schema import PROFILE_FIELDS, RECORD_DDL, RECORD_FIELDS
@@ -28,7 +28,7 @@ class CurrentSubscribers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{RECORD_DDL}, {_VERSION}, first_as_of timestamp_ntz"
-        self.table = UpsertTable(spark, f"{folder}/subscribers", schema, self._merge)
+        self.table = UpsertTable(spark, f"{folder}/subscribers", schema, "customer_id", self._merge)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         records = identified(source).select(
@@ -64,8 +64,9 @@ class CurrentCrosstabs(StreamJob):
         super().__init__(spark, folder)
         texts = ", ".join(f"{name} string" for name in _PROFILE_TEXTS)
         tallies = ", ".join(f"{name} bigint" for name in OUTCOME_TALLIES)
+        profile = f"{texts}, billed boolean, {_VERSION}"
         self._profiles = UpsertTable(
-            spark, f"{folder}/profiles", f"{texts}, billed boolean, {_VERSION}", latest_updates
+            spark, f"{folder}/profiles", profile, "customer_id", latest_updates
         )
         self._counts = BatchTable(
             spark, f"{folder}/crosstabs", f"field_name string, field_value string, {tallies}"
@@ -74,7 +75,7 @@ class CurrentCrosstabs(StreamJob):
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         profiles = fold_no_internet(identified(source)).select(
             *(F.col(name).cast("string") for name in _PROFILE_TEXTS),
-            blanked_total().isNotNull().alias("billed"),
+            is_billed().alias("billed"),
             "update_id",
             "as_of",
         )
@@ -85,10 +86,12 @@ class CurrentCrosstabs(StreamJob):
 
     def _revise(self, profiles: DataFrame, batch_no: int) -> None:
         self._profiles.upsert(profiles, batch_no)
-        mentioned = profiles.select("customer_id").distinct() if batch_no else None
-        before = self._profiles.read(batch_no, mentioned).withColumn("sign", F.lit(-1))
-        after = self._profiles.read(batch_no + 1, mentioned).withColumn("sign", F.lit(1))
-        changes = before.unionByName(after).where("billed")
+        before, after = self._profiles.revision(batch_no)
+        changes = (
+            before.withColumn("sign", F.lit(-1))
+            .unionByName(after.withColumn("sign", F.lit(1)))
+            .where("billed")
+        )
         counts = (
             outcome_crosstabs(changes, PROFILE_FIELDS, weight=F.col("sign"))
             .unionByName(self._counts.read_latest(before=batch_no))

@@ -66,15 +66,23 @@ class ExportLoader(StreamJob):
         """Loaded and malformed records are counted in the tables, as they were written."""
 
         def stored(table: BatchTable, name: str) -> DataFrame:
-            return table.read_batch(batch_no).groupBy("file_name").agg(F.count("*").alias(name))
+            return table.read_batch(batch_no).select("file_name", F.lit(True).alias(name))
 
-        header_ok = F.bool_and(F.when(F.col("line_no") == 1, is_expected_header()))
+        facts = lines.select(
+            "file_name",
+            F.when(F.col("line_no") == 1, is_expected_header()).alias("header_ok"),
+            is_record_line().alias("record"),
+        )
+        for more in stored(self.quarantine, "malformed"), stored(self.cleaned, "loaded"):
+            facts = facts.unionByName(more, allowMissingColumns=True)
         return (
-            lines.groupBy("file_name")
-            .agg(header_ok.alias("header_ok"), F.count_if(is_record_line()).alias("record_count"))
-            .join(stored(self.quarantine, "malformed_count"), "file_name", "left")
-            .join(stored(self.cleaned, "loaded_count"), "file_name", "left")
-            .fillna(0)
+            facts.groupBy("file_name")
+            .agg(
+                F.bool_and("header_ok").alias("header_ok"),
+                F.count_if("record").alias("record_count"),
+                F.count_if("malformed").alias("malformed_count"),
+                F.count_if("loaded").alias("loaded_count"),
+            )
             .withColumn("dropped_count", F.expr("record_count - malformed_count - loaded_count"))
         )
 

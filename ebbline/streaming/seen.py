@@ -16,7 +16,7 @@ class SeenIds:
 
     def __init__(self, spark: SparkSession, folder: str, id_column: str):
         self._id = id_column
-        self._words = UpsertTable(spark, folder, "word bigint, bits bigint", self._merge)
+        self._words = UpsertTable(spark, folder, "word bigint, bits bigint", "word", self._merge)
 
     def first_deliveries(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Record a batch's ids, and return one row for each that no earlier batch had.
@@ -24,12 +24,10 @@ class SeenIds:
         A replay of the batch returns the same rows again.
         """
         self._words.upsert(rows.select(self._word(), self._bit()), batch_no)
-        distinct = rows.dropDuplicates([self._id])
-        if batch_no == 0:
-            return distinct
-        earlier = self._words.read(before=batch_no, keys=rows.select(self._word()).distinct())
+        earlier, _ = self._words.revision(batch_no)
         return (
-            distinct.select("*", self._word())
+            rows.dropDuplicates([self._id])
+            .select("*", self._word())
             .join(earlier, "word", "left")
             .where(F.isnull("bits") | (F.col("bits").bitwiseAND(self._bit()) == 0))
             .select(*rows.columns)

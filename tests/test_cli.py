@@ -8,6 +8,7 @@ from ebbline import cli
 from ebbline.jobs import JOBS
 from ebbline.plans.shared_sql import PARSED_LINES, SCORABLE, cleaned, typed
 from ebbline.plans.study import REPORTS
+from ebbline.schema import PROFILE_FIELDS
 from tests.odd_tables import csv_line, record, write_export
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
@@ -33,7 +34,7 @@ def test_the_study_runs_from_files_to_an_evaluated_model(spark, run, small_dir,
     for name, lines in run_sql(files, small_dir)[1]:
         (exports / name).write_text("\n".join(lines), encoding="utf-8")
     printed = run("study", exports, "--output-dir", tmp_path / "out")
-    assert set(REPORTS) <= set(printed.splitlines())
+    assert {*REPORTS, *PROFILE_FIELDS} <= {*printed.split()}
 
     def table(name: str):
         return spark.read.parquet(f"{tmp_path}/out/{name}")

@@ -79,16 +79,19 @@ def test_upserts_are_compacted_and_earlier_versions_stay_readable(spark, tmp_pat
         return rows.groupBy("key").agg(F.max("value").alias("value"))
 
     schema = "key int, value int"
-    table = UpsertTable(spark, str(tmp_path), schema, greatest, compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), schema, "key", greatest, compact_every=2)
     for batch_no in range(1, 6):
         table.upsert(literal_table(spark, [(0, batch_no), (batch_no, 0)], schema), batch_no)
 
     assert_same_rows(table.read(), [(0, 5), *((key, 0) for key in range(1, 6))])
     assert_same_rows(table.read(before=3), [(0, 2), (1, 0), (2, 0)])
-    assert_same_rows(table.read(keys=literal_table(spark, [(0,)], "key int")), [(0, 5)])
-    needed = [*table.read().inputFiles(), *table.read(before=5).inputFiles()]
+    before, after = table.revision(5)
+    assert_same_rows(before, [(0, 4)])
+    assert_same_rows(after, [(0, 5), (5, 0)])
+
+    needed = [*table.read().inputFiles(), *after.inputFiles()]
     superseded = [folder.rpartition("/")[2] for folder in table.superseded_folders()]
-    assert len(superseded) == 2
+    assert [int(folder.split("-")[1]) for folder in superseded] == [1, 2, 3]
     assert not any(folder in path for folder in superseded for path in needed)
     with pytest.raises(ValueError, match="cannot follow"):
         table.upsert(literal_table(spark, [], schema), 0)
