@@ -10,18 +10,15 @@ import warnings
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.splits import SEED
 from ebbline.models.binning import MAX_BINS, Binning
+from ebbline.operators.reshape import with_column_once
 from ebbline.schema import CHARGE_FIELDS, OUTCOMES
 from ebbline.sources.workspace import checkpoint
 
@@ -31,9 +28,9 @@ BOOSTED_TREES = 20
 STEP_SIZE = 0.1
 FOREST_TREES = 50
 
-# A forest resamples its input rows, so a cell enters as up to this many equal blocks. A cell with
-# fewer rows is resampled exactly like those rows.
-BOOTSTRAP_BLOCKS = 32
+# A forest draws a new sample of its input for each tree. The rows of a cell are drawn in blocks
+# small enough to leave at least this many to draw from, which in a small table means one by one.
+BOOTSTRAP_BLOCKS = 50_000
 
 # A model with no more combinations of bins than this is evaluated once for each, not per row.
 MAX_LOOKUP_CELLS = 10_000
@@ -91,7 +88,10 @@ class ChurnModel:
     def score_cells(self, binned: DataFrame) -> DataFrame:
         """Add the score columns to rows that already have their bins."""
         probability = vector_to_array(F.col("probability"))[1]
-        scored = self.ensemble.transform(self._assembler.transform(binned)).select(
+        vectors = self._assembler.transform(binned)
+        # Without this step the generated code for many fields is too long to be compiled.
+        vectors = with_column_once(vectors, "features", F.col("features"))
+        scored = self.ensemble.transform(vectors).select(
             *binned.columns,
             probability.alias("probability"),
             (probability > 0.5).cast("double").alias("prediction"),
@@ -125,29 +125,31 @@ class TrainingSet:
             classifier.weightCol: "weight",
             classifier.maxBins: max(2, *map(self.binning.size, self.binning.fields)),
         }
-        ensemble = classifier.fit(instances, settings)
-        if resamples:
-            _drop_training_summary(ensemble, instances.sparkSession)
+        # The copy has no training summary. That would take the session along to every task, and a
+        # session that has ever used an Observation cannot be serialised.
+        ensemble = classifier.fit(instances, settings).copy()
         names = IndexToString(inputCol="prediction", outputCol="predicted_churn", labels=OUTCOMES)
         stages = [*self.binning.pipeline.stages, assembler, ensemble, names]
         return ChurnModel(PipelineModel(stages))
 
-    def instances(self, max_blocks: int = 1) -> DataFrame:
-        """The cells as a learner's input, each divided into up to ``max_blocks`` equal blocks.
+    def instances(self, min_blocks: int = 1) -> DataFrame:
+        """The cells as a learner's input, cut into ``min_blocks`` blocks or single rows.
 
         Their order and partitions depend on their content alone, so a fit can be repeated.
         """
-        blocks = F.least("weight", F.lit(max_blocks)).cast("int")
-        cells, count = self.cells, self.cells.agg(F.sum(blocks)).first()[0]
-        if count is None:
+        cells = self.cells
+        cell_count, row_count = cells.agg(F.count("*"), F.sum("weight")).first()
+        if not cell_count:
             warnings.warn("No labelled rows to train on: the model will give even odds.")
-            cells, count = self._even_odds(), 1
+            cells, cell_count, row_count = self._even_odds(), 1, 1
+        block_rows = max(1, row_count // min_blocks)
+        blocks = F.ceil(F.col("weight") / block_rows).cast("int")
         order = [*self.binning.columns, "label", "block"]
         two_classes = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
         return checkpoint(
             cells.withColumn("block", F.explode(F.sequence(F.lit(1), blocks)))
             .withColumn("weight", F.col("weight") / blocks)
-            .repartition(_partitions_for(count), *order)
+            .repartition(_partitions_for(max(cell_count, row_count // block_rows)), *order)
             .sortWithinPartitions(*order)
             .withMetadata("label", two_classes)
         )
@@ -171,12 +173,3 @@ def _partitions_for(instances: int) -> int:
     """
     balanced = math.sqrt(instances / _ONE_PARTITION_INSTANCES)
     return math.ceil(max(balanced, instances / _MAX_PARTITION_INSTANCES))
-
-
-def _drop_training_summary(forest: RandomForestClassificationModel, spark: SparkSession) -> None:
-    """Detach a forest from the session that its training summary holds on to.
-
-    The summary travels with the model to every task, and a session that has ever used an
-    ``Observation`` cannot be serialised.
-    """
-    forest._java_obj.setSummary(spark._jvm.scala.Option.empty())

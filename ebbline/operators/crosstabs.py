@@ -6,12 +6,18 @@ text "null", which ``DataFrame.crosstab`` merges.
 
 from collections.abc import Sequence
 from itertools import combinations
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import exact_product, ratio, sum_or_zero
-from ebbline.functions.outcomes import churn_counts, outcome_tallies, summed_churn_counts
+from ebbline.functions.outcomes import (
+    churn_counts,
+    churn_rate,
+    outcome_tallies,
+    summed_churn_counts,
+)
 from ebbline.operators.reshape import field_values, with_every_field
 
 
@@ -30,6 +36,20 @@ def outcome_crosstabs(
     )
 
 
+def rate_intervals(rows: DataFrame, fields: Sequence[str], confidence: float) -> DataFrame:
+    """The churn rate of each value of each field, between the ends of its Wilson score interval."""
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    count, churned = F.col("row_count"), F.col("churned")
+    centre = (churned + z**2 / 2) / (count + z**2)
+    reach = z * F.sqrt(churned / count * (count - churned) + z**2 / 4) / (count + z**2)
+    return _churn_by_value(rows, fields).select(
+        "*",
+        churn_rate(),
+        F.greatest(centre - reach, F.lit(0.0)).alias("rate_low"),
+        F.least(centre + reach, F.lit(1.0)).alias("rate_high"),
+    )
+
+
 def value_patterns(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
     """The distinct combinations of ``values``, as an array, with ``row_count`` and ``churned``.
 
@@ -73,18 +93,18 @@ def rank_by_association(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     observed = exact_product(F.col("churned"), F.lit(total))
     excess = (observed - exact_product(F.col("row_count"), F.lit(total_churned))).cast("double")
     term = ratio(F.pow(excess / max(total, 1), 2), F.col("row_count") * variance)
-    levels = (
-        field_values(rows, fields, keep=["churn"])
-        .groupBy("field_name", "field_value")
-        .agg(*churn_counts())
-    )
     # Rounding keeps the order of a floating-point sum from breaking a tie. One row per field.
     strength = F.col("chi_square") / max(total, 1)
     strongest_first = Window.orderBy(F.round(strength, 13).desc(), "field_name")
     return (
-        with_every_field(levels, fields)
+        with_every_field(_churn_by_value(rows, fields), fields)
         .groupBy("field_name")
         .agg(F.count("row_count").alias("level_count"), sum_or_zero(term).alias("chi_square"))
         .withColumn("cramers_v", F.sqrt(strength))
         .withColumn("driver_rank", F.row_number().over(strongest_first))
     )
+
+
+def _churn_by_value(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    values = field_values(rows, fields, keep=["churn"])
+    return values.groupBy("field_name", "field_value").agg(*churn_counts())

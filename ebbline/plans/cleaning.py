@@ -39,7 +39,11 @@ def clean_subscribers(
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row that follows every loaded row through the cleaning of ``total_charges``."""
+    """One row that follows every loaded row through the cleaning of ``total_charges``.
+
+    It counts the rows loaded and kept, the unbilled ones, the null or empty totals before and after
+    the drop, and the kept totals that conversion turns into null.
+    """
     return read_table(spark, data_dir, "subscribers").agg(*audit_counts())
 
 
@@ -51,18 +55,29 @@ def schemas_before_and_after(loaded: DataFrame) -> DataFrame:
 
 
 def stage_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field's type and number of nulls, as loaded ("raw") and after conversion ("typed")."""
+    """Each field's type and number of nulls, as loaded ("raw") and after conversion ("typed").
+
+    Nulls that appear in the typed ``total_charges`` are amounts that the conversion lost.
+    """
     return schemas_before_and_after(read_table(spark, data_dir, "subscribers"))
 
 
 def decimal_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals that conversion to two decimals silently loses or alters, with the reason."""
+    """The totals that conversion to two decimals silently loses or alters, with the reason.
+
+    One row per affected row, with the original text. ``problem`` is "not_a_number", "too_large" or
+    "rounded". Padding, trailing zeros and exponents alone change no amount and are not listed.
+    """
     billed = drop_unbilled(read_table(spark, data_dir, "subscribers"))
     return conversion_losses(billed.select("row_id", "customer_id", "total_charges"))
 
 
 def recode_service_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six add-on fields with "No internet service" as "No", and how many each row changed."""
+    """All six add-on fields with "No internet service" as "No", and how many each row changed.
+
+    Cleaning does this in two fields only. Doing it in all six keeps the lack of an internet line,
+    which ``internet_service`` records anyway, from being counted seven times. No row is dropped.
+    """
     changed = sum(F.col(name).eqNullSafe(NO_INTERNET).cast("int") for name in ADD_ON_FIELDS)
     flags = read_table(spark, data_dir, "subscribers").select(
         "row_id", *ADD_ON_FIELDS, changed.alias("changed_fields")
@@ -71,18 +86,30 @@ def recode_service_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, blank, invalid and valid values in each field of the update feed."""
+    """Null, blank, invalid and valid values in each field of the update feed.
+
+    Invalid are values outside ``field_domains``, a negative tenure, a negative or non-finite
+    monthly charge, and a total that cannot be converted. A field's four counts add up to the feed's
+    rows.
+    """
     updates = read_table(spark, data_dir, "subscriber_updates")
     return validate_fields(updates, read_table(spark, data_dir, "field_domains"))
 
 
 def repeated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers who break the rule of one row each, and whether their rows disagree."""
+    """The customers who break the rule of one row each, and whether their rows disagree.
+
+    With one of ``distinct_records`` the rows are harmless copies. ``outcome_conflict`` marks
+    customers recorded as both churned and retained, who teach a model both answers.
+    """
     return repeated_keys(read_table(spark, data_dir, "subscribers"))
 
 
 def suggested_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stray spellings and formatted totals, with what they stand for and the rows they cost."""
+    """Stray spellings and formatted totals, with what they stand for and the rows they cost.
+
+    Nothing is changed. The list is for whoever decides whether the source should be corrected.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     domains = read_table(spark, data_dir, "field_domains")
     spellings = spelling_repairs(subscribers, [*CATEGORY_FIELDS, "churn"], domains)

@@ -26,7 +26,11 @@ from ebbline.sources.workspace import job_folder, publish
 def deployed_model_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish every open account's score; it is null where a charge is unusable."""
+    """Publish every open account's score; it is null where a charge is unusable.
+
+    ``margin`` is the sum of the leaves that contain the account's two charges. Above 0 it predicts
+    churn, and ``probability`` is the same on a scale from 0 to 1.
+    """
     scores = _score(read_table(spark, data_dir, "open_accounts"), data_dir).select(
         "row_id", "customer_id", "margin", "probability", "prediction"
     )
@@ -36,7 +40,11 @@ def deployed_model_scores(
 def predicted_churner_call_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish all customers expected to leave, the riskiest and then the best paying first."""
+    """Publish all customers expected to leave, the riskiest and then the best paying first.
+
+    The retention team works down ``call_rank``. A customer is judged by the last loaded row and so
+    is called once.
+    """
     shown = ["customer_id", "contract", "monthly_charges", "probability"]
     leavers = _scored_customers(spark, data_dir, "contract").where(F.col("margin") > 0)
     order = [F.desc("margin"), F.desc("monthly_charges"), F.asc("customer_id")]
@@ -45,7 +53,11 @@ def predicted_churner_call_list(
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and monthly revenue expected to be lost, by contract and internet service."""
+    """The customers and monthly revenue expected to be lost, by contract and internet service.
+
+    Each customer counts once, by the last loaded row, and is weighted by the probability of
+    leaving. The forecast covers only the ``scored_accounts``.
+    """
     segment = ("contract", "internet_service")
     expected_loss = F.col("probability") * F.col("monthly_charges")
     return (
@@ -66,22 +78,37 @@ def deployed_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deployed_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy beside the majority baseline, precision, recall, exact ROC area and log loss."""
+    """Accuracy beside the majority baseline, precision, recall, exact ROC area and log loss.
+
+    One row, over the customers with a known outcome. A good ROC area with a poor log loss means
+    that the model still orders customers well but its probabilities are off.
+    """
     return quality_metrics(_scored_examples(spark, data_dir))
 
 
 def deployed_model_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion matrix at every possible cut-off: the points of the ROC and PR curves."""
+    """The confusion matrix at every possible cut-off: the points of the ROC and PR curves.
+
+    One row per distinct margin, flagging everyone at or above it, so a cut-off can be chosen for a
+    wanted recall or a given number of calls.
+    """
     return threshold_sweep(_scored_examples(spark, data_dir))
 
 
 def deployed_model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By risk decile, the churners a campaign would reach, and predicted against observed churn."""
+    """By risk decile, the churners a campaign would reach, and predicted against observed churn.
+
+    Decile 1 is the riskiest tenth. ``lift`` is its churn rate over the overall one, and
+    ``captured_share`` the share of all churners in it and the deciles before.
+    """
     return lift_table(_scored_examples(spark, data_dir))
 
 
 def deployed_model_segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion matrix within each value of the profile fields, to see whom the model fails."""
+    """The confusion matrix within each value of the profile fields, to see whom the model fails.
+
+    A fair overall accuracy can hide a group in which the model misses most churners.
+    """
     return errors_by_segment(_scored_examples(spark, data_dir), PROFILE_FIELDS)
 
 
@@ -91,7 +118,11 @@ def retention_campaign_cutoffs(
     offer_costs: Sequence[int] = (10, 25, 50, 75, 100),
     months_saved: int = 3,
 ) -> DataFrame:
-    """For each cost of a retention offer, the score down to which making it pays best."""
+    """For each cost of a retention offer, the score down to which making it pays best.
+
+    Campaigns are replayed on the customers with a known outcome. ``months_saved`` is an assumption:
+    the further bills that a churner who gets the offer pays on average.
+    """
     return best_campaign_cutoffs(_scored_examples(spark, data_dir), offer_costs, months_saved)
 
 

@@ -12,7 +12,11 @@ from ebbline.sources.tables import read_table
 
 
 def labelled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two charges as a vector, and the outcome numbered by frequency; a null comes last."""
+    """The two charges as a vector, and the outcome numbered by frequency; a null comes last.
+
+    One row per row that has both charges. A stray spelling gets a label of its own, so labels above
+    1 are the rows that a binary model has to leave out.
+    """
     usable = with_typed_charges(read_table(spark, data_dir, "subscribers")).where(is_scorable())
     encoded, _ = encode(usable, usable, ["churn"])
     return encoded.select(
@@ -24,13 +28,21 @@ def labelled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of the outcome and of every category field, numbered by frequency."""
+    """The values of the outcome and of every category field, numbered by frequency.
+
+    ``value_index`` runs from 0 without gaps in each field, so the table serves both to encode
+    inputs and to decode predictions.
+    """
     cleaned = clean(read_table(spark, data_dir, "subscribers"))
     return category_index(cleaned, ["churn", *CATEGORY_FIELDS])
 
 
 def encode_open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open accounts' categories in the study table's numbering, unseen and missing ones kept."""
+    """Open accounts' categories in the study table's numbering, unseen and missing ones kept.
+
+    Such a value gets the number after the field's last, and ``unknown_fields`` counts them per
+    account. New accounts never change the numbering that a model was trained with.
+    """
     encoded, sizes = encode(
         read_table(spark, data_dir, "open_accounts"),
         read_table(spark, data_dir, "subscribers"),
@@ -46,12 +58,20 @@ def encode_open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each billed row's side of a seeded 70:30 split, drawn row by row."""
+    """Each billed row's side of a seeded 70:30 split, drawn row by row.
+
+    A rerun gives the same sides. Rows of one customer can land on both; :func:`keyed_split` avoids
+    that.
+    """
     billed = drop_unbilled(read_table(spark, data_dir, "subscribers"))
     return billed.select("row_id", "churn", random_side(F.col("row_id")).alias("side"))
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each billed row's side of a 70:30 split by customer, which new data never changes."""
+    """Each billed row's side of a 70:30 split by customer, which new data never changes.
+
+    No customer is on both sides, so a test score is not flattered by repeated records. Rows without
+    an id train.
+    """
     billed = drop_unbilled(read_table(spark, data_dir, "subscribers"))
     return billed.select("row_id", "customer_id", keyed_side(F.col("customer_id")).alias("side"))

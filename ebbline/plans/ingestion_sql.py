@@ -24,6 +24,15 @@ LEFT JOIN (FROM cells WHERE line_no > 1 AND cell <> '') v USING (file_name, widt
 GROUP BY h.file_name, h.field_no, h.cell
 """
 
+RESENT_EXPORTS = """
+SELECT file_name, min(file_name) OVER (PARTITION BY records) AS original,
+    len(records) AS record_count
+FROM (
+    SELECT file_name, list((line_no, raw_line) ORDER BY line_no) AS records
+    FROM subscriber_lines WHERE line_no > 1 AND trim(raw_line, ' ') <> '' GROUP BY file_name)
+QUALIFY file_name <> original
+"""
+
 MERGE_SUBSCRIBER_UPDATES = f"""
 WITH winners AS {latest("subscriber_updates")}
 SELECT {", ".join(RECORD_FIELDS)}, update_id, as_of FROM winners

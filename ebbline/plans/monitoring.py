@@ -12,40 +12,67 @@ from ebbline.sources.tables import read_table
 
 
 def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn rate month by month for each contract type."""
+    """The churn rate month by month for each contract type.
+
+    A customer counts in the months with a record, once, by the last of them. Months follow
+    ``as_of``, so a late record corrects the month that it is about.
+    """
     return monthly_trend(read_table(spark, data_dir, "subscriber_updates"), "contract")
 
 
 def contract_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's previous contract crossed with the next, and how often churn follows."""
+    """Each customer's previous contract crossed with the next, and how often churn follows.
+
+    Every two consecutive records of a customer are a transition, also if the contract stays.
+    ``churned`` counts those whose later record has the customer gone.
+    """
     return transitions(read_table(spark, data_dir, "subscriber_updates"), "contract")
 
 
 def price_change_churn(spark: SparkSession, data_dir: str, band_width: int = 5) -> DataFrame:
-    """The churn rate after a rise, a cut or no change in a customer's monthly charge."""
+    """The churn rate after a rise, a cut or no change in a customer's monthly charge.
+
+    Every record that follows an active one counts, if it has an outcome and both have a charge.
+    ``band`` is the lower end of the change.
+    """
     return churn_by_price_change(read_table(spark, data_dir, "subscriber_updates"), band_width)
 
 
 def customer_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many churned customers return each month, on which contract, and after how long."""
+    """How many churned customers return each month, on which contract, and after how long.
+
+    Churn figures overstate the loss by these returns.
+    """
     return comebacks(read_table(spark, data_dir, "subscriber_updates"))
 
 
 def population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field by field, how far the open accounts differ from the customers models learn from."""
+    """Field by field, how far the open accounts differ from the customers models learn from.
+
+    ``distance`` is 0 for equal distributions and 1 for disjoint ones. ``unseen_rows`` counts
+    accounts with a value or band that no model has seen, such as a new product.
+    """
     known = convert_total(read_table(spark, data_dir, "subscribers"))
     scored = convert_total(read_table(spark, data_dir, "open_accounts"))
     return distribution_drift(known, scored, CUSTOMER_FIELDS, BAND_WIDTHS)
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different values each field of the feed holds, per month and overall."""
+    """About how many different values each field of the feed holds, per month and overall.
+
+    The overall row has a null ``month_start``. A count that grows with the rows marks an
+    identifier, and one that jumps in a category field marks new values.
+    """
     updates = read_table(spark, data_dir, "subscriber_updates")
     by_month = updates.withColumn("month_start", period_start("as_of", "month"))
     return distinct_counts(by_month, RECORD_FIELDS, "month_start")
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that fill 1% of a field of the feed, such as placeholders and overused ids."""
+    """The values that fill 1% of a field of the feed, such as placeholders and overused ids.
+
+    None of those is missed, and nothing under 0.5% is listed. ``row_estimate`` is within 0.25% of
+    the feed's rows.
+    """
     fields = [name for name in RECORD_FIELDS if name != "monthly_charges"]
     return frequent_values(read_table(spark, data_dir, "subscriber_updates"), fields)

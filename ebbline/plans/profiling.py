@@ -36,12 +36,19 @@ _NEGLIGIBLE_CORRELATION = 1e-9
 
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline attrition figure: billed customers per outcome, stray spellings apart."""
+    """The headline attrition figure: billed customers per outcome, stray spellings apart.
+
+    One row per value of ``churn``, null included, so the shares add up to 1.
+    """
     return value_shares(drop_unbilled(read_table(spark, data_dir, "subscribers")), "churn")
 
 
 def describe_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, standard deviation and extremes of every field, as loaded."""
+    """Count, mean, standard deviation and extremes of every field, as loaded.
+
+    This is the first look at a delivery: amounts out of range show in ``min_number`` and
+    ``max_number``, blanks and stray text in ``min_text`` and ``max_text``.
+    """
     return describe(read_table(spark, data_dir, "subscribers"), RECORD_FIELDS)
 
 
@@ -56,17 +63,28 @@ def total_charges_stages(loaded: DataFrame) -> DataFrame:
 
 
 def describe_total_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each cleaning step changes the summary of ``total_charges``."""
+    """How each cleaning step changes the summary of ``total_charges``.
+
+    One row per ``stage``. From "raw" to "blanked" no numeric figure moves, as the unbilled marker
+    is no number. Any further change in "typed" comes from rounding and from amounts too large.
+    """
     return total_charges_stages(read_table(spark, data_dir, "subscribers"))
 
 
 def charges_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of both charges for retained and for churned customers."""
+    """Statistics of both charges for retained and for churned customers.
+
+    Always four rows. A customer who lacks one charge still counts for the other.
+    """
     return describe_by_outcome(_cleaned(spark, data_dir), CHARGE_FIELDS)
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of tenure and both charges per outcome."""
+    """Approximate percentiles of tenure and both charges per outcome.
+
+    They describe the typical customer where a few outliers distort mean and extremes. Each
+    ``quantile`` is a value that occurs, within 0.05% of the rows of the exact rank.
+    """
     known = _cleaned(spark, data_dir).where(has_outcome())
     return quantiles(known, AMOUNT_FIELDS, PERCENTILES, ["churn"])
 
@@ -77,27 +95,47 @@ def service_combinations(loaded: DataFrame) -> DataFrame:
 
 
 def distinct_service_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every combination of the six add-ons and the outcome that occurs."""
+    """Every combination of the six add-ons and the outcome that occurs.
+
+    Nothing is recoded, so it also shows contradictions, such as one add-on booked and another
+    marked "No internet service".
+    """
     return service_combinations(read_table(spark, data_dir, "subscribers"))
 
 
 def churn_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight profile fields, each crossed with the outcome."""
+    """The eight profile fields, each crossed with the outcome.
+
+    One row per field and value, null included, with the cleaned customers who stayed
+    (``no_count``), left (``yes_count``) or have no usable outcome (``other_count``).
+    """
     return outcome_crosstabs(_cleaned(spark, data_dir), PROFILE_FIELDS)
 
 
 def field_pair_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two category fields crossed with each other, to show their interactions."""
+    """Every two category fields crossed with each other, to show their interactions.
+
+    One row per pair of fields and pair of values that occurs among the cleaned customers. An effect
+    that exists only within one contract type shows here and in no single cross table.
+    """
     return pair_crosstabs(_cleaned(spark, data_dir), CATEGORY_FIELDS)
 
 
 def charge_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlations between the two charges and senior status."""
+    """The correlations between the two charges and senior status.
+
+    Pearson's coefficient over the ``pair_count`` cleaned rows that have both values. It says how
+    much of one input is already contained in another.
+    """
     return correlations(_cleaned(spark, data_dir), CORRELATED_PAIRS)
 
 
 def correlation_matrix_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlations of all numeric fields and the outcome within each contract type."""
+    """The correlations of all numeric fields and the outcome within each contract type.
+
+    Ten rows per contract, with churning as 1 and staying as 0. Holding the contract fixed removes
+    what merely follows from long contracts going with long tenure.
+    """
     fields = sorted(["churn", "senior_citizen", *AMOUNT_FIELDS])
     numeric = _cleaned(spark, data_dir).withColumn("churn", churn_label())
     matrix = correlations(numeric, list(combinations(fields, 2)), group_by=["contract"])
@@ -140,7 +178,11 @@ def profile_report(cleaned: DataFrame) -> DataFrame:
 def attrition_profile_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the descriptive half of the study as one report."""
+    """Publish the descriptive half of the study as one report.
+
+    Each row is one ``amount``, and ``measure`` says of what: "rows" of an outcome or of a cross
+    table's cell, a statistic of a charge, or the "corr" of ``field_name`` with ``field_value``.
+    """
     folder = job_folder(spark, "attrition_profile_report", output_dir)
     return publish(profile_report(_cleaned(spark, data_dir)), f"{folder}/report")
 

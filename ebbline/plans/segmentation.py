@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.functions.outcomes import has_outcome
 from ebbline.models.exact_tree import grow_tree
 from ebbline.models.examples import charge_examples
-from ebbline.operators.crosstabs import rank_by_association
+from ebbline.operators.crosstabs import rank_by_association, rate_intervals
 from ebbline.operators.segments import churn_by_bands, churn_cube, riskiest, sizeable_segments
 from ebbline.operators.survival import retention_curve
 from ebbline.schema import BAND_WIDTHS, CATEGORY_FIELDS, CHARGE_FIELDS
@@ -15,22 +15,46 @@ CUBE_FIELDS = ("contract", "internet_service", "payment_method")
 
 
 def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category fields, ranked by how strongly the outcome depends on them."""
+    """The category fields, ranked by how strongly the outcome depends on them.
+
+    The rank follows ``chi_square``. ``cramers_v`` is the same on a scale from 0 to 1 that can be
+    compared between tables of different sizes.
+    """
     return rank_by_association(_known_outcomes(spark, data_dir), CATEGORY_FIELDS)
 
 
+def churn_rate_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Each category value's churn rate with its confidence interval.
+
+    A wide interval warns that a striking rate in a cross table rests on a handful of customers.
+    """
+    return rate_intervals(_known_outcomes(spark, data_dir), CATEGORY_FIELDS, confidence)
+
+
 def segment_churn_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn and lost revenue by contract, internet service and payment method, with subtotals."""
+    """Churn and lost revenue by contract, internet service and payment method, with subtotals.
+
+    ``rolled_up`` tells a subtotal from a null in the data. It adds 4 if the row covers all
+    contracts, 2 if all internet services and 1 if all payment methods, so 7 is the grand total.
+    """
     return churn_cube(_known_outcomes(spark, data_dir), CUBE_FIELDS)
 
 
 def riskiest_segments(spark: SparkSession, data_dir: str, how_many: int = 20) -> DataFrame:
-    """The segments of up to three category values and at least 1% of customers that churn most."""
+    """The segments of up to three category values and at least 1% of customers that churn most.
+
+    A ``segment`` reads like "contract=Month-to-month & partner=No". The minimum size keeps out
+    groups that are too small for a campaign or whose rate is chance.
+    """
     return riskiest(sizeable_segments(_known_outcomes(spark, data_dir), CATEGORY_FIELDS), how_many)
 
 
 def charge_band_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn rate over a grid of monthly and total charges."""
+    """The churn rate over a grid of monthly and total charges.
+
+    A band is named by its lower end, and outliers get bands of their own. This is the picture that
+    the two-charge models have to learn.
+    """
     examples = charge_examples(read_table(spark, data_dir, "subscribers"))
     grid = churn_by_bands(examples, {name: BAND_WIDTHS[name] for name in CHARGE_FIELDS})
     return grid.withColumnsRenamed(
@@ -39,12 +63,20 @@ def charge_band_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenure_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per contract type, the share of customers still there after each month of tenure."""
+    """Per contract type, the share of customers still there after each month of tenure.
+
+    One row per contract and tenure that occur. Unlike a plain churn rate, ``survival`` allows for
+    recent customers not having had the time to leave.
+    """
     return retention_curve(_known_outcomes(spark, data_dir), ["contract"])
 
 
 def segment_tree(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
-    """One small, readable decision tree that divides customers by their charges."""
+    """One small, readable decision tree that divides customers by their charges.
+
+    One row per node. Node ``k`` sends those with ``split_field`` at or below ``threshold`` to node
+    ``2k`` and the others to ``2k + 1``; a leaf has neither.
+    """
     examples = charge_examples(read_table(spark, data_dir, "subscribers"))
     return grow_tree(examples, CHARGE_FIELDS, depth)
 

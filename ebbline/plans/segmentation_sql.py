@@ -22,6 +22,17 @@ SELECT field_name, level_count, chi_square, sqrt(chi_square / used_rows) AS cram
 FROM fields
 """
 
+# 1.9599... is the 97.5th percentile of the normal distribution.
+CHURN_RATE_INTERVALS = f"""
+SELECT * EXCLUDE (k, spread), (churn_rate + k / 2 - spread) / (1 + k) AS rate_low,
+    (churn_rate + k / 2 + spread) / (1 + k) AS rate_high
+FROM (
+    SELECT field_name, field_value, {CHURN_COUNTS}, churned / row_count AS churn_rate,
+        pow(1.959963984540054, 2) / row_count AS k,
+        sqrt(k * churn_rate * (1 - churn_rate) + k * k / 4) AS spread
+    FROM {long_form(KNOWN_OUTCOMES, CATEGORY_FIELDS)} GROUP BY field_name, field_value)
+"""
+
 SEGMENT_CHURN_CUBE = f"""
 SELECT grouping(contract, internet_service, payment_method)::INT AS rolled_up,
     contract, internet_service, payment_method, {CHURN_COUNTS}, churned / row_count AS churn_rate,

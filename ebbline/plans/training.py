@@ -32,7 +32,11 @@ from ebbline.sources.workspace import job_folder, publish
 
 
 def boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out customers, scored by boosted trees fitted on the others' two charges."""
+    """Held-out customers, scored by boosted trees fitted on the others' two charges.
+
+    One row per test row of the split by customer, with its true ``label`` beside the
+    ``probability`` of churn and the ``prediction``, which is 1 above one half.
+    """
     scored = _score_holdout(_charge_examples(spark, data_dir), CHARGE_FIELDS, boosted_trees())
     return scored.select("row_id", *CHARGE_FIELDS, "label", "probability", "prediction")
 
@@ -45,7 +49,11 @@ def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_field_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out customers, scored by a random forest on all 19 customer fields."""
+    """Held-out customers, scored by a random forest on all 19 customer fields.
+
+    It shows what the two-charge models leave unused. Bins are learnt from the training rows only,
+    and a missing, rare or unseen value never costs a row.
+    """
     examples = labelled(read_table(spark, data_dir, "subscribers"))
     scored = _score_holdout(examples, CUSTOMER_FIELDS, random_forest())
     return scored.select("row_id", "label", "probability", "prediction")
@@ -66,7 +74,11 @@ def score_accounts(accounts: DataFrame, model_path: str) -> DataFrame:
 def score_open_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit boosted trees on all known outcomes, save them, and publish open accounts' scores."""
+    """Fit boosted trees on all known outcomes, save them, and publish open accounts' scores.
+
+    The scores come from the saved ``model``, which :func:`score_accounts` can apply again later.
+    Every account is listed; one without both charges is not ``scorable`` and has nulls.
+    """
     folder = job_folder(spark, "score_open_accounts", output_dir)
     TrainingSet(_charge_examples(spark, data_dir)).fit(boosted_trees()).save(f"{folder}/model")
     scores = score_accounts(read_table(spark, data_dir, "open_accounts"), f"{folder}/model")
@@ -74,7 +86,11 @@ def score_open_accounts(
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees, a random forest and the majority baseline on the same held-out customers."""
+    """Boosted trees, a random forest and the majority baseline on the same held-out customers.
+
+    Most customers stay, so an accuracy only means something beside that of "majority", which always
+    predicts the commoner outcome.
+    """
     classifiers = {"boosted_trees": boosted_trees(), "random_forest": random_forest()}
     return compare_models(*split_by_customer(_charge_examples(spark, data_dir)), classifiers)
 
@@ -89,26 +105,40 @@ def deployed_versus_retrained(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrained_model_leaves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit boosted trees on all known outcomes and publish them as a new ``model_leaves`` table."""
+    """Fit boosted trees on all known outcomes and publish them as a new ``model_leaves`` table.
+
+    In a data folder, the table takes the deployed model's place in all jobs and streams.
+    """
     model = TrainingSet(_charge_examples(spark, data_dir)).fit(boosted_trees())
     folder = job_folder(spark, "retrained_model_leaves", output_dir)
     return publish(leaf_table(spark, model), f"{folder}/model_leaves.parquet")
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test loss after each boosted tree, to see where overfitting begins."""
+    """Training and test loss after each boosted tree, to see where overfitting begins.
+
+    The loss is the mean log loss of the trees so far. ``is_best`` marks the number of trees to stop
+    at.
+    """
     return loss_curve(*split_by_customer(_charge_examples(spark, data_dir)))
 
 
 def cross_validated_depth(
     spark: SparkSession, data_dir: str, depths: Sequence[int] = (2, 5, 10), folds: int = 3
 ) -> DataFrame:
-    """The boosted trees' depth, chosen by cross-validation instead of by a single split."""
+    """The boosted trees' depth, chosen by cross-validation instead of by a single split.
+
+    One row per depth and fold, with the accuracy on that fold of trees fitted on the others.
+    """
     return cross_validate_depth(_charge_examples(spark, data_dir), depths, folds)
 
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's last record of a quarter, scored by trees fitted on earlier quarters."""
+    """Each customer's last record of a quarter, scored by trees fitted on earlier quarters.
+
+    A random split hides what changing prices and products do to a model; this is how it would have
+    fared in service. The first quarter only trains.
+    """
     updates = read_table(spark, data_dir, "subscriber_updates").select(
         "update_id",
         "as_of",
@@ -124,12 +154,18 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A logistic regression of churn on the two charges, as a baseline that can be read."""
+    """A logistic regression of churn on the two charges, as a baseline that can be read.
+
+    A charge's ``coefficient`` is what one more unit of money adds to the log odds of leaving.
+    """
     return logistic_coefficients(_charge_examples(spark, data_dir), CHARGE_FIELDS)
 
 
 def field_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 19 customer fields, ranked by their share of the impurity a random forest removes."""
+    """The 19 customer fields, ranked by their share of the impurity a random forest removes.
+
+    The shares add up to 1. Fields that say the same, such as tenure and the total, divide theirs.
+    """
     examples = labelled(read_table(spark, data_dir, "subscribers"))
     forest = TrainingSet(examples, CUSTOMER_FIELDS).fit(random_forest()).ensemble
     shares = dict(zip(CUSTOMER_FIELDS, forest.featureImportances.toArray().tolist()))

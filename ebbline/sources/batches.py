@@ -136,12 +136,6 @@ class UpsertTable:
         """The lowest number that a new batch can have."""
         return max(self._live_batches(), default=-1) + 1
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither a read nor a replay of the newest batch needs any more."""
-        start = max(self._snapshots.committed(before=self.next_batch_no() - 1), default=-1)
-        snapshots, changes = self._snapshots.committed(start), self._changes.committed(start + 1)
-        return [*snapshots.values(), *changes.values()]
-
     def _live_batches(self, before: int | None = None) -> dict[int, str]:
         """The newest snapshot, which includes the changes of its own number, and later changes."""
         snapshots = self._snapshots.committed(before)

@@ -105,7 +105,11 @@ class CurrentCrosstabs(StreamJob):
 def stream_current_subscribers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Maintain a table of each customer's latest record from the live feed."""
+    """Maintain a table of each customer's latest record from the live feed.
+
+    It starts empty. An older record that arrives late replaces nothing, but can move
+    ``first_as_of``, the time of the customer's earliest record.
+    """
     job = CurrentSubscribers(spark, job_folder(spark, "stream_current_subscribers", output_dir))
     return job.catch_up(stream_table(spark, data_dir, "subscriber_updates"))
 
@@ -113,6 +117,9 @@ def stream_current_subscribers(
 def stream_churn_crosstabs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the eight cross tables current while customers' records change."""
+    """Keep the eight cross tables current while customers' records change.
+
+    Each customer counts once, by the current record, and not at all while that record is unbilled.
+    """
     job = CurrentCrosstabs(spark, job_folder(spark, "stream_churn_crosstabs", output_dir))
     return job.catch_up(stream_table(spark, data_dir, "subscriber_updates"))

@@ -119,6 +119,10 @@ class LineCleaner(StreamJob):
 def stream_csv_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream export lines into the cleaned table, and the malformed ones into a quarantine."""
+    """Stream export lines into the cleaned table, and the malformed ones into a quarantine.
+
+    The rules are those of the batch jobs, and each line is taken once across restarts on the same
+    ``output_dir``.
+    """
     job = LineCleaner(spark, job_folder(spark, "stream_csv_clean", output_dir))
     return job.catch_up(stream_table(spark, data_dir, "subscriber_lines"))

@@ -22,7 +22,6 @@ from ebbline.functions.periods import period_start
 from ebbline.models.examples import charge_examples, with_typed_charges
 from ebbline.models.leaves import score_with_leaves
 from ebbline.operators.latest import identified
-from ebbline.schema import CHURNED, RETAINED
 from ebbline.sources.batches import BatchTable
 from ebbline.sources.tables import read_table, stream_table
 from ebbline.sources.workspace import job_folder
@@ -104,16 +103,11 @@ class DailyCharges(_PeriodReport):
         return updates.select(
             "update_id",
             F.col("as_of").cast("date").alias("as_of_date"),
-            F.when(has_outcome(), has_churned()).alias("churned"),
+            F.when(has_outcome(), F.col("churn")).otherwise("other").alias("outcome"),
             F.expr(f"sent_at > as_of + INTERVAL {LATE_AFTER_HOURS} HOURS").alias("late"),
             finite(F.col("monthly_charges")).alias("monthly"),
         )
 
-    def _batch(self, facts: DataFrame, batch_no: int) -> DataFrame:
-        # The outcome only becomes text now, because rows with text are deduplicated by sorting.
-        outcome = F.when(F.col("churned"), CHURNED).when(~F.col("churned"), RETAINED)
-        return super()._batch(facts.withColumn("outcome", outcome.otherwise("other")), batch_no)
-
     def _figures(self) -> list[Column]:
         return [
             F.count("*").alias("update_count"),
@@ -200,7 +194,11 @@ class ChurnAlerts(_FeedMonitor):
 def stream_daily_charges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Monitor the feed's volume, lateness and charges per day, revising days as late rows come."""
+    """Monitor the feed's volume, lateness and charges per day, revising days as late rows come.
+
+    One row per day of ``as_of`` and outcome. An update is late if it was sent more than 24 hours
+    after it was true.
+    """
     job = DailyCharges(spark, job_folder(spark, "stream_daily_charges", output_dir))
     return job.catch_up(stream_table(spark, data_dir, "subscriber_updates"))
 
@@ -208,7 +206,10 @@ def stream_daily_charges(
 def stream_monthly_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch the deployed model's confusion matrix month by month as outcomes stream in."""
+    """Watch the deployed model's confusion matrix month by month as outcomes stream in.
+
+    An accuracy that falls, say after a price rise, is the signal to retrain.
+    """
     leaves = read_table(spark, data_dir, "model_leaves")
     job = MonthlyAccuracy(spark, job_folder(spark, "stream_monthly_accuracy", output_dir), leaves)
     return job.catch_up(stream_table(spark, data_dir, "subscriber_updates"))
@@ -217,7 +218,10 @@ def stream_monthly_accuracy(
 def stream_churn_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise one alert for each arriving record of an active customer that predicts churn."""
+    """Raise one alert for each arriving record of an active customer that predicts churn.
+
+    An alert is never repeated and never withdrawn. A customer can have several, one per update.
+    """
     leaves = read_table(spark, data_dir, "model_leaves")
     job = ChurnAlerts(spark, job_folder(spark, "stream_churn_alerts", output_dir), leaves)
     return job.catch_up(stream_table(spark, data_dir, "subscriber_updates"))

@@ -21,12 +21,12 @@ class SeenIds:
     def first_deliveries(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Record a batch's ids, and return one row for each that no earlier batch had.
 
-        A replay of the batch returns the same rows again.
+        Rows with the same id must be copies. A replay of the batch returns the same rows again.
         """
         self._words.upsert(rows.select(self._word(), self._bit()), batch_no)
         earlier, _ = self._words.revision(batch_no)
         return (
-            rows.dropDuplicates([self._id])
+            rows.distinct()
             .select("*", self._word())
             .join(earlier, "word", "left")
             .where(F.isnull("bits") | (F.col("bits").bitwiseAND(self._bit()) == 0))

@@ -6,9 +6,12 @@ import pytest
 
 from ebbline import cli
 from ebbline.jobs import JOBS
+from ebbline.models.ensembles import TrainingSet, boosted_trees
+from ebbline.models.examples import charge_examples
 from ebbline.plans.shared_sql import PARSED_LINES, SCORABLE, cleaned, typed
 from ebbline.plans.study import REPORTS
 from ebbline.schema import PROFILE_FIELDS
+from ebbline.sources.tables import read_table
 from tests.odd_tables import csv_line, record, write_export
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
@@ -72,6 +75,15 @@ def test_an_output_folder_is_refused_by_a_job_that_keeps_no_tables(run, odd_dir,
         run("run", "outcome_counts", odd_dir, "--output-dir", tmp_path)
 
 
+def test_accounts_are_scored_with_a_saved_model(spark, run, odd_dir, tmp_path):
+    examples = charge_examples(read_table(spark, odd_dir, "subscribers"))
+    TrainingSet(examples).fit(boosted_trees(max_depth=1, trees=1)).save(f"{tmp_path}/model")
+    run("score", tmp_path / "model", odd_dir, "--save", tmp_path / "scores")
+    scored = spark.read.parquet(f"{tmp_path}/scores").where("probability BETWEEN 0 AND 1")
+    scorable = f"SELECT row_id FROM {typed('open_accounts')} WHERE {SCORABLE}"
+    assert_matches_sql(scored.select("row_id"), scorable, odd_dir)
+
+
 def test_sql_sees_the_stages_of_cleaning_in_any_case(run, odd_dir):
     query = "SELECT typeof(max(Total_Charges)) FROM subscribers_recoded WHERE CHURN = 'No'"
     assert "decimal(6,2)" in run("sql", odd_dir, query)

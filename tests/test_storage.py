@@ -1,5 +1,6 @@
 """Published tables, and tables that are written in batches and must survive a stop."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -89,10 +90,13 @@ def test_upserts_are_compacted_and_earlier_versions_stay_readable(spark, tmp_pat
     assert_same_rows(before, [(0, 4)])
     assert_same_rows(after, [(0, 5), (5, 0)])
 
-    needed = [*table.read().inputFiles(), *after.inputFiles()]
-    superseded = [folder.rpartition("/")[2] for folder in table.superseded_folders()]
-    assert [int(folder.split("-")[1]) for folder in superseded] == [1, 2, 3]
-    assert not any(folder in path for folder in superseded for path in needed)
+    needed = {Path(path).parent for path in (*table.read().inputFiles(), *after.inputFiles())}
+    assert {(folder.parent.name, int(folder.name.split("-")[1])) for folder in needed} == {
+        ("snapshots", 3),
+        ("changes", 4),
+        ("changes", 5),
+        ("snapshots", 5),
+    }
     with pytest.raises(ValueError, match="cannot follow"):
         table.upsert(literal_table(spark, [], schema), 0)
 
