@@ -7,7 +7,7 @@ once to place the bins and once to count. Every row takes part; nothing is sampl
 
 import math
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -46,7 +46,7 @@ TreeClassifier = GBTClassifier | RandomForestClassifier
 def boosted_trees(max_depth: int = MAX_DEPTH, trees: int = BOOSTED_TREES) -> GBTClassifier:
     """Gradient-boosted trees with logistic loss. Frequent checkpoints keep their tasks small."""
     return GBTClassifier(
-        maxIter=trees, maxDepth=max_depth, stepSize=STEP_SIZE, seed=SEED, checkpointInterval=4
+        maxIter=trees, maxDepth=max_depth, stepSize=STEP_SIZE, seed=SEED, checkpointInterval=2
     )
 
 
@@ -120,7 +120,7 @@ class TrainingSet:
         """Fit an ensemble. Boosting on the cells gives the same trees as on the binned rows."""
         resamples = isinstance(classifier, RandomForestClassifier)
         assembler = self.binning.assembler()
-        instances = assembler.transform(self.instances(BOOTSTRAP_BLOCKS if resamples else 1))
+        instances = self.instances(assembler.transform, BOOTSTRAP_BLOCKS if resamples else 1)
         settings = {
             classifier.weightCol: "weight",
             classifier.maxBins: max(2, *map(self.binning.size, self.binning.fields)),
@@ -132,10 +132,13 @@ class TrainingSet:
         stages = [*self.binning.pipeline.stages, assembler, ensemble, names]
         return ChurnModel(PipelineModel(stages))
 
-    def instances(self, min_blocks: int = 1) -> DataFrame:
-        """The cells as a learner's input, cut into ``min_blocks`` blocks or single rows.
+    def instances(
+        self, add_features: Callable[[DataFrame], DataFrame], min_blocks: int = 1
+    ) -> DataFrame:
+        """The cells as ``features``, ``label`` and ``weight``, cut into ``min_blocks`` or more.
 
-        Their order and partitions depend on their content alone, so a fit can be repeated.
+        A block is never less than a row. The order and the partitions depend on the content
+        alone, so a fit can be repeated.
         """
         cells = self.cells
         cell_count, row_count = cells.agg(F.count("*"), F.sum("weight")).first()
@@ -152,6 +155,8 @@ class TrainingSet:
             .repartition(_partitions_for(max(cell_count, row_count // block_rows)), *order)
             .sortWithinPartitions(*order)
             .withMetadata("label", two_classes)
+            .transform(add_features)
+            .select("features", "label", "weight")
         )
 
     def _even_odds(self) -> DataFrame:

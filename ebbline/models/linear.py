@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -59,15 +60,7 @@ class Scorecard:
         training = TrainingSet(examples, fields, bins)
         binning = training.binning
         sizes = [binning.size(name) for name in fields]
-        cells = training.instances()
-        for column, size in zip(binning.columns, sizes):
-            cells = cells.withMetadata(column, {"ml_attr": {"type": "nominal", "num_vals": size}})
-        flags = [f"{name}_flags" for name in fields]
-        one_hot = OneHotEncoder(inputCols=binning.columns, outputCols=flags, dropLast=False)
-        assembler = VectorAssembler(inputCols=flags, outputCol="features")
-        encoded = assembler.transform(one_hot.fit(cells).transform(cells))
-        vectors = checkpoint(encoded.select("features", "label", "weight"))
-
+        vectors = training.instances(partial(_one_hot, binning))
         model = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, tol=1e-5
         ).fit(vectors)
@@ -108,3 +101,16 @@ class Scorecard:
                 "term.contribution",
             )
         )
+
+
+def _one_hot(binning: Binning, cells: DataFrame) -> DataFrame:
+    """Add ``features``: one flag for every bin of every field, whether it occurs or not."""
+    sized = [
+        F.col(column).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+        for column, size in zip(binning.columns, map(binning.size, binning.fields))
+    ]
+    cells = cells.select(*sized, "label", "weight")
+    flags = [f"{name}_flags" for name in binning.fields]
+    encoder = OneHotEncoder(inputCols=binning.columns, outputCols=flags, dropLast=False)
+    assembler = VectorAssembler(inputCols=flags, outputCol="features")
+    return assembler.transform(encoder.fit(cells).transform(cells))

@@ -80,12 +80,12 @@ def cross_validate_depth(examples: DataFrame, depths: Sequence[int], folds: int)
         training = TrainingSet(rows.where(F.col("fold") != fold))
         held_out = checkpoint(training.binning.count_cells(rows.where(F.col("fold") == fold)))
 
-        def judge(depth: int) -> tuple:
+        def evaluate(depth: int) -> tuple:
             scored = training.fit(boosted_trees(depth)).score_cells(held_out)
             right = F.col("label") == F.col("prediction")
             return depth, fold, *scored.agg(_rows(), _rows(right)).first()
 
-        return run_concurrently(spark, (partial(judge, depth) for depth in depths))
+        return run_concurrently(spark, (partial(evaluate, depth) for depth in depths))
 
     per_fold = run_concurrently(spark, (partial(validate, fold) for fold in range(folds)))
     results = sorted(result for fold_results in per_fold for result in fold_results)

@@ -1,5 +1,6 @@
 """Every job that has SQL returns what the SQL does: on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -28,11 +29,22 @@ def jobs_with_sql():
         for name, sql in vars(import_module(f"ebbline.{module}_sql")).items():
             job = getattr(jobs, name.lower(), None)
             if name.isupper() and getattr(job, "__module__", None) == jobs.__name__:
-                yield pytest.param(job, sql, id=job.__name__)
+                yield job, sql
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("job, sql", list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, request, job, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module", params=list(jobs_with_sql()), ids=lambda case: case[0].__name__)
+def comparisons(request, spark, small_dir, odd_dir, empty_dir):
+    """One job's comparison on each set of tables. Each is mostly waiting, so they run together."""
+    job, sql = request.param
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(job(spark.newSession(), data_dir), sql, data_dir)
+
+    folders = {"sample": small_dir, "odd": odd_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(compare, folder) for tables, folder in folders.items()}
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_job_matches_its_sql(comparisons, tables):
+    comparisons[tables].result()
