@@ -79,7 +79,8 @@ def test_ids_are_told_apart_over_the_whole_range(spark, tmp_path):
     assert deliver(early * 2, 0) == early
     assert deliver(early + late * 2, 1) == late
     assert deliver(early + late * 2, 1) == late
-    assert deliver(early + late, 2) == []
+    assert deliver([], 2) == []
+    assert deliver(early + late, 3) == []
 
 
 def test_lines_are_cleaned_or_quarantined_once(spark, make_tables, tmp_path):
