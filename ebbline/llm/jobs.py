@@ -3,14 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.llm.bpe import BpeCodec
 from ebbline.llm.jaccard import JaccardJoin
 from ebbline.llm.joins import broadcast_if_few
+from ebbline.llm.licenses import scan_licenses
+from ebbline.llm.main_text import extract_main_text, fit_to_crawl
 from ebbline.llm.packing import cut_into_pieces, place_pieces
+from ebbline.llm.page_labels import page_outcomes
 from ebbline.llm.quality import fit_log_ratios, judge_quality
+from ebbline.llm.reputation import judge_urls
 from ebbline.llm.secret_scan import PLAIN_KINDS, scan_secrets
 from ebbline.llm.tables import read_corpus_table, tokenizer_file
+from ebbline.llm.urls import ALLOW, BLOCK, UrlRule
+from ebbline.llm.vector_search import quantize, top_inner_products
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def packed_sequences(
@@ -61,3 +77,61 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*PLAIN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by the longest rule that fits or else its host's reputation."""
+    pages, docs, labels = (
+        read_corpus_table(spark, data_dir, name) for name in ("pages", "documents", "labels")
+    )
+    articles = extract_main_text(pages, fit_to_crawl(pages))
+    return judge_urls(pages, page_outcomes(articles, docs, labels), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """For each embedding whose id is a multiple of ``query_every``, the ten best of all others."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k=10)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license names and notices. ``score`` is that of the best, 0 without any."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    n_names = F.size("names").cast("long")
+    best_notice = F.coalesce(F.array_max("notices.score"), F.lit(0.0))
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        n_names.alias("n_base"),
+        F.array_min("names.word").alias("first_word"),
+        F.array_max("names.word").alias("last_word"),
+        listed(F.col("names.label")).alias("base_labels"),
+        listed(F.concat("names.label", "notices.label")).alias("labels"),
+        F.when(n_names > 0, 1.0).otherwise(best_notice).alias("score"),
+        F.to_json("notices").alias("notices"),
+    )
+
+
+def token_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of the ids and of the text they decode to."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    codec = BpeCodec.compile(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    return codec.encode(docs, with_decoded=True).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, without menus, adverts, comments and the like."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_to_crawl(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
