@@ -1,8 +1,8 @@
-"""The study's tree ensembles, fitted by Spark ML on counted cells instead of single rows.
+"""The study's tree ensembles, fitted by Spark ML on binned rows.
 
-Twenty boosted trees of depth ten make two hundred passes over their input. With the two charges
-that input is at most 2,048 weighted cells, so the table itself is read twice whatever its size:
-once to place the bins and once to count. Every row takes part; nothing is sampled.
+Twenty boosted trees of depth ten make two hundred passes over their input, so they are given the
+rows counted into cells, at most 2,048 for the two charges. The table itself is read twice whatever
+its size: once to place the bins and once to count. A forest draws rows, and so gets them singly.
 """
 
 import math
@@ -10,7 +10,7 @@ import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -28,15 +28,15 @@ BOOSTED_TREES = 20
 STEP_SIZE = 0.1
 FOREST_TREES = 50
 
-# A forest draws a new sample of its input for each tree. The rows of a cell are drawn in blocks
-# small enough to leave at least this many to draw from, which in a small table means one by one.
-BOOTSTRAP_BLOCKS = 50_000
+# Trees of depth ten have long stopped changing at this many rows: 20,000 for each possible leaf.
+MAX_FOREST_ROWS = 20_000_000
 
 # A model with no more combinations of bins than this is evaluated once for each, not per row.
 MAX_LOOKUP_CELLS = 10_000
 
 _ONE_PARTITION_INSTANCES = 2_048
 _MAX_PARTITION_INSTANCES = 250_000
+_ROWS_PER_STEP = 1_000
 
 SCORE_COLUMNS = ("probability", "prediction", "predicted_churn")
 
@@ -65,6 +65,7 @@ class ChurnModel:
         self._pipeline = pipeline
         *binning, self._assembler, self.ensemble, self._label_names = pipeline.stages
         self.binning = Binning(PipelineModel(binning))
+        self.raw_score = "margin" if isinstance(self.ensemble, GBTClassificationModel) else "votes"
 
     @classmethod
     def load(cls, path: str) -> "ChurnModel":
@@ -76,14 +77,18 @@ class ChurnModel:
         self._pipeline.save(path)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability``, ``prediction`` and ``predicted_churn``. Charges must be typed."""
+        """Add a raw score, ``probability``, ``prediction`` and ``predicted_churn``.
+
+        The raw score is boosted trees' ``margin``, on the scale of the deployed model's, or a
+        forest's ``votes``, the sum of its trees' probabilities. Charges must be typed.
+        """
         binned = self.binning.apply(rows)
         if math.prod(map(self.binning.size, self.binning.fields)) <= MAX_LOOKUP_CELLS:
             lookup = F.broadcast(self.score_cells(self.binning.grid(rows.sparkSession)))
             scored = binned.join(lookup, self.binning.columns, "left")
         else:
             scored = self.score_cells(binned)
-        return scored.select(*rows.columns, *SCORE_COLUMNS)
+        return scored.select(*rows.columns, self.raw_score, *SCORE_COLUMNS)
 
     def score_cells(self, binned: DataFrame) -> DataFrame:
         """Add the score columns to rows that already have their bins."""
@@ -93,6 +98,7 @@ class ChurnModel:
         vectors = with_column_once(vectors, "features", F.col("features"))
         scored = self.ensemble.transform(vectors).select(
             *binned.columns,
+            vector_to_array(F.col("rawPrediction"))[1].alias(self.raw_score),
             probability.alias("probability"),
             (probability > 0.5).cast("double").alias("prediction"),
         )
@@ -116,11 +122,15 @@ class TrainingSet:
         self.binning = Binning.fit(examples, fields, max_bins)
         self.cells = checkpoint(self.binning.count_cells(examples))
 
-    def fit(self, classifier: TreeClassifier) -> ChurnModel:
-        """Fit an ensemble. Boosting on the cells gives the same trees as on the binned rows."""
-        resamples = isinstance(classifier, RandomForestClassifier)
+    def fit(self, classifier: TreeClassifier, max_forest_rows: int = MAX_FOREST_ROWS) -> ChurnModel:
+        """Fit an ensemble. Boosting on the cells gives the same trees as on all the binned rows.
+
+        A forest bootstraps single rows at every size. Of more than ``max_forest_rows`` labelled
+        rows, it learns from an even sample of about that many.
+        """
         assembler = self.binning.assembler()
-        instances = self.instances(assembler.transform, BOOTSTRAP_BLOCKS if resamples else 1)
+        resamples = isinstance(classifier, RandomForestClassifier)
+        instances = self.instances(assembler.transform, max_forest_rows if resamples else None)
         settings = {
             classifier.weightCol: "weight",
             classifier.maxBins: max(2, *map(self.binning.size, self.binning.fields)),
@@ -133,26 +143,23 @@ class TrainingSet:
         return ChurnModel(PipelineModel(stages))
 
     def instances(
-        self, add_features: Callable[[DataFrame], DataFrame], min_blocks: int = 1
+        self, add_features: Callable[[DataFrame], DataFrame], single_rows: int | None = None
     ) -> DataFrame:
-        """The cells as ``features``, ``label`` and ``weight``, cut into ``min_blocks`` or more.
+        """``features``, ``label`` and ``weight`` of the cells, or of up to about ``single_rows`` rows.
 
-        A block is never less than a row. The order and the partitions depend on the content
-        alone, so a fit can be repeated.
+        The order and the partitions depend on the content alone, so a fit can be repeated.
         """
-        cells = self.cells
-        cell_count, row_count = cells.agg(F.count("*"), F.sum("weight")).first()
-        if not cell_count:
+        cells, order = self.cells, [*self.binning.columns, "label"]
+        count, row_count = cells.agg(F.count("*"), F.sum("weight")).first()
+        if not count:
             warnings.warn("No labelled rows to train on: the model will give even odds.")
-            cells, cell_count, row_count = self._even_odds(), 1, 1
-        block_rows = max(1, row_count // min_blocks)
-        blocks = F.ceil(F.col("weight") / block_rows).cast("int")
-        order = [*self.binning.columns, "label", "block"]
+            cells, count, row_count = self._even_odds(), 1, 1
+        if single_rows:
+            count = min(row_count, single_rows)
+            cells, order = _single_rows(cells, order, count / row_count), [*order, "copy"]
         two_classes = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
         return checkpoint(
-            cells.withColumn("block", F.explode(F.sequence(F.lit(1), blocks)))
-            .withColumn("weight", F.col("weight") / blocks)
-            .repartition(_partitions_for(max(cell_count, row_count // block_rows)), *order)
+            cells.repartition(_partitions_for(count), *order)
             .sortWithinPartitions(*order)
             .withMetadata("label", two_classes)
             .transform(add_features)
@@ -170,6 +177,23 @@ class TrainingSet:
         )
 
 
+def _single_rows(cells: DataFrame, key: Sequence[str], share: float) -> DataFrame:
+    """That share of each cell's rows, rounded up or down by a hash, as numbered copies of weight 1.
+
+    A cell is first cut into steps, so that a hot one is multiplied out by many tasks.
+    """
+    rounding = F.pmod(F.xxhash64(F.lit(SEED), *key), 1 << 20) / (1 << 20)
+    rows, first = F.col("weight"), F.col("first")
+    return (
+        cells.withColumn("weight", F.floor(rows * share + rounding))
+        .where(rows > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), rows, F.lit(_ROWS_PER_STEP))))
+        .repartition(cells.sparkSession.sparkContext.defaultParallelism, *key, "first")
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + _ROWS_PER_STEP - 1, rows))))
+        .withColumn("weight", F.lit(1))
+    )
+
+
 def _partitions_for(instances: int) -> int:
     """Each pass scans a partition and then merges statistics from all of them.
 

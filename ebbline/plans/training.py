@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ebbline.functions.periods import period_start
 from ebbline.models.deployment import compare_with_deployed, leaf_table
 from ebbline.models.ensembles import (
-    FOREST_TREES,
     ChurnModel,
     TrainingSet,
     TreeClassifier,
@@ -22,6 +21,7 @@ from ebbline.models.examples import (
     split_by_customer,
     with_typed_charges,
 )
+from ebbline.models.leaves import score_with_leaves
 from ebbline.models.linear import Scorecard, logistic_coefficients
 from ebbline.models.selection import backtest, compare_models, cross_validate_depth, loss_curve
 from ebbline.operators.latest import latest_updates
@@ -44,8 +44,8 @@ def boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out customers, scored by a random forest; ``votes`` sums its trees' probabilities."""
     scored = _score_holdout(_charge_examples(spark, data_dir), CHARGE_FIELDS, random_forest())
-    votes = (F.col("probability") * FOREST_TREES).alias("votes")
-    return scored.select("row_id", *CHARGE_FIELDS, "label", votes, "probability", "predicted_churn")
+    shown = ["label", "votes", "probability", "predicted_churn"]
+    return scored.select("row_id", *CHARGE_FIELDS, *shown)
 
 
 def all_field_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,25 @@ def deployed_versus_retrained(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_deployed(test, read_table(spark, data_dir, "model_leaves"), retrained)
 
 
+def shadow_model_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly fitted boosted trees' margin beside the deployed model's, for each scorable account.
+
+    ``flagged_by`` says whose margin predicts churn: "deployed" and "new" mark the accounts whose
+    prediction a replacement would change.
+    """
+    model = TrainingSet(_charge_examples(spark, data_dir)).fit(boosted_trees())
+    accounts = with_typed_charges(read_table(spark, data_dir, "open_accounts")).where(is_scorable())
+    deployed = score_with_leaves(accounts, read_table(spark, data_dir, "model_leaves")).select(
+        "row_id", "customer_id", *CHARGE_FIELDS, F.col("margin").alias("deployed_margin")
+    )
+    old, new = F.col("deployed_margin") > 0, F.col("margin") > 0
+    flagged_by = F.when(old & new, "both").when(old, "deployed").when(new, "new")
+    return model.score(deployed).select(
+        *("row_id", "customer_id", "deployed_margin", "margin", "probability"),
+        flagged_by.otherwise("neither").alias("flagged_by"),
+    )
+
+
 def retrained_model_leaves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

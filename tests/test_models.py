@@ -120,3 +120,32 @@ def test_scorecard_points_are_relative_to_the_average_customer(spark, odd_dir):
     scored = Scorecard.fit(rows, ["contract", "monthly_charges"]).score(rows).toPandas()
     assert np.stack(scored.points).mean(axis=0) == pytest.approx([0, 0], abs=1e-9)
     assert scored.probability.mean() == pytest.approx(scored.label.mean(), abs=0.005)
+
+
+def test_a_boosted_margin_is_the_probability_on_another_scale(model, examples):
+    scored = model.score(examples).toPandas()
+    assert np.allclose(scored.probability, 1 / (1 + np.exp(-2 * scored.margin)))
+
+
+@pytest.fixture(scope="module")
+def many_equal_rows(spark):
+    """150,000 rows in six cells. A third have churned."""
+    charges = [(F.col("id") % 3 * 10.0).alias(name) for name in CHARGE_FIELDS]
+    label = (F.col("id") < 50_000).cast("double").alias("label")
+    return TrainingSet(spark.range(150_000).select(*charges, label))
+
+
+def test_a_forest_draws_single_rows_also_from_a_large_table(many_equal_rows, monkeypatch):
+    forest, given = random_forest(max_depth=1, trees=2), []
+    fit = forest.fit
+    monkeypatch.setattr(forest, "fit", lambda rows, settings: given.append(rows) or fit(rows, settings))
+    many_equal_rows.fit(forest)
+    assert_same_rows(
+        given[0].groupBy("label", "weight").count(), [(0.0, 1, 100_000), (1.0, 1, 50_000)]
+    )
+
+
+def test_the_bound_on_a_forests_rows_keeps_the_labels_shares(many_equal_rows):
+    rows = many_equal_rows.instances(many_equal_rows.binning.assembler().transform, 9_000)
+    counts = dict(rows.groupBy("label").sum("weight").collect())
+    assert counts == pytest.approx({0.0: 6_000, 1.0: 3_000}, abs=3)

@@ -3,9 +3,13 @@
 import numpy as np
 import pytest
 
+from ebbline.models.examples import with_typed_charges
+from ebbline.models.leaves import score_with_leaves
 from ebbline.plans import training
 from ebbline.plans.shared_sql import EXAMPLES, KNOWN_OUTCOMES, SCORABLE, latest, typed
+from ebbline.plans.shared_sql import scored as with_deployed_margin
 from ebbline.schema import CUSTOMER_FIELDS
+from ebbline.sources.tables import read_table
 from tests import odd_tables
 from tests.odd_tables import numbered, record, update
 from tests.support import assert_same_rows, log_loss, roc_area, run_sql, sql_frame
@@ -106,6 +110,54 @@ def test_every_open_account_gets_a_score_or_is_marked(spark, odd_dir, tmp_path):
     assert ((scores.predicted_churn == "Yes") == (scores.probability > 0.5)).all()
 
 
+@pytest.fixture(scope="module")
+def open_scores(spark, small_dir):
+    scores = training.score_open_accounts(spark, small_dir).where("scorable").toPandas()
+    return scores.set_index("row_id").probability.sort_index()
+
+
+def test_open_accounts_are_scored_near_the_known_churn_and_lower_with_age(small_dir, open_scores):
+    [(rows, share)] = run_sql(f"SELECT count(*), avg(label) FROM {EXAMPLES}", small_dir)[1]
+    totals = sql_frame(f"SELECT row_id, total_charges::DOUBLE FROM {typed('open_accounts')}", small_dir)
+    assert rows >= 5_000
+    assert open_scores.mean() == pytest.approx(share, abs=0.08)
+    assert open_scores.corr(totals.set_index("row_id").iloc[:, 0]) < -0.3
+
+
+def test_the_shadow_model_is_the_one_that_scores_open_accounts(spark, small_dir, open_scores):
+    shadow = training.shadow_model_margins(spark, small_dir).toPandas().sort_values("row_id")
+    deployed = f"""SELECT row_id, customer_id, margin AS deployed_margin
+        FROM {with_deployed_margin(typed("open_accounts"))} WHERE {SCORABLE}"""
+    assert_rows_are(shadow, deployed, small_dir)
+    assert np.allclose(shadow.probability, open_scores)
+    assert np.allclose(shadow.probability, 1 / (1 + np.exp(-2 * shadow.margin)))
+    flags = np.array(["neither", "new", "deployed", "both"])
+    assert (shadow.flagged_by == flags[2 * (shadow.deployed_margin > 0) + (shadow.margin > 0)]).all()
+
+
+def test_retrained_leaves_score_like_the_model_they_replace(spark, small_dir, open_scores):
+    accounts = with_typed_charges(read_table(spark, small_dir, "open_accounts"))
+    scored = score_with_leaves(accounts, training.retrained_model_leaves(spark, small_dir))
+    scores = scored.dropna(subset="margin").orderBy("row_id").toPandas().probability
+    assert np.allclose(scores, open_scores, rtol=0, atol=1e-5)
+
+
+def test_the_retrained_model_is_judged_on_the_holdout(spark, small_dir, boosted):
+    verdict = training.deployed_versus_retrained(spark, small_dir).first()
+    deployed = f"""SELECT avg(((margin > 0) = (label = 1))::INT)
+        FROM {with_deployed_margin(EXAMPLES)} WHERE {IS_TEST}"""
+    accuracies = run_sql(deployed, small_dir)[1][0][0], (boosted.label == boosted.prediction).mean()
+    assert verdict[:3] == pytest.approx((len(boosted), *accuracies))
+
+
+def test_every_backtested_quarter_ranks_better_than_chance(spark, small_dir):
+    quarters = training.out_of_time_backtest(spark, small_dir).toPandas().groupby("quarter_start")
+    assert len(quarters) == 3
+    for _, rows in quarters:
+        assert len(rows) >= 1_000
+        assert roc_area(rows.label, rows.probability) >= 0.55
+
+
 def test_a_backtest_only_knows_earlier_quarters(spark, make_tables):
     """High charges go with churn in the first quarter and, more often, with staying afterwards."""
     days = ["2025-03-31 23:59"] * 4 + ["2025-04-01"] * 12 + ["2025-11-05"] * 2
