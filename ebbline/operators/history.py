@@ -44,17 +44,23 @@ def transitions(updates: DataFrame, field: str) -> DataFrame:
 
 
 def churn_by_price_change(updates: DataFrame, width: int) -> DataFrame:
-    """How active customers' next records end, by band of the change in their monthly charge.
+    """How active customers' next months with a record end, by band of the change in their charge.
 
-    ``direction`` keeps an unchanged price apart from the smallest rises.
+    Only a customer's last record of a month counts, so an account that pools many people adds one
+    pair a month. ``direction`` keeps an unchanged price apart from the smallest rises.
     """
-    records = updates.withColumns(
-        {"label": churn_label(), "price": F.col("monthly_charges").try_cast("decimal(12,2)")}
+    price = F.col("monthly_charges").try_cast("decimal(12,2)")
+    records = updates.select(
+        *("customer_id", "as_of", "update_id"),
+        period_start("as_of", "month").alias("month_start"),
+        F.struct(churn_label().alias("label"), price.alias("price")).alias("later"),
     )
+    by_month = Window.partitionBy("customer_id").orderBy("month_start")
     change = F.col("later.price") - F.col("earlier.price")
     direction = F.when(change > 0, "up").when(change < 0, "down").otherwise("unchanged")
     return (
-        consecutive_records(records, ["label", "price"])
+        latest_updates(records, per=["month_start"])
+        .withColumn("earlier", F.lag("later").over(by_month))
         .where((F.col("earlier.label") == 0) & F.isnotnull("later.label") & change.isNotNull())
         .groupBy(direction.alias("direction"), band(change, width).cast("bigint").alias("band"))
         .agg(F.count("*").alias("row_count"), F.sum("later.label").cast("bigint").alias("churned"))
@@ -63,12 +69,18 @@ def churn_by_price_change(updates: DataFrame, width: int) -> DataFrame:
 
 
 def comebacks(updates: DataFrame) -> DataFrame:
-    """Per month and contract of their return: churned customers whose next record is active."""
+    """Per month and contract of their return: churned customers whose next record is active.
+
+    A customer counts once in a row of the result, with the mean of their own absences.
+    """
     days_away = F.datediff("later.day", "earlier.day")
     records = updates.withColumns({"label": churn_label(), "day": F.col("as_of").cast("date")})
+    month_start = period_start("later.day", "month").alias("month_start")
     return (
         consecutive_records(records, ["label", "day", "contract"])
         .where((F.col("earlier.label") == 1) & (F.col("later.label") == 0))
-        .groupBy(period_start("later.day", "month").alias("month_start"), "later.contract")
-        .agg(F.count("*").alias("comebacks"), F.avg(days_away).alias("mean_days_away"))
+        .groupBy(month_start, "later.contract", "customer_id")
+        .agg(F.avg(days_away).alias("days_away"))
+        .groupBy("month_start", "contract")
+        .agg(F.count("*").alias("comebacks"), F.avg("days_away").alias("mean_days_away"))
     )

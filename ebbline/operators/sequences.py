@@ -1,71 +1,70 @@
-"""Pairing each record with its predecessor in time, also for a key that holds most of the rows."""
+"""Neighbours and ranks in customers' histories, also for a customer who holds most of the rows.
+
+A window over a whole history would send it to one task. Here each history is cut into calendar
+hours, which are worked on alone. Only one row per hour then meets the customer's other hours.
+"""
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.splits import SEED
-from ebbline.operators.intervals import with_interval
-from ebbline.operators.latest import identified, latest_updates
+from ebbline.operators.latest import latest_updates
 
-# A customer is hot from about one shuffle partition's share of the rows. That share is sampled
-# this many times, which also bounds what is collected.
-_SAMPLES_PER_PARTITION = 50
+_BEFORE_ALL_HOURS = -(1 << 62)
 
 
 def consecutive_records(updates: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Every two neighbours in a customer's history, as the structs ``earlier`` and ``later``.
+    """Every two neighbours in a history: ``customer_id`` and the structs ``earlier`` and ``later``.
 
-    A history has one record per ``as_of``, the last correction of it. The histories of hot
-    customers are cut into slices of time that are paired independently; the pairs that span a cut
-    come from the slices' first and last records. The sample only places the cuts, so it affects
-    the balance of the work and never the result.
+    A history has one record per ``as_of``, the last correction of it.
     """
-    updates = identified(updates).select(
-        "customer_id", "as_of", "update_id", F.struct(*fields).alias("later")
+    records = updates.select("customer_id", "as_of", "update_id", F.struct(*fields).alias("later"))
+    pairs = with_previous(latest_updates(records, per=["as_of"]), "later", "earlier")
+    return pairs.where(F.isnotnull("earlier")).select("customer_id", "earlier", "later")
+
+
+def with_previous(records: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``column`` of the customer's record before, by ``as_of``, in which null is earliest."""
+    in_hour, of_hours = _windows()
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = _with_hour(records).withColumns(
+        {
+            name: F.lag(column).over(in_hour),
+            "_opens_hour": F.row_number().over(in_hour) == 1,
+            "_last": F.last(column).over(whole_hour),
+        }
     )
-    hot_customers, cuts = _plan_slices(updates)
-    if not hot_customers:
-        return _pairs(latest_updates(updates, per=["as_of"]), ["customer_id"], "as_of", "later")
-
-    is_hot = F.col("customer_id").isin(hot_customers)
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        return with_interval(rows, "slice", F.when(is_hot, _seconds()), cuts)
-
-    records = sliced(latest_updates(updates, per=["as_of"]))
-    slice_ends = (
-        sliced(updates.where(is_hot))
-        .groupBy("customer_id", "slice")
-        .agg(
-            F.min_by("later", F.struct("as_of", F.bitwise_not("update_id"))).alias("later"),
-            F.max_by("later", F.struct("as_of", "update_id")).alias("last"),
+    stitched = rows.where("_opens_hour").withColumn(name, F.lag("_last").over(of_hours))
+    return rows.where("NOT _opens_hour").union(stitched).select(*records.columns, name)
+
+
+def with_number_and_end(records: DataFrame, number: str, end: str) -> DataFrame:
+    """Add each record's ``number`` in its history, from 1, and the next record's ``as_of``."""
+    in_hour, of_hours = _windows()
+    rows = _with_hour(records)
+    hours = (
+        rows.groupBy("customer_id", "_hour")
+        .agg(F.count("*").alias("_rows"), F.min("as_of").alias("_first"))
+        .withColumns(
+            {
+                "_before": F.sum("_rows").over(of_hours) - F.col("_rows"),
+                "_next": F.lead("_first").over(of_hours),
+            }
         )
     )
-    within_slices = _pairs(records, ["customer_id", "slice"], "as_of", "later")
-    return within_slices.unionByName(_pairs(slice_ends, ["customer_id"], "slice", "last"))
-
-
-def _pairs(rows: DataFrame, group_by: Sequence[str], order_by: str, handed_on: str) -> DataFrame:
-    earlier = F.lag(handed_on).over(Window.partitionBy(*group_by).orderBy(order_by))
-    return rows.select(earlier.alias("earlier"), "later").where(F.col("earlier").isNotNull())
-
+    return rows.join(hours, ["customer_id", "_hour"]).select(
+        *records.columns,
+        (F.col("_before") + F.row_number().over(in_hour)).alias(number),
+        F.coalesce(F.lead("as_of").over(in_hour), "_next").alias(end),
+    )
 
-def _plan_slices(updates: DataFrame) -> tuple[list[str], list[float]]:
-    """The hot customers, and times that cut their rows into pieces well below a partition."""
-    partitions = int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = _SAMPLES_PER_PARTITION * partitions
-    fraction = min(1.0, wanted / max(updates.count(), 1))
-    sample = updates.sample(fraction, SEED).select("customer_id", _seconds()).collect()
 
-    seen = Counter(customer for customer, _ in sample)
-    hot = {customer for customer, times in seen.items() if times >= _SAMPLES_PER_PARTITION}
-    times = sorted(time for customer, time in sample if customer in hot)
-    return sorted(hot), sorted(set(times[:: _SAMPLES_PER_PARTITION // 10]))
+def _with_hour(records: DataFrame) -> DataFrame:
+    hour = F.unix_date(F.col("as_of").cast("date")).cast("bigint") * 24 + F.hour("as_of")
+    return records.withColumn("_hour", F.coalesce(hour, F.lit(_BEFORE_ALL_HOURS)))
 
 
-def _seconds() -> Column:
-    elapsed = F.col("as_of") - F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-    return elapsed.cast("decimal(18,6)").cast("double")
+def _windows():
+    in_hour = Window.partitionBy("customer_id", "_hour").orderBy("as_of")
+    return in_hour, Window.partitionBy("customer_id").orderBy("_hour")

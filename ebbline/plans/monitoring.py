@@ -32,8 +32,8 @@ def contract_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_churn(spark: SparkSession, data_dir: str, band_width: int = 5) -> DataFrame:
     """The churn rate after a rise, a cut or no change in a customer's monthly charge.
 
-    Every record that follows an active one counts, if it has an outcome and both have a charge.
-    ``band`` is the lower end of the change.
+    Each customer's month-end records are compared. One that follows an active one counts, if it has
+    an outcome and both have a charge. ``band`` is the lower end of the change.
     """
     return churn_by_price_change(read_table(spark, data_dir, "subscriber_updates"), band_width)
 
@@ -41,7 +41,7 @@ def price_change_churn(spark: SparkSession, data_dir: str, band_width: int = 5)
 def customer_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many churned customers return each month, on which contract, and after how long.
 
-    Churn figures overstate the loss by these returns.
+    Churn figures overstate the loss by these returns. A customer counts once per month and contract.
     """
     return comebacks(read_table(spark, data_dir, "subscriber_updates"))
 

@@ -15,21 +15,26 @@ FROM months this LEFT JOIN months before
     AND before.month_start + INTERVAL 1 MONTH = this.month_start
 """
 
-_HISTORY = f"""(
+
+def _history(period: str) -> str:
+    return f"""(
     SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY as_of) AS step,
         TRY_CAST(monthly_charges AS DECIMAL(12, 2)) AS price
-    FROM {latest("subscriber_updates", per="customer_id, as_of")})"""
+    FROM {latest("subscriber_updates", per=f"customer_id, {period}")})"""
+
+
+_MONTH_ENDS = _history("date_trunc('month', as_of)")
 _NEIGHBOURS = "history a JOIN history b ON a.customer_id = b.customer_id AND b.step = a.step + 1"
 
 CONTRACT_TRANSITIONS = f"""
-WITH history AS {_HISTORY}
+WITH history AS {_history("as_of")}
 SELECT a.contract AS from_contract, b.contract AS to_contract, count(*) AS transitions,
     count(*) FILTER (b.churn = 'Yes') AS churned
 FROM {_NEIGHBOURS} GROUP BY a.contract, b.contract
 """
 
 PRICE_CHANGE_CHURN = f"""
-WITH history AS {_HISTORY}
+WITH history AS {_MONTH_ENDS}
 SELECT ['down', 'unchanged', 'up'][sign(b.price - a.price)::INT + 2] AS direction,
     (floor(floor(b.price - a.price) / 5) * 5)::BIGINT AS band, count(*) AS row_count,
     count(*) FILTER (b.churn = 'Yes') AS churned, churned / row_count AS churn_rate
@@ -39,10 +44,14 @@ GROUP BY direction, band
 """
 
 CUSTOMER_COMEBACKS = f"""
-WITH history AS {_HISTORY}
-SELECT date_trunc('month', b.as_of)::DATE AS month_start, b.contract, count(*) AS comebacks,
-    avg(b.as_of::DATE - a.as_of::DATE) AS mean_days_away
-FROM {_NEIGHBOURS} WHERE a.churn = 'Yes' AND b.churn = 'No' GROUP BY month_start, b.contract
+WITH history AS {_history("as_of")},
+returners AS (
+    SELECT date_trunc('month', b.as_of)::DATE AS month_start, b.contract,
+        avg(b.as_of::DATE - a.as_of::DATE) AS days_away
+    FROM {_NEIGHBOURS} WHERE a.churn = 'Yes' AND b.churn = 'No'
+    GROUP BY month_start, b.contract, b.customer_id)
+SELECT month_start, contract, count(*) AS comebacks, avg(days_away) AS mean_days_away
+FROM returners GROUP BY month_start, contract
 """
 
 

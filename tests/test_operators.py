@@ -15,6 +15,7 @@ from ebbline.operators.crosstabs import outcome_crosstabs
 from ebbline.operators.encoding import encode
 from ebbline.operators.evaluation import confusion_with_accuracy, quality_metrics
 from ebbline.operators.ordering import with_rank, with_running_totals
+from ebbline.operators.sequences import consecutive_records
 from ebbline.operators.summaries import describe
 from ebbline.operators.validation import repeated_keys, validate_fields
 from ebbline.plans import cleaning_sql, monitoring_sql
@@ -101,6 +102,20 @@ def test_transitions_do_not_depend_on_where_a_hot_history_is_cut(spark, odd_dir,
         assert_matches_sql(result, monitoring_sql.CONTRACT_TRANSITIONS, odd_dir)
 
 
+def test_a_hot_history_is_paired_in_many_tasks_and_nothing_runs_beforehand(spark):
+    minute = F.expr("timestamp_ntz'2025-03-08' + make_dt_interval(0, 0, id)")
+    feed = spark.range(6_000).select(
+        F.lit("hot").alias("customer_id"), minute.alias("as_of"), F.col("id").alias("update_id"), "id"
+    )
+    consecutive_records(feed.where(F.raise_error("ran too early").isNull()), ["id"])
+    pairs = consecutive_records(feed, ["id"]).select(
+        "earlier.id", F.col("later.id").alias("next"), F.spark_partition_id().alias("task")
+    )
+    pairs = pairs.toPandas()
+    assert sorted(zip(pairs.id, pairs.next)) == [(no, no + 1) for no in range(5_999)]
+    assert pairs.task.value_counts().max() < len(pairs) / 3
+
+
 def test_a_joined_index_encodes_like_an_inline_one(spark, odd_dir):
     accounts = read_table(spark, odd_dir, "open_accounts")
     subscribers = read_table(spark, odd_dir, "subscribers")
