@@ -2,12 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import finite, ratio
 
 
+def pearson(a: Column, b: Column) -> Column:
+    """Aggregate: the correlation over the rows that have both doubles; null if one is constant."""
+    a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+    # Extremes tell a constant exactly; a variance merged from several tasks can be a hair above 0.
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(varies, finite(ratio(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))))
+
+
 def correlations(
     rows: DataFrame, pairs: Sequence[tuple[str, str]], group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -30,18 +38,14 @@ def correlations(
         every_pair = rows.sparkSession.range(0, len(pairs), numPartitions=1).toDF("pair_no")
         paired = paired.unionByName(every_pair, allowMissingColumns=True)
 
-    a, b = F.when(F.isnotnull("b"), F.col("a")), F.when(F.isnotnull("a"), F.col("b"))
-    # Extremes tell a constant exactly; a variance merged from several tasks can be a hair above 0.
-    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    pearson = ratio(F.covar_pop("a", "b"), F.stddev_pop(a) * F.stddev_pop(b))
     names = F.get(F.lit([list(pair) for pair in pairs]), F.col("pair_no").cast("int"))
     return (
         paired.groupBy(*group_by, "pair_no")
         .agg(
             names[0].alias("field_a"),
             names[1].alias("field_b"),
-            F.count(a).alias("pair_count"),
-            F.when(varies, finite(pearson)).alias("correlation"),
+            F.count_if(F.isnotnull("a") & F.isnotnull("b")).alias("pair_count"),
+            pearson(F.col("a"), F.col("b")).alias("correlation"),
         )
         .drop("pair_no")
     )

@@ -2,12 +2,13 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.numbers import finite
 from ebbline.functions.outcomes import churn_label, has_outcome
 from ebbline.operators.cleaning import blanked_total, clean, drop_unbilled, typed_total
-from ebbline.operators.correlations import correlations
+from ebbline.operators.correlations import correlations, pearson
 from ebbline.operators.crosstabs import outcome_crosstabs, pair_crosstabs
 from ebbline.operators.reshape import aggregate_into_rows, field_values
 from ebbline.operators.sketches import quantiles
@@ -33,6 +34,7 @@ CORRELATED_PAIRS = (
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 _NEGLIGIBLE_CORRELATION = 1e-9
+_STATISTICS = {"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
 
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,34 +147,31 @@ def correlation_matrix_by_contract(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def profile_report(cleaned: DataFrame) -> DataFrame:
-    """Outcome counts, cross tables, charge statistics and correlations, one figure per row."""
-    outcomes = aggregate_into_rows(
-        cleaned,
-        (
-            [F.lit(outcome).alias("churn"), F.count_if(F.col("churn") == outcome).alias("amount")]
-            for outcome in OUTCOMES
-        ),
-    ).withColumns({"field_name": F.lit("churn"), "measure": F.lit("rows")})
+    """Outcome counts, cross tables, charge statistics and correlations, one figure per row.
+
+    One scan counts the cross tables, and one aggregation in a second gives all the rest.
+    """
     crossed = (
         field_values(cleaned.where(has_outcome()), PROFILE_FIELDS, keep=["churn"])
         .groupBy("churn", "field_name", "field_value")
         .agg(F.lit("rows").alias("measure"), F.count("*").alias("amount"))
     )
-    charges = (
-        describe_by_outcome(cleaned, CHARGE_FIELDS)
-        .withColumnsRenamed({"value_count": "count", "min_value": "min", "max_value": "max"})
-        .unpivot(["churn", "field_name"], None, "measure", "amount")
-    )
-    correlated = correlations(cleaned, CORRELATED_PAIRS).select(
-        F.col("field_a").alias("field_name"),
-        F.col("field_b").alias("field_value"),
-        F.lit("corr").alias("measure"),
-        F.col("correlation").alias("amount"),
-    )
-    report = crossed
-    for section in (outcomes, charges, correlated):
-        report = report.unionByName(section, allowMissingColumns=True)
-    return report
+
+    def figure(amount: Column, *labels: str | None) -> list[Column]:
+        columns = [*(F.lit(label).cast("string") for label in labels), amount.cast("double")]
+        return [column.alias(name) for column, name in zip(columns, crossed.columns, strict=True)]
+
+    figures = [figure(pearson(F.col(a), F.col(b)), None, a, b, "corr") for a, b in CORRELATED_PAIRS]
+    for outcome in OUTCOMES:
+        has_it = F.col("churn") == outcome
+        figures.append(figure(F.count_if(has_it), outcome, "churn", None, "rows"))
+        figures += [
+            figure(statistic(F.when(has_it, F.col(name))), outcome, name, None, measure)
+            for name in CHARGE_FIELDS
+            for measure, statistic in _STATISTICS.items()
+        ]
+    numbers = {name: finite(F.col(name)) for name in ("senior_citizen", *CHARGE_FIELDS)}
+    return crossed.union(aggregate_into_rows(cleaned.withColumns(numbers), figures))
 
 
 def attrition_profile_report(

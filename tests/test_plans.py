@@ -5,7 +5,9 @@ import re
 import pytest
 
 from ebbline.jobs import JOBS
+from ebbline.operators.cleaning import clean
 from ebbline.operators.latest import latest_updates
+from ebbline.plans.profiling import profile_report
 from ebbline.sources.tables import read_table
 from tests.support import physical_plan, settings
 
@@ -68,3 +70,8 @@ def test_a_hot_customer_is_reduced_before_the_shuffle(spark, tiny_dir):
     latest = latest_updates(read_table(spark, tiny_dir, "subscriber_updates"))
     steps = operators(physical_plan(latest))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+def test_the_profile_report_takes_two_scans(spark, tiny_dir):
+    report = profile_report(clean(read_table(spark, tiny_dir, "subscribers")))
+    assert len(re.findall(r"\) Scan parquet", physical_plan(report))) == 2
