@@ -14,27 +14,30 @@ from ebbline.operators.cleaning import audit_counts, clean
 from ebbline.operators.correlations import correlations
 from ebbline.operators.crosstabs import outcome_crosstabs
 from ebbline.operators.evaluation import confusion_with_accuracy
+from ebbline.operators.lines import well_formed_records
 from ebbline.operators.summaries import describe, describe_by_outcome, value_shares
-from ebbline.plans.browsing import register_stage_views
+from ebbline.plans.browsing import outcome_listings, register_stage_views
 from ebbline.plans.cleaning import schemas_before_and_after
 from ebbline.plans.profiling import CORRELATED_PAIRS, service_combinations, total_charges_stages
 from ebbline.schema import CHARGE_FIELDS, PROFILE_FIELDS, RECORD_FIELDS
-from ebbline.sources.exports import read_exports
+from ebbline.sources.exports import read_export_lines
 from ebbline.sources.workspace import job_folder, publish
 
 # The tables that a run leaves beside ``loaded`` and ``confusion_matrix``, in the order in which
 # they are meant to be read, each with the columns to sort it by.
 REPORTS = {
     "stage_schemas": ("field_no", "stage"),
-    "first_rows": ("file_name", "row_id"),
+    "first_rows": ("row_id",),
     "row_count": ("row_count",),
     "field_summaries": ("field_name",),
     "total_charges_stages": ("stage",),
     "cleaning_audit": ("loaded_rows",),
     "outcome_counts": ("-row_count",),
     "service_combinations": ("churn",),
+    "first_profiles_by_outcome": ("row_id",),
     "crosstabs": ("-no_count", "-yes_count"),
     "charges_by_outcome": ("churn", "field_name"),
+    "first_charges_by_outcome": ("churn", "row_id"),
     "correlations": ("field_a", "field_b"),
     "test_scores": ("row_id",),
     "predicted_churners": ("-probability", "row_id"),
@@ -49,14 +52,24 @@ def run_study(spark: SparkSession, exports_dir: str, output_dir: str | None = No
     ``study_raw``, ``study_typed`` and ``study_recoded``.
     """
     folder = job_folder(spark, "attrition_study", output_dir)
-    records = read_exports(spark, exports_dir).withColumn("row_id", F.monotonically_increasing_id())
-    loaded = publish(records, f"{folder}/loaded")
+    loaded = publish(study_records(spark, exports_dir), f"{folder}/loaded")
     register_stage_views(loaded, prefix="study")
     halves = [partial(_train_and_evaluate, loaded, folder), partial(_profile, loaded, folder)]
     confusion, _ = run_concurrently(spark, halves)
     return confusion
 
 
+def study_records(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The exports' well-formed records, with their place, a ``row_id`` and a ``side`` of the split.
+
+    The side is drawn from the record's place in its file, so it is the same on any cluster and
+    whatever other files there are.
+    """
+    records = well_formed_records(read_export_lines(spark, exports_dir))
+    side = random_side(F.struct("file_name", "line_no"))
+    return records.withColumnRenamed("line_id", "row_id").withColumn("side", side)
+
+
 def study_reports(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
     """The titles and sorted rows of a finished study's reports, each cross table on its own."""
     for name, order in REPORTS.items():
@@ -73,7 +86,7 @@ def _profile(loaded: DataFrame, folder: str) -> None:
     cleaned = clean(loaded)
     reports = {
         "stage_schemas": schemas_before_and_after(loaded),
-        "first_rows": loaded.orderBy("file_name", "row_id").limit(5),
+        "first_rows": loaded.orderBy("row_id").limit(5),
         "row_count": loaded.agg(F.count("*").alias("row_count")),
         "field_summaries": describe(loaded, RECORD_FIELDS),
         "total_charges_stages": total_charges_stages(loaded),
@@ -83,14 +96,15 @@ def _profile(loaded: DataFrame, folder: str) -> None:
         "crosstabs": outcome_crosstabs(cleaned, PROFILE_FIELDS),
         "charges_by_outcome": describe_by_outcome(cleaned, CHARGE_FIELDS),
         "correlations": correlations(cleaned, CORRELATED_PAIRS),
+        **outcome_listings(cleaned),
     }
     writes = (partial(publish, report, f"{folder}/{name}") for name, report in reports.items())
     run_concurrently(loaded.sparkSession, writes)
 
 
 def _train_and_evaluate(loaded: DataFrame, folder: str) -> DataFrame:
-    examples = charge_examples(loaded.select("row_id", "customer_id", *CHARGE_FIELDS, "churn"))
-    side = random_side(F.col("row_id"))
+    rows = loaded.select("row_id", "side", "customer_id", *CHARGE_FIELDS, "churn")
+    examples, side = charge_examples(rows), F.col("side")
     model = TrainingSet(examples.where(side == TRAIN)).fit(boosted_trees())
     scored = publish(model.score(examples.where(side == TEST)), f"{folder}/test_scores")
     publish(scored.where("prediction = 1"), f"{folder}/predicted_churners")

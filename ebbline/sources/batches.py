@@ -2,22 +2,17 @@
 
 Every attempt at a batch goes to a folder of its own and counts once Spark has put its ``_SUCCESS``
 marker there. Readers never see a half-written batch, and a replayed batch is skipped, which is
-what makes ``foreachBatch`` exactly-once. A table has one writer at a time.
+what makes ``foreachBatch`` exactly-once. A table has one writer at a time, whose numbers rise.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ebbline.functions.numbers import sum_or_zero
 from ebbline.sources.literals import literal_table
-from ebbline.sources.workspace import find_paths
+from ebbline.sources.workspace import escape_glob, find_paths
 
-MAX_BROADCAST_BYTES = 100 << 20
-
-_BYTES_PER_ENTRY = 64
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -28,23 +23,32 @@ class BatchTable:
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self._known: dict[int, str] = {}
+        self._known_before = 0
 
     def committed(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each complete batch, optionally only of those numbered below ``before``."""
-        markers = find_paths(self.spark, self.folder, "batch-*/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        batches = {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
-        return {no: folder for no, folder in batches.items() if before is None or no < before}
+        """The folder of each complete batch, optionally only of those numbered below ``before``.
 
-    def has(self, batch_no: int) -> bool:
-        """Whether the batch is complete."""
-        return bool(find_paths(self.spark, self.folder, f"{_batch_name(batch_no)}-*/_SUCCESS"))
-
-    def commit(self, rows: DataFrame, batch_no: int) -> None:
+        ``before`` is a batch that has begun, so nothing can be added below it. A writer that asks
+        for each next number therefore lists the table once, and then only looks for one batch.
+        """
+        if before is None:
+            return self._find("batch-*")
+        if before > self._known_before:
+            is_next = before == self._known_before + 1
+            self._known = self._known | self._find(_attempts(before - 1) if is_next else "batch-*")
+            self._known_before = before
+        return {no: folder for no, folder in self._known.items() if no < before}
+
+    def folder_of(self, batch_no: int) -> str | None:
+        """The batch's folder, if it is complete."""
+        return self._find(_attempts(batch_no)).get(batch_no)
+
+    def commit(self, rows: DataFrame, batch_no: int, partition_by: Sequence[str] = ()) -> None:
         """Write a batch, unless an earlier attempt already has."""
-        if not self.has(batch_no):
-            attempt = f"{self.folder}/{_batch_name(batch_no)}-{uuid.uuid4().hex}"
-            rows.write.option(_WRITE_MARKER, True).parquet(attempt)
+        if not self.folder_of(batch_no):
+            attempt = f"{self.folder}/{_attempts(batch_no).replace('*', uuid.uuid4().hex)}"
+            rows.write.option(_WRITE_MARKER, True).partitionBy(*partition_by).parquet(attempt)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -52,97 +56,30 @@ class BatchTable:
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one complete batch."""
-        return self.read_folders([self.committed()[batch_no]])
+        return self.read_folders([self.folder_of(batch_no)])
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch, for tables in which a batch replaces the one before."""
         batches = self.committed(before)
         return self.read_folders([batches[max(batches)]] if batches else [])
 
+    def read_partition(self, partition: str) -> DataFrame:
+        """The rows of all batches' ``column=value`` folder, in which that column is null."""
+        batches = self.committed().values()
+        return self.read_folders(p for b in batches for p in find_paths(self.spark, b, partition))
+
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows of some of the folders that :meth:`committed` lists."""
-        folders = list(folders)
+        """The rows of some batches' folders, or of some partitions of them."""
+        folders = list(map(escape_glob, folders))
         if not folders:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _find(self, attempts: str) -> dict[int, str]:
+        markers = find_paths(self.spark, self.folder, f"{attempts}/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
+
 
-class UpsertTable:
-    """A table with one row per ``key``, stored as a snapshot and the changes since.
-
-    ``merge`` reduces any rows of the table's schema to one per key. It must not depend on their
-    order or grouping, and must ignore repeats. An upsert then only writes its own rows, and the
-    whole table is rewritten once in ``compact_every`` batches instead of in each.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        key: str,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 20,
-    ):
-        self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
-        self._changes = BatchTable(spark, f"{folder}/changes", schema)
-        self._key = key
-        self._merge = merge
-        self._compact_every = compact_every
-
-    def initialise(self, rows: DataFrame) -> None:
-        """Store rows that are already one per key as batch 0, unless the table exists."""
-        if not self._live_batches():
-            self._snapshots.commit(rows, 0)
-
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Merge a batch into the table, unless it is there already. Batch numbers must rise."""
-        if self._changes.has(batch_no):
-            return
-        live = self._live_batches()
-        if live and batch_no <= max(live):
-            raise ValueError(f"Batch {batch_no} cannot follow batch {max(live)}.")
-        self._changes.commit(self._merge(rows), batch_no)
-        if len(live) >= self._compact_every:
-            self._snapshots.commit(self.read(), batch_no)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, optionally as it was before some batch."""
-        live = self._live_batches(before)
-        rows = self._snapshots.read_folders(live.values())
-        return self._merge(rows) if len(live) > 1 else rows
-
-    def revision(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the keys in an upserted batch, as they were before it and as they are after.
-
-        Only the range of those keys is read. Unless they are too many to broadcast, the table's
-        other rows are dropped in the scan and never shuffled.
-        """
-        changes, earlier = self._changes.read_batch(batch_no), self._live_batches(batch_no)
-        stored = self._snapshots.read_folders(earlier.values())
-        if not earlier:
-            return stored, changes
-
-        key, keys = F.col(self._key), changes.select(self._key)
-        key_bytes = sum_or_zero(F.octet_length(key.cast("string")) + _BYTES_PER_ENTRY)
-        size, least, greatest = keys.agg(key_bytes, F.min(key), F.max(key)).first()
-        if size <= MAX_BROADCAST_BYTES:
-            keys = F.broadcast(keys)
-        in_range = stored.where(key.between(least, greatest))
-        before = self._merge(in_range.join(keys, self._key, "left_semi"))
-        return before, self._merge(before.unionByName(changes))
-
-    def next_batch_no(self) -> int:
-        """The lowest number that a new batch can have."""
-        return max(self._live_batches(), default=-1) + 1
-
-    def _live_batches(self, before: int | None = None) -> dict[int, str]:
-        """The newest snapshot, which includes the changes of its own number, and later changes."""
-        snapshots = self._snapshots.committed(before)
-        start = max(snapshots, default=-1)
-        batches = self._changes.committed(before) | snapshots
-        return {no: folder for no, folder in batches.items() if no >= start}
-
-
-def _batch_name(batch_no: int) -> str:
-    return f"batch-{batch_no:010d}"
+def _attempts(batch_no: int) -> str:
+    return f"batch-{batch_no:010d}-*"

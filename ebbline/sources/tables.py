@@ -18,6 +18,10 @@ TABLE_SCHEMAS = {
         "total_low double, total_high double, leaf_value decimal(9,6)"
     ),
     "field_domains": "field_name string, allowed_value string",
+    "retention_offers": (
+        "offer_id bigint, customer_id string, offered_at timestamp_ntz, offer string, "
+        "cost decimal(6,2), accepted boolean"
+    ),
 }
 
 _BATCH_BYTES_PER_CORE = 256 << 20
@@ -37,10 +41,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, present and future."""
     # The file source refuses the path of a single file but accepts a pattern that matches it.
     pattern = f"{escape_glob(data_dir)}/{name}[.]parquet"
-    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    return _file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def _file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files that works off a backlog in steps that fill the cluster.
 
     It takes files of any age. By default one is ignored if it is a week older than the newest,

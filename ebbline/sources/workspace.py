@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,6 +52,11 @@ def escape_glob(path: str) -> str:
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob pattern, on whichever file system holds it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or ())
+    file_system, path = hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that takes it."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

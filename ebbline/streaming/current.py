@@ -13,8 +13,9 @@ from ebbline.operators.cleaning import fold_no_internet, is_billed
 from ebbline.operators.crosstabs import outcome_crosstabs
 from ebbline.operators.latest import UPDATE_ORDER, identified, latest_updates
 from ebbline.schema import PROFILE_FIELDS, RECORD_DDL, RECORD_FIELDS
-from ebbline.sources.batches import BatchTable, UpsertTable
+from ebbline.sources.batches import BatchTable
 from ebbline.sources.tables import stream_table
+from ebbline.sources.upserts import UpsertTable
 from ebbline.sources.workspace import job_folder
 from ebbline.streaming.job import StreamJob
 

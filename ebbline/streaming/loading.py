@@ -1,119 +1,115 @@
 """Loading exports as they arrive, as whole files or as single lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ebbline.concurrency import run_concurrently
-from ebbline.operators.cleaning import clean
-from ebbline.operators.lines import (
-    is_expected_header,
-    is_record_line,
-    malformed_lines,
-    well_formed_records,
-)
+from ebbline.operators.lines import HEADER, LOADED, MALFORMED, RECORD_STATUSES, triage_lines
 from ebbline.schema import CLEANED_DDL, RECORD_FIELDS
 from ebbline.sources.batches import BatchTable
-from ebbline.sources.exports import number_lines, stream_export_text
+from ebbline.sources.exports import EXPORT_FILE, ExportFile, list_exports, read_lines
+from ebbline.sources.literals import literal_table
 from ebbline.sources.tables import stream_table
 from ebbline.sources.workspace import job_folder
 from ebbline.streaming.job import StreamJob
 
-_PLACE = "file_name string, line_no bigint"
-_MALFORMED = f"{_PLACE}, raw_line string, field_count int, bad_field string"
-_COUNTS = ("record_count", "malformed_count", "dropped_count", "loaded_count")
+_PLACE = ("file_name", "line_no")
+_REASON = ("raw_line", "field_count", "bad_field")
+_TRIAGED = (
+    "file_name string, line_no bigint, raw_line string, field_count int, bad_field string, "
+    f"{CLEANED_DDL}, status string"
+)
+_COUNTS = tuple(f"{status}_count" for status in ("record", *RECORD_STATUSES))
 _LEDGER = "file_name string, header_ok boolean, " + ", ".join(f"{n} bigint" for n in _COUNTS)
 
 
-class ExportLoader(StreamJob):
+class ExportLoader:
     """Loads each export file exactly once, into a cleaned table, a quarantine and a ledger.
 
-    The checkpoint knows which files belong to which batch, and each table takes a batch only
-    once, so a run that is stopped between two of its writes is simply completed by the next.
+    A batch first records which files it takes. Their lines are then parsed and written once, in a
+    folder per status, of which the cleaned table and the quarantine are two. Each table takes a
+    batch only once, so a run that is stopped between two writes is simply completed by the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.cleaned = BatchTable(spark, f"{folder}/cleaned", f"{_PLACE}, {CLEANED_DDL}")
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _MALFORMED)
+        self._spark = spark
+        self._arrivals = BatchTable(spark, f"{folder}/arrivals", EXPORT_FILE)
+        self._lines = BatchTable(spark, f"{folder}/lines", _TRIAGED)
         self._ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER)
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"files": source.writeStream.foreachBatch(self._load)}
+    def load(self, inbox: str) -> None:
+        """Finish a stopped batch, then take the files that are new. Files must arrive whole."""
+        begun = self._arrivals.committed()
+        for batch_no in sorted(begun.keys() - self._ledger.committed().keys()):
+            self._load_batch(batch_no)
+        taken = set(self._arrivals.read().toArrow()["path"].to_pylist())
+        if new := [file for file in list_exports(self._spark, inbox) if file.path not in taken]:
+            batch_no = max(begun, default=-1) + 1
+            files = literal_table(self._spark, new, EXPORT_FILE)
+            self._arrivals.commit(files.coalesce(1), batch_no)
+            self._load_batch(batch_no)
+
+    def cleaned(self) -> DataFrame:
+        """The cleaned records, each with its place."""
+        return self._lines.read_partition(f"status={LOADED}").select(*_PLACE, *RECORD_FIELDS)
 
-    def result(self) -> DataFrame:
-        """The ledger: per export, whether its header is right and what became of its records."""
+    def quarantine(self) -> DataFrame:
+        """The malformed lines, each with its place and the reason."""
+        return self._lines.read_partition(f"status={MALFORMED}").select(*_PLACE, *_REASON)
+
+    def ledger(self) -> DataFrame:
+        """Per export, even an empty one: whether its header is right and what became of its records."""
         return (
             self._ledger.read()
             .groupBy("file_name")
             .agg(F.bool_and("header_ok").alias("header_ok"), *(F.sum(n).alias(n) for n in _COUNTS))
         )
 
-    def _load(self, text: DataFrame, batch_no: int) -> None:
-        lines = number_lines(text).drop("line_id")
-        run_concurrently(
-            self.spark,
-            [
-                partial(self.cleaned.commit, clean(well_formed_records(lines)), batch_no),
-                partial(self.quarantine.commit, malformed_lines(lines), batch_no),
-            ],
-        )
-        self._ledger.commit(self._ledger_entries(lines, batch_no), batch_no)
-
-    def _ledger_entries(self, lines: DataFrame, batch_no: int) -> DataFrame:
-        """Loaded and malformed records are counted in the tables, as they were written."""
-
-        def stored(table: BatchTable, name: str) -> DataFrame:
-            return table.read_batch(batch_no).select("file_name", F.lit(True).alias(name))
-
-        facts = lines.select(
-            "file_name",
-            F.when(F.col("line_no") == 1, is_expected_header()).alias("header_ok"),
-            is_record_line().alias("record"),
-        )
-        for more in stored(self.quarantine, "malformed"), stored(self.cleaned, "loaded"):
-            facts = facts.unionByName(more, allowMissingColumns=True)
-        return (
-            facts.groupBy("file_name")
+    def _load_batch(self, batch_no: int) -> None:
+        files = self._arrivals.read_batch(batch_no)
+        if not self._lines.folder_of(batch_no):
+            lines = read_lines(self._spark, [ExportFile(*file) for file in files.collect()])
+            self._lines.commit(triage_lines(lines.drop("line_id")), batch_no, ["status"])
+        # The lines are counted as they were written.
+        written = self._lines.read_batch(batch_no).select("file_name", "status")
+        status = F.col("status")
+        entries = (
+            written.unionByName(files, allowMissingColumns=True)
+            .groupBy("file_name")
             .agg(
-                F.bool_and("header_ok").alias("header_ok"),
-                F.count_if("record").alias("record_count"),
-                F.count_if("malformed").alias("malformed_count"),
-                F.count_if("loaded").alias("loaded_count"),
+                (F.count_if(status == HEADER) > 0).alias("header_ok"),
+                F.count_if(status.isin(*RECORD_STATUSES)).alias("record_count"),
+                *(F.count_if(status == name).alias(f"{name}_count") for name in RECORD_STATUSES),
             )
-            .withColumn("dropped_count", F.expr("record_count - malformed_count - loaded_count"))
         )
+        self._ledger.commit(entries, batch_no)
 
 
 def load_new_exports(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
     """Load the files in ``inbox`` that no earlier run on ``output_dir`` has; return the ledger."""
-    return ExportLoader(spark, output_dir).catch_up(stream_export_text(spark, inbox))
+    loader = ExportLoader(spark, output_dir)
+    loader.load(inbox)
+    return loader.ledger()
 
 
 class LineCleaner(StreamJob):
-    """Parses and cleans export lines. It has no state, and the file sinks are exactly-once."""
+    """Parses and cleans each export line once. It has no state, and its sink is exactly-once."""
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        tables = {
-            "cleaned": clean(well_formed_records(source)).select("line_id", *RECORD_FIELDS),
-            "quarantine": malformed_lines(source),
-        }
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in tables.items()
-        }
+        lines = triage_lines(source).writeStream.format("parquet").partitionBy("status")
+        return {"lines": lines.option("path", f"{self.folder}/lines")}
 
     def result(self) -> DataFrame:
         """The cleaned records."""
-        reader = self.spark.read.schema(f"line_id bigint, {CLEANED_DDL}")
-        return reader.parquet(f"{self.folder}/cleaned")
+        return self._lines(LOADED).select("line_id", *RECORD_FIELDS)
 
     def quarantine(self) -> DataFrame:
         """The malformed lines."""
-        reader = self.spark.read.schema(f"line_id bigint, {_MALFORMED}")
-        return reader.parquet(f"{self.folder}/quarantine")
+        return self._lines(MALFORMED).select("line_id", *_PLACE, *_REASON)
+
+    def _lines(self, status: str) -> DataFrame:
+        reader = self.spark.read.schema(f"line_id bigint, {_TRIAGED}")
+        return reader.parquet(f"{self.folder}/lines").where(F.col("status") == status)
 
 
 def stream_csv_clean(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.sources.batches import UpsertTable
+from ebbline.sources.upserts import UpsertTable
 
 
 class SeenIds:

@@ -2,8 +2,10 @@
 
 from ebbline.operators.lines import malformed_lines, well_formed_records
 from ebbline.plans.ingestion import load_exports
+from ebbline.plans.study import study_records
 from ebbline.schema import RECORD_FIELDS, RECORD_SCHEMA
 from ebbline.sources.exports import read_csv_inferring_schema, read_export_lines, read_exports
+from ebbline.streaming.loading import ExportLoader
 from tests import odd_tables
 from tests.odd_tables import HEADER, csv_line, record, write_export
 from tests.support import assert_same_rows, settings
@@ -69,3 +71,40 @@ def test_every_record_is_either_loaded_or_quarantined(spark, tmp_path):
     assert_same_rows(loaded, well_formed_records(lines).select(*loaded.columns))
     records = sum(text.strip(" ") != "" for text in texts)
     assert loaded.count() + malformed_lines(lines).count() == records
+
+
+def test_both_loaders_take_wide_lines_blank_headers_and_hidden_names(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_export(inbox, "wide.csv", [GOOD, "," * 600_000, GOOD])
+    (inbox / "blank first.csv").write_text(f"\n{GOOD}\n{GOOD}\n")
+    (inbox / "record first [1].csv").write_text(f"{GOOD}\n{GOOD}\n")
+    write_export(inbox, "_late.csv", [GOOD])
+    write_export(inbox / ".old", "b.csv", [GOOD])
+    write_export(inbox / "_temporary", "unfinished.csv", [GOOD])
+    (inbox / "_SUCCESS").touch()
+    loader = ExportLoader(spark, str(tmp_path / "out"))
+    loader.load(str(inbox))
+
+    expected = {"wide.csv": 2, "blank first.csv": 2, "record first [1].csv": 1}
+    expected |= {"_late.csv": 1, ".old/b.csv": 1}
+    for records in read_exports(spark, str(inbox)), loader.cleaned():
+        assert_same_rows(records.groupBy("file_name").count(), expected.items())
+
+
+def test_lines_are_numbered_through_the_parts_of_an_export(spark, tmp_path):
+    write_export(tmp_path / "file_name=b.csv", "part-0", ["x"])
+    write_export(tmp_path / "file_name=b.csv", "part-1", ["y", "z"])
+    write_export(tmp_path, "a.csv", [])
+    in_parts = [(no + 1, "b.csv", no, line) for no, line in enumerate([HEADER, *"xyz"], start=1)]
+    assert_same_rows(read_export_lines(spark, str(tmp_path)), [(1, "a.csv", 1, HEADER), *in_parts])
+
+
+def test_the_study_splits_alike_however_the_files_are_cut(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        write_export(tmp_path, name, [csv_line(record(tenure=no)) for no in range(300)])
+    whole = study_records(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        in_blocks = study_records(spark, str(tmp_path))
+    assert in_blocks.rdd.getNumPartitions() > 4 * whole.rdd.getNumPartitions()
+    assert_same_rows(in_blocks, whole)
+    assert 140 < whole.where("side = 'test'").count() < 220

@@ -1,5 +1,7 @@
 """Published tables, and tables that are written in batches and must survive a stop."""
 
+import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,11 +13,13 @@ from ebbline.plans.browsing import outcome_slices
 from ebbline.plans.cleaning import clean_subscribers, cleaning_audit
 from ebbline.plans.ingestion import SubscriberStore
 from ebbline.plans.ingestion_sql import MERGE_SUBSCRIBER_UPDATES
-from ebbline.sources.batches import BatchTable, UpsertTable
+from ebbline.sources import batches, upserts
+from ebbline.sources.batches import BatchTable
 from ebbline.sources.literals import literal_table
 from ebbline.sources.tables import read_table
-from ebbline.sources.workspace import job_folder, publish, shared_root
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from ebbline.sources.upserts import UpsertTable, expired_folders
+from ebbline.sources.workspace import find_paths, job_folder, publish, shared_root
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql
 
 
 def session_on(master: str, **conf: str) -> SimpleNamespace:
@@ -75,12 +79,13 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert_same_rows(table.read_latest(), spark.range(2, 4))
 
 
-def test_upserts_are_compacted_and_earlier_versions_stay_readable(spark, tmp_path):
-    def greatest(rows):
-        return rows.groupBy("key").agg(F.max("value").alias("value"))
+def greatest(rows):
+    return rows.groupBy("key").agg(F.max("value").alias("value"))
+
 
+def test_upserts_are_compacted_and_earlier_versions_stay_readable(spark, tmp_path):
     schema = "key int, value int"
-    table = UpsertTable(spark, str(tmp_path), schema, "key", greatest, compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), schema, "key", greatest, compact_every=2, buckets=1)
     for batch_no in range(1, 6):
         table.upsert(literal_table(spark, [(0, batch_no), (batch_no, 0)], schema), batch_no)
 
@@ -90,7 +95,7 @@ def test_upserts_are_compacted_and_earlier_versions_stay_readable(spark, tmp_pat
     assert_same_rows(before, [(0, 4)])
     assert_same_rows(after, [(0, 5), (5, 0)])
 
-    needed = {Path(path).parent for path in (*table.read().inputFiles(), *after.inputFiles())}
+    needed = {Path(path).parents[1] for path in (*table.read().inputFiles(), *after.inputFiles())}
     assert {(folder.parent.name, int(folder.name.split("-")[1])) for folder in needed} == {
         ("snapshots", 3),
         ("changes", 4),
@@ -101,6 +106,69 @@ def test_upserts_are_compacted_and_earlier_versions_stay_readable(spark, tmp_pat
         table.upsert(literal_table(spark, [], schema), 0)
 
 
+@pytest.fixture
+def bucketed(spark, tmp_path):
+    """A table of 200 keys in ten buckets, and a function that changes key 7 in a batch."""
+    schema = "key bigint, value int"
+    table = UpsertTable(spark, str(tmp_path), schema, "key", greatest, compact_every=2, buckets=10)
+    table.upsert(literal_table(spark, ((key, 0) for key in range(200)), schema), 0)
+    return table, lambda no: table.upsert(literal_table(spark, [(7, no)], schema), no)
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(bucketed, tmp_path):
+    table, change = bucketed
+    change(1)
+    before, after = table.revision(1)
+    assert (before.collect(), after.collect()) == ([(7, 0)], [(7, 1)])
+    [own] = {Path(path).parent.name for path in after.inputFiles()}
+    change(2)
+    assert [folder.name for folder in tmp_path.glob("snapshots/*/bucket*")] == [own]
+
+
+def test_reading_shuffles_only_the_changed_keys(spark, bucketed, monkeypatch):
+    table, change = bucketed
+    change(1)
+    expected = [(key, int(key == 7)) for key in range(200)]
+    assert_same_rows(table.read(), expected)
+    tree = physical_plan(table.read()).partition("\n\n")[0]
+    unshuffled, shuffled = re.split(r"- Exchange", tree)
+    assert "LeftAnti" in unshuffled and unshuffled.count("Scan parquet") == 3
+    assert "BroadcastHashJoin LeftSemi" in shuffled
+    monkeypatch.setattr(upserts, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(table.read(), expected)
+
+
+def test_replaced_snapshots_and_changes_can_be_expired(spark, bucketed, tmp_path):
+    table, change = bucketed
+    for batch_no in range(1, 7):
+        change(batch_no)
+    expired = [Path(folder.removeprefix("file:")) for folder in expired_folders(spark, str(tmp_path))]
+    assert sorted(folder.parent.name[:9] for folder in expired) == [
+        "batch-000",
+        *["changes"] * 4,
+        "snapshots",
+    ]
+    for folder in expired:
+        shutil.rmtree(folder)
+    reopened = UpsertTable(spark, str(tmp_path), "key bigint, value int", "key", greatest)
+    assert_same_rows(reopened.read(), [(key, 6 * (key == 7)) for key in range(200)])
+    assert_same_rows(reopened.revision(6)[0], [(7, 5)])
+
+
+def test_a_running_writer_does_not_list_all_batches_again(bucketed, monkeypatch):
+    table, change = bucketed
+    patterns = []
+
+    def note_and_find(spark, folder, pattern):
+        patterns.append(pattern)
+        return find_paths(spark, folder, pattern)
+
+    monkeypatch.setattr(batches, "find_paths", note_and_find)
+    change(1)
+    table.revision(1)
+    assert patterns and "batch-*/_SUCCESS" not in patterns
+
+
 def test_merging_survives_a_stop_any_order_and_repeats(spark, odd_dir, tmp_path):
     updates = read_table(spark, odd_dir, "subscriber_updates")
     store = SubscriberStore(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """Streams end with the same tables for any batching, order of arrival, stop and restart."""
 
+import re
 from itertools import count
 
 import pytest
@@ -12,7 +13,7 @@ from ebbline.streaming import current, current_sql, loading, loading_sql, monito
 from ebbline.streaming.seen import SeenIds
 from tests import odd_tables
 from tests.odd_tables import csv_line, record, update, write_export, write_part
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 FEED_JOBS = [
     (current.stream_current_subscribers, current_sql.STREAM_CURRENT_SUBSCRIBERS),
@@ -27,14 +28,14 @@ def run_until_stopped(run, after_writes: int) -> None:
     """Run a job that dies once it has written so many tables, before its checkpoint advances."""
     commit, writes = BatchTable.commit, count(1)
 
-    def commit_and_die(table, rows, batch_no):
-        commit(table, rows, batch_no)
+    def commit_and_die(*arguments):
+        commit(*arguments)
         if next(writes) >= after_writes:
             raise OSError("stopped")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchTable, "commit", commit_and_die)
-        with pytest.raises(StreamingQueryException, match="stopped"):
+        with pytest.raises((StreamingQueryException, OSError), match="stopped"):
             run()
 
 
@@ -93,7 +94,7 @@ def test_lines_are_cleaned_or_quarantined_once(spark, make_tables, tmp_path):
     assert_matches_sql(quarantine, CSV_QUARANTINE, data_dir)
 
 
-@pytest.mark.parametrize("after_writes", [1, 3])
+@pytest.mark.parametrize("after_writes", [1, 2, 3])
 def test_each_export_is_loaded_exactly_once(spark, tmp_path, after_writes):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
     # The second line is damaged on purpose.
@@ -118,5 +119,34 @@ def test_each_export_is_loaded_exactly_once(spark, tmp_path, after_writes):
         ],
     )
     loader, place = loading.ExportLoader(spark, folder), ["file_name", "line_no"]
-    assert_same_rows(loader.cleaned.read().select(place), [("first.csv", 2), ("again.csv", 2)])
-    assert_same_rows(loader.quarantine.read().select(place), [("first.csv", 3), ("again.csv", 3)])
+    assert_same_rows(loader.cleaned().select(place), [("first.csv", 2), ("again.csv", 2)])
+    assert_same_rows(loader.quarantine().select(place), [("first.csv", 3), ("again.csv", 3)])
+
+
+def test_the_ledger_has_empty_files_and_tells_subfolders_apart(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_export(inbox / "jan", "e.csv", [csv_line(record())])
+    write_export(inbox / "feb", "e.csv", [csv_line(record())] * 2)
+    loading.load_new_exports(spark, str(inbox), str(tmp_path / "out"))
+    (inbox / "nothing.csv").touch()
+    assert_same_rows(
+        loading.load_new_exports(spark, str(inbox), str(tmp_path / "out")),
+        [
+            ("jan/e.csv", True, 1, 0, 0, 1),
+            ("feb/e.csv", True, 2, 0, 0, 2),
+            ("nothing.csv", False, 0, 0, 0, 0),
+        ],
+    )
+
+
+def test_a_batch_of_exports_is_parsed_by_one_write(spark, tmp_path, monkeypatch):
+    commit, plans = BatchTable.commit, []
+
+    def note_and_commit(table, rows, *arguments):
+        plans.append(physical_plan(rows))
+        commit(table, rows, *arguments)
+
+    monkeypatch.setattr(BatchTable, "commit", note_and_commit)
+    write_export(tmp_path / "inbox", "a.csv", [csv_line(record())])
+    loading.load_new_exports(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+    assert len(re.findall(r"explode\(.*split\(raw_line", "".join(plans))) == 1
