@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ebbline.jobs import JOBS
+from ebbline.operators.versions import SubscriberHistory
 from ebbline.plans.browsing import register_tables
+from ebbline.plans.ingestion import publish_subscribers
 from ebbline.plans.study import run_study, study_reports
 from ebbline.plans.training import score_accounts
 from ebbline.session import build_session
 from ebbline.sources.exports import read_csv_inferring_schema, read_export_lines
 from ebbline.sources.tables import read_table
+from ebbline.sources.upserts import expired_folders
 from ebbline.sources.workspace import job_folder, publish
 from ebbline.streaming.loading import load_new_exports
 
@@ -57,11 +60,27 @@ def _study(args: argparse.Namespace) -> DataFrame:
     return confusion
 
 
+def _publish(args: argparse.Namespace) -> DataFrame:
+    """Publish CSV exports as a data folder's subscribers table, for the single jobs to run on."""
+    return publish_subscribers(build_session(), args.exports_dir, args.data_dir)
+
+
+def _as_of(args: argparse.Namespace) -> DataFrame:
+    """Give the customers' records at a UTC time, from the folder of a subscriber_history run."""
+    return SubscriberHistory(build_session(), args.history_dir).as_of(args.time)
+
+
 def _load(args: argparse.Namespace) -> DataFrame:
     """Load and clean the exports in an inbox that no earlier run has, and print the ledger."""
     return load_new_exports(build_session(), args.inbox, args.output_dir)
 
 
+def _expired(args: argparse.Namespace) -> None:
+    """Name the folders that a table with changes/ and snapshots/ no longer needs."""
+    for folder in expired_folders(build_session(), args.table_dir):
+        print(folder)
+
+
 def _lines(args: argparse.Namespace) -> DataFrame:
     """Number the raw lines of CSV exports; saved, they are the subscriber_lines table."""
     return read_export_lines(build_session(), args.exports_dir)
@@ -104,6 +123,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for keeper in command("study", _study, "exports_dir"), command("run", _run, "job", "data_dir"):
         keeper.add_argument("--output-dir", help="where to keep tables, models and checkpoints")
+    command("publish", _publish, "exports_dir", "data_dir")
+    command("as-of", _as_of, "history_dir", "time")
+    command("expired", _expired, "table_dir")
     command("load", _load, "inbox", "output_dir")
     command("lines", _lines, "exports_dir")
     command("score", _score, "model_dir", "data_dir")

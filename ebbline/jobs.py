@@ -11,6 +11,7 @@ from ebbline.plans import (
     deployed,
     features,
     ingestion,
+    lifecycle,
     monitoring,
     profiling,
     segmentation,
@@ -25,6 +26,7 @@ _MODULES = (
     profiling,
     segmentation,
     monitoring,
+    lifecycle,
     features,
     training,
     deployed,

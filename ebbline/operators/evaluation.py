@@ -18,6 +18,7 @@ from ebbline.functions.outcomes import (
 )
 from ebbline.operators.ordering import with_running_totals
 from ebbline.operators.reshape import aggregate_into_rows, field_values
+from ebbline.sources.literals import literal_table
 from ebbline.sources.workspace import checkpoint
 
 
@@ -120,7 +121,8 @@ def best_campaign_cutoffs(
     """Per cost of an offer, the margin down to which making it would have paid best.
 
     Everyone at or above ``cutoff`` gets the offer, and each churner among them yields
-    ``months_saved`` more bills on average. A cost at which no cut-off pays has no row.
+    ``months_saved`` more bills on average. Where no cut-off pays, the best campaign is none:
+    no ``offers``, no ``net_gain`` and a null ``cutoff``.
     """
     churned = F.col("label") == 1
     bill = F.when(churned, F.col("monthly_charges").try_cast("decimal(12,2)"))
@@ -132,11 +134,17 @@ def best_campaign_cutoffs(
     totals = {"offers": "rows", "churners_reached": "churners", "bills_reached": "bills"}
     net_gain = F.col("bills_reached") * months_saved - F.col("offers") * F.col("offer_cost")
     campaign = F.struct("net_gain", F.col("margin").alias("cutoff"), "offers", "churners_reached")
+    no_campaigns = literal_table(
+        scored.sparkSession,
+        ((cost, 0, 0, 0) for cost in offer_costs),
+        "offer_cost int, net_gain int, offers bigint, churners_reached bigint",
+    )
     return (
         with_running_totals(per_margin, [F.desc("margin")], totals)
         .withColumn("offer_cost", F.explode(F.lit(list(offer_costs))))
         .withColumn("net_gain", net_gain.cast("decimal(24,2)"))
         .where(F.col("net_gain") > 0)
+        .unionByName(no_campaigns, allowMissingColumns=True)
         .groupBy("offer_cost")
         .agg(F.max(campaign).alias("best"))
         .select("offer_cost", "best.*")

@@ -2,10 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.outcomes import churn_counts
+from ebbline.functions.numbers import ratio
+from ebbline.functions.outcomes import churn_counts, has_outcome
+
+# Few customers have been seen beyond this tenure, so its hazard stands for all later months.
+LAST_HAZARD_MONTH = 60
 
 
 def retention_curve(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
@@ -29,3 +33,38 @@ def retention_curve(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
         (F.col("row_count") - F.col("churned")).alias("still_active"),
         F.product(stayed).over(group.orderBy("tenure")).alias("survival"),
     )
+
+
+def with_expected_months(rows: DataFrame, known: DataFrame, field: str, horizon: int) -> DataFrame:
+    """Add ``expected_months``: how many of the next ``horizon`` months a customer will stay.
+
+    The hazards are those of the ``known`` customers with the same ``field``, null included. It is
+    null without a tenure of 0 or more, and for a value of the field that no known customer has.
+    """
+    last = F.lit(LAST_HAZARD_MONTH)
+
+    def one_month_earlier(expected: Column, ahead: Column) -> Column:
+        return F.get("stays", F.least(F.col("_month") + ahead, last)) * (1 + expected)
+
+    expected = F.aggregate(F.sequence(F.lit(horizon), F.lit(1)), F.lit(0.0), one_month_earlier)
+    table = (
+        _chances_to_stay(known, field)
+        .withColumn("_month", F.explode(F.sequence(F.lit(0), last)))
+        .select(F.col(field).alias("_value"), "_month", expected.alias("expected_months"))
+    )
+    month = F.when(F.col("tenure") >= 0, F.least("tenure", last))
+    # Spark broadcasts the table if it measures it as small, and else splits the common values.
+    matches = F.col(field).eqNullSafe(F.col("_value")) & (month == F.col("_month"))
+    return rows.join(table, matches, "left").drop("_value", "_month")
+
+
+def _chances_to_stay(known: DataFrame, field: str) -> DataFrame:
+    """Per value of ``field``, the array ``stays`` of one less the hazard at each month of tenure."""
+    capped = known.where(has_outcome() & (F.col("tenure") >= 0)).withColumn(
+        "tenure", F.least("tenure", F.lit(LAST_HAZARD_MONTH + 1))
+    )
+    hazards = F.map_from_entries(F.collect_list(F.struct("tenure", ratio("churned", "at_risk"))))
+    months = F.sequence(F.lit(0), F.lit(LAST_HAZARD_MONTH))
+    stays = F.transform(months, lambda t: 1 - F.coalesce(F.try_element_at("hazards", t), F.lit(0.0)))
+    per_value = retention_curve(capped, [field]).groupBy(field).agg(hazards.alias("hazards"))
+    return per_value.select(field, stays.alias("stays"))

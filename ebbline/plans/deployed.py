@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import sum_or_zero
+from ebbline.models.calibration import calibrate
 from ebbline.models.examples import charge_examples, with_typed_charges
 from ebbline.models.leaves import score_with_leaves
 from ebbline.operators.evaluation import (
@@ -112,6 +113,17 @@ def deployed_model_segment_errors(spark: SparkSession, data_dir: str) -> DataFra
     return errors_by_segment(_scored_examples(spark, data_dir), PROFILE_FIELDS)
 
 
+def deployed_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open account's chance of churn, corrected to the churn observed at its margin.
+
+    The deployed model was made for other prices, so it ranks better than it estimates. The
+    correction never falls as the margin rises, and so keeps that ranking.
+    """
+    accounts = _score(read_table(spark, data_dir, "open_accounts"), data_dir)
+    margins = accounts.select("row_id", "customer_id", "margin")
+    return calibrate(margins, _scored_examples(spark, data_dir), "calibrated_probability")
+
+
 def retention_campaign_cutoffs(
     spark: SparkSession,
     data_dir: str,

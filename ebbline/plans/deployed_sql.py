@@ -74,10 +74,28 @@ WITH campaigns AS (
     SELECT DISTINCT margin AS cutoff, count(*) OVER flagged AS offers,
         (sum(label) OVER flagged)::BIGINT AS churners_reached,
         sum(label::INT * TRY_CAST(monthly_charges AS DECIMAL(12, 2))) OVER flagged AS bills
-    FROM {scored(EXAMPLES)} WINDOW flagged AS (ORDER BY margin DESC))
+    FROM {scored(EXAMPLES)} WINDOW flagged AS (ORDER BY margin DESC)
+    UNION ALL SELECT NULL, 0, 0, 0)
 SELECT offer_cost, (3 * bills - offers * offer_cost)::DECIMAL(24, 2) AS net_gain,
     cutoff, offers, churners_reached
 FROM (SELECT *, unnest([10, 25, 50, 75, 100]) AS offer_cost FROM campaigns)
-WHERE net_gain > 0
-QUALIFY row_number() OVER (PARTITION BY offer_cost ORDER BY net_gain DESC, cutoff DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY offer_cost ORDER BY net_gain DESC, offers) = 1
+"""
+
+# The least-squares rising fit at a margin is the greatest, over the runs of margins that start at
+# or below it, of the least churn rate of such a run that ends at or above it.
+DEPLOYED_MODEL_CALIBRATION = f"""
+WITH margins AS (
+    SELECT margin, count(*) AS n, sum(label) AS churned, sum(count(*)) OVER so_far AS n_so_far,
+        sum(sum(label)) OVER so_far AS churned_so_far
+    FROM {scored(EXAMPLES)} GROUP BY margin WINDOW so_far AS (ORDER BY margin)),
+runs AS (
+    SELECT b.margin, min((b.churned_so_far - a.churned_so_far + a.churned)
+        / (b.n_so_far - a.n_so_far + a.n)) OVER (PARTITION BY a.margin ORDER BY b.margin DESC) AS rate
+    FROM margins a JOIN margins b ON a.margin <= b.margin),
+fitted AS (SELECT margin, max(rate) AS rate FROM runs GROUP BY margin)
+SELECT row_id, customer_id, a.margin,
+    if(a.margin IS NULL, NULL, coalesce(rate, (SELECT min(rate) FROM fitted)))
+        AS calibrated_probability
+FROM {scored(typed("open_accounts"))} a ASOF LEFT JOIN fitted f ON a.margin >= f.margin
 """

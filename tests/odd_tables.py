@@ -40,6 +40,14 @@ SCHEMAS = {
         ("leaf_value", pa.decimal128(9, 6)),
     ],
     "field_domains": [("field_name", pa.string()), ("allowed_value", pa.string())],
+    "retention_offers": [
+        ("offer_id", pa.int64()),
+        ("customer_id", pa.string()),
+        ("offered_at", pa.timestamp("us")),
+        ("offer", pa.string()),
+        ("cost", pa.decimal128(6, 2)),
+        ("accepted", pa.bool_()),
+    ],
 }
 
 DOMAINS = {
@@ -99,7 +107,7 @@ def csv_line(row: Mapping, quote_all: bool = False) -> str:
 
 
 def build(seed: int = 7, size: int = 600) -> dict[str, list[dict]]:
-    """All six tables. One customer, one file and one pair of charges each hold about a third."""
+    """All the tables. One customer, one file and one pair of charges each hold about a third."""
     rng = random.Random(seed)
     return {
         "subscribers": _loaded_table(rng, size),
@@ -113,6 +121,7 @@ def build(seed: int = 7, size: int = 600) -> dict[str, list[dict]]:
             for value in values
             if name != "partner"
         ],
+        "retention_offers": _offers(rng, size // 2),
     }
 
 
@@ -182,6 +191,22 @@ def _updates(rng: random.Random, size: int) -> list[dict]:
     return rows
 
 
+def _offers(rng: random.Random, size: int) -> list[dict]:
+    """Offers at the very time of some records, and exactly 90 days before others."""
+    days = [datetime.fromisoformat(day) for day in ("2024-12-09", "2025-01-01", "2025-04-01")]
+    return [
+        {
+            "offer_id": offer_id,
+            "customer_id": _random_record(rng, size // 4)["customer_id"],
+            "offered_at": rng.choice(days) + timedelta(hours=6 * rng.randrange(4)),
+            "offer": rng.choice(["Holdout", "Holdout", "holdout", "Free month", "", None]),
+            "cost": rng.choice([None, Decimal("0"), Decimal("-15.00"), Decimal("9999.99")]),
+            "accepted": rng.choice([None, False, True]),
+        }
+        for offer_id in rng.sample(range(-size, 5 * size), size)
+    ]
+
+
 def _lines(rng: random.Random, size: int) -> list[dict]:
     def line() -> str:
         row = _random_record(rng, size)

@@ -95,3 +95,19 @@ def test_exports_can_be_looked_at_numbered_and_loaded(run, tmp_path):
     run("lines", tmp_path / "inbox", "--save", tmp_path / "subscriber_lines.parquet")
     assert "double" in run("run", "infer_csv_schema", tmp_path, "--rows", 21)
     assert "june.csv" in run("load", tmp_path / "inbox", tmp_path / "out")
+
+
+def test_single_jobs_run_on_published_exports(spark, run, tmp_path):
+    rows = [record(tenure=no, churn=("No", "Yes")[no % 3 == 0]) for no in range(45)]
+    write_export(tmp_path / "exports", "june.csv", ["cut,short", *map(csv_line, rows)])
+    run("publish", tmp_path / "exports", tmp_path / "data")
+    run("run", "churn_crosstabs", tmp_path / "data", "--save", tmp_path / "crosstabs")
+    gender = spark.read.parquet(f"{tmp_path}/crosstabs").where("field_name = 'gender'")
+    assert_same_rows(gender, [("gender", "Female", 30, 15, 0)])
+
+    def listed(name: str, outcome: str) -> list[int]:
+        listing = spark.read.parquet(f"{tmp_path}/data/first_{name}_by_outcome.parquet")
+        return sorted(row.row_id for row in listing.collect() if row.churn == outcome)
+
+    assert listed("charges", "Yes") == [1, 4, 7, 10, 13]
+    assert listed("profiles", "No") == [no for no in range(1, 31) if no % 3 != 1]

@@ -14,6 +14,7 @@ MODULES = [
     "plans.profiling",
     "plans.segmentation",
     "plans.monitoring",
+    "plans.lifecycle",
     "plans.features",
     "plans.deployed",
     "streaming.loading",
