@@ -80,7 +80,7 @@ class WordSplitter:
     def split(self, texts: pa.Array) -> Words:
         """The words of the texts as bytes. A few of the distinct words may be listed twice."""
         data, offsets = byte_view(texts)
-        pieces = cut_texts(data, offsets, self._sure_cuts(data if self._cuts else data[:0]))
+        pieces = cut_texts(data, offsets, self._sure_cuts(data, offsets) if self._cuts else [])
         is_plain = np.asarray(pc.match_substring_regex(pieces.distinct, _PLAIN_WORD)) & self._cuts
         plain = pieces.distinct.filter(is_plain)
         if self._lowers:
@@ -98,13 +98,13 @@ class WordSplitter:
             *list_view(pieces.expand(list_array(codes, offsets_of(counts)))),
         )
 
-    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
+    def _sure_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Before the last of a run of blanks, after it if it ends a line, and after a word."""
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        blanks = blanks[self._begins_word[data[blanks + 1]]]
+        blanks = blanks[self._begins_word[data[blanks + 1]] & ~np.isin(blanks + 1, offsets)]
         marks = np.flatnonzero(self._is_mark[data[1:]])
-        line_ends, word_ends = blanks[data[blanks] == ord("\n")], marks[self._is_letter[data[marks]]]
-        return np.concatenate([blanks, line_ends + 1, word_ends + 1])
+        line_ends = blanks[data[blanks] == ord("\n")]
+        return np.concatenate([blanks, line_ends + 1, marks[self._is_letter[data[marks]]] + 1])
 
     def _words(self, piece: str) -> list[bytes]:
         words = []
