@@ -35,6 +35,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q "
     "ruby s samp small span strike strong sub sup time tt u var".split()
 )
+_BOXES = frozenset([PAGE, "article", "div", "header", "main", "section"])
 _IGNORED = frozenset(
     "html head body area base col embed img input link meta param source track wbr".split()
 )
@@ -143,7 +144,7 @@ class _PageReader:
 
     def _start(self, tag: str, attributes: str) -> None:
         hint = _hint(attributes) if attributes and self._may_hint(attributes) else ""
-        if tag in _INLINE and hint not in ("hidden", "advert", "share"):
+        if tag in _INLINE and not (hint and self._sets_apart(hint)):
             self._open[-1][2].append(tag)
             self._open_links += tag == "a"
             return
@@ -155,6 +156,11 @@ class _PageReader:
             self._open.append((tag, self._forest.add(tag, hint, self._open[-1][1]), []))
             self._open_blocks[tag] += 1
 
+    def _sets_apart(self, hint: str) -> bool:
+        """Whether an inline element with this hint is a block of its own here, not part of a line."""
+        opens_a_box = self._open[-1][0] in _BOXES and not any(map(str.strip, self._run[-2:]))
+        return hint in ("hidden", "advert", "share") or opens_a_box and hint != "content"
+
     def _end(self, tag: str) -> None:
         inline = self._open[-1][2]
         if tag in inline[-8:]:

@@ -8,7 +8,7 @@ from ebbline.llm.arrays import offsets_of
 from ebbline.llm.dom import HINT_WORDS, PAGE, TEXT, Forest
 from ebbline.llm.tree_crf import Trees
 
-# Tags that behave alike share a kind. Unknown tags are boxes.
+# Tags that behave alike share a kind. Unknown tags are boxes, and a box of bare text is a line.
 _TAGS_OF_KIND = {
     "box": "div center",
     "page": PAGE,
@@ -17,6 +17,7 @@ _TAGS_OF_KIND = {
     "main": "main",
     "cell": "td th",
     "text": TEXT,
+    "line": "",
     "paragraph": "p",
     "headline": "h1",
     "heading": "h2 h3 h4 h5 h6 summary",
@@ -33,8 +34,10 @@ _TAGS_OF_KIND = {
 }
 _KINDS = list(_TAGS_OF_KIND)
 _KIND_OF_TAG = {tag: n for n, tags in enumerate(_TAGS_OF_KIND.values()) for tag in tags.split()}
-_RUNNING_TEXT = ("text", "paragraph", "headline", "heading", "list", "item", "table", "inset")
+_RUNNING_TEXT = "text line paragraph headline heading list item table inset".split()
 _FURNITURE = ("header", "footer", "menu", "aside", "form", "control")
+# Layouts are often named after their sidebar or menu, or lie in one form, but never in these.
+_NEVER_AROUND_CONTENT = ("hidden", "comments", "advert", "notice", "footer")
 _HINT_NUMBERS = {hint: n for n, hint in enumerate(["", *HINT_WORDS])}
 
 # Where a node lies relative to a chosen node of its page.
@@ -56,6 +59,8 @@ class PageFeatures:
         self._chars = np.array([len(text) for text in forest.texts])
         self._link_chars = np.array(forest.link_chars)
         self.is_text = self._chars > 0
+        holds_only_text = (self._ends == self._nodes + 2) & (self._hints == 0)
+        self._kinds[self._is("box") & holds_only_text] = _KINDS.index("line")
 
     def below(self, amounts: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree, itself included."""
@@ -72,10 +77,8 @@ class PageFeatures:
         chars, core, headline = self.below(self._chars), self._core, self._headline
         by_core, by_headline = self._place(core), self._place(headline)
         holds_core, holds_headline = by_core == _HOLDS, by_headline == _HOLDS
-        story = self._best_of_page(self._nodes + 1, holds_core & (holds_headline | (headline < 0)))
-        by_story = self._place(story)
-        landmarks = self._is("article", "main") | self._is_named_content
-        by_landmark = self._place(self._best_of_page(self._nodes + 1, landmarks & holds_core))
+        by_story = self._place(self._innermost(holds_core & (holds_headline | (headline < 0))))
+        by_landmark = self._place(self._innermost(self._is_landmark & holds_core))
         around_headline = holds_headline | (by_headline == _INSIDE)
         is_apart = (self.above(self._is_furniture & ~holds_core) > 0) & ~around_headline
         role = np.select([holds_core, around_headline, is_apart], [1, 2, 3], 0)
@@ -115,14 +118,17 @@ class PageFeatures:
     def _is(self, *kinds: str) -> np.ndarray:
         return np.isin(_KINDS, kinds)[self._kinds]
 
+    def _is_named(self, *hints: str) -> np.ndarray:
+        return np.isin(list(_HINT_NUMBERS), hints)[self._hints]
+
     @cached_property
-    def _is_named_content(self) -> np.ndarray:
-        return self._hints == _HINT_NUMBERS["content"]
+    def _is_landmark(self) -> np.ndarray:
+        return self._is("article", "main") | self._is_named("content")
 
     @cached_property
     def _is_furniture(self) -> np.ndarray:
         """Whether the tag or a hint calls the element something other than content."""
-        return self._is(*_FURNITURE) | ((self._hints > 0) & ~self._is_named_content)
+        return self._is(*_FURNITURE) | ((self._hints > 0) & ~self._is_named("content"))
 
     @cached_property
     def _core(self) -> np.ndarray:
@@ -132,12 +138,17 @@ class PageFeatures:
         while runs[owners].any():
             owners = owners[owners]
         has_headline = self.below(self._is("headline")) > 0
-        wrappers = has_headline & ~self._is("header") & (self._hints != _HINT_NUMBERS["header"])
-        doubts = self.above(self._is_furniture & ~wrappers).clip(max=3)
-        named = self.above(self._is("article", "main") | self._is_named_content) > 0
-        titled = np.bincount(owners[self._is("headline")], minlength=len(owners)) > 0
-        favoured = named | titled[owners]
-        weights = (self._chars - 0.9 * self._link_chars) * 1e-4**doubts * np.where(favoured, 20, 1)
+        wrappers = has_headline & ~self._is("header") & ~self._is_named("header")
+        barred = self._is("footer", "menu", "aside") | self._is_named(*_NEVER_AROUND_CONTENT)
+        chars = self.below(self._chars)
+        fills_page = chars > 0.8 * chars[self._roots][self.pages]
+        doubts = self.above(self._is_furniture & ~wrappers & ~fills_page).clip(max=3)
+        # Where there are two, the site's name comes before the story's headline.
+        title = self._nodes == self._best_of_page(self._nodes + 1, self._is("headline"))
+        titled = np.bincount(owners[title], minlength=len(owners)) > 0
+        favoured = (self.above(self._is_landmark | titled) > 0) & (self.above(title) == 0)
+        weights = (self._chars - 0.9 * self._link_chars) * 1e-5**doubts * np.where(favoured, 50, 1)
+        weights[self.above(barred & ~wrappers) > 0] = 0
         own = np.bincount(owners, weights, len(owners))
         # A container also gets credit for its children, as paragraphs may each be a box.
         children = self.parents >= 0
@@ -158,6 +169,9 @@ class PageFeatures:
         winners = np.where(scores == top[self.pages], self._nodes, len(scores))
         return np.where(top > 0, np.minimum.reduceat(winners, self._roots), -1)[self.pages]
 
+    def _innermost(self, nested: np.ndarray) -> np.ndarray:
+        return self._best_of_page(self._nodes + 1, nested)
+
     def _place(self, chosen: np.ndarray) -> np.ndarray:
         nodes = self._nodes
         tests = [chosen < 0, self._ends <= chosen, nodes <= chosen, nodes < self._ends[chosen]]

@@ -68,10 +68,7 @@ def extract_main_text(
     """
 
     def extract(batch: pa.Array) -> list[list[str]]:
-        forest = parse_pages(batch.to_pylist())
-        features = PageFeatures(forest)
-        chances, _, _ = model.infer(features.trees()[0])
-        return _blocks(forest, features, features.is_text & (chances > threshold))
+        return main_blocks(batch.to_pylist(), model, threshold)
 
     blocks = text_function(pages.sparkSession, extract, "array<string>")(html_col)
     return pages.select(*keep, blocks.alias("blocks")).withColumn(
@@ -79,6 +76,14 @@ def extract_main_text(
     )
 
 
+def main_blocks(pages: Sequence[str], model: TreeCrf, threshold: float = 0.5) -> list[list[str]]:
+    """The blocks of content of each of one or more pages."""
+    forest = parse_pages(pages)
+    features = PageFeatures(forest)
+    chances, _, _ = model.infer(features.trees()[0])
+    return _blocks(forest, features, features.is_text & (chances > threshold))
+
+
 def _self_labelled(pages: set[str]) -> list[LabelledPage]:
     if not pages:
         return []

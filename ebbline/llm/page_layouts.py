@@ -22,7 +22,7 @@ _SEMANTIC_TAGS = {
 _STYLES = {"semantic": 4, "named": 4, "nameless": 3}
 
 
-def starter_pages(count: int = 300, seed: int = 1) -> list[tuple[str, list[str]]]:
+def starter_pages(count: int = 500, seed: int = 1) -> list[tuple[str, list[str]]]:
     """Pages as (html, the text blocks of its main content). Equal arguments give equal pages."""
     chance = random.Random(seed)
     letters = string.ascii_lowercase
@@ -37,15 +37,19 @@ class _Page:
         self._main_blocks: list[str] = []
 
     def compose(self) -> tuple[str, list[str]]:
+        if self._maybe(0.08):
+            return self._story(), self._main_blocks
         top = self._some({self._notice: 0.4, self._header: 0.7, self._menu: 0.8, self._advert: 0.4})
         after = self._some({self._related: 0.3, self._comments: 0.5, self._form: 0.2})
         columns = [self._story() + after, self._some({self._sidebar: 0.6})]
-        if self._maybe(0.5):
+        in_table = self._style != "semantic" and self._maybe(0.25)
+        if not in_table and self._maybe(0.5):
             columns[0] = self._box("content", columns[0], "main")
         self._chance.shuffle(columns)
         middle = "".join(columns)
-        if self._maybe(0.12):
-            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
+        if in_table:
+            cells = "<td>".join([self._repeat(0, 6, lambda: f"{self._link()}<br>"), *columns])
+            top, middle = "", f"<table><tr><td>{top}<tr><td>{cells}</table>"
         elif self._maybe(0.15):
             middle = f'<div class="layout has-{self._name("sidebar")}">{middle}</div>'
         page = top + middle + self._some({self._advert: 0.2, self._footer: 0.9, self._notice: 0.2})
@@ -55,13 +59,13 @@ class _Page:
     def _story(self) -> str:
         if self._maybe(0.04):
             return ""
-        title = self._chance.choices(["h1", "h2", ""], [8, 1, 1])[0]
+        title = self._chance.choices(["h1", "h2", ""], [7, 1, 2])[0]
         head = title and f"<{title}>{self._main(1, 12)}</{title}>"
         if self._style != "nameless" and self._maybe(0.3):
             head += self._box("byline", self._text(2, 6))
         if title == "h1" and self._maybe(0.25):
             head = self._box("header", head)
-        tag = self._chance.choices(["p", "div"], [7, 1])[0]
+        tag = self._chance.choices(["p", "div", "hr"], [7, 1, 1])[0]
         body = "".join(self._block(tag) for _ in range(self._chance.choice([1, 1, 2, 4, 7, 12, 20])))
         if self._maybe(0.15):
             more = "".join(self._block(tag) for _ in range(self._chance.randint(1, 6)))
@@ -72,11 +76,14 @@ class _Page:
         tail = self._some({self._share: 0.3, self._related: 0.15})
         if self._style != "nameless":
             tail += self._some({self._footer: 0.15, self._comments: 0.2})
+        if self._maybe(0.2):
+            return head + body + tail
         if title == "h1" and self._maybe(0.1):
             return head + self._box("content", body + tail, "article")
         return self._box("content", head + body + tail, "article")
 
     def _block(self, tag: str) -> str:
+        """A part of the story. Under the tag "hr", paragraphs are bare text between rules."""
         kind = self._chance.choices(
             ["long", "short", "linked", "h2", "blockquote", "pre", "list", "table"],
             [20, 6, 4, 3, 1, 1, 2, 1],
@@ -94,9 +101,9 @@ class _Page:
             text = self._main(1, 8) if kind in ("short", "h2") else self._main(8, 120)
             tag = tag if kind in ("long", "short") else kind
             block = f"<{tag}>{text}</{tag}>"
-        inserts = {self._advert: 0.06, self._related: 0.02, self._form: 0.02, self._hidden: 0.01}
+        inserts = {self._advert: 0.08, self._related: 0.03, self._form: 0.03, self._hidden: 0.03}
         if self._style != "nameless":
-            inserts |= {self._notice: 0.02, self._sidebar: 0.01, self._menu: 0.01}
+            inserts |= {self._notice: 0.04, self._sidebar: 0.03, self._menu: 0.02}
         return block + self._some(inserts)
 
     def _header(self) -> str:
@@ -146,7 +153,8 @@ class _Page:
         return self._box("footer", self._loose(3, 40) + self._links(2) * self._maybe(0.5))
 
     def _hidden(self) -> str:
-        return f'<div style="display: none">{self._loose(3, 60)}</div>'
+        tag = self._chance.choice(["div", "p"])
+        return f"<{tag} hidden>{self._text(3, 60)}</{tag}>"
 
     def _box(self, hint: str, content: str, semantic_tag: str = "") -> str:
         tag = semantic_tag or _SEMANTIC_TAGS.get(hint)
@@ -154,6 +162,8 @@ class _Page:
             return f"<{tag}>{content}</{tag}>"
         tag = self._chance.choices(["div", "section"], [5, 1])[0]
         name = "" if self._style == "nameless" else self._name(hint)
+        if name and "<" not in content and self._maybe(0.5):
+            tag = self._chance.choice(["p", "p", "span", "figure", "h4"])
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _name(self, hint: str) -> str:
