@@ -13,6 +13,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.sources.workspace import hadoop_path
+
 MAX_LINE_BYTES = 1 << 24
 
 # What damaged content raises, as opposed to a failing file system, after which a task is retried.
@@ -24,7 +26,7 @@ _BUFFER_BYTES = 1 << 20
 
 def list_archives(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``path`` of each matching file below ``folder``, and its ``name`` there. None is read."""
-    file_system, path = _hadoop_path(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     prefix = file_system.makeQualified(path).toString().rstrip("/")
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.select("path", F.substr("path", F.lit(len(prefix) + 2)).alias("name"))
@@ -32,7 +34,7 @@ def list_archives(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def make_new_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder that must not exist yet, and return the full path by which tasks reach it."""
-    file_system, path = _hadoop_path(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     if file_system.exists(path):
         raise FileExistsError(folder)
     file_system.mkdirs(path)
@@ -72,8 +74,3 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(quote(path, safe=":/@") if "://" in path else path)
-
-
-def _hadoop_path(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ebbline.llm.arrays import byte_view
-from ebbline.sources.workspace import shared_root
+from ebbline.sources.workspace import hadoop_path, shared_root
 
 # Working memory is some tens of times the text, so a batch is worked on in slices of this size.
 SLICE_BYTES = 2 << 20
@@ -86,8 +86,7 @@ def _ship(spark: SparkSession, content: bytes, suffix: str, add: Callable[[str],
     name = f"ebbline-{hashlib.sha256(content).hexdigest()[:32]}{suffix}"
     if not any(path.endswith(name) for path in context.listFiles):
         folder = f"{shared_root(spark)}/files-{context.applicationId}"
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder, name)
-        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        file_system, path = hadoop_path(spark, f"{folder}/{name}")
         stream = file_system.create(path)
         try:
             stream.write(content)
