@@ -145,7 +145,7 @@ class TrainingSet:
     def instances(
         self, add_features: Callable[[DataFrame], DataFrame], single_rows: int | None = None
     ) -> DataFrame:
-        """``features``, ``label`` and ``weight`` of the cells, or of up to about ``single_rows`` rows.
+        """``features``, ``label`` and ``weight`` of the cells, or of at most ``single_rows`` rows.
 
         The order and the partitions depend on the content alone, so a fit can be repeated.
         """

@@ -57,7 +57,7 @@ def revenue_bridge(records: DataFrame) -> DataFrame:
 def offer_effects(
     offers: DataFrame, updates: DataFrame, control: str, horizon_days: int
 ) -> DataFrame:
-    """Per offer: churn within the horizon after customers' first offers, against that of ``control``.
+    """Per offer: churn within the horizon after customers' first offers, against the ``control``.
 
     Customers count whether or not they accepted, since those who accept are not a random share.
     """

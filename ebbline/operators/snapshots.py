@@ -24,7 +24,8 @@ def training_snapshots(updates: DataFrame, fields: Sequence[str], horizon_days:
     horizon the feed does not cover yet are left out.
     """
     arrived = F.greatest("as_of", "sent_at").cast("date")
-    updates = identified(updates).withColumn("known_from", F.add_months(F.trunc(arrived, "month"), 1))
+    next_month = F.add_months(F.trunc(arrived, "month"), 1)
+    updates = identified(updates).withColumn("known_from", next_month)
     dates = F.lit([day.isoformat() for day in _snapshot_dates(updates, horizon_days)])
     snapshot = F.col("snapshot_date")
 

@@ -59,12 +59,12 @@ def with_expected_months(rows: DataFrame, known: DataFrame, field: str, horizon:
 
 
 def _chances_to_stay(known: DataFrame, field: str) -> DataFrame:
-    """Per value of ``field``, the array ``stays`` of one less the hazard at each month of tenure."""
+    """Per value of ``field``, the array ``stays``: one less the hazard at each month of tenure."""
     capped = known.where(has_outcome() & (F.col("tenure") >= 0)).withColumn(
         "tenure", F.least("tenure", F.lit(LAST_HAZARD_MONTH + 1))
     )
     hazards = F.map_from_entries(F.collect_list(F.struct("tenure", ratio("churned", "at_risk"))))
     months = F.sequence(F.lit(0), F.lit(LAST_HAZARD_MONTH))
-    stays = F.transform(months, lambda t: 1 - F.coalesce(F.try_element_at("hazards", t), F.lit(0.0)))
+    stays = F.transform(months, lambda t: F.coalesce(1 - F.col("hazards")[t], F.lit(1.0)))
     per_value = retention_curve(capped, [field]).groupBy(field).agg(hazards.alias("hazards"))
     return per_value.select(field, stays.alias("stays"))

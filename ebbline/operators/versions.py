@@ -10,7 +10,8 @@ from ebbline.sources.upserts import UpsertTable
 from ebbline.sources.workspace import checkpoint
 
 _STORED = (
-    f"{RECORD_DDL}, update_id bigint, as_of timestamp_ntz, version_no bigint, valid_to timestamp_ntz"
+    f"{RECORD_DDL}, update_id bigint, as_of timestamp_ntz, "
+    "version_no bigint, valid_to timestamp_ntz"
 )
 
 
@@ -29,7 +30,7 @@ class SubscriberHistory:
         self.table.upsert(updates, self.table.next_batch_no())
 
     def read(self) -> DataFrame:
-        """One row per version. Null ``valid_from`` is "always", and null ``valid_to`` is "still"."""
+        """One row per version. A null ``valid_from`` or ``valid_to`` is an open end."""
         versions = self.table.read().where(F.isnotnull("version_no"))
         valid_from = F.col("as_of").alias("valid_from")
         return versions.select(*RECORD_FIELDS, "version_no", valid_from, "valid_to")

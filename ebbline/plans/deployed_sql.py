@@ -91,7 +91,8 @@ WITH margins AS (
     FROM {scored(EXAMPLES)} GROUP BY margin WINDOW so_far AS (ORDER BY margin)),
 runs AS (
     SELECT b.margin, min((b.churned_so_far - a.churned_so_far + a.churned)
-        / (b.n_so_far - a.n_so_far + a.n)) OVER (PARTITION BY a.margin ORDER BY b.margin DESC) AS rate
+        / (b.n_so_far - a.n_so_far + a.n))
+        OVER (PARTITION BY a.margin ORDER BY b.margin DESC) AS rate
     FROM margins a JOIN margins b ON a.margin <= b.margin),
 fitted AS (SELECT margin, max(rate) AS rate FROM runs GROUP BY margin)
 SELECT row_id, customer_id, a.margin,

@@ -37,7 +37,7 @@ def churn_training_snapshots(
     """Publish a table for predicting churn ahead: active customers as known at each month's start.
 
     ``label`` says whether the customer left within the horizon. No other column depends on a row
-    that had not been sent yet, so a model trained on it learns nothing that it will lack in service.
+    that had not been sent yet, so a model learns nothing from it that it will lack in service.
     """
     updates = read_table(spark, data_dir, "subscriber_updates")
     rows = training_snapshots(updates, ["contract", "tenure", *CHARGE_FIELDS], horizon_days)

@@ -43,7 +43,8 @@ WITH months AS (
     SELECT DISTINCT date_trunc('month', as_of) AS month_start
     FROM subscriber_updates WHERE customer_id IS NOT NULL),
 states AS (
-    SELECT customer_id, coalesce(as_of, '-infinity') AS since, churn IS DISTINCT FROM 'Yes' AS active,
+    SELECT customer_id, coalesce(as_of, '-infinity') AS since,
+        churn IS DISTINCT FROM 'Yes' AS active,
         if(active, coalesce(TRY_CAST(monthly_charges::VARCHAR AS DECIMAL(6, 2)), 0), 0) AS revenue
     FROM {_RECORDS}),
 customers AS (

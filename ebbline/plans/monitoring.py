@@ -41,7 +41,7 @@ def price_change_churn(spark: SparkSession, data_dir: str, band_width: int = 5)
 def customer_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many churned customers return each month, on which contract, and after how long.
 
-    Churn figures overstate the loss by these returns. A customer counts once per month and contract.
+    Churn figures overstate the loss by these returns. A customer counts once in a row.
     """
     return comebacks(read_table(spark, data_dir, "subscriber_updates"))
 

@@ -3,12 +3,17 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Markers, checksums and unfinished files.
+_LEFT_BY_SPARK = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc|.*\._COPYING_"
+)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -56,6 +61,28 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Each file's path below ``folder``, and its full path.
+
+    Unlike Spark's readers, this leaves out no empty file and no name that starts with ``_`` or
+    ``.``, except for what Spark and Hadoop themselves leave behind.
+    """
+    file_system, root = hadoop_path(spark, folder)
+
+    def walk(path: JavaObject, prefix: str) -> Iterator[tuple[str, str]]:
+        for status in file_system.listStatus(path):
+            full = status.getPath().toString()
+            name = full.rpartition("/")[2]
+            if _LEFT_BY_SPARK.fullmatch(name):
+                continue
+            if status.isDirectory():
+                yield from walk(status.getPath(), f"{prefix}{name}/")
+            else:
+                yield prefix + name, full
+
+    return sorted(walk(root, ""))
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that takes it."""
     parsed = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -58,7 +58,7 @@ class ExportLoader:
         return self._lines.read_partition(f"status={MALFORMED}").select(*_PLACE, *_REASON)
 
     def ledger(self) -> DataFrame:
-        """Per export, even an empty one: whether its header is right and what became of its records."""
+        """Per export, even an empty one: if its header is right, and what became of its records."""
         return (
             self._ledger.read()
             .groupBy("file_name")

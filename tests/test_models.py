@@ -138,7 +138,7 @@ def many_equal_rows(spark):
 def test_a_forest_draws_single_rows_also_from_a_large_table(many_equal_rows, monkeypatch):
     forest, given = random_forest(max_depth=1, trees=2), []
     fit = forest.fit
-    monkeypatch.setattr(forest, "fit", lambda rows, settings: given.append(rows) or fit(rows, settings))
+    monkeypatch.setattr(forest, "fit", lambda rows, params: given.append(rows) or fit(rows, params))
     many_equal_rows.fit(forest)
     assert_same_rows(
         given[0].groupBy("label", "weight").count(), [(0.0, 1, 100_000), (1.0, 1, 50_000)]

@@ -105,7 +105,7 @@ def test_transitions_do_not_depend_on_where_a_hot_history_is_cut(spark, odd_dir,
 def test_a_hot_history_is_paired_in_many_tasks_and_nothing_runs_beforehand(spark):
     minute = F.expr("timestamp_ntz'2025-03-08' + make_dt_interval(0, 0, id)")
     feed = spark.range(6_000).select(
-        F.lit("hot").alias("customer_id"), minute.alias("as_of"), F.col("id").alias("update_id"), "id"
+        "id", F.lit("hot").alias("customer_id"), minute.alias("as_of"), F.expr("id AS update_id")
     )
     consecutive_records(feed.where(F.raise_error("ran too early").isNull()), ["id"])
     pairs = consecutive_records(feed, ["id"]).select(

@@ -142,7 +142,7 @@ def test_replaced_snapshots_and_changes_can_be_expired(spark, bucketed, tmp_path
     table, change = bucketed
     for batch_no in range(1, 7):
         change(batch_no)
-    expired = [Path(folder.removeprefix("file:")) for folder in expired_folders(spark, str(tmp_path))]
+    expired = [Path(path.removeprefix("file:")) for path in expired_folders(spark, str(tmp_path))]
     assert sorted(folder.parent.name[:9] for folder in expired) == [
         "batch-000",
         *["changes"] * 4,

@@ -118,7 +118,8 @@ def open_scores(spark, small_dir):
 
 def test_open_accounts_are_scored_near_the_known_churn_and_lower_with_age(small_dir, open_scores):
     [(rows, share)] = run_sql(f"SELECT count(*), avg(label) FROM {EXAMPLES}", small_dir)[1]
-    totals = sql_frame(f"SELECT row_id, total_charges::DOUBLE FROM {typed('open_accounts')}", small_dir)
+    accounts = f"SELECT row_id, total_charges::DOUBLE FROM {typed('open_accounts')}"
+    totals = sql_frame(accounts, small_dir)
     assert rows >= 5_000
     assert open_scores.mean() == pytest.approx(share, abs=0.08)
     assert open_scores.corr(totals.set_index("row_id").iloc[:, 0]) < -0.3
@@ -132,7 +133,8 @@ def test_the_shadow_model_is_the_one_that_scores_open_accounts(spark, small_dir,
     assert np.allclose(shadow.probability, open_scores)
     assert np.allclose(shadow.probability, 1 / (1 + np.exp(-2 * shadow.margin)))
     flags = np.array(["neither", "new", "deployed", "both"])
-    assert (shadow.flagged_by == flags[2 * (shadow.deployed_margin > 0) + (shadow.margin > 0)]).all()
+    old, new = shadow.deployed_margin > 0, shadow.margin > 0
+    assert (shadow.flagged_by == flags[2 * old + new]).all()
 
 
 def test_retrained_leaves_score_like_the_model_they_replace(spark, small_dir, open_scores):
