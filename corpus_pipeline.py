@@ -5,7 +5,6 @@ folder. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbline.llm.jaccard import JaccardJoin
 from ebbline.llm.jobs import packing_layout, trusted_documents
@@ -44,7 +43,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet under its stage's name."""
+    """Apply the stages to ``documents``, storing each result as Parquet under its stage's name."""
     folder = job_folder(spark, "corpus_pipeline", output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
