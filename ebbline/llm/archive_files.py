@@ -11,9 +11,9 @@ from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ebbline.sources.workspace import hadoop_path
+from ebbline.sources.literals import literal_table
+from ebbline.sources.workspace import hadoop_path, list_files
 
 MAX_LINE_BYTES = 1 << 24
 
@@ -24,12 +24,11 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 1 << 20
 
 
-def list_archives(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``path`` of each matching file below ``folder``, and its ``name`` there. None is read."""
-    file_system, path = hadoop_path(spark, folder)
-    prefix = file_system.makeQualified(path).toString().rstrip("/")
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select("path", F.substr("path", F.lit(len(prefix) + 2)).alias("name"))
+def list_archives(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The ``name`` below ``folder`` and ``path`` of each file with the suffix, packed or not."""
+    suffixes = suffix, f"{suffix}.gz"
+    files = (file for file in list_files(spark, folder) if file[0].lower().endswith(suffixes))
+    return literal_table(spark, files, "name string, path string")
 
 
 def make_new_folder(spark: SparkSession, folder: str) -> str:

@@ -8,7 +8,7 @@ writes the same bytes to the same place.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -63,9 +63,10 @@ def convert_arc_to_warc(
     ``http_headers``; null is least, and ties go to the least record id.
 
     Returns a row of counts per file. Damage stops no job: what can be read is converted, and the
-    row tells of truncated records, skipped lines and broken compression. Empty files are left out.
+    row tells of truncated records, skipped lines and broken compression.
     """
-    files = list_archives(spark, arc_dir, "*.{arc,arc.gz}")
+    files = list_archives(spark, arc_dir, ".arc")
+    n_files = files.count()
     warc_dir = make_new_folder(spark, warc_dir)
 
     def index(file: dict) -> Iterator[tuple]:
@@ -89,7 +90,7 @@ def convert_arc_to_warc(
 
     capture = F.struct(F.struct(precedence).alias("precedence"), "record_id", "url", "date")
     captures = checkpoint(
-        _map_files(files, index, _INDEX).select(
+        _map_files(files, n_files, index, _INDEX).select(
             "path", "position", "payload_digest", capture.alias("capture")
         )
     )
@@ -105,8 +106,7 @@ def convert_arc_to_warc(
         .groupBy("path")
         .agg(F.collect_list(F.struct("position", "original")).alias("revisits"))
     )
-    work = files.join(revisits, "path", "left").repartition(max(files.count(), 1))
-    return checkpoint(_map_files(work, convert, _MANIFEST))
+    return checkpoint(_map_files(files.join(revisits, "path", "left"), n_files, convert, _MANIFEST))
 
 
 def read_warc(spark: SparkSession, warc_dir: str) -> DataFrame:
@@ -130,7 +130,8 @@ def read_warc(spark: SparkSession, warc_dir: str) -> DataFrame:
                 values = [fields.get(f"warc-{name}") for name in named]
                 yield file["name"], *values, is_intact, headers.decode("latin-1"), payload
 
-    return _map_files(list_archives(spark, warc_dir, "*.{warc,warc.gz}"), records, _RECORDS)
+    files = list_archives(spark, warc_dir, ".warc")
+    return _map_files(files, files.count(), records, _RECORDS)
 
 
 class _ArcFile:
@@ -179,7 +180,8 @@ def _warc_records(
             "WARC-Date": date,
             "Content-Type": "application/warc-fields",
         }
-        yield info, f"format: WARC File Format 1.1\r\ndescription: converted from {url}\r\n".encode()
+        about = f"format: WARC File Format 1.1\r\ndescription: converted from {url}\r\n"
+        yield info, about.encode()
         yield fields | {"WARC-Type": "metadata", "Content-Type": "text/plain"}, record.block
         return
 
@@ -198,8 +200,10 @@ def _warc_records(
     yield fields, headers if original else record.block
 
 
-def _map_files(files: DataFrame, rows_of, schema: str) -> DataFrame:
-    """The rows that ``rows_of`` yields for each file, streamed in batches of bounded size."""
+def _map_files(
+    files: DataFrame, n_files: int, rows_of: Callable[[dict], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """What ``rows_of`` yields for each file, from about a task per file, in bounded batches."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches):
@@ -208,7 +212,7 @@ def _map_files(files: DataFrame, rows_of, schema: str) -> DataFrame:
                 for rows in _portions(rows_of(file)):
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return map_batches(files, run, schema)
+    return map_batches(files.repartition(max(n_files, 1)), run, schema)
 
 
 def _portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:

@@ -38,7 +38,8 @@ def convert(spark, tmp_path):
             (tmp_path / "arc" / name).parent.mkdir(exist_ok=True)
             (tmp_path / "arc" / name).write_bytes(content)
         manifest = convert_arc_to_warc(spark, f"{tmp_path}/arc", f"{tmp_path}/{output}")
-        return manifest.orderBy("source").collect(), read_warc(spark, f"{tmp_path}/{output}").collect()
+        records = read_warc(spark, f"{tmp_path}/{output}")
+        return manifest.orderBy("source").collect(), records.collect()
 
     return run
 
@@ -55,9 +56,12 @@ def test_header_lines_follow_the_version_of_their_file():
 def test_every_capture_comes_back_with_its_type_date_and_digest(convert):
     payloads = {"empty": b"", "tricky": TRICKY, "huge": LARGE * 20_000}
     captures = [(f"http://a.test/{name}", OK + payload) for name, payload in payloads.items()]
-    others = [("dns:a.test", b"192.0.2.1", "20001399000000"), ("http://a.test/é x", b"HTTP/1.0 200\n\nx")]
+    others = [
+        ("dns:a.test", b"192.0.2.1", "20001399000000"),
+        ("http://a.test/é x", b"HTTP/1.0 200\n\nx"),
+    ]
     _, records = convert(
-        {"one 100%.arc": arc_file(1, *captures), "sub/two.arc.gz": arc_file(2, *others, packed=True)}
+        {"_ 100%.arc": arc_file(1, *captures), "sub/b.arc.gz": arc_file(2, *others, packed=True)}
     )
     assert all(record.is_intact for record in records)
     assert len({record.record_id for record in records}) == len(records) == 9
@@ -80,7 +84,10 @@ def test_later_copies_of_a_large_payload_revisit_the_first(convert, tmp_path):
         sizes = {"large": LARGE, "small": LARGE[1:]}
         return [(f"http://{s}/{y}", OK + sizes[s], f"{y}0101000000") for y in years for s in sizes]
 
-    files = {"a.arc": arc_file(1, *captures(2003, 2002)), "b.arc": arc_file(2, *captures(2001, 2002))}
+    files = {
+        "a.arc": arc_file(1, *captures(2003, 2002)),
+        "b.arc": arc_file(2, *captures(2001, 2002)),
+    }
     manifest, records = convert(files)
     [first] = [record for record in records if record.payload == LARGE]
     revisits = [record for record in records if record.record_type == "revisit"]
