@@ -65,7 +65,7 @@ class ArcReader:
             block = read_declared(self._stream, length)
             if describes:
                 version = 2 if block.startswith(b"2 ") else 1
-            url, address, date, content_type = header.group("url", "address", "date", "content_type")
+            url, address, date, content_type = header.groups()[:4]
             yield ArcRecord(
                 position, url, address, _time(date), content_type, block, len(block) < length
             )

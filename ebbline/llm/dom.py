@@ -18,11 +18,15 @@ HINT_WORDS = {
     "hidden": "hidden invisible sr skip",
     "comments": "comment comments commentlist reply replies respond responses discussion disqus",
     "advert": "ad ads adv advert adverts advertisement adsbygoogle sponsor sponsored promo banner",
-    "notice": "cookie cookies consent gdpr notice alert dialog modal popup overlay disclaimer legal",
+    "notice": (
+        "cookie cookies consent gdpr notice alert dialog modal popup overlay disclaimer legal"
+    ),
     "form": "form search login signin signup subscribe subscription newsletter",
     "share": "share sharing social follow",
     "related": "related recommended popular trending teaser more tags",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar toc",
+    "menu": (
+        "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar toc"
+    ),
     "sidebar": "sidebar side aside rail widget widgets complementary",
     "footer": "footer foot copyright contentinfo colophon",
     "byline": "byline author meta date",
@@ -66,7 +70,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass
 class Forest:
-    """The nodes of several pages in document order. Node ``i``'s subtree ends before ``ends[i]``."""
+    """The nodes of several pages in order. Node ``i``'s subtree ends before ``ends[i]``."""
 
     tags: list[str] = field(default_factory=list)
     hints: list[str] = field(default_factory=list)
@@ -157,7 +161,7 @@ class _PageReader:
             self._open_blocks[tag] += 1
 
     def _sets_apart(self, hint: str) -> bool:
-        """Whether an inline element with this hint is a block of its own here, not part of a line."""
+        """Whether an inline element with this hint is a block here, and not part of a line."""
         opens_a_box = self._open[-1][0] in _BOXES and not any(map(str.strip, self._run[-2:]))
         return hint in ("hidden", "advert", "share") or opens_a_box and hint != "content"
 
@@ -184,5 +188,6 @@ class _PageReader:
     def _end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self._forest.add(TEXT, "", self._open[-1][1], text, min(self._link_chars, len(text)))
+                link_chars = min(self._link_chars, len(text))
+                self._forest.add(TEXT, "", self._open[-1][1], text, link_chars)
             self._run, self._link_chars = [], 0

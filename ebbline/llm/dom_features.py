@@ -101,13 +101,13 @@ class PageFeatures:
         columns, n_features = [], 0
         for group in groups:
             values, sizes = zip(*group)
-            columns.append(n_features + np.ravel_multi_index([v.astype(int) for v in values], sizes))
+            columns.append(n_features + np.ravel_multi_index(np.array(values, int), sizes))
             n_features += int(np.prod(sizes))
         depths = self.above(np.ones(len(chars), bool)) - 1
         return Trees(self.parents, depths, np.column_stack(columns), self._kinds), n_features
 
     def declared_content(self) -> np.ndarray:
-        """The text that a page's only ``<article>`` declares as its own, if that has the headline."""
+        """The text that a page's only ``<article>`` declares as its own, if it has the headline."""
         articles = self._is("article")
         is_only = self.below(articles)[self._roots][self.pages] == 1
         by_headline = self._place(self._headline)

@@ -80,7 +80,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL, by the longest rule that fits or else its host's reputation."""
+    """Allow or block each page's URL, by the longest fitting rule or else its host's reputation."""
     pages, docs, labels = (
         read_corpus_table(spark, data_dir, name) for name in ("pages", "documents", "labels")
     )
@@ -118,7 +118,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of BPE tokens, and digests of the ids and of the text they decode to."""
+    """Each document's number of BPE tokens, and digests of the ids and of their decoded text."""
     docs = read_corpus_table(spark, data_dir, "documents")
     codec = BpeCodec.compile(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return codec.encode(docs, with_decoded=True).select(

@@ -1,4 +1,4 @@
-"""Telling key material from other bytes by parsing it. Public keys and certificates are no secret."""
+"""Telling private keys from other bytes, public keys included, by parsing them."""
 
 import base64
 import json

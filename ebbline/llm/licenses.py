@@ -71,7 +71,7 @@ _FINDINGS = (
 
 
 class Notice(NamedTuple):
-    """A span in code points, end exclusive. ``score`` is the share of the wording that is intact."""
+    """A span in code points, end exclusive. ``score`` is the intact share of the wording."""
 
     label: str
     start: int
@@ -89,7 +89,7 @@ class Findings(NamedTuple):
 
 
 class LicenseScanner:
-    """Searches single texts. A notice may have one edit per ``chars_per_edit``, up to ``max_edits``."""
+    """Searches single texts, allowing one edit per ``chars_per_edit``, up to ``max_edits``."""
 
     def __init__(
         self,
@@ -111,7 +111,7 @@ class LicenseScanner:
         self._automaton.make_automaton()
 
     def scan(self, text: str) -> Findings:
-        """All findings in order. Of overlapping notices, the one that ends last is the most specific."""
+        """All findings in order. Of overlapping notices, the longest that ends last stays."""
         words = text.encode().translate(_FOLD).split()
         line = f" {b' '.join(words).decode()} "
         names, candidates = [], set()

@@ -66,11 +66,13 @@ class _Page:
         if title == "h1" and self._maybe(0.25):
             head = self._box("header", head)
         tag = self._chance.choices(["p", "div", "hr"], [7, 1, 1])[0]
-        body = "".join(self._block(tag) for _ in range(self._chance.choice([1, 1, 2, 4, 7, 12, 20])))
+        blocks = self._chance.choice([1, 1, 2, 4, 7, 12, 20])
+        body = "".join(self._block(tag) for _ in range(blocks))
         if self._maybe(0.15):
             more = "".join(self._block(tag) for _ in range(self._chance.randint(1, 6)))
             part = self._chance.choice(["section", "div"])
-            body = f"<{part}>{body}</{part}>{self._some({self._advert: 0.4})}<{part}>{more}</{part}>"
+            between = self._some({self._advert: 0.4})
+            body = f"<{part}>{body}</{part}>{between}<{part}>{more}</{part}>"
         if self._maybe(0.4):
             body = self._box("content", body)
         tail = self._some({self._share: 0.3, self._related: 0.15})

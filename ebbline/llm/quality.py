@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import (
     binary_array,
@@ -145,7 +144,7 @@ def _count_ngrams(docs: DataFrame, text_col: str, buckets: int) -> np.ndarray:
 
 
 def _ngram_buckets(words: Words, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the text of every n-gram. A pair of shapes also says if the words are equal."""
+    """Every n-gram's bucket and text. A pair of shapes also says whether the words are equal."""
     shapes = _shape_hashes(words.distinct)[words.codes]
     pairs, pair_rows, firsts = hash_ngrams(hashes, words.offsets, 2)
     stutters = hashes[firsts] == hashes[firsts + 1]

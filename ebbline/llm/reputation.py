@@ -53,7 +53,8 @@ def host_reputation(
     hosts = outcomes.groupBy(name).agg(
         F.count(bad_col).cast("double").alias("n"), F.count_if(bad_col).cast("double").alias("bad")
     )
-    levels = [checkpoint(hosts.withColumns({"domain": domain, "suffix": suffix, "crawl": F.lit("")}))]
+    ancestors = {"domain": domain, "suffix": suffix, "crawl": F.lit("")}
+    levels = [checkpoint(hosts.withColumns(ancestors))]
     strengths = []
     for depth in range(1, len(_LEVELS)):
         strengths.append(_prior_strength(levels[-1], _LEVELS[depth]))

@@ -52,7 +52,7 @@ _MAX_ENCODINGS = 3
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive. The secret begins at ``value_start``, after any name."""
+    """A span in code points, end exclusive. The secret begins at ``value_start``, past any name."""
 
     kind: str
     start: int

@@ -2,8 +2,10 @@
 
 import hashlib
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from functools import cache
 from pathlib import Path
 
@@ -20,6 +22,8 @@ from ebbline.sources.workspace import hadoop_path, shared_root
 # Working memory is some tens of times the text, so a batch is worked on in slices of this size.
 SLICE_BYTES = 2 << 20
 
+_SHIPPING = threading.Lock()
+
 
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array | list], result_type: str
@@ -84,15 +88,13 @@ def ship_package(spark: SparkSession) -> None:
 def _ship(spark: SparkSession, content: bytes, suffix: str, add: Callable[[str], None]) -> str:
     context = spark.sparkContext
     name = f"ebbline-{hashlib.sha256(content).hexdigest()[:32]}{suffix}"
-    if not any(path.endswith(name) for path in context.listFiles):
-        folder = f"{shared_root(spark)}/files-{context.applicationId}"
-        file_system, path = hadoop_path(spark, f"{folder}/{name}")
-        stream = file_system.create(path)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        add(file_system.makeQualified(path).toUri().toString())
+    with _SHIPPING:
+        if not any(path.endswith(name) for path in context.listFiles):
+            folder = f"{shared_root(spark)}/files-{context.applicationId}"
+            file_system, path = hadoop_path(spark, f"{folder}/{name}")
+            with closing(file_system.create(path)) as stream:
+                stream.write(content)
+            add(file_system.makeQualified(path).toUri().toString())
     return name
 
 

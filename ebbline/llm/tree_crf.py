@@ -47,7 +47,7 @@ class TreeCrf:
     ) -> "TreeCrf":
         """Maximise the labels' likelihood, less ``penalty`` times half the squared weights.
 
-        Each kind of edge learns a difference from a common potential, so rare kinds fall back on it.
+        Each kind of edge learns a difference from a common potential, on which rare ones fall back.
         """
         children = np.flatnonzero(trees.parents >= 0)
         cells = (4 * trees.edge_kinds[children] + np.arange(4)[:, None]).ravel()

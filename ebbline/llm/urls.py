@@ -57,13 +57,13 @@ def suffix_and_domain(
         labels = F.when(tail.isin(*sorted(suffixes)), count).otherwise(labels)
     is_address = name.rlike(r"\A([\d.]+|\[.*\])\z")
     suffix, domain = (
-        F.call_function("substring_index", name, F.lit("."), -count) for count in (labels, labels + 1)
+        F.call_function("substring_index", name, F.lit("."), -n) for n in (labels, labels + 1)
     )
     return F.when(is_address, "").otherwise(suffix), F.when(is_address, name).otherwise(domain)
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """The longest rule that fits, as ``rule`` and ``verdict``, or null. At equal length, block wins.
+    """The longest rule that fits, as ``rule`` and ``verdict``, or null. Of equals, block wins.
 
     The rules become part of the plan, which suits the few that are written by hand.
     """

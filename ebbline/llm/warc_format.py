@@ -38,7 +38,7 @@ def format_record(fields: Mapping[str, str | None], block: bytes, level: int) ->
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's fields, by lower-case name, and its block. Bytes between records are skipped."""
+    """Each record's fields, by lower-case name, and its block. Other bytes are skipped."""
     while line := stream.readline(MAX_LINE_BYTES):
         if not line.startswith(b"WARC/"):
             continue

@@ -66,7 +66,8 @@ def test_a_tokenizer_of_another_family_is_cut_by_its_own_rules():
     config = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8"))
     config["pre_tokenizer"]["add_prefix_space"] = True
     description = json.dumps(config)
-    assert_encode_alike(Vocabulary(description), Tokenizer.from_str(description), ["A", "b.\nc", ""])
+    texts = ["A", "b.\nc", ""]
+    assert_encode_alike(Vocabulary(description), Tokenizer.from_str(description), texts)
     config["model"]["dropout"] = 0.1
     with pytest.raises(ValueError, match="dropout"):
         Vocabulary(json.dumps(config))
@@ -118,6 +119,7 @@ def test_the_lexicon_has_the_frequent_words_and_stored_ids_decode(spark):
     lexicon = Transducer(SparkFiles.get(codec.lexicon))
     assert lexicon.look_up(pa.array([" often", " twice"]))[0].tolist() == [True, False]
 
-    odd_ids = literal_table(spark, [(3, None), (4, b"\0\0\0\0\xff\xff\xff\xff\0")], "a long, b binary")
+    known_unknown_and_cut = b"\0\0\0\0\xff\xff\xff\xff\0"
+    odd_ids = literal_table(spark, [(3, None), (4, known_unknown_and_cut)], "a long, b binary")
     decoded = codec.decode(codec.encode(docs).union(odd_ids))
     assert_same_rows(decoded, [*docs.select("doc_id", "text").collect(), (3, ""), (4, "!")])

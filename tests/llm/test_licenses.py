@@ -14,6 +14,8 @@ from tests.support import assert_same_rows
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 WORDING = "free to use and share"
 ONE_NOTICE = LicenseScanner({"free": [WORDING]}, {}, chars_per_edit=7)
+# A place, how many characters are removed there, and what is put in.
+CHANGES = st.tuples(st.integers(0, 21), st.integers(0, 1), st.text("xe ", max_size=1))
 
 
 def named_licenses(text: str | None) -> tuple:
@@ -55,7 +57,7 @@ def test_notices_are_reported_with_their_spans_and_edits(text, expected):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 21), st.integers(0, 1), st.text("xe ", max_size=1)), max_size=5))
+@given(st.lists(CHANGES, max_size=5))
 def test_seeds_miss_no_notice_within_the_allowed_edits(changes):
     text = WORDING
     for at, removed, added in changes:
@@ -81,4 +83,5 @@ def test_every_place_of_a_name_is_counted(spark, small_dir, make_corpus, tables)
     mentions = {no for no, text in texts if re.search("(?i)licen|rights", text or "")}
     for row in findings:
         assert set(row.base_labels.split(",")) <= {"", *row.labels.split(",")}
-        assert (0 < row.score <= 1) if row.doc_id in mentions else (row.labels, row.score) == ("", 0)
+        assert 0 <= row.score <= 1
+        assert (row.score > 0) == bool(row.labels) == (row.doc_id in mentions)

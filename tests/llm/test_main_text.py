@@ -23,7 +23,8 @@ PAGES = {
         <main><article><header><h1>K K</h1><p class="byline">j j</p></header><p>KK<p>K.<h2>K</h2>
         <ul><li>K K<li>K</ul><div class="ad-slot">jj</div><p>KK <a>K K</a> K</p>
         <footer><a>j</a></footer></article><section id="comments"><article><p>jj jj</p></article>
-        <article><p>jj jj</p></article></section></main><aside><p>jj</p></aside><footer>j</footer>""",
+        <article><p>jj jj</p></article></section></main><aside><p>jj</p></aside>
+        <footer>j</footer>""",
     "named boxes": """<div id="cookieBar"><p>jj</p><button>j</button></div><div class="top-menu">
         <a>j</a><a>j</a></div><div class="wrap with-sidebar"><div class="post"><h1>K</h1>
         <div class="entry-content"><p>KK</p><blockquote>K K</blockquote><p>KK</p></div>
@@ -40,11 +41,14 @@ PAGES = {
     "short story, long thread": """<nav><a>j</a></nav><article><h1>K</h1><p>K K.</p></article>
         <div class="comments"><p>jj jj</p><p>jj jj</p><p>jj</p></div><footer>jj</footer>""",
     "nameless thread": """<div><a>j</a> <a>j</a></div><div><h1>K K</h1><p>KK</p><p>K K</p></div>
-        <div><h3>j</h3><div><b><a>j</a></b><p>jj</p></div><div><b><a>j</a></b><p>jj</p></div></div>""",
-    "furniture inside": """<article><h1>K</h1><p>KK</p><aside>jj</aside><form><label>j</label></form>
+        <div><h3>j</h3><div><b><a>j</a></b><p>jj</p></div>
+        <div><b><a>j</a></b><p>jj</p></div></div>""",
+    "furniture inside": """<article><h1>K</h1><p>KK</p><aside>jj</aside>
+        <form><label>j</label></form>
         <p hidden>jj</p><table><tr><td>K<td>K</table><pre>K\n  K</pre><nav><a>j</a></nav><p>K</p>
         <div class="notice">jj</div><section class="comments"><p>jj</p></section></article>""",
-    "sections": """<header><a>j</a></header><main><h1>K</h1><section><h2>K</h2><p>KK KK</p></section>
+    "sections": """<header><a>j</a></header><main><h1>K</h1>
+        <section><h2>K</h2><p>KK KK</p></section>
         <section><h2>K</h2><p>K K</p></section><section><div><p>KK</p></div></section></main>""",
     "bare": "<h1>K</h1><p>KK</p><p>K K</p>",
     "bare with furniture": "<nav><a>j</a></nav><h1>K</h1><p>KK</p><p>K</p><footer>j j</footer>",
@@ -119,7 +123,8 @@ def test_the_samples_articles_are_extracted_exactly(spark, small_dir):
 def test_null_empty_huge_and_deep_pages_have_a_result(spark, make_corpus):
     lines = [f"Line {no} of a very long article \U0001f600." for no in range(60_000)]
     huge = f"<nav><a>Home</a></nav><article><h1>Long</h1><p>{'<p>'.join(lines)}"
-    cases = [(None, ""), ("", ""), ("<div>" * 5_000 + "deep", "deep"), (huge, " ".join(["Long", *lines]))]
+    deep = "<div>" * 5_000 + "deep"
+    cases = [(None, ""), ("", ""), (deep, "deep"), (huge, " ".join(["Long", *lines]))]
     rows = [(no, None, page) for no, (page, _) in enumerate(cases)]
     expected = [(no, None, text, len(text)) for no, (_, text) in enumerate(cases)]
     found = main_texts(spark, make_corpus(pages=[*rows, rows[2], (None, "u", "")]))

@@ -31,7 +31,9 @@ RULED = [
 
 def outcomes_of(spark, records: dict[str, tuple[int, int]]):
     """Labelled pages from each host's numbers of bad and of all pages."""
-    rows = [(f"http://{host}/{no}", no < bad) for host, (bad, n) in records.items() for no in range(n)]
+    rows = [
+        (f"http://{host}/{no}", no < bad) for host, (bad, n) in records.items() for no in range(n)
+    ]
     return literal_table(spark, rows, "url string, is_bad boolean")
 
 
@@ -69,20 +71,22 @@ def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
     assert 0.92 <= (found.bad_rate_low <= truth).mean() <= 0.98
 
 
-def test_a_host_is_judged_by_its_relatives_until_it_has_a_record(spark):
+@pytest.mark.parametrize("own_record, verdict", [((0, 0), "block"), ((2, 300), "allow")])
+def test_a_host_is_judged_by_its_relatives_until_it_has_a_record(spark, own_record, verdict):
     records = {f"www.site{no}.org": (no % 3, 30) for no in range(20)}
     records |= {f"h{no}.farm.org": (27, 30) for no in range(6)}
-    records |= {"clean.farm.org": (2, 300), "unlucky.site1.org": (1, 1)}
+    records |= {"new.farm.org": own_record, "unlucky.site1.org": (1, 1)}
     expected = {
         "h1.farm.org/": "block",
-        "unseen.farm.org/": "block",
-        "clean.farm.org/": "allow",
+        "new.farm.org/": verdict,
         "h1.farm.org/vetted/1": "allow",
         "unlucky.site1.org/": "allow",
         "unseen.elsewhere.net/": "allow",
     }
-    pages = literal_table(spark, [(u, f"http://{u}") for u in expected], "page_id string, url string")
-    judged = judge_urls(pages, outcomes_of(spark, records), [UrlRule(ALLOW, "farm.org", "/vetted/")])
+    rows = [(url, f"http://{url}") for url in expected]
+    pages = literal_table(spark, rows, "page_id string, url string")
+    rules = [UrlRule(ALLOW, "farm.org", "/vetted/")]
+    judged = judge_urls(pages, outcomes_of(spark, records), rules)
     assert_same_rows(judged.select("page_id", "verdict"), expected.items())
 
 
@@ -101,7 +105,8 @@ def test_the_longest_rule_decides_and_labels_reach_pages_through_their_text(spar
     )
     expected = [(no, *rest) for no, (_, *rest) in enumerate(RULED)]
     expected += [expected[0], (None, "", "", None, "allow")]
-    expected += [(100 + no, h, "/", None, "allow" if no >= 20 else "block") for no, h in enumerate(hosts)]
+    for no, host in enumerate(hosts):
+        expected.append((100 + no, host, "/", None, "allow" if no >= 20 else "block"))
     assert_same_rows([row[:5] for row in url_verdicts(spark, data_dir).collect()], expected)
 
 

@@ -23,7 +23,7 @@ NOISE = random.Random(1).randbytes(400)
 
 def der(tag: int, *contents: bytes) -> bytes:
     content = b"".join(contents)
-    size = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
+    size = bytes([len(content)] if len(content) < 128 else [0x82, *divmod(len(content), 256)])
     return bytes([tag]) + size + content
 
 
@@ -98,11 +98,13 @@ LOOK_ALIKES = [
 
 
 def confirmed_in(text: str) -> list[tuple[str, str]]:
-    return [(s.kind, text[s.start : s.end]) for s in find_secrets(text) if s.kind not in PLAIN_KINDS]
+    found = find_secrets(text)
+    return [(kind, text[start:end]) for kind, start, end, _ in found if kind not in PLAIN_KINDS]
 
 
 def plain_findings(text: str | None) -> tuple:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = {
         "assign": [m for m in re.finditer(assign, text or "") if len(m[2]) >= 8],
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16],
@@ -129,7 +131,9 @@ def test_damaged_keys_never_raise(key, at, junk):
     assert private_key_kind(junk) is None
 
 
-@pytest.mark.parametrize("unit", ["a", "-----BEGIN A-----", "eyJhbGciOiJIUz", "A" * 64 + "\n", "token "])
+@pytest.mark.parametrize(
+    "unit", ["a", "-----BEGIN A-----", "eyJhbGciOiJIUz", "A" * 64 + "\n", "token "]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     find_secrets(unit * (1_000_000 // len(unit)))
