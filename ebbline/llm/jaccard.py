@@ -20,7 +20,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import list_view, struct_array
@@ -155,11 +155,9 @@ class JaccardJoin:
 
         share = F.col("size") / self._settings.block_ngrams + 1 / self._settings.block_rows
         blocks = homed.groupBy("home").agg(F.ceil(F.sum(share)).alias("blocks"))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks"))
+        block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks")).alias("block")
         return checkpoint(
-            look_up(homed, blocks, "home", "id").select(
-                "id", "fingerprint", "copies", "bands", block.alias("block")
-            )
+            look_up(homed, blocks, "home", "id").select("id", "copies", "bands", block)
         )
 
     @cached_property
@@ -180,12 +178,12 @@ class JaccardJoin:
             .union(candidates.select("id", "block"))
         )
         texts = self._texts.join(broadcast_if_few(candidates.select("id")), "id", "left_semi")
+        least_first = F.row_number().over(Window.partitionBy("id").orderBy("fingerprint"))
         members = (
             self._sketches(texts, with_ngrams=True)
-            .withColumnRenamed("fingerprint", "found")
-            .dropDuplicates(["id", "found"])
-            .join(candidates.drop("bands"), "id")
-            .where(F.col("found") == F.col("fingerprint"))
+            .withColumn("repeat", least_first)
+            .where(F.col("repeat") == 1)
+            .join(candidates.select("id", "block", "copies"), "id")
             .join(visits, "id")
         )
         return members.select(
