@@ -1,5 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,39 +11,40 @@ from ebbline.sources.workspace import checkpoint
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not a root.
 
-    ``edges`` has two columns of node ids. The edges never multiply, the number of rounds grows with
-    the logarithm of a component's size, and each round is kept in shared storage. A node's
+    ``edges`` has two columns of node ids. The edges never multiply, the number of steps grows with
+    the logarithm of a component's size, and each step is kept in shared storage. A node's
     neighbours are only ever reduced to their minimum; adaptive execution splits the joins on hubs.
     """
     links = edges.select(
         F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     )
-    links = checkpoint(links.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
-    return links
+    links = links.where(F.col("node") != F.col("root"))
+    for step in cycle([_large_star, _small_star]):
+        links = checkpoint(links.distinct())
+        lowest = checkpoint(_lowest_neighbours(links))
+        # In a forest of stars, a node with a lower neighbour has no other link.
+        if not lowest.where(F.col("links") > 1).count():
+            return links
+        links = step(links, lowest)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    """For each node with a lower neighbour: the ``lowest``, and the number of all its ``links``."""
+    ends = links.unionByName(links.select(F.col("root").alias("node")), allowMissingColumns=True)
+    return (
+        ends.groupBy("node")
+        .agg(F.min("root").alias("lowest"), F.count("*").alias("links"))
+        .where(F.isnotnull("lowest"))
+    )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Move each link from its lower end to that end's own lowest neighbour."""
-    lowest = checkpoint(_lowest_neighbours(links)).withColumnRenamed("node", "root")
-    moved = links.join(lowest, "root", "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    moved = links.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(checkpoint(_lowest_neighbours(links)), "node")
-    return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether each node has one root, which itself has none."""
-    roles = links.select("node", F.lit(1).alias("is_leaf")).union(links.select("root", F.lit(0)))
-    ends = roles.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("ends"))
-    return ends.where((F.col("is_leaf") == 1) & (F.col("ends") > 1)).count() == 0
+    return links.join(lowest, "node").select(node.alias("node"), F.col("lowest").alias("root"))

@@ -10,6 +10,10 @@
 A pair lies in exactly one tile, however many bands it shares. A huge bucket becomes many tiles,
 so none is capped and none meets in one task. Texts are read twice and only candidates' sets move.
 
+A group too large for one block would need quadratically many tiles, so its sets are first measured
+against a *pivot*, the n-grams that most of them have. Any two that are close enough to the pivot
+provably reach the threshold. They form a *clique*, whose links are counted without any tile.
+
 Words are compared exactly, and n-grams by 64-bit hashes. A null text is empty, and all texts
 without words are copies. Rows without an id take no part, and rows with the same id are one
 document; should their texts differ, the least fingerprint decides. Other columns are ignored.
@@ -20,7 +24,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import list_view, struct_array
@@ -31,6 +35,7 @@ from ebbline.llm.tasks import text_function, unpack
 from ebbline.operators.latest import latest_per_key
 from ebbline.sources.workspace import checkpoint
 
+_ROUNDING = 1e-6
 _SKETCH = "fingerprint binary, size long, bands array<long>"
 
 
@@ -79,7 +84,12 @@ class JaccardJoin:
         """
         settings = self._settings
         schema = f"id {self._id_type}, root {self._id_type}, n_links long"
-        tallies = checkpoint(self._tiles.applyInArrow(lambda t: _tally(t, settings), schema))
+        candidates = self._with_cliques()
+        in_cliques = candidates.where(F.isnotnull("clique")).select(
+            "id", "first_id", F.col("all_copies") - F.col("copies")
+        )
+        in_tiles = self._tiles(candidates).applyInArrow(lambda t: _tally(t, settings), schema)
+        tallies = checkpoint(in_tiles.union(in_cliques))
         linked = checkpoint(
             tallies.groupBy("id").agg(F.min("root").alias("node"), F.sum("n_links").alias("links"))
         )
@@ -107,23 +117,26 @@ class JaccardJoin:
         """
         settings = self._settings
         schema = f"left_id {self._id_type}, right_id {self._id_type}, similarity double"
-        return self._tiles.applyInArrow(lambda tile: _pairs(tile, settings), schema)
+        return self._tiles(self._candidates).applyInArrow(lambda t: _pairs(t, settings), schema)
 
     def deduplicated(self) -> DataFrame:
         """The table with one row of each class, that of the least id. Rows without an id stay."""
-        key, docs = self._id_col, self._docs
-        dropped = checkpoint(self.classes().where(F.col(key) != F.col("class_id")).select(key))
-        repeated = self._documents.where(F.col("n_rows") > 1).select(F.col("id").alias(key))
-        kept = docs.join(broadcast_if_few(dropped.union(repeated)), key, "left_anti")
-        if repeated.count():
-            rows = docs.join(broadcast_if_few(repeated.subtract(dropped)), key, "left_semi")
-            rows = rows.select(
-                F.col(key).alias("id"),
-                F.col(self._text_col).alias("text"),
-                F.struct(*docs.columns).alias("row"),
-            )
-            kept = kept.unionByName(latest_per_key(rows, ["id"], ["text"]).select("row.*"))
-        return kept.select(*docs.columns)
+        docs, key = self._docs, self._docs[self._id_col]
+
+        def matching(ids: DataFrame, how: str) -> DataFrame:
+            ids = ids.select(F.col("id").alias("other"))
+            return docs.join(broadcast_if_few(ids), key == ids["other"], how)
+
+        classes = self.classes().withColumnRenamed(self._id_col, "id")
+        dropped = checkpoint(classes.where(F.col("id") != F.col("class_id")).select("id"))
+        repeated = self._documents.where(F.col("n_rows") > 1).select("id")
+        if not repeated.count():
+            return matching(dropped, "left_anti")
+        rows = matching(repeated.subtract(dropped), "left_semi").select(
+            key.alias("id"), F.col(self._text_col).alias("text"), F.struct("*").alias("row")
+        )
+        once = latest_per_key(rows, ["id"], ["text"]).select("row.*")
+        return matching(dropped.union(repeated), "left_anti").union(once)
 
     @cached_property
     def _documents(self) -> DataFrame:
@@ -151,41 +164,75 @@ class JaccardJoin:
         # Stored, so that adaptive execution is free to split a hot bucket's side of the join.
         shared = checkpoint(buckets.where(F.col("n") > 1))
         homes = entries.join(shared, "bucket").groupBy("id").agg(F.min("home").alias("home"))
-        homed = checkpoint(self._originals.join(homes, "id"))
+        homed = self._originals.join(homes, "id").withColumn("clique", F.lit(None).cast("binary"))
+        return self._dealt(homed)
 
+    @cached_property
+    def _ngrams(self) -> DataFrame:
+        texts = self._texts.join(broadcast_if_few(self._candidates.select("id")), "id", "left_semi")
+        least_first = F.row_number().over(Window.partitionBy("id").orderBy("fingerprint"))
+        sets = self._sketches(texts, with_ngrams=True).withColumn("repeat", least_first)
+        return checkpoint(sets.where(F.col("repeat") == 1).select("id", "ngrams"))
+
+    def _dealt(self, candidates: DataFrame) -> DataFrame:
+        """Deal each clique, and the other candidates of each home, into blocks of their own."""
+        group = F.coalesce("clique", F.col("home").cast("string").cast("binary")).alias("group")
+        kept = ["id", "copies", "size", "bands", "home", "clique"]
+        rows = checkpoint(candidates.select(*kept, group))
         share = F.col("size") / self._settings.block_ngrams + 1 / self._settings.block_rows
-        blocks = homed.groupBy("home").agg(F.ceil(F.sum(share)).alias("blocks"))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks")).alias("block")
-        return checkpoint(
-            look_up(homed, blocks, "home", "id").select("id", "copies", "bands", block)
+        groups = rows.groupBy("group").agg(
+            F.ceil(F.sum(share)).alias("blocks"),
+            F.min("id").alias("first_id"),
+            F.sum("copies").alias("all_copies"),
         )
+        slotted = look_up(rows, groups, "group", "id").withColumn(
+            "slot", F.pmod(F.xxhash64("id"), "blocks")
+        )
+        return checkpoint(slotted.withColumn("block", F.xxhash64("group", "slot")))
 
-    @cached_property
-    def _tiles(self):
+    def _with_cliques(self) -> DataFrame:
+        """The candidates, dealt anew if some are in cliques.
+
+        If two sets lack m and m' of a pivot's p n-grams and have e and e' others, their similarity
+        is at least (p - m - m') / (p + e + e'). That reaches the threshold t if each set alone has
+        m + t e below (1 - t) p / 2. So the choice of pivot affects the cost, and never the result.
+        """
+        crowded = self._candidates.where(F.col("blocks") > 1)
+        if not crowded.count():
+            return self._candidates
+        sets = crowded.select("id", "home", "slot", "size").join(self._ngrams, "id")
+        first_blocks = sets.where(F.col("slot") == 0).groupBy("home")
+        pivots = first_blocks.applyInArrow(_pivot, f"home {self._id_type}, pivot array<long>")
+
+        threshold, whole = self._settings.threshold, F.size("pivot")
+        shared = F.size(F.array_intersect("ngrams", "pivot"))
+        distance = whole - shared + threshold * (F.col("size") - shared)
+        is_close = distance + _ROUNDING < (1 - threshold) * whole / 2
+        cliques = look_up(sets, pivots, "home", "id").select(
+            "id", F.when(is_close, F.unhex(F.sha2(F.to_json("pivot"), 256))).alias("clique")
+        )
+        return self._dealt(self._candidates.drop("clique").join(cliques, "id", "left"))
+
+    def _tiles(self, candidates: DataFrame) -> GroupedData:
         """Each candidate's n-grams, grouped once for every block that it must be compared with."""
-        candidates = self._candidates
+        # Nothing is compared within a family: all the blocks of a clique, or any other one block.
+        family = F.coalesce("clique", F.col("block").cast("string").cast("binary")).alias("family")
         cells = checkpoint(
-            candidates.select("id", "block", F.explode("bands").alias("bucket"))
-            .groupBy("bucket", "block")
+            candidates.select("id", "block", family, F.explode("bands").alias("bucket"))
+            .groupBy("bucket", "family", "block")
             .agg(F.collect_list("id").alias("ids"))
         )
+        others = cells.drop("ids").toDF("bucket", "other_family", "other")
         visits = (
-            cells.join(cells.select("bucket", F.col("block").alias("other")), "bucket")
-            .where(F.col("block") != F.col("other"))
+            cells.join(others.drop("other").distinct(), "bucket")
+            .where(F.col("family") != F.col("other_family"))
+            .join(others, ["bucket", "other_family"])
             .groupBy("block", "other")
             .agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
             .select(F.explode("ids").alias("id"), "other")
-            .union(candidates.select("id", "block"))
-        )
-        texts = self._texts.join(broadcast_if_few(candidates.select("id")), "id", "left_semi")
-        least_first = F.row_number().over(Window.partitionBy("id").orderBy("fingerprint"))
-        members = (
-            self._sketches(texts, with_ngrams=True)
-            .withColumn("repeat", least_first)
-            .where(F.col("repeat") == 1)
-            .join(candidates.select("id", "block", "copies"), "id")
-            .join(visits, "id")
+            .union(candidates.where(F.isnull("clique")).select("id", "block"))
         )
+        members = self._ngrams.join(candidates, "id").join(visits, "id")
         return members.select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
@@ -208,6 +255,11 @@ class JaccardJoin:
         return unpack(texts, ["id"], text_function(texts.sparkSession, sketch, schema)("text"))
 
 
+def _pivot(block: pa.Table) -> pa.Table:
+    ngrams, holders = np.unique(list_view(block["ngrams"].combine_chunks())[0], return_counts=True)
+    return pa.table({"home": block["home"][:1], "pivot": [ngrams[2 * holders > len(block)]]})
+
+
 def _verify(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tile's links: the rows at their two ends, and their similarities."""
     blocks = tile["block"].to_numpy()

@@ -100,7 +100,8 @@ def test_groups_that_span_many_tiles_lose_and_double_no_link(crowded_join, crowd
 
 def test_pairs_are_the_links_between_originals(crowded_join, crowded_rows):
     originals = {row[-1] for row in all_classes(crowded_rows)}
-    links = [(*pair, value) for pair, value in all_links(crowded_rows).items() if {*pair} <= originals]
+    similar = all_links(crowded_rows)
+    links = [(*pair, value) for pair, value in similar.items() if {*pair} <= originals]
     assert 0.8 in [value for *_, value in links]
     assert_same_rows(crowded_join.pairs(), links)
 
@@ -113,6 +114,25 @@ def test_one_row_of_each_class_stays(spark, crowded_join, crowded_rows, monkeypa
     assert_same_rows(crowded_join.deduplicated(), expected)
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    base, tiles, compared = prose(1, 150), JaccardJoin._tiles, []
+    rows = [(no, edited(base, no, 1)) for no in range(20_000)]
+    strays = [(-1, edited(base, -1, 3)), (-2, edited(base, -2, 12))]
+
+    def note_tiles(join, candidates):
+        grouped = tiles(join, candidates)
+        compared.extend(size for *_, size in grouped.count().collect())
+        return grouped
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", note_tiles)
+    found = JaccardJoin(documents(spark, strays + rows)).classes().toPandas().set_index("doc_id")
+    near_stray = [no for no, text in rows if all_links([strays[0], (no, text)])]
+    expected = Counter(near_stray) + Counter(dict.fromkeys(range(20_000), 19_999))
+    assert found.n_links.to_dict() == {-2: 0, -1: len(near_stray), **expected}
+    assert found.class_id.value_counts().to_dict() == {-1: 20_001, -2: 1}
+    assert sum(compared) < 3 * len(rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert JaccardJoin(documents(spark, [])).classes().collect() == []
 
