@@ -57,7 +57,7 @@ class UpsertTable:
         follows_directly = batch_no > 0 and self._changes.folder_of(batch_no - 1)
         if not follows_directly and batch_no < (lowest := self.next_batch_no()):
             raise ValueError(f"Batch {batch_no} cannot follow batch {lowest - 1}.")
-        live = self._live_folders(batch_no)
+        live = self._live_before(batch_no)
         column = next(iter(live), f"{_BUCKET_OF}{self._new_buckets}").partition("=")[0]
         self._changes.commit(self._by_bucket(self._merge(rows), column), batch_no, [column])
 
@@ -70,8 +70,13 @@ class UpsertTable:
             )
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table, optionally as it was before some batch that it has taken."""
-        unchanged, merged = self._settle(self._live_folders(before).values())
+        """The table, optionally as it was before some batch."""
+        snapshots, changes = (
+            {no: path for no, path in table.committed().items() if before is None or no < before}
+            for table in (self._snapshots, self._changes)
+        )
+        live = _live_folders(snapshots, changes, self._buckets_in)
+        unchanged, merged = self._settle(live.values())
         return unchanged.unionByName(merged)
 
     def revision(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +85,7 @@ class UpsertTable:
         Only those keys' buckets are read. Unless the keys are too many to broadcast, the buckets'
         other rows are dropped in the scan and never shuffled.
         """
-        touched, live = self._touched(batch_no), self._live_folders(batch_no)
+        touched, live = self._touched(batch_no), self._live_before(batch_no)
         earlier = [folder for bucket in touched for folder in live[bucket]]
         changes, stored = map(self._changes.read_folders, (touched.values(), earlier))
         if not earlier:
@@ -110,9 +115,9 @@ class UpsertTable:
             oldest = oldest.join(F.broadcast(keys), self._key, "left_semi")
         return quiet, self._merge(oldest.unionByName(changes))
 
-    def _live_folders(self, before: int | None = None) -> dict[str, list[str]]:
+    def _live_before(self, batch_no: int) -> dict[str, list[str]]:
         return _live_folders(
-            self._snapshots.committed(before), self._changes.committed(before), self._buckets_in
+            self._snapshots.committed(batch_no), self._changes.committed(batch_no), self._buckets_in
         )
 
     def _touched(self, batch_no: int) -> dict[str, str]:

@@ -42,11 +42,11 @@ class ExportLoader:
         begun = self._arrivals.committed()
         for batch_no in sorted(begun.keys() - self._ledger.committed().keys()):
             self._load_batch(batch_no)
-        taken = set(self._arrivals.read().toArrow()["path"].to_pylist())
-        if new := [file for file in list_exports(self._spark, inbox) if file.path not in taken]:
+        files = literal_table(self._spark, list_exports(self._spark, inbox), EXPORT_FILE)
+        new = files.join(self._arrivals.read(), "path", "left_anti").select(*files.columns)
+        if not new.isEmpty():
             batch_no = max(begun, default=-1) + 1
-            files = literal_table(self._spark, new, EXPORT_FILE)
-            self._arrivals.commit(files.coalesce(1), batch_no)
+            self._arrivals.commit(new.coalesce(1), batch_no)
             self._load_batch(batch_no)
 
     def cleaned(self) -> DataFrame:

@@ -12,7 +12,7 @@ from ebbline.plans.shared_sql import PARSED_LINES, SCORABLE, cleaned, typed
 from ebbline.plans.study import REPORTS
 from ebbline.schema import PROFILE_FIELDS
 from ebbline.sources.tables import read_table
-from tests.odd_tables import csv_line, record, write_export
+from tests.odd_tables import csv_line, record, update, write_export
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 RECORDS = f"(FROM {PARSED_LINES} WHERE well_formed)"
@@ -111,3 +111,12 @@ def test_single_jobs_run_on_published_exports(spark, run, tmp_path):
 
     assert listed("charges", "Yes") == [1, 4, 7, 10, 13]
     assert listed("profiles", "No") == [no for no in range(1, 31) if no % 3 != 1]
+
+
+def test_a_history_answers_for_any_time_and_names_what_has_expired(run, make_tables, tmp_path):
+    data_dir = make_tables(subscriber_updates=[update(1, "2025-02-01", contract="Two year")])
+    for _ in range(3):
+        run("run", "subscriber_history", data_dir, "--output-dir", tmp_path / "history")
+    assert "Two year" in run("as-of", tmp_path / "history", "2025-02-01")
+    assert "Two year" not in run("as-of", tmp_path / "history", "2025-01-31 23:59")
+    assert run("expired", tmp_path / "history").count("/changes/batch-") == 2
