@@ -114,21 +114,17 @@ def read_warc(spark: SparkSession, warc_dir: str) -> DataFrame:
 
     A field that a record lacks is null. ``is_intact`` says whether the block has its declared
     length and, if a SHA-1 is stated, that digest. A revisit's ``payload`` is empty, and its
-    ``refers_to`` is the ``record_id`` of the response that has it.
+    ``refers_to`` is the ``record_id`` of the response that has it. Where a file's compression is
+    broken, its rows end with one that is not intact and has nothing else.
     """
 
     def records(file: dict) -> Iterator[tuple]:
         with reading(file["path"]) as stream:
-            for fields, block in read_records(stream):
-                is_http = fields.get("content-type", "").startswith("application/http")
-                headers, payload = split_http(block) if is_http else (b"", block)
-                stated = fields.get("warc-block-digest", "")
-                is_intact = fields.get("content-length") == str(len(block)) and (
-                    not stated.startswith("sha1:") or stated == digest(block)
-                )
-                named = ("record-id", "type", "target-uri", "date", "refers-to", "payload-digest")
-                values = [fields.get(f"warc-{name}") for name in named]
-                yield file["name"], *values, is_intact, headers.decode("latin-1"), payload
+            try:
+                for fields, block in read_records(stream):
+                    yield file["name"], *_record_row(fields, block)
+            except BROKEN_GZIP:
+                yield file["name"], *_record_row({}, b"")
 
     files = list_archives(spark, warc_dir, ".warc")
     return _map_files(files, files.count(), records, _RECORDS)
@@ -151,6 +147,18 @@ class _ArcFile:
             self.skipped_lines = reader.skipped_lines
 
 
+def _record_row(fields: dict[str, str], block: bytes) -> tuple:
+    is_http = fields.get("content-type", "").startswith("application/http")
+    headers, payload = split_http(block) if is_http else (b"", block)
+    stated = fields.get("warc-block-digest", "")
+    is_intact = fields.get("content-length") == str(len(block)) and (
+        not stated.startswith("sha1:") or stated == digest(block)
+    )
+    named = ("record-id", "type", "target-uri", "date", "refers-to", "payload-digest")
+    values = [fields.get(f"warc-{name}") for name in named]
+    return *values, is_intact, headers.decode("latin-1"), payload
+
+
 def _identity(file_name: str, record: ArcRecord, role: str = "") -> tuple[str, str, str]:
     """The record id, target URI and date that a record has in WARC."""
     url = _NOT_IN_URIS.sub(lambda run: quote(run[0], errors="surrogateescape"), record.url)
@@ -212,7 +220,7 @@ def _map_files(
                 for rows in _portions(rows_of(file)):
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return map_batches(files.repartition(max(n_files, 1)), run, schema)
+    return map_batches(files.repartitionByRange(max(n_files, 1), "path"), run, schema)
 
 
 def _portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:

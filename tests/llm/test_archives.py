@@ -10,6 +10,7 @@ import pytest
 
 from ebbline.llm.arc_format import ArcReader
 from ebbline.llm.archives import REVISIT_PROFILE, convert_arc_to_warc, read_warc
+from ebbline.llm.warc_format import format_record
 from tests.support import assert_same_rows
 
 OK = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -122,5 +123,19 @@ def test_damaged_files_are_converted_as_far_as_they_go(convert):
     assert sorted(payloads) == [LARGE[:5], b"whole", b"whole"]
 
 
+def test_reading_marks_altered_and_cut_records(spark, tmp_path):
+    record = format_record({"WARC-Type": "resource"}, b"content", level=1)
+    (tmp_path / "altered.warc").write_bytes(gzip.decompress(record).replace(b"content", b"CONTENT"))
+    (tmp_path / "cut.warc.gz").write_bytes(record + record[:-20])
+    assert_same_rows(
+        read_warc(spark, str(tmp_path)).select("file", "payload", "is_intact"),
+        [
+            ("altered.warc", b"CONTENT", False),
+            ("cut.warc.gz", b"content", True),
+            ("cut.warc.gz", b"", False),
+        ],
+    )
+
+
 def test_an_empty_folder_gives_no_records(convert):
     assert convert({}) == ([], [])
