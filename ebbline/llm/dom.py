@@ -39,6 +39,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q "
     "ruby s samp small span strike strong sub sup time tt u var".split()
 )
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _BOXES = frozenset([PAGE, "article", "div", "header", "main", "section"])
 _IGNORED = frozenset(
     "html head body area base col embed img input link meta param source track wbr".split()
@@ -106,14 +107,16 @@ def parse_pages(pages: Iterable[str]) -> Forest:
 
 
 @lru_cache(maxsize=1 << 12)
-def _hint(attributes: str) -> str:
+def _hint(attributes: str, is_heading: bool) -> str:
+    """A heading's id only repeats its words, and to call it a header says nothing new."""
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
+        if name in ("class", "role", "itemprop") or name == "id" and not is_heading:
             words.update(word.lower() for word in _NAME_WORD.findall(value))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return "hidden"
+    words -= {"header"} if is_heading else set()
     return next((hint for hint, known in _HINTS.items() if not known.isdisjoint(words)), "")
 
 
@@ -147,7 +150,7 @@ class _PageReader:
             self._close()
 
     def _start(self, tag: str, attributes: str) -> None:
-        hint = _hint(attributes) if attributes and self._may_hint(attributes) else ""
+        hint = _hint(attributes, tag in _HEADINGS) if self._may_hint(attributes) else ""
         if tag in _INLINE and not (hint and self._sets_apart(hint)):
             self._open[-1][2].append(tag)
             self._open_links += tag == "a"

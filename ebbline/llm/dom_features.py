@@ -8,7 +8,7 @@ from ebbline.llm.arrays import offsets_of
 from ebbline.llm.dom import HINT_WORDS, PAGE, TEXT, Forest
 from ebbline.llm.tree_crf import Trees
 
-# Tags that behave alike share a kind. Unknown tags are boxes, and a box of bare text is a line.
+# Tags that behave alike share a kind. Unknown tags are boxes.
 _TAGS_OF_KIND = {
     "box": "div center",
     "page": PAGE,
@@ -59,8 +59,7 @@ class PageFeatures:
         self._chars = np.array([len(text) for text in forest.texts])
         self._link_chars = np.array(forest.link_chars)
         self.is_text = self._chars > 0
-        holds_only_text = (self._ends == self._nodes + 2) & (self._hints == 0)
-        self._kinds[self._is("box") & holds_only_text] = _KINDS.index("line")
+        self._kinds[self._are_lines()] = _KINDS.index("line")
 
     def below(self, amounts: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree, itself included."""
@@ -90,6 +89,7 @@ class PageFeatures:
         groups = [
             [kinds, (role, 4)],
             [kinds, (by_core, places)],
+            [kinds, (by_story, places), (by_landmark, places)],
             [(self._hints, len(_HINT_NUMBERS)), (role, 4)],
             [(role, 4), (self._is_furniture, 2)],
             [(np.digitize(link_share, [0.01, 0.3, 0.6, 0.9]), 5), (runs, 2), (role, 4)],
@@ -118,6 +118,14 @@ class PageFeatures:
     def _is(self, *kinds: str) -> np.ndarray:
         return np.isin(_KINDS, kinds)[self._kinds]
 
+    def _are_lines(self) -> np.ndarray:
+        """Boxes that stand for paragraphs: with bare text, or in a row of one-block boxes."""
+        is_bare = self._is("box") & (self._ends == self._nodes + 2) & self._is_named("")
+        plain = self._is("box", "section") & self._is_named("", "content")
+        single = plain & (self.below(self.is_text) == 1) & (self.below(self._link_chars) == 0)
+        siblings = np.bincount(self.parents[single], minlength=len(single))[self.parents]
+        return is_bare | (single & (siblings >= 3))
+
     def _is_named(self, *hints: str) -> np.ndarray:
         return np.isin(list(_HINT_NUMBERS), hints)[self._hints]
 
@@ -130,6 +138,18 @@ class PageFeatures:
         """Whether the tag or a hint calls the element something other than content."""
         return self._is(*_FURNITURE) | ((self._hints > 0) & ~self._is_named("content"))
 
+    @cached_property
+    def _may_be_headline(self) -> np.ndarray:
+        """Any ``<h1>`` but a site's name, which is a link or heads the page's large parts."""
+        parts = self._is_landmark | self._is("menu", "footer") | self._is_named("menu", "footer")
+        beside_parts = (self.below(parts)[self.parents] > 0) & (self.above(self._is_landmark) == 0)
+        linked = (self.below(self._link_chars) > 0) & (self.above(self._is_landmark) == 0)
+        return self._is("headline") & ~linked & (self.above(self._is_header & beside_parts) == 0)
+
+    @cached_property
+    def _is_header(self) -> np.ndarray:
+        return self._is("header") | self._is_named("header")
+
     @cached_property
     def _core(self) -> np.ndarray:
         """The container with the most running text, of which text in furniture hardly counts."""
@@ -137,17 +157,17 @@ class PageFeatures:
         owners[runs] = self.parents[runs]
         while runs[owners].any():
             owners = owners[owners]
-        has_headline = self.below(self._is("headline")) > 0
-        wrappers = has_headline & ~self._is("header") & ~self._is_named("header")
+        wrappers = (self.below(self._may_be_headline) > 0) & ~self._is_header
         barred = self._is("footer", "menu", "aside") | self._is_named(*_NEVER_AROUND_CONTENT)
         chars = self.below(self._chars)
         fills_page = chars > 0.8 * chars[self._roots][self.pages]
         doubts = self.above(self._is_furniture & ~wrappers & ~fills_page).clip(max=3)
         # Where there are two, the site's name comes before the story's headline.
-        title = self._nodes == self._best_of_page(self._nodes + 1, self._is("headline"))
+        title = self._nodes == self._best_of_page(self._nodes + 1, self._may_be_headline)
         titled = np.bincount(owners[title], minlength=len(owners)) > 0
-        favoured = (self.above(self._is_landmark | titled) > 0) & (self.above(title) == 0)
-        weights = (self._chars - 0.9 * self._link_chars) * 1e-5**doubts * np.where(favoured, 50, 1)
+        favours = np.sign(self.above(self._is_landmark)) + 1.5 * self.above(titled)
+        favours[self.above(title) > 0] = 0
+        weights = (self._chars - 0.9 * self._link_chars) * 1e-6**doubts * 50**favours
         weights[self.above(barred & ~wrappers) > 0] = 0
         own = np.bincount(owners, weights, len(owners))
         # A container also gets credit for its children, as paragraphs may each be a box.
@@ -160,7 +180,8 @@ class PageFeatures:
         """The ``<h1>`` that lies nearest to the start of the core, inside or before it."""
         core = self._core
         nearness = (self._nodes >= core) + 1 / (1 + np.abs(self._nodes - core))
-        return self._best_of_page(nearness, self._is("headline") & (self._nodes < self._ends[core]))
+        in_reach = self._nodes < self._ends[core]
+        return self._best_of_page(nearness, self._may_be_headline & in_reach)
 
     def _best_of_page(self, scores: np.ndarray, allowed: np.ndarray) -> np.ndarray:
         """For each node, its page's first allowed node with the highest positive score, or -1."""

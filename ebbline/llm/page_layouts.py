@@ -7,6 +7,7 @@ beside the story. Their words are random letters, since the model does not read
 
 import random
 import string
+from functools import partial
 
 from ebbline.llm.dom import HINT_WORDS
 
@@ -22,7 +23,7 @@ _SEMANTIC_TAGS = {
 _STYLES = {"semantic": 4, "named": 4, "nameless": 3}
 
 
-def starter_pages(count: int = 500, seed: int = 1) -> list[tuple[str, list[str]]]:
+def starter_pages(count: int = 700, seed: int = 1) -> list[tuple[str, list[str]]]:
     """Pages as (html, the text blocks of its main content). Equal arguments give equal pages."""
     chance = random.Random(seed)
     letters = string.ascii_lowercase
@@ -34,40 +35,44 @@ class _Page:
     def __init__(self, chance: random.Random, words: list[str]):
         self._chance, self._words = chance, words
         self._style = chance.choices(list(_STYLES), list(_STYLES.values()))[0]
+        self._title_tag = chance.choices(["h1", "h2", ""], [7, 1, 2])[0]
         self._main_blocks: list[str] = []
 
     def compose(self) -> tuple[str, list[str]]:
-        if self._maybe(0.08):
-            return self._story(), self._main_blocks
+        if self._maybe(0.1):
+            return self._story(self._maybe(0.4)), self._main_blocks
         top = self._some({self._notice: 0.4, self._header: 0.7, self._menu: 0.8, self._advert: 0.4})
-        after = self._some({self._related: 0.3, self._comments: 0.5, self._form: 0.2})
-        columns = [self._story() + after, self._some({self._sidebar: 0.6})]
         in_table = self._style != "semantic" and self._maybe(0.25)
+        boxed_in = self._maybe(0.4 if in_table else 0.8)
+        # Nobody could tell nameless comments from the sections of a story without a box.
+        after = self._some({self._related: 0.3, self._comments: 0.5, self._form: 0.2})
+        after *= boxed_in or self._style != "nameless"
+        columns = [self._story(boxed_in) + after, self._some({self._sidebar: 0.6})]
         if not in_table and self._maybe(0.5):
             columns[0] = self._box("content", columns[0], "main")
         self._chance.shuffle(columns)
         middle = "".join(columns)
         if in_table:
             cells = "<td>".join([self._repeat(0, 6, lambda: f"{self._link()}<br>"), *columns])
-            top, middle = "", f"<table><tr><td>{top}<tr><td>{cells}</table>"
+            notes = self._repeat(0, 2, lambda: f"{'<tr>' * self._maybe(0.5)}<td>{self._text(2, 9)}")
+            top, middle = "", f"<table><tr><td>{top}<tr><td>{cells}{notes}</table>"
         elif self._maybe(0.15):
             middle = f'<div class="layout has-{self._name("sidebar")}">{middle}</div>'
         page = top + middle + self._some({self._advert: 0.2, self._footer: 0.9, self._notice: 0.2})
         wrapper = self._chance.choices(["body", "div", "form"], [6, 3, 1])[0]
         return f"<{wrapper}>{page}</{wrapper}>", self._main_blocks
 
-    def _story(self) -> str:
-        if self._maybe(0.04):
+    def _story(self, boxed_in: bool) -> str:
+        if self._style != "nameless" and self._maybe(0.05):
             return ""
-        title = self._chance.choices(["h1", "h2", ""], [7, 1, 2])[0]
+        title = self._title_tag
         head = title and f"<{title}>{self._main(1, 12)}</{title}>"
         if self._style != "nameless" and self._maybe(0.3):
             head += self._box("byline", self._text(2, 6))
-        if title == "h1" and self._maybe(0.25):
-            head = self._box("header", head)
         tag = self._chance.choices(["p", "div", "hr"], [7, 1, 1])[0]
         blocks = self._chance.choice([1, 1, 2, 4, 7, 12, 20])
-        body = "".join(self._block(tag) for _ in range(blocks))
+        boxed = partial(self._box, "content") if self._maybe(0.12) else str
+        body = "".join(boxed(self._block(tag)) for _ in range(blocks))
         if self._maybe(0.15):
             more = "".join(self._block(tag) for _ in range(self._chance.randint(1, 6)))
             part = self._chance.choice(["section", "div"])
@@ -78,11 +83,14 @@ class _Page:
         tail = self._some({self._share: 0.3, self._related: 0.15})
         if self._style != "nameless":
             tail += self._some({self._footer: 0.15, self._comments: 0.2})
-        if self._maybe(0.2):
+        if not boxed_in:
             return head + body + tail
         if title == "h1" and self._maybe(0.1):
             return head + self._box("content", body + tail, "article")
-        return self._box("content", head + body + tail, "article")
+        if title == "h1" and self._maybe(0.3):
+            head = self._box("header", head)
+        before, after = (f"<hr>{self._text(1, 20)}<hr>" * self._maybe(0.1) for _ in range(2))
+        return before + self._box("content", head + body + tail, "article") + after
 
     def _block(self, tag: str) -> str:
         """A part of the story. Under the tag "hr", paragraphs are bare text between rules."""
@@ -96,8 +104,8 @@ class _Page:
             rows = self._repeat(2, 4, lambda: f"<tr><td>{self._main(1, 4)}<td>{self._main(1, 9)}")
             block = f"<table>{rows}</table>"
         elif kind == "linked":
-            link, rest = self._text(1, 6), self._text(1, 30)
-            self._main_blocks.append(f"{link} {rest}")
+            link, rest = self._text(1, 12), self._text(1, 30) * (tag != "p" or self._maybe(0.7))
+            self._main_blocks.append(f"{link} {rest}".strip())
             block = f"<{tag}><a>{link}</a> {rest}</{tag}>"
         else:
             text = self._main(1, 8) if kind in ("short", "h2") else self._main(8, 120)
@@ -110,7 +118,7 @@ class _Page:
 
     def _header(self) -> str:
         name = self._chance.choice(["h1", "div", "div"])
-        title = self._link() if self._maybe(0.6) else self._text(1, 3)
+        title = self._link() if self._style == "nameless" or self._maybe(0.6) else self._text(1, 3)
         motto = f"<p>{self._text(3, 12)}</p>" * self._maybe(0.5)
         return self._box("header", f"<{name}>{title}</{name}>{motto}")
 
@@ -144,10 +152,14 @@ class _Page:
     def _comments(self) -> str:
         def comment() -> str:
             author = self._link() if self._maybe(0.6) else self._text(1, 3)
-            content = f"<div>{author}</div>" * signed + self._loose(3, 110)
+            content = f"<div>{author}</div>" + self._loose(3, 110)
+            if not signed:
+                return f"<p>{self._text(3, 110)}</p>"
             return self._box("comments", content) if each_named else f"<div>{content}</div>"
 
-        signed, each_named = self._style == "nameless" or self._maybe(0.7), self._maybe(0.6)
+        # Unsigned comments can only be told from a story that has a name or a headline.
+        story_is_marked = self._style != "nameless" or self._title_tag == "h1"
+        signed, each_named = not story_is_marked or self._maybe(0.7), self._maybe(0.6)
         thread = f"<h3>{self._text(1, 2)}</h3>" * self._maybe(0.7) + self._repeat(1, 7, comment)
         return self._box("comments", thread)
 

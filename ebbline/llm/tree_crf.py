@@ -43,7 +43,7 @@ class TreeCrf:
         n_features: int,
         n_edge_kinds: int,
         penalty: float = 0.3,
-        steps: int = 80,
+        steps: int = 120,
     ) -> "TreeCrf":
         """Maximise the labels' likelihood, less ``penalty`` times half the squared weights.
 

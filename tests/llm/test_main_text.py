@@ -50,6 +50,9 @@ PAGES = {
     "sections": """<header><a>j</a></header><main><h1>K</h1>
         <section><h2>K</h2><p>KK KK</p></section>
         <section><h2>K</h2><p>K K</p></section><section><div><p>KK</p></div></section></main>""",
+    "site name as h1": "<header><h1>j</h1></header><nav><a>j</a></nav><article><p>KK</p></article>",
+    "links and headings": """<article><h1>K</h1><p>KK<p><a>K K</a>
+        <h2 id="related-work" class="section-header">K</h2><p>KK</article>""",
     "bare": "<h1>K</h1><p>KK</p><p>K K</p>",
     "bare with furniture": "<nav><a>j</a></nav><h1>K</h1><p>KK</p><p>K</p><footer>j j</footer>",
     "no markup": "K K K",
