@@ -55,7 +55,7 @@ NOTICES = {
     "cc-by-nc": ("CC BY NC", "creative commons attribution noncommercial"),
     "cc-by-nc-sa": ("CC BY NC SA", "creative commons attribution noncommercial sharealike"),
     "cc-by-nc-nd": ("CC BY NC ND", "creative commons attribution noncommercial noderivatives"),
-    "all-rights-reserved": ("ALL rights reserved",),
+    "all-rights-reserved": ("all rights reserved",),
 }
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")

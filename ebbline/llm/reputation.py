@@ -85,7 +85,7 @@ def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
     rules: Sequence[UrlRule] = (),
-    max_bad_rate: float = 0.25,
+    max_bad_rate: float = 0.4,
     credibility: float = 0.95,
     id_col: str = "page_id",
     url_col: str = "url",
