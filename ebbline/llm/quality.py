@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import (
     binary_array,
@@ -29,9 +30,13 @@ from ebbline.llm.arrays import (
 )
 from ebbline.llm.tasks import map_batches, readable, text_function, text_slices, unpack
 from ebbline.llm.words import Words, hash_ngrams, split_words
+from ebbline.sources.workspace import checkpoint
 
 SYMBOLS = "#*$%&|<>"
 
+# No more texts than this can each exceed one part in so many of the corpus, so they are broadcast.
+_MAX_COMMON_TEXTS = 1_000_000
+
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICT = "".join(f"{name} long, " for name in _MEASURES) + (
     "base_failed boolean, kept boolean, score double"
@@ -70,11 +75,22 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """For each hash bucket, the log of its probability in ``trusted`` over that in ``corpus``.
 
-    Every row of both counts, repeats too. ``prior_count`` is added to a bucket's trusted count and
-    to the count that the corpus would predict, so rare n-grams say little. Without any trusted
-    words all ratios are 0, and only the plain rules reject.
+    Every row of both is counted, but a text whose copies make up over a millionth of the corpus
+    only once. Otherwise a good text would look like junk for being copied, and all its copies go.
+    ``prior_count`` is added to a bucket's trusted count and to the count that the corpus would
+    predict, so rare n-grams say little. Without any trusted words all ratios are 0, and only the
+    plain rules reject.
     """
-    raw, seen = (_count_ngrams(docs, text_col, buckets) for docs in (corpus, trusted))
+    text = readable(text_col).alias("text")
+    tables = [docs.select(text, F.xxhash64(text_col).alias("key")) for docs in (corpus, trusted)]
+    many = max(corpus.count() // _MAX_COMMON_TEXTS, 1)
+    common = checkpoint(tables[0].groupBy("key").count().where(F.col("count") > many))
+
+    def without_copies(texts: DataFrame) -> DataFrame:
+        once = texts.join(F.broadcast(common), "key", "left_semi").distinct()
+        return texts.join(F.broadcast(common), "key", "left_anti").union(once).select("text")
+
+    raw, seen = (_count_ngrams(without_copies(texts), buckets) for texts in tables)
     expected = raw * (seen.sum() / max(raw.sum(), 1))
     return np.log((seen + prior_count) / (expected + prior_count))
 
@@ -107,7 +123,7 @@ def keep_quality(
 
 
 def _verdict(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRules, text_col: str) -> Column:
-    def judge(texts: pa.Array) -> pa.Array:
+    def assess(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         hashes = hash_strings(words.distinct)[words.codes]
         measures = _measures(texts, words, hashes, rules.repeat_window)
@@ -121,10 +137,10 @@ def _verdict(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRules, text_
         kept = ~failed & (score >= rules.min_score)
         return struct_array(**measures, base_failed=failed, kept=kept, score=score)
 
-    return text_function(docs.sparkSession, judge, _VERDICT)(text_col)
+    return text_function(docs.sparkSession, assess, _VERDICT)(text_col)
 
 
-def _count_ngrams(docs: DataFrame, text_col: str, buckets: int) -> np.ndarray:
+def _count_ngrams(texts: DataFrame, buckets: int) -> np.ndarray:
     """Each task sends its sums once, so no more than ``buckets`` rows come from any or all."""
 
     def count(batches):
@@ -136,7 +152,6 @@ def _count_ngrams(docs: DataFrame, text_col: str, buckets: int) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
-    texts = docs.select(readable(text_col).alias("text"))
     sums = map_batches(texts, count, "bucket long, n long").groupBy("bucket").sum("n").toArrow()
     counts = np.zeros(buckets)
     counts[sums[0].to_numpy()] = sums[1].to_numpy()

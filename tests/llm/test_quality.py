@@ -72,3 +72,10 @@ def test_scores_depend_neither_on_length_nor_on_partitioning(spark):
     lengths = documents(spark, [(1, junk[0][1]), (2, " ".join([junk[0][1]] * 9))])
     once, nine_times = (row.score for row in judge_quality(lengths, ratios).collect())
     assert once == pytest.approx(nine_times, rel=0.01)
+
+
+def test_a_good_text_is_not_rejected_for_having_many_copies(spark):
+    good = [(no, prose(no, 200)) for no in range(30)]
+    docs = documents(spark, good + [(100 + no, good[-1][1]) for no in range(500)])
+    ratios = fit_log_ratios(docs, documents(spark, good[:15]), prior_count=1)
+    assert keep_quality(docs, ratios).count() == 530
