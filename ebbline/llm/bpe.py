@@ -25,6 +25,7 @@ from ebbline.llm.tasks import (
 )
 from ebbline.llm.token_ids import load_vocabulary, ship_vocabulary
 from ebbline.llm.transducer import Transducer, compile_transducer
+from ebbline.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -54,17 +55,14 @@ class BpeCodec:
                     counts = np.bincount(words.codes, minlength=len(words.distinct))
                     yield pa.record_batch({"word": words.distinct.cast(pa.binary()), "n": counts})
 
-        words = (
+        counts = checkpoint(
             map_batches(docs.select(readable(text_col).alias("text")), count, "word binary, n long")
             .where(F.length("word") <= max_word_bytes)
             .groupBy("word")
             .agg(F.sum("n").alias("n"))
             .where(F.col("n") > 1)
-            .orderBy(F.desc("n"), "word")
-            .limit(max_words)
-            .toArrow()["word"]
-            .combine_chunks()
         )
+        words = _most_frequent(counts, max_words)
         ids = load_vocabulary(vocabulary).merges.encode(words)
         compiled = compile_transducer(dict(zip(words.to_pylist(), ids.to_pylist())))
         return cls(vocabulary, ship_file(spark, compiled, ".npy"))
@@ -76,7 +74,7 @@ class BpeCodec:
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> DataFrame:
-        """One row per row of ``docs``: its id and ``ids``, as little-endian unsigned 32-bit integers.
+        """Each row's id and its ``ids``, as little-endian unsigned 32-bit integers.
 
         ``with_decoded`` adds the text ``decoded`` from them in the same pass. The name of an added
         token in a text becomes that token. A null or empty text has no ids. Null and repeated ids
@@ -118,6 +116,16 @@ class BpeCodec:
         return words.expand(pa.concat_arrays([found.cast(merged.type), merged]).take(places))
 
 
+def _most_frequent(counts: DataFrame, max_words: int) -> pa.Array:
+    """A histogram of the counts says which can matter, so that not every task sends its best."""
+    grade, lowest, above = F.floor(16 * F.log2("n")), 0, 0
+    for lowest, words in sorted(counts.groupBy(grade).count().collect(), reverse=True):
+        if (above := above + words) >= max_words:
+            break
+    best = counts.where(grade >= lowest).orderBy(F.desc("n"), "word").limit(max_words)
+    return best.toArrow()["word"].combine_chunks()
+
+
 @lru_cache(maxsize=2)
 def _load_lexicon(name: str) -> Transducer:
     return Transducer(SparkFiles.get(name))
