@@ -20,9 +20,11 @@ from ebbline.llm.tree_crf import TreeCrf
 
 LabelledPage = tuple[str, Sequence[str]]
 
+_DRAWS_PER_PAGE = 10
+
 
 def fit_content_model(labelled: Iterable[LabelledPage]) -> TreeCrf:
-    """Train on one or more pages, each given as its html and the text blocks of its main content."""
+    """Train on one or more pages, each given as its html and its main content's text blocks."""
     pages, main_blocks = zip(*((html, set(blocks)) for html, blocks in labelled))
     forest = parse_pages(pages)
     features = PageFeatures(forest)
@@ -37,20 +39,23 @@ def fit_to_crawl(
 ) -> TreeCrf:
     """Train without hand-made labels: on the starter pages, and on pages that label themselves.
 
-    Of the pages with an ``<article>`` and at most ``max_page_bytes``, the ``max_pages`` with the
-    least hashes are taken, so the model does not depend on the partitioning.
+    Of the distinct pages with an ``<article>`` and at most ``max_page_bytes``, up to ``max_pages``
+    are drawn by their hashes, so the model does not depend on the partitioning.
     """
     html = F.col("html")
+    # Thinning first keeps what the tasks hand in from growing with their number.
+    one_in = 1 + pages.count() // (_DRAWS_PER_PAGE * max_pages + 1)
     sample = (
         pages.select(F.col(html_col).alias("html"))
+        .where(F.pmod(F.xxhash64(html), one_in) == 0)
         .where((F.octet_length(html) <= max_page_bytes) & html.contains("<article"))
-        .withColumn("hash", F.xxhash64(html))
-        .orderBy("hash")
+        .distinct()
+        .orderBy(F.xxhash64(html))
         .limit(max_pages)
         .select(readable(html))
-        .collect()
+        .toArrow()
     )
-    return fit_content_model([*starter_pages(), *_self_labelled({row[0] for row in sample})])
+    return fit_content_model([*starter_pages(), *_self_labelled(sample[0].to_pylist())])
 
 
 def extract_main_text(
@@ -84,13 +89,13 @@ def main_blocks(pages: Sequence[str], model: TreeCrf, threshold: float = 0.5) ->
     return _blocks(forest, features, features.is_text & (chances > threshold))
 
 
-def _self_labelled(pages: set[str]) -> list[LabelledPage]:
+def _self_labelled(pages: list[str]) -> list[LabelledPage]:
     if not pages:
         return []
-    forest = parse_pages(sorted(pages))
+    forest = parse_pages(pages)
     features = PageFeatures(forest)
     declared = _blocks(forest, features, features.declared_content())
-    return [(html, blocks) for html, blocks in zip(sorted(pages), declared) if blocks]
+    return [(html, blocks) for html, blocks in zip(pages, declared) if blocks]
 
 
 def _blocks(forest: Forest, features: PageFeatures, chosen: np.ndarray) -> list[list[str]]:
