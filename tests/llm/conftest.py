@@ -1,10 +1,16 @@
-"""Data folders with made-up corpus tables."""
+"""Data folders with made-up corpus tables, and property tests that draw alike in every run."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from ebbline.sources.literals import literal_table
 from tests.llm.corpus import with_clashing_columns
 
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 _SCHEMAS = {
     "documents": "doc_id long, text string",
     "labels": "doc_id long, quality int, toxic int",

@@ -47,7 +47,7 @@ def transducer_of(lexicon: dict, folder: Path) -> Transducer:
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, PACKING_TOKENIZER])
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200)
 @given(st.lists(TEXTS, max_size=8))
 def test_any_text_gets_the_librarys_ids(name, texts):
     assert_encode_alike(*both(name), texts)
@@ -73,7 +73,6 @@ def test_a_tokenizer_of_another_family_is_cut_by_its_own_rules():
         Vocabulary(json.dumps(config))
 
 
-@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(90, 260) | st.integers(50_250, 50_260)), max_size=5))
 def test_any_ids_decode_as_in_the_library(lists):
     own, library = both(BYTE_TOKENIZER)
@@ -81,7 +80,6 @@ def test_any_ids_decode_as_in_the_library(lists):
     assert own.decode(pa.array(lists, pa.list_(pa.int64()))) == expected
 
 
-@settings(deadline=None)
 @given(
     st.dictionaries(st.text("ab\0", max_size=5), st.lists(st.integers(0, 2), max_size=3)),
     st.lists(st.text("abc\0", max_size=6)),

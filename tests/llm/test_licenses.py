@@ -56,7 +56,7 @@ def test_notices_are_reported_with_their_spans_and_edits(text, expected):
     assert [(n.label, text[n.start : n.end], n.edits) for n in notices] == expected
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(CHANGES, max_size=5))
 def test_seeds_miss_no_notice_within_the_allowed_edits(changes):
     text = WORDING

@@ -66,7 +66,7 @@ def assert_is_layout_of(layout: list, rows: list[tuple]) -> int:
     return len(filled)
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=400)
 @given(st.lists(st.integers(3, 12) | st.integers(1, CAPACITY), max_size=10))
 def test_the_reduction_never_costs_a_bin(items):
     fixed, remaining = reduce_by_dominance(np.bincount(items, minlength=CAPACITY + 1))
@@ -76,7 +76,6 @@ def test_the_reduction_never_costs_a_bin(items):
     assert len(bins_of(fixed)) + fewest_bins(tuple(left)) == fewest_bins(tuple(sorted(items)))
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(1, CAPACITY), max_size=60))
 def test_best_fit_on_the_histogram_equals_best_fit_item_by_item(items):
     loads = []
