@@ -1,14 +1,15 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Documents with equal n-gram sets are *copies*. Only their *original*, the least id, goes on.
-2. Originals are shuffled on their band hashes. Those that share none are done.
-3. The other originals, the *candidates*, are dealt into *blocks* of bounded size, so that those
-   that share band hashes mostly share a block.
+2. Originals are shuffled on their band hashes. Those that share none are done. So are those with
+   too many n-grams of their own to reach the threshold, which only a common passage has brought in.
+3. The others, the *candidates*, are dealt into *blocks* of bounded size, so that those that share
+   band hashes mostly share a block.
 4. A *tile* is one block, or the members of two blocks that share a band hash. Its task verifies the
    pairs with a common band on their full n-gram sets.
 
 A pair lies in exactly one tile, however many bands it shares. A huge bucket becomes many tiles,
-so none is capped and none meets in one task. Texts are read twice and only candidates' sets move.
+so none is capped and none meets in one task. Texts are read twice, for bands and for full sets.
 
 A group too large for one block would need quadratically many tiles, so its sets are first measured
 against a *pivot*, the n-grams that most of them have. Any two that are close enough to the pivot
@@ -157,23 +158,47 @@ class JaccardJoin:
         )
 
     @cached_property
-    def _candidates(self) -> DataFrame:
-        """Originals that share a band hash. Those with the same least partner share blocks."""
+    def _colliding(self) -> DataFrame:
+        """Originals that share a band hash, each with its ``home``, the least id that it meets."""
         entries = self._originals.select("id", F.explode("bands").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("id").alias("home"), F.count("*").alias("n"))
         # Stored, so that adaptive execution is free to split a hot bucket's side of the join.
         shared = checkpoint(buckets.where(F.col("n") > 1))
         homes = entries.join(shared, "bucket").groupBy("id").agg(F.min("home").alias("home"))
-        homed = self._originals.join(homes, "id").withColumn("clique", F.lit(None).cast("binary"))
-        return self._dealt(homed)
+        return checkpoint(self._originals.join(homes, "id"))
 
     @cached_property
-    def _ngrams(self) -> DataFrame:
-        texts = self._texts.join(broadcast_if_few(self._candidates.select("id")), "id", "left_semi")
+    def _colliding_sets(self) -> DataFrame:
+        texts = self._texts.join(broadcast_if_few(self._colliding.select("id")), "id", "left_semi")
         least_first = F.row_number().over(Window.partitionBy("id").orderBy("fingerprint"))
         sets = self._sketches(texts, with_ngrams=True).withColumn("repeat", least_first)
         return checkpoint(sets.where(F.col("repeat") == 1).select("id", "ngrams"))
 
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """No set's similarity can exceed the share of its n-grams that any other set has too."""
+        own_ngrams = (
+            self._colliding_sets.select("id", F.explode("ngrams").alias("ngram"))
+            .groupBy("ngram")
+            .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+            .where(F.col("holders") == 1)
+            .groupBy("id")
+            .agg(F.count("*").alias("own"))
+        )
+        at_most = (F.col("size") - F.zeroifnull("own")) / F.col("size")
+        return self._dealt(
+            self._colliding.join(own_ngrams, "id", "left")
+            .where(at_most >= self._settings.threshold)
+            .withColumn("clique", F.lit(None).cast("binary"))
+        )
+
+    @cached_property
+    def _ngrams(self) -> DataFrame:
+        """The candidates' sets, with the places that they were first dealt."""
+        ids = broadcast_if_few(self._candidates.select("id"))
+        places = self._candidates.select("id", "home", "blocks", "slot")
+        return self._colliding_sets.join(ids, "id", "left_semi").join(places, "id")
+
     def _dealt(self, candidates: DataFrame) -> DataFrame:
         """Deal each clique, and the other candidates of each home, into blocks of their own."""
         group = F.coalesce("clique", F.col("home").cast("string").cast("binary")).alias("group")
@@ -197,16 +222,16 @@ class JaccardJoin:
         is at least (p - m - m') / (p + e + e'). That reaches the threshold t if each set alone has
         m + t e below (1 - t) p / 2. So the choice of pivot affects the cost, and never the result.
         """
-        crowded = self._candidates.where(F.col("blocks") > 1)
-        if not crowded.count():
+        is_crowded = F.col("blocks") > 1
+        if not self._candidates.where(is_crowded).count():
             return self._candidates
-        sets = crowded.select("id", "home", "slot", "size").join(self._ngrams, "id")
+        sets = self._ngrams.where(is_crowded)
         first_blocks = sets.where(F.col("slot") == 0).groupBy("home")
         pivots = first_blocks.applyInArrow(_pivot, f"home {self._id_type}, pivot array<long>")
 
         threshold, whole = self._settings.threshold, F.size("pivot")
         shared = F.size(F.array_intersect("ngrams", "pivot"))
-        distance = whole - shared + threshold * (F.col("size") - shared)
+        distance = whole - shared + threshold * (F.size("ngrams") - shared)
         is_close = distance + _ROUNDING < (1 - threshold) * whole / 2
         cliques = look_up(sets, pivots, "home", "id").select(
             "id", F.when(is_close, F.unhex(F.sha2(F.to_json("pivot"), 256))).alias("clique")
@@ -232,7 +257,7 @@ class JaccardJoin:
             .select(F.explode("ids").alias("id"), "other")
             .union(candidates.where(F.isnull("clique")).select("id", "block"))
         )
-        members = self._ngrams.join(candidates, "id").join(visits, "id")
+        members = self._ngrams.select("id", "ngrams").join(candidates, "id").join(visits, "id")
         return members.select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),

@@ -114,23 +114,38 @@ def test_one_row_of_each_class_stays(spark, crowded_join, crowded_rows, monkeypa
     assert_same_rows(crowded_join.deduplicated(), expected)
 
 
-def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    base, tiles, compared = prose(1, 150), JaccardJoin._tiles, []
-    rows = [(no, edited(base, no, 1)) for no in range(20_000)]
-    strays = [(-1, edited(base, -1, 3)), (-2, edited(base, -2, 12))]
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """Gets the number of rows of each tile that a join verifies."""
+    tiles, sizes = JaccardJoin._tiles, []
 
     def note_tiles(join, candidates):
         grouped = tiles(join, candidates)
-        compared.extend(size for *_, size in grouped.count().collect())
+        sizes.extend(size for *_, size in grouped.count().collect())
         return grouped
 
     monkeypatch.setattr(JaccardJoin, "_tiles", note_tiles)
+    return sizes
+
+
+def test_documents_that_only_share_a_passage_are_never_compared(spark, tile_sizes):
+    own_words = [" ".join(f"own{no}x{word}" for word in range(30)) for no in range(5_000)]
+    rows = [(no, f"{prose(1, 100)} {own}") for no, own in enumerate(own_words)]
+    pairs = JaccardJoin(documents(spark, [*rows, (-1, f"{rows[7][1]} more")])).pairs()
+    assert_same_rows(pairs, [(-1, 7, 126 / 127)])
+    assert tile_sizes == [2]
+
+
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, tile_sizes):
+    base = prose(1, 150)
+    rows = [(no, edited(base, no, 1)) for no in range(20_000)]
+    strays = [(-1, edited(base, -1, 3)), (-2, edited(base, -2, 12))]
     found = JaccardJoin(documents(spark, strays + rows)).classes().toPandas().set_index("doc_id")
     near_stray = [no for no, text in rows if all_links([strays[0], (no, text)])]
     expected = Counter(near_stray) + Counter(dict.fromkeys(range(20_000), 19_999))
     assert found.n_links.to_dict() == {-2: 0, -1: len(near_stray), **expected}
     assert found.class_id.value_counts().to_dict() == {-1: 20_001, -2: 1}
-    assert sum(compared) < 3 * len(rows)
+    assert sum(tile_sizes) < 3 * len(rows)
 
 
 def test_an_empty_table_has_no_classes(spark):
