@@ -44,6 +44,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """The same rows, with their partitions settled now and their size unknown to the planner.
+
+    Nothing is stored: they stay in the JVM and are computed again by each use.
+    """
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.toJavaRDD(), plan.schema()), spark)
+
+
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table. Fails if ``path`` exists."""
     rows.write.partitionBy(*partition_by).parquet(path)
