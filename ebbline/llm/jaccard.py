@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import list_view, struct_array
 from ebbline.llm.components import connected_components
-from ebbline.llm.joins import broadcast_if_few, look_up
+from ebbline.llm.joins import broadcast_if_few, look_up, shuffle_partitions
 from ebbline.llm.minhash import Banding, fingerprints, ngram_sets, similarities
 from ebbline.llm.tasks import text_function, unpack
 from ebbline.operators.latest import latest_per_key
 from ebbline.sources.workspace import checkpoint
 
+_MIN_BLOCK_ROWS = 100
 _ROUNDING = 1e-6
 _SKETCH = "fingerprint binary, size long, bands array<long>"
 
@@ -200,11 +201,16 @@ class JaccardJoin:
         return self._colliding_sets.join(ids, "id", "left_semi").join(places, "id")
 
     def _dealt(self, candidates: DataFrame) -> DataFrame:
-        """Deal each clique, and the other candidates of each home, into blocks of their own."""
+        """Deal each clique, and the other candidates of each home, into blocks of their own.
+
+        Where candidates are few, blocks are smaller, so that one group still keeps all tasks busy.
+        """
         group = F.coalesce("clique", F.col("home").cast("string").cast("binary")).alias("group")
         kept = ["id", "copies", "size", "bands", "home", "clique"]
         rows = checkpoint(candidates.select(*kept, group))
-        share = F.col("size") / self._settings.block_ngrams + 1 / self._settings.block_rows
+        per_task = max(rows.count() / shuffle_partitions(rows), _MIN_BLOCK_ROWS)
+        block_rows = min(self._settings.block_rows, per_task)
+        share = F.col("size") / self._settings.block_ngrams + 1 / block_rows
         groups = rows.groupBy("group").agg(
             F.ceil(F.sum(share)).alias("blocks"),
             F.min("id").alias("first_id"),
