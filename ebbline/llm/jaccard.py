@@ -3,17 +3,8 @@
 1. Documents with equal n-gram sets are *copies*. Only their *original*, the least id, goes on.
 2. Originals are shuffled on their band hashes. Those that share none are done. So are those with
    too many n-grams of their own to reach the threshold, which only a common passage has brought in.
-3. The others, the *candidates*, are dealt into *blocks* of bounded size, so that those that share
-   band hashes mostly share a block.
-4. A *tile* is one block, or the members of two blocks that share a band hash. Its task verifies the
-   pairs with a common band on their full n-gram sets.
-
-A pair lies in exactly one tile, however many bands it shares. A huge bucket becomes many tiles,
-so none is capped and none meets in one task. Texts are read twice, for bands and for full sets.
-
-A group too large for one block would need quadratically many tiles, so its sets are first measured
-against a *pivot*, the n-grams that most of them have. Any two that are close enough to the pivot
-provably reach the threshold. They form a *clique*, whose links are counted without any tile.
+3. The others are *candidates*. Pairs with a common band are verified on their full n-gram sets, in
+   the bounded portions of :mod:`ebbline.llm.tiles`. Texts are thus read twice: for bands and sets.
 
 Words are compared exactly, and n-grams by 64-bit hashes. A null text is empty, and all texts
 without words are copies. Rows without an id take no part, and rows with the same id are one
@@ -23,21 +14,25 @@ document; should their texts differ, the least fingerprint decides. Other column
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import list_view, struct_array
+from ebbline.llm.arrays import struct_array
 from ebbline.llm.components import connected_components
-from ebbline.llm.joins import broadcast_if_few, look_up, shuffle_partitions
-from ebbline.llm.minhash import Banding, fingerprints, ngram_sets, similarities
+from ebbline.llm.joins import broadcast_if_few, look_up
+from ebbline.llm.minhash import Banding, fingerprints, ngram_sets
 from ebbline.llm.tasks import text_function, unpack
+from ebbline.llm.tiles import (
+    deal_into_blocks,
+    find_cliques,
+    group_into_tiles,
+    list_links,
+    tally_links,
+)
 from ebbline.operators.latest import latest_per_key
 from ebbline.sources.workspace import checkpoint
 
-_MIN_BLOCK_ROWS = 100
-_ROUNDING = 1e-6
 _SKETCH = "fingerprint binary, size long, bands array<long>"
 
 
@@ -84,13 +79,13 @@ class JaccardJoin:
         ``n_links`` counts the other documents that reach the threshold, copies included. A class is
         what such links connect, and is named by its least id.
         """
-        settings = self._settings
+        threshold = self._settings.threshold
         schema = f"id {self._id_type}, root {self._id_type}, n_links long"
         candidates = self._with_cliques()
         in_cliques = candidates.where(F.isnotnull("clique")).select(
             "id", "first_id", F.col("all_copies") - F.col("copies")
         )
-        in_tiles = self._tiles(candidates).applyInArrow(lambda t: _tally(t, settings), schema)
+        in_tiles = self._tiles(candidates).applyInArrow(lambda t: tally_links(t, threshold), schema)
         tallies = checkpoint(in_tiles.union(in_cliques))
         linked = checkpoint(
             tallies.groupBy("id").agg(F.min("root").alias("node"), F.sum("n_links").alias("links"))
@@ -117,9 +112,9 @@ class JaccardJoin:
 
         A group of near copies has quadratically many; :meth:`classes` only counts them.
         """
-        settings = self._settings
+        threshold, tiles = self._settings.threshold, self._tiles(self._candidates)
         schema = f"left_id {self._id_type}, right_id {self._id_type}, similarity double"
-        return self._tiles(self._candidates).applyInArrow(lambda t: _pairs(t, settings), schema)
+        return tiles.applyInArrow(lambda tile: list_links(tile, threshold), schema)
 
     def deduplicated(self) -> DataFrame:
         """The table with one row of each class, that of the least id. Rows without an id stay."""
@@ -194,81 +189,25 @@ class JaccardJoin:
         )
 
     @cached_property
-    def _ngrams(self) -> DataFrame:
+    def _sets(self) -> DataFrame:
         """The candidates' sets, with the places that they were first dealt."""
         ids = broadcast_if_few(self._candidates.select("id"))
         places = self._candidates.select("id", "home", "blocks", "slot")
         return self._colliding_sets.join(ids, "id", "left_semi").join(places, "id")
 
-    def _dealt(self, candidates: DataFrame) -> DataFrame:
-        """Deal each clique, and the other candidates of each home, into blocks of their own.
-
-        Where candidates are few, blocks are smaller, so that one group still keeps all tasks busy.
-        """
-        group = F.coalesce("clique", F.col("home").cast("string").cast("binary")).alias("group")
-        kept = ["id", "copies", "size", "bands", "home", "clique"]
-        rows = checkpoint(candidates.select(*kept, group))
-        per_task = max(rows.count() / shuffle_partitions(rows), _MIN_BLOCK_ROWS)
-        block_rows = min(self._settings.block_rows, per_task)
-        share = F.col("size") / self._settings.block_ngrams + 1 / block_rows
-        groups = rows.groupBy("group").agg(
-            F.ceil(F.sum(share)).alias("blocks"),
-            F.min("id").alias("first_id"),
-            F.sum("copies").alias("all_copies"),
-        )
-        slotted = look_up(rows, groups, "group", "id").withColumn(
-            "slot", F.pmod(F.xxhash64("id"), "blocks")
-        )
-        return checkpoint(slotted.withColumn("block", F.xxhash64("group", "slot")))
-
     def _with_cliques(self) -> DataFrame:
-        """The candidates, dealt anew if some are in cliques.
-
-        If two sets lack m and m' of a pivot's p n-grams and have e and e' others, their similarity
-        is at least (p - m - m') / (p + e + e'). That reaches the threshold t if each set alone has
-        m + t e below (1 - t) p / 2. So the choice of pivot affects the cost, and never the result.
-        """
+        """The candidates, dealt anew if any group is too large for one block."""
         is_crowded = F.col("blocks") > 1
         if not self._candidates.where(is_crowded).count():
             return self._candidates
-        sets = self._ngrams.where(is_crowded)
-        first_blocks = sets.where(F.col("slot") == 0).groupBy("home")
-        pivots = first_blocks.applyInArrow(_pivot, f"home {self._id_type}, pivot array<long>")
-
-        threshold, whole = self._settings.threshold, F.size("pivot")
-        shared = F.size(F.array_intersect("ngrams", "pivot"))
-        distance = whole - shared + threshold * (F.size("ngrams") - shared)
-        is_close = distance + _ROUNDING < (1 - threshold) * whole / 2
-        cliques = look_up(sets, pivots, "home", "id").select(
-            "id", F.when(is_close, F.unhex(F.sha2(F.to_json("pivot"), 256))).alias("clique")
-        )
+        cliques = find_cliques(self._sets.where(is_crowded), self._settings.threshold)
         return self._dealt(self._candidates.drop("clique").join(cliques, "id", "left"))
 
-    def _tiles(self, candidates: DataFrame) -> GroupedData:
-        """Each candidate's n-grams, grouped once for every block that it must be compared with."""
-        # Nothing is compared within a family: all the blocks of a clique, or any other one block.
-        family = F.coalesce("clique", F.col("block").cast("string").cast("binary")).alias("family")
-        cells = checkpoint(
-            candidates.select("id", "block", family, F.explode("bands").alias("bucket"))
-            .groupBy("bucket", "family", "block")
-            .agg(F.collect_list("id").alias("ids"))
-        )
-        others = cells.drop("ids").toDF("bucket", "other_family", "other")
-        visits = (
-            cells.join(others.drop("other").distinct(), "bucket")
-            .where(F.col("family") != F.col("other_family"))
-            .join(others, ["bucket", "other_family"])
-            .groupBy("block", "other")
-            .agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
-            .select(F.explode("ids").alias("id"), "other")
-            .union(candidates.where(F.isnull("clique")).select("id", "block"))
-        )
-        members = self._ngrams.select("id", "ngrams").join(candidates, "id").join(visits, "id")
-        return members.select(
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            *("block", "id", "copies", "bands", "ngrams"),
-        ).groupBy("low", "high")
+    def _dealt(self, candidates: DataFrame) -> DataFrame:
+        return deal_into_blocks(candidates, self._settings.block_rows, self._settings.block_ngrams)
+
+    def _tiles(self, dealt: DataFrame) -> GroupedData:
+        return group_into_tiles(dealt, self._sets)
 
     def _sketches(self, texts: DataFrame, with_ngrams: bool) -> DataFrame:
         n, banding = self._settings.ngram, self._settings.banding
@@ -284,49 +223,3 @@ class JaccardJoin:
 
         schema = f"{_SKETCH}, ngrams array<long>" if with_ngrams else _SKETCH
         return unpack(texts, ["id"], text_function(texts.sparkSession, sketch, schema)("text"))
-
-
-def _pivot(block: pa.Table) -> pa.Table:
-    ngrams, holders = np.unique(list_view(block["ngrams"].combine_chunks())[0], return_counts=True)
-    return pa.table({"home": block["home"][:1], "pivot": [ngrams[2 * holders > len(block)]]})
-
-
-def _verify(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tile's links: the rows at their two ends, and their similarities."""
-    blocks = tile["block"].to_numpy()
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    bands = list_view(tile["bands"].combine_chunks())[0].reshape(len(tile), -1)
-    wanted = (bands[left, None] == bands[right]).any(axis=2)
-    wanted &= (blocks[left, None] != blocks[right]) | (left[:, None] < right)
-    similarity = similarities(tile["ngrams"].combine_chunks(), left, right)
-    links = np.nonzero(wanted & (similarity >= threshold))
-    return left[links[0]], right[links[1]], similarity[links]
-
-
-def _pairs(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    tile = tile.sort_by("id")
-    left, right, similarity = _verify(tile, settings.threshold)
-    return pa.table(
-        {
-            "left_id": tile["id"].take(np.minimum(left, right)),
-            "right_id": tile["id"].take(np.maximum(left, right)),
-            "similarity": similarity,
-        }
-    )
-
-
-def _tally(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    """For each linked row: the least id that it reaches in the tile, and its partners' copies."""
-    tile = tile.sort_by("id")
-    left, right, _ = _verify(tile, settings.threshold)
-    rows, partners = np.concatenate([left, right]), np.concatenate([right, left])
-    n_links = np.bincount(rows, tile["copies"].to_numpy()[partners], len(tile)).astype(np.int64)
-    roots = np.arange(len(tile))
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, roots[rows], roots[partners])
-        roots = roots[roots]
-    linked = np.flatnonzero(n_links)
-    ids = tile["id"]
-    return pa.table(
-        {"id": ids.take(linked), "root": ids.take(roots[linked]), "n_links": n_links[linked]}
-    )
