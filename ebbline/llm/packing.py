@@ -21,9 +21,6 @@ from ebbline.sources.workspace import checkpoint
 
 SEQUENCE_LENGTH = 2048
 
-# A larger slice repeats more of its words, and each distinct word is merged once per slice.
-_SLICE_BYTES = 6 << 20
-
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -45,7 +42,7 @@ def cut_into_pieces(
         encode = load_vocabulary(vocabulary).encode
         for batch in batches:
             done = 0
-            for texts in text_slices(batch["text"], _SLICE_BYTES):
+            for texts in text_slices(batch["text"]):
                 values, offsets = list_view(encode(texts))
                 values = np.insert(values, offsets[1:], end_id).astype("<u4")
                 totals = np.diff(offsets) + 1
