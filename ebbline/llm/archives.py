@@ -22,7 +22,7 @@ from ebbline.llm.archive_files import BROKEN_GZIP, list_archives, make_new_folde
 from ebbline.llm.joins import look_up
 from ebbline.llm.tasks import SLICE_BYTES, map_batches
 from ebbline.llm.warc_format import digest, format_record, read_records, split_http
-from ebbline.sources.workspace import checkpoint
+from ebbline.sources.workspace import checkpoint, pinned
 
 # The profile by which WARC 1.1 says that a revisit had the same payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -220,7 +220,8 @@ def _map_files(
                 for rows in _portions(rows_of(file)):
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return map_batches(files.repartitionByRange(max(n_files, 1), "path"), run, schema)
+    # Spark would otherwise take the records to be as few as the files, and broadcast them.
+    return map_batches(pinned(files.repartitionByRange(max(n_files, 1), "path")), run, schema)
 
 
 def _portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:

@@ -11,7 +11,7 @@ import pytest
 from ebbline.llm.arc_format import ArcReader
 from ebbline.llm.archives import REVISIT_PROFILE, convert_arc_to_warc, read_warc
 from ebbline.llm.warc_format import format_record
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 OK = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 LARGE = bytes(range(250)) * 4
@@ -137,5 +137,11 @@ def test_reading_marks_altered_and_cut_records(spark, tmp_path):
     )
 
 
+def test_records_are_never_taken_to_be_small_enough_to_broadcast(spark, tmp_path):
+    (tmp_path / "one.warc.gz").write_bytes(format_record({}, b"", level=1))
+    records = read_warc(spark, str(tmp_path))
+    assert "Broadcast" not in physical_plan(records.join(records.select("url"), "url"))
+
+
 def test_an_empty_folder_gives_no_records(convert):
     assert convert({}) == ([], [])
