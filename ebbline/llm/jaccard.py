@@ -188,26 +188,24 @@ class JaccardJoin:
             .withColumn("clique", F.lit(None).cast("binary"))
         )
 
-    @cached_property
-    def _sets(self) -> DataFrame:
-        """The candidates' sets, with the places that they were first dealt."""
-        ids = broadcast_if_few(self._candidates.select("id"))
-        places = self._candidates.select("id", "home", "blocks", "slot")
-        return self._colliding_sets.join(ids, "id", "left_semi").join(places, "id")
+    def _sets_of(self, candidates: DataFrame) -> DataFrame:
+        ids = broadcast_if_few(candidates.select("id"))
+        return self._colliding_sets.join(ids, "id", "left_semi")
 
     def _with_cliques(self) -> DataFrame:
         """The candidates, dealt anew if any group is too large for one block."""
-        is_crowded = F.col("blocks") > 1
-        if not self._candidates.where(is_crowded).count():
+        crowded = self._candidates.where(F.col("blocks") > 1).select("id", "home", "slot")
+        if not crowded.count():
             return self._candidates
-        cliques = find_cliques(self._sets.where(is_crowded), self._settings.threshold)
+        sets = checkpoint(self._sets_of(crowded).join(crowded, "id"))
+        cliques = find_cliques(sets, self._settings.threshold)
         return self._dealt(self._candidates.drop("clique").join(cliques, "id", "left"))
 
     def _dealt(self, candidates: DataFrame) -> DataFrame:
         return deal_into_blocks(candidates, self._settings.block_rows, self._settings.block_ngrams)
 
     def _tiles(self, dealt: DataFrame) -> GroupedData:
-        return group_into_tiles(dealt, self._sets)
+        return group_into_tiles(dealt, self._sets_of(dealt))
 
     def _sketches(self, texts: DataFrame, with_ngrams: bool) -> DataFrame:
         n, banding = self._settings.ngram, self._settings.banding
