@@ -41,8 +41,11 @@ _INLINE = frozenset(
 )
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _BOXES = frozenset([PAGE, "article", "div", "header", "main", "section"])
+# Elements whose content is no part of the page's text.
+_UNREAD = "script style title textarea noscript template iframe".split()
 _IGNORED = frozenset(
     "html head body area base col embed img input link meta param source track wbr".split()
+    + _UNREAD
 )
 # The open elements that a start tag ends, besides a paragraph, which any block ends.
 _ENDS = {
@@ -57,14 +60,17 @@ _ENDS = {
 _INSIDE_PARAGRAPHS = _INLINE | {"button", "label", "select", "svg"}
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
+# As in SVG and XHTML. The slash that ends an unquoted address does not count.
+_CLOSES_ITSELF = r"""(?:[^<>]*["'\s])?/>"""
 # Every branch also accepts the end of the page, so that none has to backtrack.
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?"
-    r"|(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\b[^>]*>?|\Z)"
+    rf"|({'|'.join(_UNREAD)})(?=[\s/>])(?:{_CLOSES_ITSELF}|.*?(?:</\1\b[^>]*>?|\Z))"
     rf"|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -106,6 +112,13 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     return forest
 
 
+def _decode_references(text: str) -> str:
+    """Python refuses numbers of thousands of digits, and eight already exceed every code point."""
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(lambda match: f"&#{match[1].lstrip('0')[:8] or 0}", text)
+    return unescape(text)
+
+
 @lru_cache(maxsize=1 << 12)
 def _hint(attributes: str, is_heading: bool) -> str:
     """A heading's id only repeats its words, and to call it a header says nothing new."""
@@ -134,7 +147,7 @@ class _PageReader:
 
     def read(self, page: str) -> None:
         parts = _MARKUP.split(page)
-        self._run.append(unescape(parts[0]))
+        self._run.append(_decode_references(parts[0]))
         for slash, tag, attributes, text in zip(*(parts[first::5] for first in (2, 3, 4, 5))):
             if tag and (tag := tag.lower()) not in _IGNORED:
                 if tag == "br":
@@ -144,7 +157,7 @@ class _PageReader:
                 else:
                     self._start(tag, attributes)
             if text:
-                self._run.append(unescape(text))
+                self._run.append(_decode_references(text))
                 self._link_chars += len(text.strip()) if self._open_links else 0
         while self._open:
             self._close()

@@ -86,6 +86,11 @@ def test_message_passing_gives_the_marginals_of_enumeration():
         ('a<script>"</p><p>"</script>b<style>p{}</style><!-- <p>x -->c', ["abc"]),
         ("<a title='1>2' href=\"x>\">1 < 2 <3</a><hr>b</div>c", ["1 < 2 <3", "b", "c"]),
         ("<title>t</title><div>a<div/>b</div><textarea><p>x</textarea>c<!-- cut", ["a", "b", "c"]),
+        ('<svg><title/></svg><p>a<iframe src="x"/>b<script /></script>c', ["abc"]),
+        ("a<iframe src=//host/>fallback</iframe>b", ["ab"]),
+        pytest.param(
+            f"&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000}x", ["\ufffdA\ufffdx"], id="numbers"
+        ),
     ],
 )
 def test_markup_is_read_as_a_browser_would(page, blocks):
