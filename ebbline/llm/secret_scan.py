@@ -7,6 +7,7 @@ that itself holds a secret. Checksums, images and certificates therefore pass.
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,22 +32,27 @@ _PLAIN_PATTERNS = (
 # Key files inside JSON or source code have their line breaks escaped.
 _BREAK = r"(?:\s|\\[rn])"
 _ARMOR = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:[^-]|-(?!----))*)(-----END \1-----)?")
-_ARMOR_HEADER = re.compile(r"^[ \t]*[\w-]+: .*$", re.MULTILINE)
-_ARMOR_CHECKSUM = re.compile(r"^[ \t]*=[A-Za-z0-9+/]{4}[ \t\r]*$", re.MULTILINE)
+_ARMOR_BREAK = re.compile(r"\\{1,4}[rn]|</?(?:br|p|div) ?/?>")
+_ARMOR_HEADER = re.compile(r"^[^\w\n]*\w[\w-]*: .*$", re.MULTILINE)
+_ARMOR_CHECKSUM = re.compile(r"^[^\w\n=]*=[A-Za-z0-9+/]{4}[^\w\n]*$", re.MULTILINE)
+_ARMOR_RUN = re.compile(r"[A-Za-z0-9+/=]+")
 _ARMOR_CIPHER = re.compile(r"DEK-Info: [\w-]+,((?:[0-9A-Fa-f]{16}){1,2})\b")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
 _WRAPPED_BASE64 = re.compile(
     rf"(?<![A-Za-z0-9+/])((?:[A-Za-z0-9+/]{{60,76}}{_BREAK}{{1,16}})+)([A-Za-z0-9+/]*={{0,2}})"
 )
 _HEX = re.compile(r"(?:[0-9A-Fa-f]{2}){16,}")
-_TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{10,}(?:\.[\w-]*){2,4}", re.ASCII)
-_BASIC_LOGIN = re.compile(r"\bBasic ([A-Za-z0-9+/]{8,}={0,2})", re.ASCII)
+_DOTTED = re.compile(r"(?<![\w-])[\w-]{12,}(?:\.[\w-]*){2,}", re.ASCII)
+# In base64, an opening brace and then a quote or white space.
+_JSON_OPENING = re.compile(r"ey[AI-L]|ew[0ko]")
+_BASIC_LOGIN = re.compile(r"\b(?i:basic) ([A-Za-z0-9+/]{8,}={0,2})", re.ASCII)
 _LOGIN = re.compile(rb"[\w.@+\\-]{2,}:[!-~]{3,}")
 _TEXT = re.compile(rb"[\t\n\r -~]+")
 
 # Whatever any pattern above reports contains a match of this one, which Arrow runs in bulk.
 _WORTH_A_LOOK = (
-    rf"(?i:{_ASSIGNED})|AKIA|-----BEGIN |Basic |[A-Za-z0-9+/_-]{{24}}|e[wy][\w-]{{10,}}\.[\w-]*\."
+    rf"(?i:{_ASSIGNED}|basic [a-z0-9+/]{{8}})|AKIA|-----BEGIN |[A-Za-z0-9+/_-]{{24}}"
+    r"|e[wy][\w-]{10,}\.[\w-]*\."
 )
 _MAX_ENCODINGS = 3
 
@@ -104,7 +110,9 @@ def find_secrets(text: str, encodings: int = _MAX_ENCODINGS) -> list[Secret]:
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= shortest
     ]
-    confirmed = [*_armored_keys(text), *_tokens(text), *_encoded_runs(text, encodings)]
+    confirmed = chain(
+        _armored_keys(text), _tokens(text), _logins(text), _encoded_runs(text, encodings)
+    )
     covered = 0
     for kind, start, end in sorted(confirmed, key=lambda span: (span[1], -span[2])):
         if start >= covered:
@@ -131,23 +139,41 @@ def _redacted(text: str, placeholder: str) -> str | None:
 def _armored_keys(text: str) -> Iterator[tuple[str, int, int]]:
     """Blocks between BEGIN and END lines. Their content decides, and not their label."""
     for block in _ARMOR.finditer(text):
-        content = block[2].replace("\\r", "").replace("\\n", "\n")
+        content = _ARMOR_BREAK.sub("\n", block[2].replace("\\/", "/"))
         body = _ARMOR_CHECKSUM.sub("", _ARMOR_HEADER.sub("", content))
-        data = decode_base64("".join(body.split()))
         cipher = _ARMOR_CIPHER.search(content)
-        if kind := private_key_kind(data):
-            yield kind, *block.span()
-        elif cipher and data and len(data) % (len(cipher[1]) // 2) == 0:
-            yield "encrypted_key", *block.span()
+        readings = ["".join(body.split())]
+        # Without an END line, the prose that follows could pass for part of the key.
+        if block[3]:
+            readings.append(_without_line_marks(body))
+        for data in map(decode_base64, readings):
+            if kind := private_key_kind(data):
+                yield kind, *block.span()
+            elif cipher and data and len(data) % (len(cipher[1]) // 2) == 0:
+                yield "encrypted_key", *block.span()
+
+
+def _without_line_marks(body: str) -> str:
+    """The base64 of lines that were commented out, quoted in mail, or joined as string literals."""
+    return "".join(run for run in _ARMOR_RUN.findall(body) if len(run) > 3 or run.strip("+/"))
 
 
 def _tokens(text: str) -> Iterator[tuple[str, int, int]]:
-    for match in _TOKEN.finditer(text):
-        parts = match[0].split(".")
-        for token in (parts[:3], parts):
-            if kind := token_kind(token):
-                yield kind, match.start(), match.start() + len(".".join(token))
-                break
+    """A header may begin in any part between dots, also after a prefix such as ``Bearer%20``."""
+    for match in _DOTTED.finditer(text):
+        parts, part_start = match[0].split("."), match.start()
+        for at, part in enumerate(parts):
+            if opening := _JSON_OPENING.search(part):
+                start = part_start + opening.start()
+                following = [part[opening.start() :], *parts[at + 1 : at + 5]]
+                for token in (following[:3], following):
+                    if kind := token_kind(token):
+                        yield kind, start, start + len(".".join(token))
+                        break
+            part_start += len(part) + 1
+
+
+def _logins(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _BASIC_LOGIN.finditer(text):
         if len(match[1]) % 4 == 0 and _LOGIN.fullmatch(decode_base64(match[1])):
             yield "basic_auth", *match.span(1)

@@ -94,7 +94,11 @@ LOOK_ALIKES = [
     token({"alg": ["HS256"]}, 20, 32),
     b64(b"An ordinary sentence that happens to be encoded."),
     "Basic principles",
+    "some basic understanding of eyewitnessreports.example.org",
+    armored(NOISE).replace("\n", "\n# "),
 ]
+# What stands between the lines of a key in comments, mail, source code, web pages and nested JSON.
+LINE_MARKS = ["\n# ", "\n// ", "\n * ", "\r\n> > ", '\\n" +\n  "', "',\n'", "<br/>\n", "\\\\n"]
 
 
 def confirmed_in(text: str) -> list[tuple[str, str]]:
@@ -120,6 +124,29 @@ def test_what_parses_as_a_secret_is_reported_with_its_span(kind, secret):
     assert confirmed_in(f"Voilà 😀 {secret}. More text") == [(kind, secret)]
 
 
+@pytest.mark.parametrize("mark", LINE_MARKS)
+def test_keys_are_found_whatever_marks_their_lines(mark):
+    blocks = [(kind, text) for kind, text in CONFIRMED if text.startswith("-----BEGIN")]
+    described = armored(KEYS["pgp_key"], headers="Comment: made up\n\n")
+    for kind, block in [*blocks, ("pgp_key", described.replace("-----END", "=AbCd\n-----END"))]:
+        marked = block.replace("\n", mark)
+        for secret in (marked, marked.replace("/", "\\/")):
+            assert confirmed_in(f"Before{mark}{secret}{mark}after") == [(kind, secret)]
+
+
+def test_the_prose_after_an_unended_key_is_no_part_of_it():
+    key = KEYS["openssh_key"]
+    unended = armored(key + b"\0" * (-len(key) % 3)).partition("\n-----END")[0]
+    [(kind, secret)] = confirmed_in(f"{unended}, more text.")
+    assert kind == "openssh_key" and unended.endswith(secret)
+
+
+@pytest.mark.parametrize("prefix", ["Bearer%20", "key_", "eyewitnessreport.", f"{SIGNED}."])
+def test_tokens_are_found_after_a_prefix(prefix):
+    text = f"{prefix}{SIGNED}.html"
+    assert confirmed_in(text) == [("jwt", SIGNED)] * text.count(SIGNED)
+
+
 @pytest.mark.parametrize("text", LOOK_ALIKES, ids=range(len(LOOK_ALIKES)))
 def test_what_only_looks_like_a_secret_is_not(text):
     assert find_secrets(f"See {text} here") == []
@@ -132,7 +159,8 @@ def test_damaged_keys_never_raise(key, at, junk):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "-----BEGIN A-----", "eyJhbGciOiJIUz", "A" * 64 + "\n", "token "]
+    "unit",
+    ["a", "-----BEGIN A-----", "eyJhbGciOiJIUz", "eyJhbGciOiJIUz.", "A" * 64 + "\n", "token "],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
@@ -141,7 +169,7 @@ def test_hostile_texts_take_linear_time(unit):
 
 
 def test_the_bulk_prefilter_hides_no_secret(spark):
-    texts = [*(secret for _, secret in CONFIRMED), f"Authorization: Basic {b64(b'ann:made-up')}"]
+    texts = [*(secret for _, secret in CONFIRMED), f"authorization: basic {b64(b'ann:made-up')}"]
     scanned = scan_secrets(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [list(map(tuple, row.secrets)) for row in scanned] == list(map(find_secrets, texts))
     assert scanned[-1].secrets[0].kind == "basic_auth"
