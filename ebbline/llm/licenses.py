@@ -159,6 +159,7 @@ class _Wording:
         self._label, self._max_edits = label, max_edits
         self._text = " ".join(words).encode().translate(_FOLD).decode()
         self._exact_words = {word.lower() for word in words if word.isupper()}
+        self._pairs = [self._text[at : at + 2] for at in range(len(self._text) - 1)]
         self._patterns = [
             regex.compile(f" ((?:{regex.escape(self._text)}){{e<={edits}}}) ")
             for edits in range(max_edits + 1)
@@ -174,8 +175,11 @@ class _Wording:
         """The whole words around ``start`` that match with the fewest edits, if any do."""
         reach = self._max_edits + 1
         window = max(start - reach, 0), start + len(self._text) + reach
-        for edits, pattern in enumerate(self._patterns):
-            match = pattern.search(line, *window)
+        around = line[slice(*window)]
+        # An edit breaks at most two pairs of neighbouring characters, which rules most seeds out.
+        broken = sum(pair not in around for pair in self._pairs)
+        for edits in range((broken + 1) // 2, self._max_edits + 1):
+            match = self._patterns[edits].search(line, *window)
             if match and self._exact_words <= set(match[1].split()):
                 return Notice(self._label, *match.span(1), edits, 1 - edits / len(self._text))
         return None
