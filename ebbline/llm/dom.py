@@ -72,6 +72,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes that style an element, hide it on some screens only, or name the story's topic.
+_SAYS_NO_ROLE = re.compile(
+    r"(?<![\w:-])(?:overflow-|category-|tag-|hidden-(?:xs|sm|md|lg|xl|print)\b|\w+:)[\w:-]*"
+)
+# A name that runs its role together with a place or a shape, as "topnav" and "adbox" do.
+_COMPOUND = re.compile(
+    r"(?:top|bottom|left|right|main|page|site|user|reader)?(.*?)"
+    r"(?:area|bar|block|box|container|links|list|slot|unit|wrap|wrapper)?"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -125,8 +134,10 @@ def _hint(attributes: str, is_heading: bool) -> str:
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "role", "itemprop") or name == "id" and not is_heading:
-            words.update(word.lower() for word in _NAME_WORD.findall(value))
+        is_title = name == "id" or name == "aria-label" and len(value.split()) <= 2
+        if name in ("class", "role", "itemprop") or is_title and not is_heading:
+            for word in map(str.lower, _NAME_WORD.findall(_SAYS_NO_ROLE.sub("", value))):
+                words |= {word, _COMPOUND.fullmatch(word)[1]}
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return "hidden"
     words -= {"header"} if is_heading else set()
@@ -134,7 +145,7 @@ def _hint(attributes: str, is_heading: bool) -> str:
 
 
 class _PageReader:
-    _may_hint = re.compile("class|id|role|itemprop|style", re.IGNORECASE).search
+    _may_hint = re.compile("class|id|role|itemprop|style|aria-label", re.IGNORECASE).search
 
     def __init__(self, forest: Forest):
         self._forest = forest

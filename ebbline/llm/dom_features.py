@@ -60,6 +60,7 @@ class PageFeatures:
         self._link_chars = np.array(forest.link_chars)
         self.is_text = self._chars > 0
         self._kinds[self._are_lines()] = _KINDS.index("line")
+        self._kinds[self._are_subheads()] = _KINDS.index("heading")
 
     def below(self, amounts: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree, itself included."""
@@ -126,6 +127,11 @@ class PageFeatures:
         siblings = np.bincount(self.parents[single], minlength=len(single))[self.parents]
         return is_bare | (single & (siblings >= 3))
 
+    def _are_subheads(self) -> np.ndarray:
+        """Headers inside an article that hold a heading and nothing else."""
+        one_heading = (self.below(self.is_text) == 1) & (self.below(self._is("heading")) == 1)
+        return self._is("header") & one_heading & (self.above(self._is("article")) > 0)
+
     def _is_named(self, *hints: str) -> np.ndarray:
         return np.isin(list(_HINT_NUMBERS), hints)[self._hints]
 

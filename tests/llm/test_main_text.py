@@ -53,6 +53,14 @@ PAGES = {
     "site name as h1": "<header><h1>j</h1></header><nav><a>j</a></nav><article><p>KK</p></article>",
     "links and headings": """<article><h1>K</h1><p>KK<p><a>K K</a>
         <h2 id="related-work" class="section-header">K</h2><p>KK</article>""",
+    "styling classes": """<nav><a>j</a></nav><div class="overflow-hidden category-social"><h2>K</h2>
+        <p>KK</p><p class="hidden-print md:hidden">KK</p><p class="hidden">jj</p></div>""",
+    "names run together": """<div class="topnav"><a>j</a></div><div class="maincontent"><h1>K</h1>
+        <p>KK</p><div class="adbox">jj</div><p>KK</p></div><div class="usercomments">jj</div>""",
+    "labelled regions": """<main><h1>K</h1><p>KK</p><div aria-label="Advertisement"><p>jj</p></div>
+        <p>KK</p><section aria-label="Comments"><p>jj</p></section></main>""",
+    "section headers": """<article><h1>K</h1><section><header><h2>K K</h2></header><p>KK</p>
+        </section><section><header><h2>K</h2></header><p>KK</p></section></article>""",
     "bare": "<h1>K</h1><p>KK</p><p>K K</p>",
     "bare with furniture": "<nav><a>j</a></nav><h1>K</h1><p>KK</p><p>K</p><footer>j j</footer>",
     "no markup": "K K K",
