@@ -21,7 +21,7 @@ from ebbline.llm.arc_format import FILE_DESCRIPTION, ArcReader, ArcRecord
 from ebbline.llm.archive_files import BROKEN_GZIP, list_archives, make_new_folder, reading, writing
 from ebbline.llm.joins import look_up
 from ebbline.llm.tasks import SLICE_BYTES, map_batches
-from ebbline.llm.warc_format import digest, format_record, read_records, split_http
+from ebbline.llm.warc_format import contradicts, digest, format_record, read_records, split_http
 from ebbline.sources.workspace import checkpoint, pinned
 
 # The profile by which WARC 1.1 says that a revisit had the same payload.
@@ -151,9 +151,7 @@ def _record_row(fields: dict[str, str], block: bytes) -> tuple:
     is_http = fields.get("content-type", "").startswith("application/http")
     headers, payload = split_http(block) if is_http else (b"", block)
     stated = fields.get("warc-block-digest", "")
-    is_intact = fields.get("content-length") == str(len(block)) and (
-        not stated.startswith("sha1:") or stated == digest(block)
-    )
+    is_intact = fields.get("content-length") == str(len(block)) and not contradicts(stated, block)
     named = ("record-id", "type", "target-uri", "date", "refers-to", "payload-digest")
     values = [fields.get(f"warc-{name}") for name in named]
     return *values, is_intact, headers.decode("latin-1"), payload

@@ -26,6 +26,15 @@ def digest(content: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
 
 
+def contradicts(stated: str, content: bytes) -> bool:
+    """Whether a field states another SHA-1 than the content's. Writers use base 32 or hex."""
+    algorithm, _, value = stated.lower().partition(":")
+    if algorithm != "sha1":
+        return False
+    actual = hashlib.sha1(content).digest()
+    return value not in (actual.hex(), base64.b32encode(actual).decode().lower())
+
+
 def format_record(fields: Mapping[str, str | None], block: bytes, level: int) -> bytes:
     """A record with the fields that have a value, its block's digest and its length.
 

@@ -137,6 +137,14 @@ def test_reading_marks_altered_and_cut_records(spark, tmp_path):
     )
 
 
+def test_digests_in_hex_are_checked_too(spark, tmp_path):
+    stated = hashlib.sha1(b"content").hexdigest()
+    head = f"WARC/1.0\r\nWARC-Block-Digest: sha1:{stated}\r\nContent-Length: 7\r\n\r\n".encode()
+    (tmp_path / "hex.warc").write_bytes(head + b"content\r\n\r\n" + head + b"CONTENT\r\n\r\n")
+    records = read_warc(spark, str(tmp_path)).select("payload", "is_intact")
+    assert_same_rows(records, [(b"content", True), (b"CONTENT", False)])
+
+
 def test_records_are_never_taken_to_be_small_enough_to_broadcast(spark, tmp_path):
     (tmp_path / "one.warc.gz").write_bytes(format_record({}, b"", level=1))
     records = read_warc(spark, str(tmp_path))
