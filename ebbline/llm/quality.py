@@ -28,15 +28,13 @@ from ebbline.llm.arrays import (
     row_sums,
     struct_array,
 )
+from ebbline.llm.joins import MAX_BROADCAST_IDS
 from ebbline.llm.tasks import map_batches, readable, text_function, text_slices, unpack
 from ebbline.llm.words import Words, hash_ngrams, split_words
 from ebbline.sources.workspace import checkpoint
 
 SYMBOLS = "#*$%&|<>"
 
-# No more texts than this can each exceed one part in so many of the corpus, so they are broadcast.
-_MAX_COMMON_TEXTS = 1_000_000
-
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICT = "".join(f"{name} long, " for name in _MEASURES) + (
     "base_failed boolean, kept boolean, score double"
@@ -75,22 +73,15 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """For each hash bucket, the log of its probability in ``trusted`` over that in ``corpus``.
 
-    Every row of both is counted, but a text whose copies make up over a millionth of the corpus
-    only once. Otherwise a good text would look like junk for being copied, and all its copies go.
+    In both, each distinct text counts once, whatever their size and its number of copies.
+    Otherwise a good text would look like junk for being copied, and all its copies go.
     ``prior_count`` is added to a bucket's trusted count and to the count that the corpus would
     predict, so rare n-grams say little. Without any trusted words all ratios are 0, and only the
     plain rules reject.
     """
-    text = readable(text_col).alias("text")
-    tables = [docs.select(text, F.xxhash64(text_col).alias("key")) for docs in (corpus, trusted)]
-    many = max(corpus.count() // _MAX_COMMON_TEXTS, 1)
-    common = checkpoint(tables[0].groupBy("key").count().where(F.col("count") > many))
-
-    def without_copies(texts: DataFrame) -> DataFrame:
-        once = texts.join(F.broadcast(common), "key", "left_semi").distinct()
-        return texts.join(F.broadcast(common), "key", "left_anti").union(once).select("text")
-
-    raw, seen = (_count_ngrams(without_copies(texts), buckets) for texts in tables)
+    raw, seen = (
+        _count_ngrams(_distinct_texts(docs, text_col), buckets) for docs in (corpus, trusted)
+    )
     expected = raw * (seen.sum() / max(raw.sum(), 1))
     return np.log((seen + prior_count) / (expected + prior_count))
 
@@ -140,6 +131,19 @@ def _verdict(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRules, text_
     return text_function(docs.sparkSession, assess, _VERDICT)(text_col)
 
 
+def _distinct_texts(docs: DataFrame, text_col: str) -> DataFrame:
+    """Each text once. If the repeated ones' keys can be broadcast, no other text is shuffled.
+
+    A task drops its own copies before the shuffle, so even a hot text leaves it only once.
+    """
+    texts = docs.select(readable(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
+    repeated = checkpoint(texts.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    if repeated.count() > MAX_BROADCAST_IDS:
+        return texts.distinct().select("text")
+    once = texts.join(F.broadcast(repeated), "key", "left_semi").distinct()
+    return texts.join(F.broadcast(repeated), "key", "left_anti").union(once).select("text")
+
+
 def _count_ngrams(texts: DataFrame, buckets: int) -> np.ndarray:
     """Each task sends its sums once, so no more than ``buckets`` rows come from any or all."""
 

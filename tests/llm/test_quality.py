@@ -79,3 +79,22 @@ def test_a_good_text_is_not_rejected_for_having_many_copies(spark):
     docs = documents(spark, good + [(100 + no, good[-1][1]) for no in range(500)])
     ratios = fit_log_ratios(docs, documents(spark, good[:15]), prior_count=1)
     assert keep_quality(docs, ratios).count() == 530
+
+
+def test_copies_count_once_however_many_rows_the_corpus_has(spark):
+    texts = [(no, prose(no, 50)) for no in range(6)]
+    trusted = documents(spark, texts[:2])
+    blanks = spark.range(2_000_000).selectExpr("'' AS text")
+    large = documents(spark, texts + texts[3:] + texts[5:]).select("text").union(blanks)
+    expected = fit_log_ratios(documents(spark, texts), trusted)
+    assert np.array_equal(fit_log_ratios(large, trusted), expected)
+
+
+def test_broadcast_and_shuffle_both_count_each_text_once(spark, monkeypatch):
+    texts = [(0, None), *((no, prose(no, 50)) for no in range(1, 8))]
+    expected = fit_log_ratios(documents(spark, texts[:6]), documents(spark, texts[4:]))
+    corpus = documents(spark, texts[:6] + texts[:3] + [texts[5]] * 300)
+    trusted = documents(spark, texts[4:] + texts[5:])
+    assert np.array_equal(fit_log_ratios(corpus, trusted), expected)
+    monkeypatch.setattr("ebbline.llm.quality.MAX_BROADCAST_IDS", 0)
+    assert np.array_equal(fit_log_ratios(corpus, trusted), expected)
