@@ -68,6 +68,31 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, barred: np.ndarray
     return Hits(rows, best[rows, ranks], scores[rows, ranks], n_scored)
 
 
+def search_wide_block(
+    queries: np.ndarray, candidates: np.ndarray, barred: np.ndarray, k: int
+) -> Hits:
+    """As :func:`search_block`, for scores that may exceed 64 bits: they are Python integers.
+
+    Floating-point products bound each score on both sides, and a candidate is scored unless ``k``
+    others are sure to beat it.
+    """
+    rounded = candidates.astype(float)
+    norms, numbers = np.linalg.norm(rounded, axis=1), np.arange(len(candidates))
+    rows, found, scores, n_scored = [], [], [], 0
+    for row, query in enumerate(queries.astype(float)):
+        alive = numbers[numbers != barred[row]]
+        if len(alive) > k:
+            near, error = (rounded @ query)[alive], _SLACK * np.linalg.norm(query) * norms[alive]
+            alive = alive[near + error >= np.partition(near - error, -k)[-k]]
+        exact = candidates[alive].astype(object) @ queries[row].astype(object)
+        best = np.argsort(-exact, kind="stable")[:k]
+        rows.extend([row] * len(best))
+        found.extend(alive[best])
+        scores.extend(exact[best])
+        n_scored += len(alive)
+    return Hits(np.array(rows, int), np.array(found, int), np.array(scores, object), n_scored)
+
+
 def _survivors(
     levels: list[tuple[np.ndarray, np.ndarray]], alive: np.ndarray, to_beat: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

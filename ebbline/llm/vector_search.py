@@ -1,10 +1,12 @@
 """Exact top-k search by integer inner product, for query sets too large to broadcast.
 
 Queries and candidates are each dealt into blocks by a hash of their ids, so copies of one vector
-spread evenly. A task searches one pair of blocks and returns at most k rows per query.
+spread evenly. A task searches one pair of blocks and returns at most 2k rows per query: the best
+of the ordinary candidates, and of those so large that their scores need more than 64 bits.
 """
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import list_view
-from ebbline.llm.segment_bounds import search_block
+from ebbline.llm.segment_bounds import search_block, search_wide_block
 from ebbline.llm.tasks import ship_package
 
 # Below this squared norm, no inner product can overflow 64 bits.
 _MAX_SQUARED_NORM = 9.2e18
+_CARRY = pa.decimal128(38, 0)
 
 
 def quantize(
@@ -25,13 +28,13 @@ def quantize(
 ) -> DataFrame:
     """Each id with its vector's components x turned into the integers floor(``scale`` * x).
 
-    Vectors that are null, hold a null or non-finite component, or are too large for their scores
-    to fit 64 bits are left out. Other columns are ignored.
+    Vectors that are null, or hold a component that is null, not finite or has no such integer in
+    64 bits, are left out. Other columns are ignored.
     """
     scaled = F.transform(vector_col, lambda x: x.cast("double") * scale)
-    # A null component makes the sum null, and NaN compares as greater than any number.
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return vectors.where(squared_norm < _MAX_SQUARED_NORM).select(
+    # A null component makes the test null, and NaN compares as greater than any number.
+    fits = F.forall(scaled, lambda x: (x >= -(2.0**63)) & (x < 2.0**63))
+    return vectors.where(fits).select(
         id_col, F.transform(scaled, lambda x: F.floor(x)).alias(vector_col)
     )
 
@@ -50,6 +53,9 @@ def top_inner_products(
     the smaller id. A shorter vector is filled up with zeros. Rows without an id take no part, and
     rows with the same id count once, with the least vector. With fewer than ``k`` candidates all
     are returned. A block holds about ``block_values`` components.
+
+    Ranks follow the exact inner products, however large. ``score`` is null where it does not fit
+    64 bits.
     """
     spark = queries.sparkSession
     sides = [
@@ -75,10 +81,16 @@ def top_inner_products(
     ship_package(spark)
     id_type = dict(tiles.dtypes)["id"]
     hits = tiles.groupBy("row", "column").applyInArrow(
-        lambda tile: _search_tile(tile, k), f"query_id {id_type}, id {id_type}, score long"
+        lambda tile: _search_tile(tile, k),
+        f"query_id {id_type}, id {id_type}, carry decimal(38, 0), rest long",
+    )
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("carry"), F.desc("rest"), "id")
+    ranked = hits.select(
+        "query_id",
+        F.row_number().over(best_first).alias("rank"),
+        F.col("id").alias(id_col),
+        F.when(F.col("carry") == 0, F.col("rest")).alias("score"),
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = hits.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
     return ranked.where(F.col("rank") <= k)
 
 
@@ -90,13 +102,26 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = values
 
     is_query = tile["is_query"].to_numpy()
-    query_ids, ids = tile["id"].filter(is_query), tile["id"].filter(~is_query)
-    own_rows = pc.index_in(query_ids, ids.combine_chunks()).fill_null(-1).to_numpy()
-    hits = search_block(vectors[is_query], vectors[~is_query], own_rows, k)
-    return pa.table(
-        {
-            "query_id": query_ids.take(hits.queries),
-            "id": ids.take(hits.candidates),
-            "score": hits.scores,
-        }
+    is_wide = np.square(vectors, dtype=float).sum(axis=1) >= _MAX_SQUARED_NORM
+
+    def search(asked: np.ndarray, offered: np.ndarray, wide: bool) -> pa.Table:
+        query_ids, ids = tile["id"].filter(asked), tile["id"].filter(offered)
+        own_rows = pc.index_in(query_ids, ids.combine_chunks()).fill_null(-1).to_numpy()
+        search_pairs = search_wide_block if wide else search_block
+        hits = search_pairs(vectors[asked], vectors[offered], own_rows, k)
+        pairs = {"query_id": query_ids.take(hits.queries), "id": ids.take(hits.candidates)}
+        return pa.table(pairs | _split_scores(hits.scores))
+
+    kinds = [(is_wide == wide, wide) for wide in np.unique(is_wide)]
+    return pa.concat_tables(
+        search(is_query & left, ~is_query & right, left_wide or right_wide)
+        for (left, left_wide), (right, right_wide) in product(kinds, kinds)
     )
+
+
+def _split_scores(scores: np.ndarray) -> dict[str, pa.Array]:
+    """Each score as ``carry`` * 2**64 + ``rest``, so that one that fits 64 bits has no carry."""
+    if scores.dtype != object:
+        return {"carry": pa.repeat(pa.scalar(0, _CARRY), len(scores)), "rest": pa.array(scores)}
+    carry = (scores + 2**63) // 2**64
+    return {"carry": pa.array(carry, _CARRY), "rest": pa.array(scores - carry * 2**64, pa.int64())}

@@ -78,3 +78,31 @@ def test_unusable_vectors_take_no_part(spark, make_corpus, size):
     queries = {no: vector for no, vector in integers.items() if no % 100 == 0}
     found = nearest_vectors(spark, make_corpus(embeddings=rows))
     assert_same_rows(found, best_of_all(queries, integers, 10))
+
+
+def test_a_vector_with_a_huge_norm_is_both_query_and_candidate(spark, make_corpus):
+    rows = [(0, [0.5, 0.25]), (1, [0.25, 0.5]), (100, [4e6, 1.0]), (2, [0.0, -(2.0**53)])]
+    found = nearest_vectors(spark, make_corpus(embeddings=rows))
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 1, 100, 512 * 4_096_000_000 + 256 * 1024),
+        (0, 2, 1, 2 * 512 * 256),
+        (0, 3, 2, None),
+        (100, 1, 0, 512 * 4_096_000_000 + 256 * 1024),
+        (100, 2, 1, 256 * 4_096_000_000 + 512 * 1024),
+        (100, 3, 2, None),
+    ]
+
+
+@pytest.mark.parametrize("k", [2, 200])
+def test_scores_beyond_64_bits_are_null_but_ranked_exactly(spark, k):
+    random = np.random.default_rng(4)
+    scales = random.choice([1, 2**31, 2**61], (120, 1))
+    mixed = random.integers(-2, 3, (120, 3)) * scales + random.integers(-1, 2, (120, 3))
+    edges = [[1, 1], [2**63 - 1], [2**63 - 1, 1], [-(2**63)], [-(2**63), -1], []]
+    numbered = dict(enumerate(mixed.tolist() + edges))
+    rows = literal_table(spark, numbered.items(), "vec_id long, embedding array<long>")
+    found = top_inner_products(rows, rows, k=k, block_values=100 * k)
+    assert sorted(map(tuple, found.collect())) == [
+        (*hit, score if -(2**63) <= score < 2**63 else None)
+        for *hit, score in best_of_all(numbered, numbered, k)
+    ]
