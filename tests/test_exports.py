@@ -1,5 +1,7 @@
 """Reading folders of CSV exports. The damaged lines are made up for the tests."""
 
+import gzip
+
 from ebbline.operators.lines import malformed_lines, well_formed_records
 from ebbline.plans.ingestion import load_exports
 from ebbline.plans.study import study_records
@@ -108,3 +110,30 @@ def test_the_study_splits_alike_however_the_files_are_cut(spark, tmp_path):
     assert in_blocks.rdd.getNumPartitions() > 4 * whole.rdd.getNumPartitions()
     assert_same_rows(in_blocks, whole)
     assert 140 < whole.where("side = 'test'").count() < 220
+
+
+def test_hidden_exports_are_read_where_they_lie(spark, tmp_path):
+    (tmp_path / "_late.csv").write_text("old\n" * 400)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        lines = read_export_lines(spark, str(tmp_path))
+    # A copy would still hold the old lines.
+    (tmp_path / "_late.csv").write_text("new\n" * 400)
+    assert lines.rdd.getNumPartitions() > 4
+    assert_same_rows(lines, [(no, "_late.csv", no, "new") for no in range(1, 401)])
+
+
+def test_hidden_parts_keep_their_order_on_any_file_system(spark, tmp_path):
+    parts = tmp_path / "file_name=a.csv"
+    names = [".1 100%25+[x].csv", "2", "_3 ${user.name}#?.CSV", "_4.gz", "_5.GZ", "part-6.GZ"]
+    parts.mkdir()
+    for name in names:
+        content = f"{HEADER}\n{name}\n".encode()
+        (parts / name).write_bytes(gzip.compress(content) if ".gz" in name.lower() else content)
+    expected = [(no, "a.csv", no, line) for no, line in enumerate([HEADER, *names], start=1)]
+
+    # Without the cache, tasks must open each file system anew, as on a cluster.
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.impl.disable.cache", "true")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.parts.link./in", tmp_path.as_uri())
+    for folder in str(tmp_path), "viewfs://parts/in":
+        assert_same_rows(read_export_lines(session, folder), expected)
