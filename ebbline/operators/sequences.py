@@ -1,15 +1,19 @@
 """Neighbours and ranks in customers' histories, also for a customer who holds most of the rows.
 
-A window over a whole history would send it to one task. Here each history is cut into calendar
-hours, which are worked on alone. Only one row per hour then meets the customer's other hours.
+A window over a whole history sends it to one task, which suits a short one and takes one shuffle.
+A long history is cut into calendar hours, which are worked on alone. Only one row per hour then
+meets the customer's other hours. That takes several shuffles, so short histories are spared it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbline.operators.latest import latest_updates
+from ebbline.operators.latest import identified, latest_updates
+
+MAX_SHORT_HISTORY_ROWS = 4_096
+MAX_CUT_HISTORIES = 10_000
 
 _BEFORE_ALL_HOURS = -(1 << 62)
 
@@ -20,10 +24,40 @@ def consecutive_records(updates: DataFrame, fields: Sequence[str]) -> DataFrame:
     A history has one record per ``as_of``, the last correction of it.
     """
     records = updates.select("customer_id", "as_of", "update_id", F.struct(*fields).alias("later"))
-    pairs = with_previous(latest_updates(records, per=["as_of"]), "later", "earlier")
+    whole, to_cut = split_histories(records, busiest_customers(records))
+    pairs = whole.withColumn("earlier", F.lag("later").over(whole_history())).unionByName(
+        with_previous(to_cut, "later", "earlier")
+    )
     return pairs.where(F.isnotnull("earlier")).select("customer_id", "earlier", "later")
 
 
+def busiest_customers(updates: DataFrame) -> DataFrame:
+    """The ``customer_id`` of the histories that are worth cutting, few enough to broadcast.
+
+    A history that is not among the ``MAX_CUT_HISTORIES`` longest has too small a share of the rows
+    to hold up a task, and is worked on whole. No result depends on which histories are cut.
+    """
+    lengths = identified(updates).groupBy("customer_id").count()
+    long = lengths.where(F.col("count") > MAX_SHORT_HISTORY_ROWS)
+    return long.orderBy(F.desc("count"), "customer_id").limit(MAX_CUT_HISTORIES).drop("count")
+
+
+def split_histories(updates: DataFrame, busiest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One record per customer and ``as_of``: those of all others, and those of the ``busiest``.
+
+    The former are dealt and sorted by customer, so :func:`whole_history` moves them no further.
+    """
+    busiest = F.broadcast(busiest)
+    whole = identified(updates).join(busiest, "customer_id", "left_anti").repartition("customer_id")
+    to_cut = updates.join(busiest, "customer_id", "left_semi")
+    return latest_updates(whole, per=["as_of"]), latest_updates(to_cut, per=["as_of"])
+
+
+def whole_history() -> WindowSpec:
+    """A customer's records by ``as_of``, in which null is earliest, all in one task."""
+    return Window.partitionBy("customer_id").orderBy("as_of")
+
+
 def with_previous(records: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``column`` of the customer's record before, by ``as_of``, in which null is earliest."""
     in_hour, of_hours = _windows()

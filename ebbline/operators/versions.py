@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators.latest import latest_updates
-from ebbline.operators.sequences import with_number_and_end, with_previous
+from ebbline.operators.sequences import (
+    busiest_customers,
+    split_histories,
+    whole_history,
+    with_number_and_end,
+    with_previous,
+)
 from ebbline.schema import RECORD_DDL, RECORD_FIELDS
 from ebbline.sources.upserts import UpsertTable
 from ebbline.sources.workspace import checkpoint
@@ -46,14 +51,29 @@ class SubscriberHistory:
 def _versioned(updates: DataFrame) -> DataFrame:
     """One record per ``as_of``. Those that differ from the one before are numbered as versions."""
     record = F.struct(*RECORD_FIELDS[1:]).alias("record")
-    records = latest_updates(updates.select("customer_id", record, "update_id", "as_of"), ["as_of"])
-    # Within structs, null equals null and NaN equals NaN.
-    is_change = ~F.col("record").eqNullSafe(F.col("before"))
-    marked = checkpoint(
-        with_previous(records, "record", "before").select(
-            "customer_id", "record.*", "update_id", "as_of", is_change.alias("is_change")
-        )
+    records = updates.select("customer_id", record, "update_id", "as_of")
+    whole, to_cut = split_histories(records, checkpoint(busiest_customers(records)))
+    return _versioned_whole(whole).unionByName(_versioned_by_hour(to_cut)).drop("is_change")
+
+
+def _versioned_whole(records: DataFrame) -> DataFrame:
+    history, is_change = whole_history(), F.col("is_change")
+    next_change = F.expr("lead(CASE WHEN is_change THEN as_of END) IGNORE NULLS")
+    return _marked(records.withColumn("before", F.lag("record").over(history))).withColumns(
+        {
+            "version_no": F.when(is_change, F.count_if(is_change).over(history)),
+            "valid_to": F.when(is_change, next_change.over(history)),
+        }
     )
+
+
+def _versioned_by_hour(records: DataFrame) -> DataFrame:
+    marked = checkpoint(_marked(with_previous(records, "record", "before")))
     versions = with_number_and_end(marked.where("is_change"), "version_no", "valid_to")
-    unchanged = marked.where("NOT is_change")
-    return versions.unionByName(unchanged, allowMissingColumns=True).drop("is_change")
+    return versions.unionByName(marked.where("NOT is_change"), allowMissingColumns=True)
+
+
+def _marked(records: DataFrame) -> DataFrame:
+    # Within structs, null equals null and NaN equals NaN.
+    is_change = (~F.col("record").eqNullSafe(F.col("before"))).alias("is_change")
+    return records.select("customer_id", "record.*", "update_id", "as_of", is_change)
