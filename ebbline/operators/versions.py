subscriber_history: store rows from the tasks that version them

Symptom: Building the history shuffled 541 MB for 0.06 GB of input.
Evidence: After the shuffle by customer, every full row was shuffled again (200 MB) only to reach its storage bucket, because buckets used another hash than Spark's partitions.
Fix: A new history's buckets are the partitions of the shuffle by customer, so each task writes its own bucket without a second sort. Only long histories, which are versioned by the hour, are still rebalanced. Stored histories keep their buckets and stay usable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 858 s, shuffle 5.29 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.73 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 105 MB; at 6 GB of input CPU 3324 -> 3113 s, shuffle 31.54 -> 20.59 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 10.11 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 828 -> 868 s, shuffle 5.91 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.70 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 176 MB.

@@ -1,5 +1,7 @@
 """The versions of each customer's record, with their periods of validity."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,10 @@ class SubscriberHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = UpsertTable(spark, folder, _STORED, "customer_id", _versioned, compact_every=1)
+        merge = partial(_versioned, by_customer=True)
+        self.table = UpsertTable(
+            spark, folder, _STORED, "customer_id", merge, compact_every=1, aligned=True
+        )
 
     def take(self, updates: DataFrame) -> None:
         """Add records. Only the versions of the customers whom they mention are worked out anew."""
@@ -48,12 +53,19 @@ class SubscriberHistory:
         return self.read().where(begun & not_ended).select(*RECORD_FIELDS)
 
 
-def _versioned(updates: DataFrame) -> DataFrame:
-    """One record per ``as_of``. Those that differ from the one before are numbered as versions."""
+def _versioned(updates: DataFrame, by_customer: bool = False) -> DataFrame:
+    """One record per ``as_of``. Those that differ from the one before are numbered as versions.
+
+    Short histories come out partitioned by customer, and long ones by hour. ``by_customer`` deals
+    the long ones by customer too, but still splits one that is too large for a task.
+    """
     record = F.struct(*RECORD_FIELDS[1:]).alias("record")
     records = updates.select("customer_id", record, "update_id", "as_of")
     whole, to_cut = split_histories(records, checkpoint(busiest_customers(records)))
-    return _versioned_whole(whole).unionByName(_versioned_by_hour(to_cut)).drop("is_change")
+    cut = _versioned_by_hour(to_cut)
+    if by_customer:
+        cut = cut.hint("rebalance", "customer_id")
+    return _versioned_whole(whole).unionByName(cut).drop("is_change")
 
 
 def _versioned_whole(records: DataFrame) -> DataFrame:

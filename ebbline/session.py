@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,16 @@ def build_session(
     """Start or join a session. Memory, and the master unless given, come from spark-submit."""
     builder = SparkSession.builder.appName("ebbline").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, and then put back those that this changed."""
+    before = {name: old for name in settings if (old := spark.conf.get(name)) != settings[name]}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -9,11 +9,13 @@ from collections import defaultdict
 from collections.abc import Callable, Collection
 from functools import cache, partial
 from itertools import chain
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import sum_or_zero
+from ebbline.session import temporary_settings
 from ebbline.sources.batches import BatchTable
 from ebbline.sources.workspace import find_paths
 
@@ -22,6 +24,9 @@ MAX_BROADCAST_BYTES = 100 << 20
 _BYTES_PER_ENTRY = 64
 # A bucket's folder is named like "bucket_of_200=7", so the table itself says how many there are.
 _BUCKET_OF = "bucket_of_"
+# In folders like "bucket_of_aligned_200=7", keys are hashed as Spark's shuffles hash them.
+_ALIGNED_BUCKET_OF = f"{_BUCKET_OF}aligned_"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class UpsertTable:
@@ -30,6 +35,10 @@ class UpsertTable:
     ``merge`` takes any rows of the table's schema. It must treat each key alone, must not depend on
     the rows' order or grouping, and must ignore repeats. A new table gets ``buckets`` buckets, by
     default one per shuffle partition. A bucket is compacted after ``compact_every`` changes.
+
+    Set ``aligned`` if ``merge`` leaves its rows partitioned by the key, as grouping by it does. A
+    new table's buckets are then those partitions, and the tasks that merge rows also write them.
+    A stored table keeps the buckets that it has.
     """
 
     def __init__(
@@ -41,13 +50,15 @@ class UpsertTable:
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 20,
         buckets: int | None = None,
+        aligned: bool = False,
     ):
         self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
         self._key = key
         self._merge = merge
         self._compact_every = compact_every
-        self._new_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        prefix = _ALIGNED_BUCKET_OF if aligned else _BUCKET_OF
+        self._new_column = f"{prefix}{buckets or int(spark.conf.get(_SHUFFLE_PARTITIONS))}"
         self._buckets_in = cache(partial(_buckets_in, spark))
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
@@ -58,16 +69,15 @@ class UpsertTable:
         if not follows_directly and batch_no < (lowest := self.next_batch_no()):
             raise ValueError(f"Batch {batch_no} cannot follow batch {lowest - 1}.")
         live = self._live_before(batch_no)
-        column = next(iter(live), f"{_BUCKET_OF}{self._new_buckets}").partition("=")[0]
-        self._changes.commit(self._by_bucket(self._merge(rows), column), batch_no, [column])
+        column = next(iter(live), self._new_column).partition("=")[0]
+        self._commit(self._changes, self._by_bucket(self._merge(rows), column), batch_no, column)
 
         touched = ([*live[bucket], folder] for bucket, folder in self._touched(batch_no).items())
         if due := [folders for folders in touched if len(folders) > self._compact_every]:
             unchanged, merged = self._settle(due)
             rows = unchanged.withColumn(column, self._bucket(column))
-            self._snapshots.commit(
-                rows.unionByName(self._by_bucket(merged, column)), batch_no, [column]
-            )
+            rows = rows.unionByName(self._by_bucket(merged, column))
+            self._commit(self._snapshots, rows, batch_no, column)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, optionally as it was before some batch."""
@@ -127,12 +137,21 @@ class UpsertTable:
         size = F.octet_length(F.col(self._key).cast("string")) + _BYTES_PER_ENTRY
         return keys.agg(sum_or_zero(size)).first()[0] <= MAX_BROADCAST_BYTES
 
-    def _by_bucket(self, rows: DataFrame, column: str) -> DataFrame:
-        """Rebalancing gives a bucket few files, yet splits one that a hot key has made large."""
-        return rows.withColumn(column, self._bucket(column)).hint("rebalance", column)
+    def _commit(self, table: BatchTable, rows: DataFrame, batch_no: int, column: str) -> None:
+        with temporary_settings(rows.sparkSession, _write_settings(rows.sparkSession, column)):
+            table.commit(rows, batch_no, [column])
+
+    def _by_bucket(self, merged: DataFrame, column: str) -> DataFrame:
+        """Merged rows with their bucket, dealt by it unless the merge has done so already.
+
+        Rebalancing gives a bucket few files, yet splits one that a hot key has made large.
+        """
+        rows = merged.withColumn(column, self._bucket(column))
+        return rows if _is_aligned(column) else rows.hint("rebalance", column)
 
     def _bucket(self, column: str) -> Column:
-        return F.pmod(F.xxhash64(self._key), int(column.removeprefix(_BUCKET_OF)))
+        hashed = F.hash(self._key) if _is_aligned(column) else F.xxhash64(self._key)
+        return F.pmod(hashed, _bucket_count(column))
 
 
 def expired_folders(spark: SparkSession, table_dir: str) -> list[str]:
@@ -152,6 +171,28 @@ def expired_folders(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(expired)
 
 
+def _is_aligned(column: str) -> bool:
+    return column.startswith(_ALIGNED_BUCKET_OF)
+
+
+def _bucket_count(column: str) -> int:
+    return int(column.rpartition("_")[2])
+
+
+def _write_settings(spark: SparkSession, column: str) -> dict[str, str]:
+    """What gives each merging task a single aligned bucket. No result depends on it."""
+    if not _is_aligned(column):
+        return {}
+    buckets, partitions = _bucket_count(column), int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return {
+        _SHUFFLE_PARTITIONS: str(ceil(partitions / buckets) * buckets),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # A task then sorts by bucket only if it meets a second one. By default it always would,
+        # and hold its rows in memory twice: for the merge and for the write.
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
+    }
+
+
 def _buckets_in(spark: SparkSession, batch: str) -> dict[str, str]:
     return {path.rpartition("/")[2]: path for path in find_paths(spark, batch, f"{_BUCKET_OF}*")}
 

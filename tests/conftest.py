@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from ebbline.session import build_session
+from ebbline.sources.batches import BatchTable
 from tests import odd_tables
+from tests.support import shuffled_rows
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +62,16 @@ def empty_dir(tmp_path_factory) -> str:
 def make_tables(tmp_path):
     """Writes the given rows as tables, all others empty, and returns their folder."""
     return lambda **tables: odd_tables.write_tables(tmp_path / "tables", tables)
+
+
+@pytest.fixture
+def shuffled_per_write(monkeypatch) -> list[int]:
+    """For each batch that the test stores, how many rows the shuffles of its plan moved."""
+    commit, counts = BatchTable.commit, []
+
+    def count_and_commit(table, rows, *arguments):
+        counts.append(shuffled_rows(rows))
+        commit(table, rows, *arguments)
+
+    monkeypatch.setattr(BatchTable, "commit", count_and_commit)
+    return counts

@@ -1,14 +1,18 @@
 """Short histories are worked on whole and long ones by the hour, with the same results."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.operators import sequences
-from ebbline.operators.versions import _versioned
+from ebbline.operators.versions import _STORED, SubscriberHistory, _versioned
 from ebbline.plans import lifecycle, lifecycle_sql, monitoring, monitoring_sql
-from tests.odd_tables import record
-from tests.support import assert_matches_sql
+from ebbline.sources.tables import read_table
+from ebbline.sources.upserts import UpsertTable
+from tests.odd_tables import numbered, record, update
+from tests.support import assert_matches_sql, assert_same_rows, settings, shuffled_rows
 
 
 def feed(spark, customers: int, length: int, minutes_apart: int) -> DataFrame:
@@ -23,24 +27,6 @@ def feed(spark, customers: int, length: int, minutes_apart: int) -> DataFrame:
     return spark.range(0, customers * length, numPartitions=2).withColumns(fields)
 
 
-def shuffled_rows(rows: DataFrame) -> int:
-    """Compute ``rows``, and count the rows that the shuffles of their plan moved."""
-
-    def moved(node) -> int:
-        kind, children = node.getClass().getSimpleName(), node.children()
-        if kind == "AdaptiveSparkPlanExec":
-            return moved(node.executedPlan())
-        if kind.endswith("QueryStageExec"):
-            return moved(node.plan())
-        below = sum(moved(children.apply(no)) for no in range(children.size()))
-        if kind == "ShuffleExchangeExec":
-            return below + node.metrics().apply("shuffleRecordsWritten").value()
-        return below
-
-    rows.collect()
-    return moved(rows._jdf.queryExecution().executedPlan())
-
-
 def test_short_histories_are_versioned_in_one_shuffle(spark):
     updates = feed(spark, customers=40, length=50, minutes_apart=90)
     assert shuffled_rows(_versioned(updates)) == 2_000
@@ -69,3 +55,41 @@ def test_no_result_depends_on_which_histories_are_cut(spark, odd_dir, monkeypatc
     assert_matches_sql(history, lifecycle_sql.SUBSCRIBER_HISTORY, odd_dir)
     transitions = monitoring.contract_transitions(spark, odd_dir)
     assert_matches_sql(transitions, monitoring_sql.CONTRACT_TRANSITIONS, odd_dir)
+
+
+def test_storing_short_histories_takes_no_further_shuffle(spark, tmp_path, shuffled_per_write):
+    updates = feed(spark, customers=100, length=20, minutes_apart=90)
+    SubscriberHistory(spark, str(tmp_path)).take(updates)
+    assert shuffled_per_write == [2_000]
+    buckets = tmp_path.glob("changes/*/bucket*")
+    assert [len([*bucket.glob("*.parquet")]) for bucket in buckets] == [1] * 8
+
+
+def test_a_long_history_is_stored_by_several_tasks(spark, tmp_path):
+    history = SubscriberHistory(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        history.take(feed(spark, customers=1, length=6_000, minutes_apart=1))
+    per_file = history.read().groupBy(F.input_file_name()).count().toPandas()["count"]
+    assert per_file.sum() == 3_000 and per_file.max() < 1_000
+
+
+def test_a_history_stored_in_unaligned_buckets_carries_on(spark, odd_dir, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), _STORED, "customer_id", _versioned, compact_every=1)
+    stored.upsert(read_table(spark, odd_dir, "subscriber_updates").where("update_id % 2 = 0"), 0)
+    history = lifecycle.subscriber_history(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(history, lifecycle_sql.SUBSCRIBER_HISTORY, odd_dir)
+
+
+def test_a_history_ignores_null_ids_and_repeats_but_no_odd_id(spark, make_tables):
+    loaded = numbered([record(customer_id=name, tenure=1) for name in (None, "", "", " ")])
+    updates = [
+        update(1, "2025-01-01", customer_id=None),
+        update(2, "2025-01-01", customer_id="", tenure=None),
+        update(3, "2025-02-01", customer_id="", tenure=None),
+    ]
+    data_dir = make_tables(subscribers=loaded, subscriber_updates=updates * 2)
+    history = lifecycle.subscriber_history(spark, data_dir)
+    assert_same_rows(
+        history.select("customer_id", "version_no", "tenure", "valid_to"),
+        [("", 1, 1, datetime(2025, 1, 1)), ("", 2, None, None), (" ", 1, 1, None)],
+    )

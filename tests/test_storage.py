@@ -19,7 +19,7 @@ from ebbline.sources.literals import literal_table
 from ebbline.sources.tables import read_table
 from ebbline.sources.upserts import UpsertTable, expired_folders
 from ebbline.sources.workspace import find_paths, job_folder, publish, shared_root
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, settings
 
 
 def session_on(master: str, **conf: str) -> SimpleNamespace:
@@ -169,6 +169,27 @@ def test_a_running_writer_does_not_list_all_batches_again(bucketed, monkeypatch)
     assert patterns and "batch-*/_SUCCESS" not in patterns
 
 
+@pytest.mark.parametrize("partitions, files_per_bucket", [(3, 1), (4, 1), (11, 3)])
+def test_each_task_writes_one_aligned_bucket(spark, tmp_path, partitions, files_per_bucket):
+    schema = "key bigint, value int"
+    table = UpsertTable(spark, str(tmp_path), schema, "key", greatest, buckets=4, aligned=True)
+    session = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.maxConcurrentOutputFileWriters": "0",
+    }
+    rows = spark.range(400).selectExpr("id % 200 AS key", "int(id DIV 200) AS value")
+    with settings(spark, session):
+        with pytest.raises(Exception, match="stopped"):
+            table.upsert(stopping(rows), 0)
+        table.upsert(rows, 0)
+        assert {name: spark.conf.get(name) for name in session} == session
+
+    assert_same_rows(table.read(), [(key, 1) for key in range(200)])
+    tasks = [Path(path).name.split("-")[1] for path in table.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 4 * files_per_bucket
+
+
 def test_merging_survives_a_stop_any_order_and_repeats(spark, odd_dir, tmp_path):
     updates = read_table(spark, odd_dir, "subscriber_updates")
     store = SubscriberStore(spark, str(tmp_path))
