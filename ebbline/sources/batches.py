merge_subscriber_updates: keep the table in Spark's own buckets

Symptom: Merging the feed shuffled 393 MB for 0.06 GB of input, and broadcast 42 MB of changed keys, which grew with the feed.
Evidence: Subscribers and updates were shuffled by customer (196 MB), again by storage bucket (128 MB), and the changed customers once more when the table was read (69 MB).
Fix: A new table is stored in Spark's buckets of customer_id, so the merging tasks write it and a reader merges each bucket with its changes in place, broadcasting at most 1 MB of keys. Tables stored earlier, or with fewer buckets than shuffle partitions, are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 603 s, shuffle 4.40 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.32 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2219 -> 2012 s, shuffle 26.77 -> 11.62 GB, spill 11.47 -> 7.76 GB, read 7.92 -> 7.74 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 573 -> 594 s, shuffle 4.22 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.28 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.sources.bucketing import Bucketing
 from ebbline.sources.literals import literal_table
 from ebbline.sources.workspace import escape_glob, find_paths
 
@@ -44,11 +45,21 @@ class BatchTable:
         """The batch's folder, if it is complete."""
         return self._find(_attempts(batch_no)).get(batch_no)
 
-    def commit(self, rows: DataFrame, batch_no: int, partition_by: Sequence[str] = ()) -> None:
+    def commit(
+        self,
+        rows: DataFrame,
+        batch_no: int,
+        partition_by: Sequence[str] = (),
+        bucketing: Bucketing | None = None,
+    ) -> None:
         """Write a batch, unless an earlier attempt already has."""
         if not self.folder_of(batch_no):
             attempt = f"{self.folder}/{_attempts(batch_no).replace('*', uuid.uuid4().hex)}"
-            rows.write.option(_WRITE_MARKER, True).partitionBy(*partition_by).parquet(attempt)
+            writer = rows.write.option(_WRITE_MARKER, True).partitionBy(*partition_by)
+            if bucketing:
+                bucketing.write(rows.sparkSession, writer, attempt)
+            else:
+                writer.parquet(attempt)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -68,12 +79,17 @@ class BatchTable:
         batches = self.committed().values()
         return self.read_folders(p for b in batches for p in find_paths(self.spark, b, partition))
 
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows of some batches' folders, or of some partitions of them."""
-        folders = list(map(escape_glob, folders))
+    def read_folders(self, folders: Iterable[str], bucketing: Bucketing | None = None) -> DataFrame:
+        """The rows of some batches' folders, or of some partitions of them.
+
+        Given the ``bucketing`` that they were written with, they come partitioned by its key.
+        """
+        folders = list(folders)
         if not folders:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if bucketing:
+            return bucketing.read(self.spark, self.schema, folders)
+        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
 
     def _find(self, attempts: str) -> dict[int, str]:
         markers = find_paths(self.spark, self.folder, f"{attempts}/_SUCCESS")

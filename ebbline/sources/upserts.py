@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import sum_or_zero
 from ebbline.session import temporary_settings
 from ebbline.sources.batches import BatchTable
+from ebbline.sources.bucketing import Bucketing
 from ebbline.sources.workspace import find_paths
 
 MAX_BROADCAST_BYTES = 100 << 20
+# Where buckets are merged without a shuffle, a broadcast spares only a sort.
+MAX_BUCKETED_BROADCAST_BYTES = 1 << 20
 
 _BYTES_PER_ENTRY = 64
 # A bucket's folder is named like "bucket_of_200=7", so the table itself says how many there are.
@@ -39,6 +42,9 @@ class UpsertTable:
     Set ``aligned`` if ``merge`` leaves its rows partitioned by the key, as grouping by it does. A
     new table's buckets are then those partitions, and the tasks that merge rows also write them.
     A stored table keeps the buckets that it has.
+
+    Set ``unique`` too, for the table's whole life, if ``merge`` leaves one row per key. No hot key
+    can swell a bucket then, so one task can merge a bucket with its changes, without a shuffle.
     """
 
     def __init__(
@@ -51,12 +57,15 @@ class UpsertTable:
         compact_every: int = 20,
         buckets: int | None = None,
         aligned: bool = False,
+        unique: bool = False,
     ):
+        self._spark = spark
         self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
         self._key = key
         self._merge = merge
         self._compact_every = compact_every
+        self._unique = unique
         prefix = _ALIGNED_BUCKET_OF if aligned else _BUCKET_OF
         self._new_column = f"{prefix}{buckets or int(spark.conf.get(_SHUFFLE_PARTITIONS))}"
         self._buckets_in = cache(partial(_buckets_in, spark))
@@ -101,7 +110,7 @@ class UpsertTable:
         if not earlier:
             return stored, changes
         keys = changes.select(self._key)
-        keys = F.broadcast(keys) if self._are_few(keys) else keys
+        keys = F.broadcast(keys) if self._are_few(keys, MAX_BROADCAST_BYTES) else keys
         before = self._merge(stored.join(keys, self._key, "left_semi"))
         return before, self._merge(before.unionByName(changes))
 
@@ -113,18 +122,34 @@ class UpsertTable:
         """The rows whose key has not changed, which are not shuffled, and the merged others.
 
         If the changed keys are too many to broadcast, the buckets with changes are merged whole.
+        That takes no shuffle either where Spark can be told of the buckets.
         """
         read = self._changes.read_folders
         quiet = read(folders[0] for folders in buckets if len(folders) == 1)
         if not (busy := [folders for folders in buckets if len(folders) > 1]):
             return quiet, read([])
-        oldest = read(folders[0] for folders in busy)
         changes = read(folder for folders in busy for folder in folders[1:])
-        if self._are_few(keys := changes.select(self._key)):
-            quiet = quiet.unionByName(oldest.join(F.broadcast(keys), self._key, "left_anti"))
-            oldest = oldest.join(F.broadcast(keys), self._key, "left_semi")
+        bucketing = self._bucketing_to_read(busy[0][0])
+        max_bytes = MAX_BUCKETED_BROADCAST_BYTES if bucketing else MAX_BROADCAST_BYTES
+        if not self._are_few(keys := changes.select(self._key), max_bytes):
+            return quiet, self._merge(read(chain(*busy), bucketing))
+        oldest = read(folders[0] for folders in busy)
+        quiet = quiet.unionByName(oldest.join(F.broadcast(keys), self._key, "left_anti"))
+        oldest = oldest.join(F.broadcast(keys), self._key, "left_semi")
         return quiet, self._merge(oldest.unionByName(changes))
 
+    def _bucketing(self, column: str) -> Bucketing | None:
+        if self._unique and _is_aligned(column):
+            return Bucketing(self._key, _bucket_count(column))
+        return None
+
+    def _bucketing_to_read(self, folder: str) -> Bucketing | None:
+        """None once the data needs more shuffle partitions than the table has buckets."""
+        column = folder.rpartition("/")[2].partition("=")[0]
+        if _bucket_count(column) < int(self._spark.conf.get(_SHUFFLE_PARTITIONS)):
+            return None
+        return self._bucketing(column)
+
     def _live_before(self, batch_no: int) -> dict[str, list[str]]:
         return _live_folders(
             self._snapshots.committed(batch_no), self._changes.committed(batch_no), self._buckets_in
@@ -133,13 +158,13 @@ class UpsertTable:
     def _touched(self, batch_no: int) -> dict[str, str]:
         return self._buckets_in(self._changes.folder_of(batch_no))
 
-    def _are_few(self, keys: DataFrame) -> bool:
+    def _are_few(self, keys: DataFrame, max_bytes: int) -> bool:
         size = F.octet_length(F.col(self._key).cast("string")) + _BYTES_PER_ENTRY
-        return keys.agg(sum_or_zero(size)).first()[0] <= MAX_BROADCAST_BYTES
+        return keys.agg(sum_or_zero(size)).first()[0] <= max_bytes
 
     def _commit(self, table: BatchTable, rows: DataFrame, batch_no: int, column: str) -> None:
         with temporary_settings(rows.sparkSession, _write_settings(rows.sparkSession, column)):
-            table.commit(rows, batch_no, [column])
+            table.commit(rows, batch_no, [column], self._bucketing(column))
 
     def _by_bucket(self, merged: DataFrame, column: str) -> DataFrame:
         """Merged rows with their bucket, dealt by it unless the merge has done so already.

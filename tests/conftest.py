@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ebbline.session import build_session
+from ebbline.sources import upserts
 from ebbline.sources.batches import BatchTable
 from tests import odd_tables
 from tests.support import shuffled_rows
@@ -75,3 +76,9 @@ def shuffled_per_write(monkeypatch) -> list[int]:
 
     monkeypatch.setattr(BatchTable, "commit", count_and_commit)
     return counts
+
+
+@pytest.fixture
+def by_bucket(monkeypatch) -> None:
+    """Merges even a few changed keys bucket by bucket, as many would be."""
+    monkeypatch.setattr(upserts, "MAX_BUCKETED_BROADCAST_BYTES", 0)

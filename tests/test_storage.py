@@ -1,5 +1,6 @@
 """Published tables, and tables that are written in batches and must survive a stop."""
 
+import os
 import re
 import shutil
 from pathlib import Path
@@ -9,16 +10,19 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ebbline.operators.latest import latest_updates
 from ebbline.plans.browsing import outcome_slices
 from ebbline.plans.cleaning import clean_subscribers, cleaning_audit
-from ebbline.plans.ingestion import SubscriberStore
+from ebbline.plans.ingestion import SubscriberStore, merge_subscriber_updates
 from ebbline.plans.ingestion_sql import MERGE_SUBSCRIBER_UPDATES
+from ebbline.schema import RECORD_DDL
 from ebbline.sources import batches, upserts
 from ebbline.sources.batches import BatchTable
 from ebbline.sources.literals import literal_table
 from ebbline.sources.tables import read_table
 from ebbline.sources.upserts import UpsertTable, expired_folders
 from ebbline.sources.workspace import find_paths, job_folder, publish, shared_root
+from tests.odd_tables import numbered, record, update
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, settings
 
 
@@ -211,3 +215,78 @@ def test_merging_survives_a_stop_any_order_and_repeats(spark, odd_dir, tmp_path)
         odd_dir,
     )
     assert_same_rows(store.unidentified().select("update_id"), unidentified)
+
+
+def test_a_large_merge_shuffles_each_row_once_and_reading_it_none(
+    spark, tmp_path, shuffled_per_write
+):
+    def customers(first: int, count: int):
+        fields = {name: F.lit(value) for name, value in record().items()}
+        fields["customer_id"] = F.col("id").cast("string")
+        return spark.range(first, first + count).withColumns(fields)
+
+    as_of = F.lit("2025-01-01").cast("timestamp_ntz")
+    store = SubscriberStore(spark, str(tmp_path))
+    store.initialise(customers(0, 30_000).withColumnRenamed("id", "row_id"))
+    store.merge(customers(25_000, 20_000).withColumns({"update_id": F.col("id"), "as_of": as_of}))
+    assert sum(shuffled_per_write) == 50_000
+    assert "Exchange" not in physical_plan(store.read())
+    assert store.read().agg(F.count("*"), F.count("update_id")).first() == (45_000, 20_000)
+
+
+def test_merging_by_bucket_sets_null_ids_aside_and_keeps_odd_ones(spark, make_tables, by_bucket):
+    loaded = [record(customer_id=name, tenure=no) for no, name in enumerate((None, "", " ", " "))]
+    updates = [
+        update(1, "2025-01-01", customer_id=None),
+        update(2, "2025-02-01", customer_id="", tenure=None),
+        update(3, "2025-01-01", customer_id="", tenure=7),
+        update(4, "2025-01-01", customer_id="null", tenure=8),
+    ]
+    data_dir = make_tables(subscribers=numbered(loaded), subscriber_updates=updates * 2)
+    assert_same_rows(
+        merge_subscriber_updates(spark, data_dir).select("customer_id", "tenure", "update_id"),
+        [("", None, 2), (" ", 3, None), ("null", 8, 4)],
+    )
+
+
+@pytest.mark.parametrize("partitions, is_shuffled", [(3, False), (8, False), (11, True)])
+def test_a_table_that_outgrew_its_buckets_is_merged_in_more_tasks(
+    spark, odd_dir, tmp_path, by_bucket, partitions, is_shuffled
+):
+    SubscriberStore(spark, str(tmp_path)).initialise(read_table(spark, odd_dir, "subscribers"))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        merged = merge_subscriber_updates(spark, odd_dir, str(tmp_path))
+        assert ("Exchange" in physical_plan(merged)) == is_shuffled
+        assert_matches_sql(merged, MERGE_SUBSCRIBER_UPDATES, odd_dir)
+
+
+def test_a_table_stored_in_unaligned_buckets_carries_on(spark, odd_dir, tmp_path, by_bucket):
+    store = SubscriberStore(spark, str(tmp_path))
+    schema = f"{RECORD_DDL}, update_id bigint, as_of timestamp_ntz"
+    store.table = UpsertTable(spark, f"{tmp_path}/records", schema, "customer_id", latest_updates)
+    store.initialise(read_table(spark, odd_dir, "subscribers"))
+    merged = merge_subscriber_updates(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(merged, MERGE_SUBSCRIBER_UPDATES, odd_dir)
+
+
+@pytest.mark.parametrize("path_of", [str, os.path.relpath])
+def test_buckets_are_compacted_in_any_folder_and_leave_no_table_name(
+    spark, tmp_path, by_bucket, path_of
+):
+    folder, schema = path_of(tmp_path / "it's [a] {b,c} 100%20"), "key bigint, value int"
+    table = UpsertTable(
+        spark, folder, schema, "key", greatest, compact_every=2, aligned=True, unique=True
+    )
+    names = spark.catalog.listTables()
+    for batch_no, keys in enumerate([range(40), [7], [], range(20), range(10, 50)]):
+        table.upsert(literal_table(spark, ((key, batch_no) for key in keys), schema), batch_no)
+    assert_same_rows(table.read(), [(key, 3 if key < 10 else 4) for key in range(50)])
+    assert_same_rows(table.read(before=3), [(key, int(key == 7)) for key in range(40)])
+    assert any("/snapshots/" in path for path in table.read().inputFiles())
+    assert spark.catalog.listTables() == names
+
+
+def test_merging_works_where_partitions_are_overwritten_dynamically(spark, odd_dir):
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        merged = merge_subscriber_updates(spark, odd_dir)
+    assert_matches_sql(merged, MERGE_SUBSCRIBER_UPDATES, odd_dir)
