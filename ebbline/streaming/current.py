@@ -29,7 +29,10 @@ class CurrentSubscribers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{RECORD_DDL}, {_VERSION}, first_as_of timestamp_ntz"
-        self.table = UpsertTable(spark, f"{folder}/subscribers", schema, "customer_id", self._merge)
+        subscribers = f"{folder}/subscribers"
+        self.table = UpsertTable(
+            spark, subscribers, schema, "customer_id", self._merge, aligned=True, unique=True
+        )
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         records = identified(source).select(

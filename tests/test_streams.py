@@ -56,6 +56,36 @@ def test_feed_jobs_resume_without_losing_or_doubling(spark, make_tables, tmp_pat
     assert_matches_sql(run(), sql, data_dir)
 
 
+def test_current_records_are_shuffled_once_per_batch_and_not_when_read(
+    spark, make_tables, tmp_path, shuffled_per_write, by_bucket
+):
+    data_dir = make_tables()
+    for wave in range(2):
+        updates = [update(100 * wave + no, "2025-01-01", customer_id=str(no)) for no in range(100)]
+        write_part(data_dir, "subscriber_updates", updates * 3, wave + 1)
+        records = current.stream_current_subscribers(spark, data_dir, str(tmp_path / "out"))
+    assert shuffled_per_write == [100, 100]
+    assert "Exchange" not in physical_plan(records)
+    assert_same_rows(records.select("update_id"), spark.range(100, 200))
+
+
+def test_current_records_ignore_null_ids_and_repeats_but_no_odd_id(
+    spark, make_tables, tmp_path, by_bucket
+):
+    nobody = update(1, "2025-02-01", customer_id=None)
+    empty = update(2, "2025-02-01", customer_id="", gender=None)
+    late = update(3, "2025-01-01", customer_id="", gender="Male")
+    blank = update(4, "2025-03-01", customer_id=" ", gender="")
+    data_dir = make_tables()
+    for part, updates in enumerate([[nobody], [empty, empty], [late, blank, nobody]], start=1):
+        write_part(data_dir, "subscriber_updates", updates, part)
+        records = current.stream_current_subscribers(spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(
+        records.select("customer_id", "gender", "update_id", "first_as_of"),
+        [("", None, 2, late["as_of"]), (" ", "", 4, blank["as_of"])],
+    )
+
+
 def test_a_late_update_revises_its_day(spark, make_tables, tmp_path):
     first = update(1, "2025-01-01 10:00", monthly_charges=10.0)
     data_dir = make_tables(subscriber_updates=[first, update(2, "2025-12-31", churn=None)])
